@@ -1,5 +1,6 @@
 """How orders change: version by version, and from before a merge to after it."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,17 @@ from orderlake.functions.times import seconds_between, utc_date
 from orderlake.operators.cleaning import VERSION_ORDER, current_orders, valid_versions
 from orderlake.operators.conform import RAW, pool_orders
 from orderlake.operators.running import (
+    Measure,
     following,
+    group_size,
     group_sum,
     previous,
     row_number,
     running_sum,
     with_running,
+    with_running_uncut,
 )
+from orderlake.operators.skew import hot_keys, is_among
 
 
 def fact_as_of_landing(base: DataFrame, increments: DataFrame, cut_off: datetime) -> DataFrame:
@@ -27,28 +32,27 @@ def fact_as_of_landing(base: DataFrame, increments: DataFrame, cut_off: datetime
 
 def order_version_history(orders: DataFrame) -> DataFrame:
     """Every distinct valid version of each order, with the period in which it held."""
-    # A valid version always has a customer, so a missing next one marks the last version.
     measures = {
         "version_no": row_number(),
         "valid_to": following("order_ts_parsed"),
-        "next_customer": following("customer_id"),
+        "versions": group_size(),
     }
-    return with_running(_distinct_versions(orders), ["order_id"], VERSION_ORDER, measures).select(
+    return _along_versions(orders, measures).select(
         *schemas.ORDER.names,
         "version_no",
         F.col("order_ts_parsed").alias("valid_from"),
         "valid_to",
-        F.col("next_customer").isNull().alias("is_current"),
+        (F.col("version_no") == F.col("versions")).alias("is_current"),
     )
 
 
 def status_transitions(orders: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and the median and longest time taken."""
-    versions = _distinct_versions(orders).dropna(subset=["order_id", "order_ts_parsed"])
     earlier = {"was": previous("status"), "since": previous("order_ts_parsed")}
     move = ["from_status", "to_status"]
+    # Undated versions come first, so a version that follows a dated one is dated too.
     durations = (
-        with_running(versions, ["order_id"], VERSION_ORDER, earlier)
+        _along_versions(orders.where(F.col("order_id").isNotNull()), earlier)
         .where(F.col("since").isNotNull())
         .select(
             normal_status(F.col("was")).alias("from_status"),
@@ -76,8 +80,20 @@ def status_transitions(orders: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_versions(orders: DataFrame) -> DataFrame:
-    return valid_versions(orders).select("order_id", *VERSION_ORDER).distinct()
+def _along_versions(orders: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    """The distinct valid versions, with measures that run over each order's from the oldest on.
+
+    Ordinary ids lose their copies and are windowed in one shuffle. Only hot ones pay for more.
+    """
+    hot_ids = hot_keys(orders, "order_id")
+    is_hot = is_among(F.col("order_id"), hot_ids)
+    versions = valid_versions(orders).select("order_id", *VERSION_ORDER)
+    ordinary = versions.where(~is_hot).repartition("order_id").distinct()
+    result = with_running_uncut(ordinary, ["order_id"], VERSION_ORDER, measures)
+    if not hot_ids:
+        return result
+    crowded = versions.where(is_hot).distinct()
+    return result.unionByName(with_running(crowded, ["order_id"], VERSION_ORDER, measures))
 
 
 def fact_change_feed(pooled_orders: DataFrame) -> DataFrame:

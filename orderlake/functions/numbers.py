@@ -1,6 +1,6 @@
 """Reading numbers from text, and arithmetic on money."""
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,17 +15,23 @@ MONEY_DECIMALS = 4
 
 def parse_integer(text: Column, kind: DataType | str) -> Column:
     """An optional sign and digits between optional spaces; null if not, or too big for `kind`."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(kind))
+    return F.when(_is_plain(text) | text.rlike(INTEGER_TEXT), text.try_cast(kind))
 
 
 def parse_decimal(text: Column) -> Column:
     """A decimal number, exponent allowed, between optional spaces; null if not, or not finite."""
-    return finite(F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+    return finite(F.when(_is_plain(text) | text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+
+
+def _is_plain(text: Column) -> Column:
+    """Opens with 1 to 9 and ends in a digit: the casts judge such text without a pattern's help."""
+    return F.ascii(text).between(ord("1"), ord("9")) & F.substring(text, -1, 1).between("0", "9")
 
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    # The remainder turns infinities into NaN and nothing else, and evaluates `number` only once.
+    return F.nanvl(number % math.inf, F.lit(None).cast("double"))
 
 
 def line_revenue() -> Column:

@@ -10,12 +10,16 @@ from orderlake.sources.tables import DailyTable, PartitionedTable, RunLog, Snaps
 
 @dataclass(frozen=True)
 class RawInputs:
-    """The locations of the raw inputs, in the forms that `sources.raw` describes."""
+    """The locations of the raw inputs, in the forms that `sources.raw` describes.
+
+    `multiline` says that quoted fields of the CSV exports may hold line breaks.
+    """
 
     orders: str
     customers: str
     products: str
     increments: str
+    multiline: bool = False
 
 
 class Lake:
@@ -53,7 +57,9 @@ class Lake:
         self.compact_quarantine = SnapshotTable(
             spark, path("quarantine/orders_compact"), schemas.COMPACT_REJECT
         )
-        self.quality_reports = RunLog(spark, path("quality_reports"), schemas.QUALITY_REPORT, "json")
+        self.quality_reports = RunLog(
+            spark, path("quality_reports"), schemas.QUALITY_REPORT, "json"
+        )
 
         self.daily_totals = SnapshotTable(spark, path("live/daily"), schemas.DAILY_TOTAL)
         self.customer_totals = SnapshotTable(spark, path("live/customers"), schemas.CUSTOMER_TOTAL)

@@ -50,18 +50,19 @@ def classify(
     *,
     tie_break: Sequence[str] = (),
     hot_ids: Collection[str | None] | None = None,
+    reusable: bool = False,
 ) -> DataFrame:
     """Every typed order once, with the fact's columns, an `outcome` and a `reject_reason`.
 
-    The result is checkpointed, so fact, quarantine and counts can all be drawn from it and will
-    agree. Of equal copies the greatest by the `tie_break` columns is kept. `hot_ids` are the order
-    ids to spread over several tasks; by default they are looked for in `orders`.
+    Of equal copies the greatest by the `tie_break` columns is kept. `hot_ids` are the order ids to
+    spread over several tasks; by default they are looked for in `orders`. A `reusable` result is
+    checkpointed, so that fact, quarantine and counts can all be drawn from one pass over the input.
     """
     if hot_ids is None:
         hot_ids = hot_keys(orders, "order_id")
     judged = with_order_time(orders).withColumn("_valid", policy.passes())
     order = ["_valid", *VERSION_ORDER, *tie_break]
-    flagged = flag_greatest(judged, "order_id", order, "_newest", hot_ids)
+    flagged = flag_greatest(judged, "order_id", order, "_newest", hot_ids, reusable=reusable)
 
     valid, newest = F.col("_valid"), F.col("_newest")
     outcome = F.when(valid & newest, KEPT).when(valid, SUPERSEDED).when(policy.loses(), LOST)

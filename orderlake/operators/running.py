@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.skew import join_null_safe
 from orderlake.session import materialize_measured, shuffle_partitions
 
-MIN_SEGMENT_ROWS = 100_000
+MIN_SEGMENT_ROWS = 50_000
 _SEGMENTS_PER_TASK = 4
 _SAMPLED_ROWS_PER_SEGMENT = 16
 
@@ -55,7 +55,7 @@ def running_sum(column: str) -> Measure:
     )
 
 
-def group_sum(column: str) -> Measure:
+def group_sum(column: Column | str) -> Measure:
     """The sum over the row's whole group."""
     return Measure(
         within=lambda rows: F.sum(column).over(_whole(rows)),
@@ -65,6 +65,11 @@ def group_sum(column: str) -> Measure:
     )
 
 
+def group_size() -> Measure:
+    """The number of rows in the row's whole group."""
+    return group_sum(F.lit(1))
+
+
 def previous(column: str) -> Measure:
     """The value in the row before; null for the first."""
     return _neighbour(column, F.lag, F.max_by)
@@ -99,11 +104,7 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 
 def with_running(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Measure],
-    min_segment_rows: int = MIN_SEGMENT_ROWS,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Add one column per measure, taken over each group in ascending `order`, nulls first.
 
@@ -112,51 +113,57 @@ def with_running(
     """
     if not group:
         as_one = rows.withColumn("_all", F.lit(0))
-        return with_running(as_one, ["_all"], order, measures, min_segment_rows).drop("_all")
+        return with_running(as_one, ["_all"], order, measures).drop("_all")
 
-    columns = rows.columns
-    rows, is_cut = _assign_segments(rows, group, order, min_segment_rows)
-    segment = [*group, "_segment"]
-    window = Window.partitionBy(*segment).orderBy(*order)
-    result = rows.withColumns({name: each.within(window) for name, each in measures.items()})
-
-    carried = dict.fromkeys(measures, F.lit(None))
-    if is_cut:
-        # One row per segment of a cut group: their number follows the task count, not the data.
-        carries = F.broadcast(_carries(rows, group, order, measures))
-        result = join_null_safe(result, carries, segment, "left")
-        carried = {name: F.col("_carried")[name] for name in measures}
-    merged = [each.merge(F.col(name), carried[name]).alias(name) for name, each in measures.items()]
-    return result.select(*columns, *merged)
-
-
-def _assign_segments(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], min_segment_rows: int
-) -> tuple[DataFrame, bool]:
-    """Add `_segment`, null in groups that stay whole, and tell whether any group was cut."""
     rows, size = materialize_measured(rows, rows_in_all=F.count("*"))
-    whole = rows.withColumn("_segment", F.lit(None).cast("int"))
     most_segments = _SEGMENTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    segment_rows = max(min_segment_rows, math.ceil(size["rows_in_all"] / most_segments))
+    segment_rows = max(MIN_SEGMENT_ROWS, math.ceil(size["rows_in_all"] / most_segments))
     if size["rows_in_all"] <= segment_rows:
-        return whole, False
-
+        return with_running_uncut(rows, group, order, measures)
     cuts, found = materialize_measured(
         _sample_cuts(rows, group, order, segment_rows), most=F.max(F.size("_cuts"))
     )
     if not found["most"]:
-        return whole, False
+        return with_running_uncut(rows, group, order, measures)
+
+    # There are about `most_segments` cuts at most, and a carry for each. So the number of tasks
+    # bounds both broadcasts, whatever the size of the data.
+    def segmented(how: str) -> DataFrame:
+        with_cuts = join_null_safe(rows, F.broadcast(cuts), group, how)
+        return _with_segment(with_cuts, order, found["most"])
+
+    segment = [*group, "_segment"]
+    own = with_running_uncut(segmented("left"), segment, order, measures)
+    carries = F.broadcast(_carries(segmented("inner"), group, order, measures))
+    merged = [
+        each.merge(F.col(name), F.col("_carried")[name]).alias(name)
+        for name, each in measures.items()
+    ]
+    return join_null_safe(own, carries, segment, "left").select(*rows.columns, *merged)
 
-    # There are about `most_segments` cuts at most, which bounds the broadcast. A row's segment
-    # is the number of cuts at or before it, found by binary search, one bit per step.
-    rows = join_null_safe(rows, F.broadcast(cuts), group, "left").withColumns(
+
+def with_running_uncut(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """`with_running` as a plain window, for groups that are known to be small."""
+    window = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumns({name: each.within(window) for name, each in measures.items()})
+
+
+def _with_segment(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Replace `_cuts` by `_segment`: how many lie at or before the row; null if there are none.
+
+    This is a binary search that settles one bit of the answer per step.
+    """
+    segment = F.col("_segment")
+    rows = rows.withColumns(
         {"_key": F.struct(*order), "_segment": F.when(F.col("_cuts").isNotNull(), 0)}
     )
-    for bit in reversed(range(found["most"].bit_length())):
-        further = F.col("_segment") + (1 << bit)
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = segment + (1 << bit)
         passed = F.try_element_at("_cuts", further) <= F.col("_key")
-        rows = rows.withColumn("_segment", F.when(passed, further).otherwise(F.col("_segment")))
-    return rows.drop("_key", "_cuts"), True
+        rows = rows.withColumn("_segment", F.when(passed, further).otherwise(segment))
+    return rows.drop("_key", "_cuts")
 
 
 def _sample_cuts(
@@ -178,10 +185,8 @@ def _carries(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     sort_key = F.struct(*order)
-    summaries = (
-        rows.where(F.col("_segment").isNotNull())
-        .groupBy(*group, "_segment")
-        .agg(*(each.summary(sort_key).alias(name) for name, each in measures.items()))
+    summaries = rows.groupBy(*group, "_segment").agg(
+        *(each.summary(sort_key).alias(name) for name, each in measures.items())
     )
     segments = Window.partitionBy(*group).orderBy("_segment")
     carried = [each.across(F.col(name), segments).alias(name) for name, each in measures.items()]

@@ -8,30 +8,42 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.session import shuffle_partitions
+from orderlake.session import broadcast_limit, shuffle_partitions
 
-HOT_ROWS = 20_000
-# Whatever is left after the most frequent 1,000 keys holds under a thousandth of the rows each.
-MAX_HOT_KEYS = 1_000
-_SAMPLED_ROWS_PER_HOT_KEY = 20
+# A key is hot from half of an average task's rows up, but never below this many.
+MIN_HOT_ROWS = 20_000
+# Whatever is left after the most frequent 10,000 keys holds under 0.01% of the rows each.
+MAX_HOT_KEYS = 10_000
+_SAMPLE_FRACTION = 0.001
 
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list[Any]:
-    """The values of `key`, null included, that appear to hold `hot_rows` rows or more.
+def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The values of `key`, null included, that appear to hold too many rows for one task.
 
     The answer comes from a sample. It only steers how work is spread, never what is computed.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    return hot_in_sample(key_sample(rows.select(key)), key)
+
+
+def key_sample(rows: DataFrame) -> DataFrame:
+    """The few rows that `hot_in_sample` needs. Draw them before any costly parsing."""
+    return rows.sample(_SAMPLE_FRACTION, seed=0)
+
+
+def hot_in_sample(sample: DataFrame, key: str) -> list[Any]:
+    """`hot_keys` of the rows that a `key_sample` was drawn from."""
     frequent = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= fraction * hot_rows)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        sample.rollup(key)
+        .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+        .where(F.col("_rows") >= _SAMPLE_FRACTION * MIN_HOT_ROWS)
+        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+        .take(1 + MAX_HOT_KEYS)
     )
-    return [row[key] for row in frequent.collect()]
+    if not frequent:
+        return []
+    total, *keys = frequent
+    per_task = total["_rows"] / shuffle_partitions(sample.sparkSession)
+    return [row[key] for row in keys if row["_rows"] >= per_task / 2]
 
 
 def is_among(column: Column, values: Collection[Any]) -> Column:
@@ -41,6 +53,12 @@ def is_among(column: Column, values: Collection[Any]) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate lets it broadcast the table by itself."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= broadcast_limit(table.sparkSession)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -48,7 +66,6 @@ def lookup(
     how: Literal["inner", "left"] = "inner",
     *,
     keys_like: DataFrame | None = None,
-    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Join `rows` to a table that has one row per `key`, however the rows crowd on a few keys.
 
@@ -57,7 +74,7 @@ def lookup(
     stored rows, or give as `keys_like` a stored table whose keys are spread the same way.
     """
     sampled = rows if keys_like is None else keys_like
-    hot = [] if _fits_broadcast(table) else hot_keys(sampled, key, hot_rows)
+    hot = [] if fits_broadcast(table) else hot_keys(sampled, key)
     return salted_join(rows, table, key, hot, how)
 
 
@@ -78,11 +95,6 @@ def salted_join(
     return salted.join(copies, [key, "_salt"], how).select(columns)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join in which null matches null. The result has the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -25,13 +25,17 @@ class Policy:
         """This policy with further rules, such as `price="unit_price > 0"`."""
         return replace(self, name=name, rules={**self.rules, **rules})
 
+    def verdict(self) -> Column:
+        """All conditions at once, possibly null. As a filter it reaches the file scan."""
+        return F.expr(" AND ".join(f"({rule})" for rule in self.rules.values()) or "true")
+
     def passes(self) -> Column:
         """True for valid rows, else false."""
-        return self._verdict().eqNullSafe(True)
+        return self.verdict().eqNullSafe(True)
 
     def loses(self) -> Column:
         """True for rows that are neither valid nor quarantined."""
-        return self._verdict().isNull() if self.loses_undecided else F.lit(False)
+        return self.verdict().isNull() if self.loses_undecided else F.lit(False)
 
     def fails(self, rule: str) -> Column:
         """True for rows that do not meet one rule."""
@@ -41,9 +45,6 @@ class Policy:
         """The names of the rules a row fails, in the policy's order, joined by commas."""
         return F.concat_ws(",", *(F.when(self.fails(rule), rule) for rule in self.rules))
 
-    def _verdict(self) -> Column:
-        return F.expr(" AND ".join(f"({rule})" for rule in self.rules.values()) or "true")
-
 
 DEFAULT = Policy(
     "default",
@@ -63,7 +64,7 @@ POLICIES = {policy.name: policy for policy in (DEFAULT, PLAIN_FILTERS, STRICT)}
 
 def passing(orders: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """The valid rows."""
-    return orders.where(policy.passes())
+    return orders.where(policy.verdict())
 
 
 def failing(orders: DataFrame, policy: Policy = DEFAULT) -> DataFrame:

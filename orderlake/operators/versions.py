@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.skew import is_among
@@ -25,26 +25,37 @@ def distinct_by(rows: DataFrame, key: str) -> DataFrame:
 
 
 def flag_greatest(
-    rows: DataFrame, key: str, order: Sequence[str], flag: str, hot: Collection[Any]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    flag: str,
+    hot: Collection[Any],
+    *,
+    reusable: bool = False,
 ) -> DataFrame:
     """All rows, with `flag` true for exactly one greatest row per key, even among exact copies.
 
-    The rows are shuffled once and checkpointed, so every reader sees the same choice. Each of the
-    `hot` keys (see `skew.hot_keys`) is ranked in one piece per input task. The piece winners then
-    meet in an aggregate, which hands back one row number per hot key.
+    The rows are shuffled once. Each of the `hot` keys (see `skew.hot_keys`) is ranked in one piece
+    per input task. The piece winners then meet in an aggregate, which hands back one row number
+    per hot key. A `reusable` result is checkpointed, so it can be read often at little cost.
     """
-    is_hot = is_among(F.col(key), hot)
-    pieces = Window.partitionBy(key, "_piece").orderBy(*(F.desc(name) for name in order))
+    if not hot:
+        flagged = rows.withColumn(flag, _is_greatest([key], order))
+        return materialize(flagged) if reusable else flagged
+
+    is_hot, finalist = is_among(F.col(key), hot), F.col("_finalist")
     ranked = materialize(
         rows.withColumn("_piece", F.when(is_hot, F.spark_partition_id()))
-        .withColumn(flag, F.row_number().over(pieces) == 1)
+        .withColumn(flag, _is_greatest([key, "_piece"], order))
         .withColumn("_finalist", F.when(F.col(flag) & is_hot, F.monotonically_increasing_id()))
         .drop("_piece")
     )
-    if hot:
-        finalist = F.col("_finalist")
-        finals = ranked.where(finalist.isNotNull()).groupBy(key)
-        winners = finals.agg(F.max_by(finalist, F.struct(*order)).alias("winner")).collect()
-        has_won = finalist.isNull() | finalist.isin([row.winner for row in winners])
-        ranked = ranked.withColumn(flag, F.col(flag) & has_won)
-    return ranked.drop("_finalist")
+    finals = ranked.where(finalist.isNotNull()).groupBy(key)
+    winners = finals.agg(F.max_by(finalist, F.struct(*order)).alias("winner")).collect()
+    has_won = finalist.isNull() | finalist.isin([row.winner for row in winners])
+    return ranked.withColumn(flag, F.col(flag) & has_won).drop("_finalist")
+
+
+def _is_greatest(group: Sequence[str], order: Sequence[str]) -> Column:
+    greatest_first = Window.partitionBy(*group).orderBy(*(F.desc(name) for name in order))
+    return F.row_number().over(greatest_first) == 1

@@ -7,7 +7,8 @@ from orderlake import schemas
 from orderlake.functions.numbers import line_revenue
 from orderlake.functions.times import landing_time, utc_date
 from orderlake.lake import Lake
-from orderlake.sources.raw import read_json_orders
+from orderlake.sources.json_lines import parse_json_orders
+from orderlake.sources.raw import read_increment_lines
 
 
 def compact_increments(lake: Lake, location: str | None = None) -> None:
@@ -17,7 +18,11 @@ def compact_increments(lake: Lake, location: str | None = None) -> None:
     the result in place of the files. The days that the input covers are replaced, so it must
     hold all files of those days.
     """
-    rows = read_json_orders(lake.spark, location or lake.raw.increments).withColumns(
+    # Names sort by landing time, so ranges of them make few files per day. Choosing the ranges
+    # takes a pass of its own, which is why it comes before the parsing.
+    lines = read_increment_lines(lake.spark, location or lake.raw.increments)
+    clustered = lines.repartitionByRange("file_name", F.spark_partition_id())
+    rows = parse_json_orders(clustered).withColumns(
         {
             "malformed_text": F.when(F.col("malformed"), F.col("line_text")),
             "landing_date": utc_date(landing_time(F.col("file_name"))),

@@ -1,9 +1,12 @@
 """Jobs that build the fact from all of history: the batch load, the rebuilds and the backfill.
 
 None of them reads the fact it replaces, so after a stop it is enough to run the job again.
+Their `inputs` are by default those in the lake's raw zone.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,46 +14,47 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.lake import Lake, RawInputs
 from orderlake.operators.cleaning import classify, current_orders, kept_rows
-from orderlake.operators.conform import typed_orders
+from orderlake.operators.skew import hot_in_sample
 from orderlake.operators.validate import DEFAULT, Policy
 from orderlake.operators.versions import distinct_by
 from orderlake.plans.runs import Run, count_run, quarantine_rejects, report_run
 from orderlake.plans.totals import recompute_totals
 from orderlake.plans.upsert import finish_interrupted_upsert
 from orderlake.session import materialize, run_together
-from orderlake.sources.raw import read_csv_orders, read_increments, read_json_orders, read_raw
-from orderlake.sources.tables import days_of
+from orderlake.sources.raw import OrderFeed, csv_line_feed, export_feed, increment_feed, read_raw
+from orderlake.sources.tables import clustered_by_day, days_of
 
 
 def load_batch(
     lake: Lake, inputs: RawInputs | None = None, policy: Policy = DEFAULT, run_id: str | None = None
 ) -> Run:
-    """Build the star schema from the three exports, by default those in the lake's raw zone.
+    """Build the star schema from the three exports.
 
     The fact is replaced by that of the export alone. Follow with `rebuild` to bring back
     increments that had been merged into it.
     """
-    inputs = inputs or lake.raw
-    orders = read_export(lake, inputs)
+    export = _export(lake, inputs)
     run, _, _ = run_together(
         lake.spark,
-        lambda: _replace_fact(lake, orders, policy, run_id),
-        lambda: load_customers(lake, inputs.customers),
-        lambda: load_products(lake, inputs.products),
+        lambda: _replace_fact(lake, [export], policy, run_id),
+        lambda: load_customers(lake, inputs),
+        lambda: load_products(lake, inputs),
     )
     report_run(lake, run)
     return run
 
 
-def load_customers(lake: Lake, location: str) -> None:
-    """Replace the customer dimension with one unaltered row per id of an export."""
-    customers = read_raw(lake.spark, location, schemas.CUSTOMER)
+def load_customers(lake: Lake, inputs: RawInputs | None = None) -> None:
+    """Replace the customer dimension with one unaltered row per id of the export."""
+    inputs = inputs or lake.raw
+    customers = read_raw(lake.spark, inputs.customers, schemas.CUSTOMER, inputs.multiline)
     lake.dim_customers.replace(distinct_by(customers, "customer_id"))
 
 
-def load_products(lake: Lake, location: str) -> None:
-    """Replace the product dimension with one unaltered row per id of an export."""
-    products = read_raw(lake.spark, location, schemas.PRODUCT)
+def load_products(lake: Lake, inputs: RawInputs | None = None) -> None:
+    """Replace the product dimension with one unaltered row per id of the export."""
+    inputs = inputs or lake.raw
+    products = read_raw(lake.spark, inputs.products, schemas.PRODUCT, inputs.multiline)
     lake.dim_products.replace(distinct_by(products, "product_id"))
 
 
@@ -58,7 +62,7 @@ def rebuild(
     lake: Lake, inputs: RawInputs | None = None, policy: Policy = DEFAULT, run_id: str | None = None
 ) -> Run:
     """Replace the fact with that of the export and all increments. Neither source has priority."""
-    run = _replace_fact(lake, read_history(lake, inputs), policy, run_id)
+    run = _replace_fact(lake, _history(lake, inputs), policy, run_id)
     report_run(lake, run)
     return run
 
@@ -71,9 +75,8 @@ def rebuild_from_lines(
     run_id: str | None = None,
 ) -> Run:
     """Like `rebuild`, for exports that may be damaged: each broken line becomes one reject."""
-    exported = read_csv_orders(lake.spark, csv_location).select(schemas.ORDER.names)
-    landed = read_json_orders(lake.spark, json_location).select(schemas.ORDER.names)
-    run = _replace_fact(lake, exported.unionByName(landed), policy, run_id)
+    feeds = [csv_line_feed(lake.spark, csv_location), increment_feed(lake.spark, json_location)]
+    run = _replace_fact(lake, feeds, policy, run_id)
     report_run(lake, run)
     return run
 
@@ -82,7 +85,7 @@ def check_orders(
     lake: Lake, orders: DataFrame, policy: Policy = DEFAULT, run_id: str | None = None
 ) -> Run:
     """Write the rejects and the report that loading typed `orders` would, but not the fact."""
-    classified = classify(orders, policy)
+    classified = classify(orders, policy, reusable=True)
     run = count_run(classified, run_id)
     quarantine_rejects(lake, classified, run)
     report_run(lake, run)
@@ -100,27 +103,33 @@ def backfill(
     if first > last:
         raise ValueError(f"The range from {first} to {last} ends before it starts.")
     finish_interrupted_upsert(lake)
-    fact = current_orders(read_history(lake, inputs), policy)
-    restored = materialize(lake.fact.clustered(fact.where(F.col("order_date").between(first, last))))
+    fact = current_orders(_all_orders(_history(lake, inputs)), policy)
+    restored = materialize(clustered_by_day(fact.where(F.col("order_date").between(first, last))))
     stored_days = days_of(lake.fact.read_range(first, last)) if lake.fact.exists() else set()
     lake.fact.replace_days(restored, stored_days)
     recompute_totals(lake)
 
 
-def read_export(lake: Lake, inputs: RawInputs | None = None) -> DataFrame:
-    """The typed orders that a batch load reads."""
-    return typed_orders(read_raw(lake.spark, (inputs or lake.raw).orders, schemas.ORDER))
+def _export(lake: Lake, inputs: RawInputs | None) -> OrderFeed:
+    inputs = inputs or lake.raw
+    return export_feed(lake.spark, inputs.orders, inputs.multiline)
 
 
-def read_history(lake: Lake, inputs: RawInputs | None = None) -> DataFrame:
-    """The typed orders that a rebuild reads: the export and every increment."""
-    increments = read_increments(lake.spark, (inputs or lake.raw).increments)
-    return read_export(lake, inputs).unionByName(increments)
+def _history(lake: Lake, inputs: RawInputs | None) -> list[OrderFeed]:
+    return [_export(lake, inputs), increment_feed(lake.spark, (inputs or lake.raw).increments)]
 
 
-def _replace_fact(lake: Lake, orders: DataFrame, policy: Policy, run_id: str | None) -> Run:
+def _all_orders(feeds: Sequence[OrderFeed]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (feed.orders() for feed in feeds))
+
+
+def _replace_fact(
+    lake: Lake, feeds: Sequence[OrderFeed], policy: Policy, run_id: str | None
+) -> Run:
+    ids = reduce(DataFrame.unionByName, (feed.id_sample() for feed in feeds))
+    hot_ids = hot_in_sample(ids, "order_id")
     # Classifying reads all input, so an unreadable source fails before the fact is touched.
-    classified = classify(orders, policy)
+    classified = classify(_all_orders(feeds), policy, hot_ids=hot_ids, reusable=True)
     run = count_run(classified, run_id)
     finish_interrupted_upsert(lake)
     run_together(

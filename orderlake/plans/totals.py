@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.lake import Lake
+from orderlake.operators.key_set import KeySet
 from orderlake.operators.skew import is_among
 from orderlake.sources.tables import Day
 
@@ -56,9 +57,8 @@ def refresh_totals(lake: Lake, days: Collection[Day], customers: DataFrame) -> N
         lake.daily_totals.replace(others.unionByName(totals_per_day(lake.fact.read_days(days))))
 
     if lake.customer_totals.exists():
-        affected = customers.distinct()
-        others = lake.customer_totals.read().join(affected, "customer_id", "left_anti")
-        # Spark moves this join below the aggregate when it can broadcast the ids. When it cannot,
-        # summing first keeps a large customer's orders from meeting in one task.
-        fresh = totals_per_customer(lake.fact.read()).join(affected, "customer_id", "left_semi")
+        affected = KeySet.of(customers, "customer_id")
+        others = affected.others(lake.customer_totals.read())
+        # Summing before the exact match keeps a large customer's orders from meeting in one task.
+        fresh = affected.confirmed(totals_per_customer(affected.candidates(lake.fact.read())))
         lake.customer_totals.replace(others.unionByName(fresh))

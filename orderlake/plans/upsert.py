@@ -27,13 +27,14 @@ from orderlake.operators.cleaning import (
     valid_versions,
 )
 from orderlake.operators.conform import typed_orders
-from orderlake.operators.skew import hot_keys, is_among, join_null_safe
+from orderlake.operators.key_set import KeySet
+from orderlake.operators.skew import hot_keys, is_among
 from orderlake.operators.validate import DEFAULT, Policy
 from orderlake.plans.runs import Run, count_run, quarantine_rejects, report_run, reported_run
 from orderlake.plans.totals import refresh_totals
 from orderlake.session import materialize, run_together
 from orderlake.sources import files
-from orderlake.sources.tables import DAY_COLUMNS, Day, days_of, no_rows
+from orderlake.sources.tables import Day, clustered_by_day, days_of, no_rows
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,13 @@ def upsert_orders(lake: Lake, batch: DataFrame, run_id: str, policy: Policy = DE
     `run_id` names the batch, for instance by its file name: under an id that has been applied,
     nothing happens. The run counts as read the batch and the stored orders it competes with.
     """
+    if not lake.fact.exists():
+        lake.fact.replace(no_rows(lake.spark, schemas.FACT))
+    if not lake.fact.is_complete():
+        raise RuntimeError(f"The last load of {lake.fact.path} did not finish. Rebuild it first.")
     finish_interrupted_upsert(lake)
     if applied := reported_run(lake, run_id):
         return applied
-    if not lake.fact.exists():
-        lake.fact.replace(no_rows(lake.spark, schemas.FACT))
     prepared = _prepare(lake, materialize(typed_orders(batch)), run_id, policy)
     _publish(lake, prepared)
     return prepared.run
@@ -66,7 +69,8 @@ def finish_interrupted_upsert(lake: Lake) -> None:
 
 
 def _prepare(lake: Lake, batch: DataFrame, run_id: str, policy: Policy) -> _Prepared:
-    classified = _contest(lake, batch, policy)
+    ids = KeySet.of(valid_versions(batch, policy), "order_id")
+    classified = _contest(lake, batch, ids, policy)
     # The fact changes where a new row wins or a stored row loses.
     changes = classified.where(is_kept() != F.col("stored"))
     run, days = run_together(
@@ -75,40 +79,36 @@ def _prepare(lake: Lake, batch: DataFrame, run_id: str, policy: Policy) -> _Prep
     run_together(
         lake.spark,
         lambda: quarantine_rejects(lake, classified, run),
-        lambda: lake.staged_days.replace(_new_content(lake, classified, days)),
+        lambda: lake.staged_days.replace(_new_content(lake, classified, ids, days)),
     )
     prepared = _Prepared(run, days)
     _write_seal(lake, prepared)
     return prepared
 
 
-def _contest(lake: Lake, batch: DataFrame, policy: Policy) -> DataFrame:
+def _contest(lake: Lake, batch: DataFrame, ids: KeySet, policy: Policy) -> DataFrame:
     """Classify the batch together with the `stored` versions of its orders, which win ties."""
-    ids = valid_versions(batch, policy).select("order_id").distinct()
-
-    def contested(rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, ids, ["order_id"], "left_semi")
-
     # Only the id column of the whole fact is read. Whole rows come from the days it points to.
     days, hot_ids = run_together(
-        lake.spark, lambda: days_of(contested(lake.fact.read())), lambda: hot_keys(batch, "order_id")
+        lake.spark,
+        lambda: days_of(ids.matching(lake.fact.read())),
+        lambda: hot_keys(batch, "order_id"),
     )
-    rivals = contested(lake.fact.read_days(days)).select(schemas.ORDER.names)
+    rivals = ids.matching(lake.fact.read_days(days)).select(schemas.ORDER.names)
     contenders = batch.withColumn("stored", F.lit(False)).unionByName(
         rivals.withColumn("stored", F.lit(True))
     )
-    return classify(contenders, policy, tie_break=["stored"], hot_ids=hot_ids)
+    return classify(contenders, policy, tie_break=["stored"], hot_ids=hot_ids, reusable=True)
 
 
-def _new_content(lake: Lake, classified: DataFrame, days: frozenset[Day]) -> DataFrame:
+def _new_content(lake: Lake, classified: DataFrame, ids: KeySet, days: frozenset[Day]) -> DataFrame:
     """All rows of the changing days afterwards; `contested` marks those the batch had a say in."""
-    rivals = classified.where("stored").select("order_id")
-    bystanders = join_null_safe(lake.fact.read_days(days), rivals, ["order_id"], "left_anti")
+    bystanders = ids.others(lake.fact.read_days(days))
     winners = kept_rows(classified).where(is_among(F.col("order_date"), days))
     rows = bystanders.withColumn("contested", F.lit(False)).unionByName(
         winners.withColumn("contested", F.lit(True))
     )
-    return rows.hint("rebalance", *DAY_COLUMNS)
+    return clustered_by_day(rows)
 
 
 def _publish(lake: Lake, prepared: _Prepared) -> None:

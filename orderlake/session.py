@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a heavy day.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 
@@ -37,6 +35,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it lets none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so small ones fill the gaps that others leave.
 

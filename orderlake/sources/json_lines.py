@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.sources.lines import computed_once, orders_from_fields, without_blank_lines
@@ -24,8 +25,8 @@ _RESPELLED = r'^(?:[\[{"]|-?\d++\.\d|0\z)'
 _TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def parse_json_orders(lines: DataFrame) -> DataFrame:
-    """Add the typed order columns and `malformed` to rows of `line_text`.
+def parse_json_orders(lines: DataFrame, schema: StructType = schemas.ORDER) -> DataFrame:
+    """Add the order columns, typed as in `schema`, and `malformed` to rows of `line_text`.
 
     Blank lines are dropped. A line that is not exactly one JSON object is malformed and has only
     nulls. Values are taken as text first, so quoted numbers count, a numeric id is its digits,
@@ -42,7 +43,7 @@ def parse_json_orders(lines: DataFrame) -> DataFrame:
     parsed = computed_once(parsed, "_written", F.when(in_doubt, _members_as_written(line)))
     for name in _TEXT_FIELDS:
         fields[name] = F.coalesce(_unless_string(F.col("_written"), name), fields[name])
-    return orders_from_fields(parsed, lines.columns, fields, well_formed=record.isNotNull())
+    return orders_from_fields(parsed, lines.columns, fields, record.isNotNull(), schema)
 
 
 def top_level_fields(lines: DataFrame) -> DataFrame:

@@ -28,13 +28,19 @@ def land_batch(orders: DataFrame, folder: str, landed_at: datetime | None = None
 def land_batches(orders: DataFrame, folder: str) -> list[str]:
     """Land one batch per second of `landed_at`, as when replaying a feed, and return their names.
 
-    One job writes all batches next to their destination, where readers do not look. Each new
-    batch then appears at once, by a rename.
+    One job writes all batches next to their destination, where readers do not look, and splits a
+    heavy one over several tasks. Each new batch then appears at once, by a rename.
     """
     spark = orders.sparkSession
-    named = _records(orders.withColumn("batch", batch_name(F.col("landed_at"))), "batch")
+    second = F.coalesce(F.unix_seconds("landed_at"), F.raise_error("An order has no landed_at."))
+    named = (
+        _records(orders.withColumn("second", second), "second")
+        .repartitionByRange("second", F.spark_partition_id())
+        .withColumn("batch", batch_name(F.timestamp_seconds("second")))
+        .drop("second")
+    )
     with files.draft_folder(spark, folder) as drafts:
-        _json_writer(named.hint("rebalance", "batch")).partitionBy("batch").json(drafts)
+        _json_writer(named).partitionBy("batch").json(drafts)
         written = [name for name in files.list_names(spark, drafts) if name.startswith("batch=")]
         names = sorted(name.removeprefix("batch=") for name in written)
         taken = set(files.list_names(spark, folder))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.functions.times import BATCH_NAME
@@ -9,6 +10,11 @@ from orderlake.operators.conform import cast_columns
 from orderlake.session import materialize
 
 
+def named_lines(text: DataFrame) -> DataFrame:
+    """`file_name` and `line_text` of rows fresh from a text scan."""
+    return text.select(delivery_name().alias("file_name"), F.col("value").alias("line_text"))
+
+
 def delivery_name() -> Column:
     """The name a text file was delivered under: that of its batch folder, or else its own."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
@@ -46,10 +52,14 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def orders_from_fields(
-    lines: DataFrame, kept: list[str], fields: dict[str, Column], well_formed: Column
+    lines: DataFrame,
+    kept: list[str],
+    fields: dict[str, Column],
+    well_formed: Column,
+    schema: StructType = schemas.ORDER,
 ) -> DataFrame:
     """The `kept` columns, the order columns typed from their text in `fields`, and `malformed`."""
     flagged = lines.withColumn("malformed", ~well_formed.eqNullSafe(True))
     readable = ~F.col("malformed")
     texts = [F.when(readable, text).alias(name) for name, text in fields.items()]
-    return cast_columns(flagged.select(*kept, *texts, "malformed"), schemas.ORDER)
+    return cast_columns(flagged.select(*kept, *texts, "malformed"), schema)

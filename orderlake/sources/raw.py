@@ -4,16 +4,21 @@ A location is `table:NAME` for a catalog table, a path ending in `.parquet` for
 other path for a folder of the text files that the input is delivered in.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlake import schemas
+from orderlake.functions.times import landing_time
 from orderlake.operators.conform import conform, typed_orders
+from orderlake.operators.skew import key_sample
 from orderlake.sources import files
 from orderlake.sources.csv_lines import parse_csv_orders
 from orderlake.sources.json_lines import parse_json_orders
-from orderlake.sources.lines import delivery_name
+from orderlake.sources.lines import named_lines
 from orderlake.sources.tables import no_rows
 
 TABLE_PREFIX = "table:"
@@ -25,6 +30,56 @@ CSV_DIALECT = {"header": "true", "escape": '"'}
 CSV_READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false", "nullValue": "\uffff"}
 
 
+@dataclass(frozen=True)
+class OrderFeed:
+    """An input of orders as it is stored, and the step that finds the order columns in it."""
+
+    stored: DataFrame
+    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def orders(self) -> DataFrame:
+        """All orders, typed."""
+        return typed_orders(self.parse(self.stored))
+
+    def id_sample(self) -> DataFrame:
+        """A `skew.key_sample` of the order ids, for which the other rows are not even parsed."""
+        return typed_orders(self.parse(key_sample(self.stored))).select("order_id")
+
+
+def export_feed(spark: SparkSession, location: str, multiline: bool = False) -> OrderFeed:
+    """The order export, as `read_raw` reads it."""
+    return OrderFeed(_read_export(spark, location, schemas.ORDER, multiline))
+
+
+def csv_line_feed(spark: SparkSession, location: str) -> OrderFeed:
+    """An order export that may be damaged, read line by line. A broken line is a row of nulls."""
+    return OrderFeed(read_lines(spark, location), parse_csv_orders)
+
+
+def increment_feed(spark: SparkSession, location: str) -> OrderFeed:
+    """The increments: a folder of JSON Lines files, or a table of their lines or their records."""
+    if is_text_folder(location):
+        return OrderFeed(read_increment_lines(spark, location), landed_records)
+    return OrderFeed(_read_table(spark, location, "order_id", "line_text"), landed_records)
+
+
+def landed_records(increments: DataFrame) -> DataFrame:
+    """Lines or records of increments, also from a stream, as `schemas.LANDED_INCREMENT`.
+
+    Where there is no `landed_at`, the file name gives it. A malformed line has only nulls.
+    """
+    is_parsed = "order_id" in increments.columns
+    records = increments if is_parsed else parse_json_orders(increments, schemas.INCREMENT)
+    if "landed_at" not in records.columns and "file_name" in records.columns:
+        records = records.withColumn("landed_at", landing_time(F.col("file_name")))
+    return conform(records, schemas.LANDED_INCREMENT)
+
+
+def read_increments(spark: SparkSession, location: str) -> DataFrame:
+    """The typed orders of an `increment_feed`, with their `landed_at`."""
+    return typed_orders(landed_records(increment_feed(spark, location).stored), keep=["landed_at"])
+
+
 def read_raw(
     spark: SparkSession, location: str, schema: StructType, multiline: bool = False
 ) -> DataFrame:
@@ -33,12 +88,7 @@ def read_raw(
     CSV fields are read as text and then cast, so a bad value costs one null and never a row. Set
     `multiline` if quoted fields hold line breaks; each file is then read by a single task.
     """
-    rows = _read_table(spark, location)
-    if rows is None:
-        as_text = StructType([StructField(name, StringType()) for name in schema.names])
-        reader = spark.read.schema(as_text).options(**CSV_READ_OPTIONS, multiLine=multiline)
-        rows = reader.csv(location, recursiveFileLookup=True)
-    return conform(rows, schema)
+    return conform(_read_export(spark, location, schema, multiline), schema)
 
 
 def write_raw(rows: DataFrame, folder: str) -> None:
@@ -49,11 +99,20 @@ def write_raw(rows: DataFrame, folder: str) -> None:
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """`file_name` and `line_text` of every line under a folder, or in a table of archived lines."""
-    archived = _read_table(spark, location)
-    if archived is not None:
-        return conform(archived, schemas.LINE)
-    text = spark.read.text(location, recursiveFileLookup=True)
-    return text.select(delivery_name().alias("file_name"), F.col("value").alias("line_text"))
+    if is_text_folder(location):
+        return named_lines(spark.read.text(location, recursiveFileLookup=True))
+    return conform(_read_table(spark, location, "line_text"), schemas.LINE)
+
+
+def read_increment_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Like `read_lines`, but a folder that does not exist yet holds no lines.
+
+    Every other failure is raised, because carrying on without the increments would erase them
+    from the fact.
+    """
+    if is_text_folder(location) and not files.exists(spark, location):
+        return no_rows(spark, schemas.LINE)
+    return read_lines(spark, location)
 
 
 def read_csv_orders(spark: SparkSession, location: str) -> DataFrame:
@@ -62,39 +121,42 @@ def read_csv_orders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_json_orders(spark: SparkSession, location: str) -> DataFrame:
-    """Typed orders from JSON lines, with `file_name`, `line_text` and a `malformed` flag.
-
-    A folder that does not exist yet holds no orders. Every other failure is raised, because
-    carrying on without the increments would erase them from the fact.
-    """
-    absent = _is_text_folder(location) and not files.exists(spark, location)
-    return parse_json_orders(no_rows(spark, schemas.LINE) if absent else read_lines(spark, location))
-
-
-def read_increments(spark: SparkSession, location: str) -> DataFrame:
-    """Typed orders from the increment folder, or from a table of its records."""
-    records = _read_table(spark, location)
-    if records is None:
-        return read_json_orders(spark, location).select(schemas.ORDER.names)
-    return typed_orders(records)
+    """Typed orders from the increments' JSON lines, with `file_name` and a `malformed` flag."""
+    return parse_json_orders(read_increment_lines(spark, location)).drop("line_text")
 
 
 def read_quality_reports(spark: SparkSession, location: str) -> DataFrame:
     """The history of quality reports, from its JSON folder or a table."""
-    reports = _read_table(spark, location)
-    if reports is None:
+    if is_text_folder(location):
         reader = spark.read.schema(schemas.QUALITY_REPORT).option("timeZone", "UTC")
-        reports = reader.json(location, recursiveFileLookup=True)
-    return conform(reports, schemas.QUALITY_REPORT)
+        return reader.json(location, recursiveFileLookup=True)
+    return conform(_read_table(spark, location, "run_ts"), schemas.QUALITY_REPORT)
 
 
-def _is_text_folder(location: str) -> bool:
-    return not (location.startswith(TABLE_PREFIX) or location.rstrip("/").endswith(PARQUET_SUFFIX))
+def is_catalog_table(location: str) -> bool:
+    return location.startswith(TABLE_PREFIX)
 
 
-def _read_table(spark: SparkSession, location: str) -> DataFrame | None:
-    if _is_text_folder(location):
-        return None
-    if location.startswith(TABLE_PREFIX):
-        return spark.table(location.removeprefix(TABLE_PREFIX))
-    return spark.read.parquet(location)
+def is_text_folder(location: str) -> bool:
+    return not (is_catalog_table(location) or location.rstrip("/").endswith(PARQUET_SUFFIX))
+
+
+def _read_export(
+    spark: SparkSession, location: str, schema: StructType, multiline: bool
+) -> DataFrame:
+    if not is_text_folder(location):
+        return _read_table(spark, location, schema.names[0])
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    reader = spark.read.schema(as_text).options(**CSV_READ_OPTIONS, multiLine=multiline)
+    return reader.csv(location, recursiveFileLookup=True)
+
+
+def _read_table(spark: SparkSession, location: str, *keys: str) -> DataFrame:
+    """A table that has one of the `keys` columns, lest a wrong location be loaded as all nulls."""
+    if is_catalog_table(location):
+        rows = spark.table(location.removeprefix(TABLE_PREFIX))
+    else:
+        rows = spark.read.parquet(location)
+    if set(keys).isdisjoint(rows.columns):
+        raise ValueError(f"{location} has no column {' or '.join(keys)}.")
+    return rows

@@ -52,34 +52,42 @@ class Table:
 class PartitionedTable(Table):
     """A table with one subfolder per value of its partition columns.
 
-    Rows are rebalanced before they are written: a small partition becomes one file, and a heavy
-    one is split over as many tasks as it needs.
+    Every task writes a file into each partition that it holds rows of, so rows should be
+    range-partitioned first: a small partition then becomes one file and a heavy one many.
     """
 
     partition_by: tuple[str, ...]
 
     def replace(self, rows: DataFrame) -> None:
-        self._overwrite(self.clustered(rows), "static")
+        self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and no others."""
-        self._overwrite(self.clustered(rows), "dynamic")
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """The rows, arranged so that writing them makes few, large files."""
-        return rows.select(self.schema.names).hint("rebalance", *self.partition_by)
+        self._overwrite(rows, "dynamic")
 
     def _overwrite(self, rows: DataFrame, scope: Literal["static", "dynamic"]) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer = rows.select(self.schema.names).write.partitionBy(*self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
 
 
 @dataclass(frozen=True)
 class DailyTable(PartitionedTable):
-    """A table partitioned by the year, month and day of its `order_date`."""
+    """A table of one row per `order_id`, partitioned by the year, month and day of `order_date`."""
 
     partition_by: tuple[str, ...] = DAY_COLUMNS
 
+    def replace(self, rows: DataFrame) -> None:
+        super().replace(clustered_by_day(rows))
+        files.write_marker(self.spark, self._completion_marker, {})
+
+    def is_complete(self) -> bool:
+        """False until a `replace` has finished, and again while the next is unfinished."""
+        return files.exists(self.spark, self._completion_marker)
+
+    @property
+    def _completion_marker(self) -> str:
+        return f"{self.path}/_complete.json"
+
     def read_range(self, first: date, last: date) -> DataFrame:
         """The rows from `first` through `last`. No file of another day is opened."""
         return self.read().where(partition_day().between(first, last))
@@ -91,9 +99,9 @@ class DailyTable(PartitionedTable):
     def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make `rows` the whole content of `days`, so that a day without any ceases to exist.
 
-        The rows are read twice and written as they are arranged: pass them `clustered` and stored.
+        The rows are read twice and written as they lie: pass them `clustered_by_day` and stored.
         """
-        self._overwrite(rows, "dynamic")
+        self.replace_partitions(rows)
         for day in set(days) - days_of(rows):
             self._overwrite_with_nothing(day)
 
@@ -120,6 +128,14 @@ class DailyTable(PartitionedTable):
             self.spark.catalog.dropTempView(view)
 
 
+def clustered_by_day(orders: DataFrame) -> DataFrame:
+    """Equal shares of the orders per task, each from as few days as possible.
+
+    A heavy day is split by `order_id`, and there is about one file per day and one per task.
+    """
+    return orders.repartitionByRange("order_date", "order_id")
+
+
 def partition_day() -> Column:
     """A row's day in terms of the partition columns, so that filters on it skip whole folders."""
     return F.make_date(*DAY_COLUMNS)
