@@ -133,7 +133,7 @@ def with_running(
         return _with_segment(with_cuts, order, found["most"])
 
     segment = [*group, "_segment"]
-    own = with_running_uncut(segmented("left"), segment, order, measures)
+    own = _within(segmented("left"), segment, order, measures)
     carries = F.broadcast(_carries(segmented("inner"), group, order, measures))
     merged = [
         each.merge(F.col(name), F.col("_carried")[name]).alias(name)
@@ -146,6 +146,13 @@ def with_running_uncut(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """`with_running` as a plain window, for groups that are known to be small."""
+    final = {name: each.merge(F.col(name), F.lit(None)) for name, each in measures.items()}
+    return _within(rows, group, order, measures).withColumns(final)
+
+
+def _within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumns({name: each.within(window) for name, each in measures.items()})
 

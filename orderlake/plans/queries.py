@@ -32,7 +32,7 @@ def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the customer dimension."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    load.load_customers(lake, data.inputs().customers)
+    load.load_customers(lake, data.inputs())
     return lake.dim_customers.read()
 
 
@@ -40,7 +40,7 @@ def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the product dimension."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    load.load_products(lake, data.inputs().products)
+    load.load_products(lake, data.inputs())
     return lake.dim_products.read()
 
 

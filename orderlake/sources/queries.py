@@ -28,7 +28,7 @@ def scan_csv_orders(spark: SparkSession, folder: str) -> DataFrame:
 def scan_json_increments(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON lines as typed orders, with broken ones marked."""
     lines = Dataset(spark, folder).location("order_json_lines")
-    return raw.read_json_orders(spark, lines).drop("line_text")
+    return raw.read_json_orders(spark, lines)
 
 
 def scan_csv_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,7 +66,7 @@ def stream_region_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Uncleaned increment rows and revenue per customer state."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    load_customers(lake, data.inputs().customers)
+    load_customers(lake, data.inputs())
     customers = lake.dim_customers.read()
     monitors.track_state_intake(_stream(data), customers, lake, _checkpoint(lake)).awaitTermination()
     return lake.state_intake.read()
