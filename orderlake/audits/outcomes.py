@@ -53,6 +53,23 @@ def source_outcomes(pooled_orders: DataFrame) -> DataFrame:
     )
 
 
+def reject_causes(rejects: DataFrame, *keys: str) -> DataFrame:
+    """Quarantined rows per broken rule, and what mending that one fault would bring back.
+
+    A row counts under each of its causes. Pass `run_id` as a key to keep runs apart.
+    """
+    is_sole = F.col("cause") == F.col("reject_reason")
+    return (
+        rejects.withColumn("cause", F.explode(F.split("reject_reason", ",")))
+        .groupBy(*keys, "cause")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_sole).alias("sole_cause_rows"),
+            sum_or_zero(F.when(is_sole, F.col("revenue"))).alias("sole_cause_revenue"),
+        )
+    )
+
+
 def revenue_reconciliation(orders: DataFrame) -> DataFrame:
     """Each day's raw revenue, split into what the fact shows for that day and why not the rest."""
     is_dated = F.col("order_ts_parsed").isNotNull()
@@ -98,7 +115,7 @@ def reused_order_ids(orders: DataFrame) -> DataFrame:
 
 
 def orphan_keys(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Customers and products that orders name but the dimensions lack, and what joins would drop."""
+    """Customers and products that orders name but the dimensions lack, and what joins drop."""
     named = fact.withColumnsRenamed({"customer_id": "customer", "product_id": "product"}).unpivot(
         ["order_date", "revenue"], ["customer", "product"], "dimension", "missing_id"
     )

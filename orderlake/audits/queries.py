@@ -4,9 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.audits import history, inputs, outcomes, runs
+from orderlake.audits import history, inputs, outcomes, runs, storage
 from orderlake.dataset import Dataset
-from orderlake.operators.cleaning import current_sales
+from orderlake.operators.cleaning import classify, current_sales, rejected_rows
+from orderlake.plans.load import verify_fact
 from orderlake.sources.raw import read_quality_reports
 
 CUT_OFF = datetime(2024, 4, 9, 12, tzinfo=UTC)
@@ -53,6 +54,11 @@ def source_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.source_outcomes(Dataset(spark, folder).pooled_orders())
 
 
+def reject_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rules a rebuild's rejects break, and the revenue that each alone keeps out."""
+    return outcomes.reject_causes(rejected_rows(classify(Dataset(spark, folder).pooled_orders())))
+
+
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Why the export's revenue differs from its fact's, day by day."""
     return outcomes.revenue_reconciliation(Dataset(spark, folder).orders())
@@ -78,7 +84,8 @@ def repair_undated_orders(spark: SparkSession, folder: str) -> DataFrame:
 def fact_as_of_landing(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF) -> DataFrame:
     """The fact as it stood at `cut_off`."""
     data = Dataset(spark, folder)
-    return history.fact_as_of_landing(data.read("raw_orders"), data.read("order_increments"), cut_off)
+    base, increments = data.read("raw_orders"), data.read("order_increments")
+    return history.fact_as_of_landing(base, increments, cut_off)
 
 
 def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +108,17 @@ def upsert_day_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.upsert_day_changes(Dataset(spark, folder).pooled_orders())
 
 
+def verify_stored_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the export's fact, and find the days on which it lags behind the increments."""
+    data = Dataset(spark, folder)
+    return verify_fact(data.new_lake_with_fact(), data.inputs())
+
+
+def fact_file_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the export's fact, and measure the files of each day."""
+    return storage.file_layout(Dataset(spark, folder).new_lake_with_fact().fact.read())
+
+
 def latest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The newest record of the report history."""
     return runs.latest_quality_report(_report_history(Dataset(spark, folder)))

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
+from orderlake.checkpoints import materialize, work_folder
 from orderlake.lake import Lake, RawInputs
 from orderlake.operators.cleaning import current_orders, current_sales
 from orderlake.operators.conform import pool_orders, typed_orders
+from orderlake.operators.skew import fits_broadcast
 from orderlake.operators.versions import distinct_by
-from orderlake.session import materialize, work_folder
 
 TABLES: dict[str, StructType] = {
     "raw_orders": schemas.RAW_ORDER,
@@ -25,6 +26,7 @@ TABLES: dict[str, StructType] = {
     "order_json_lines": schemas.NUMBERED_LINE,
     "quality_reports": schemas.QUALITY_REPORT,
 }
+_DIMENSIONS = {"customer_id": "raw_customers", "product_id": "raw_products"}
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,14 @@ class Dataset:
         """That fact without its two free-text columns."""
         return current_sales(self.orders())
 
-    def stored_sales(self, *columns: str) -> DataFrame:
-        """Some columns of `sales`, computed once, for reports that expect a stored fact."""
-        return materialize(self.sales().select(*columns))
+    def sales_to_join(self, *columns: str) -> DataFrame:
+        """Some columns of `sales`, for a `lookup` in the dimensions whose keys are among them.
+
+        A lookup in a large dimension reads its rows twice, so in that case they are stored first.
+        """
+        sales = self.sales().select(*columns)
+        joined = [self.read(table) for key, table in _DIMENSIONS.items() if key in columns]
+        return sales if all(map(fits_broadcast, joined)) else materialize(sales)
 
     def dim_customers(self) -> DataFrame:
         return distinct_by(self.read("raw_customers"), "customer_id")

@@ -1,6 +1,6 @@
 """Reading numbers from text, and arithmetic on money."""
 
-import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,13 +25,13 @@ def parse_decimal(text: Column) -> Column:
 
 def _is_plain(text: Column) -> Column:
     """Opens with 1 to 9 and ends in a digit: the casts judge such text without a pattern's help."""
-    return F.ascii(text).between(ord("1"), ord("9")) & F.substring(text, -1, 1).between("0", "9")
+    return (text >= "1") & (text < ":") & F.lit(string.digits).contains(F.substring(text, -1, 1))
 
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
-    # The remainder turns infinities into NaN and nothing else, and evaluates `number` only once.
-    return F.nanvl(number % math.inf, F.lit(None).cast("double"))
+    # Zero times an infinity is NaN. Without a branch, Spark evaluates `number` only once.
+    return F.nanvl(number + 0.0 * number, F.lit(None).cast("double"))
 
 
 def line_revenue() -> Column:

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.checkpoints import materialize_measured, store
 from orderlake.functions.numbers import finite, sum_or_zero
 from orderlake.functions.text import CANCELLED, COMPLETED, normal_category, normal_status
 from orderlake.operators.skew import lookup
 from orderlake.operators.star import dated, with_category
-from orderlake.session import materialize_measured, store
 
 # Orders at the overall rate that are blended into each category's own.
 PRIOR_ORDERS = 50

@@ -11,9 +11,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.checkpoints import materialize, materialize_measured
 from orderlake.functions.numbers import finite, sum_or_zero
 from orderlake.operators.star import before, with_category
-from orderlake.session import materialize, materialize_measured
 
 # A day counts as a sale or a holiday if it is further than this factor from its weekday's median.
 UNUSUAL_FACTOR = 1.5
@@ -169,10 +169,12 @@ def customer_value_forecast(fact: DataFrame, first: date, last: date) -> DataFra
 
 def _fit_customer_value(rehearsed: DataFrame) -> Column:
     """Scale each candidate to the true total `outcome`, and choose the least absolute error."""
-    candidates = [_Habit.expected(*each) for each in product(PATIENCE_CHOICES, LEAST_ORDERS_CHOICES)]
+    choices = product(PATIENCE_CHOICES, LEAST_ORDERS_CHOICES)
+    candidates = [_Habit.expected(*thresholds) for thresholds in choices]
     actual, *totals = rehearsed.agg(sum_or_zero("outcome"), *map(F.sum, candidates)).first()
     scaled = [each * (max(actual, 0.0) / total) for each, total in zip(candidates, totals) if total]
     if not scaled:
         return candidates[0]
-    errors = rehearsed.agg(*(sum_or_zero(F.abs(each - F.col("outcome"))) for each in scaled)).first()
+    misses = [sum_or_zero(F.abs(each - F.col("outcome"))) for each in scaled]
+    errors = rehearsed.agg(*misses).first()
     return scaled[errors.index(min(errors))]

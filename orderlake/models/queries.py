@@ -29,7 +29,7 @@ def revenue_forecast(
 ) -> DataFrame:
     """Forecast and actual revenue per category and day."""
     data = Dataset(spark, folder)
-    fact = data.stored_sales("product_id", "order_date", "revenue")
+    fact = data.sales_to_join("product_id", "order_date", "revenue")
     return forecasts.revenue_forecast(fact, data.dim_products(), train_from, first, last)
 
 

@@ -11,12 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.checkpoints import materialize, store
 from orderlake.functions.text import normal_category
 from orderlake.operators.ranking import top_per_group
 from orderlake.operators.running import row_number, with_running
 from orderlake.operators.skew import lookup
 from orderlake.operators.star import before
-from orderlake.session import materialize, store
 
 # A customer's interest in a category is their orders in it; this is everyone's in all products.
 GENERAL_INTEREST = 1.5
@@ -51,7 +51,8 @@ def product_recommendations(
 
 def _shelve(bought: DataFrame, products: DataFrame) -> DataFrame:
     """Number the places on all shelves: a shelf is the range of `slot`s from `first` to `last`."""
-    shelves = F.array(F.lit(_ALL_PRODUCTS), F.concat(F.lit("/"), normal_category(F.col("category"))))
+    own_shelf = F.concat(F.lit("/"), normal_category(F.col("category")))
+    shelves = F.array(F.lit(_ALL_PRODUCTS), own_shelf)
     placed = (
         bought.groupBy("product_id")
         .agg(F.count("*").alias("buyers"))

@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.session import materialize_measured, run_together
+from orderlake.checkpoints import materialize_measured
+from orderlake.session import run_together
 
 MEASURES = ("recency_days", "order_count", "lifetime_value")
 

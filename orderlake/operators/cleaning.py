@@ -94,10 +94,15 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
     return classified.where(is_rejected()).select(schemas.REJECT.names)
 
 
+def outcome_counters() -> dict[str, Column]:
+    """The aggregates that count classified rows: those read, kept and quarantined."""
+    return {
+        "total_raw": F.count("*"),
+        "total_valid": F.count_if(is_kept()),
+        "total_invalid": F.count_if(is_rejected()),
+    }
+
+
 def outcome_counts(classified: DataFrame) -> DataFrame:
-    """One row that counts the rows read, kept and quarantined."""
-    return classified.agg(
-        F.count("*").alias("total_raw"),
-        F.count_if(is_kept()).alias("total_valid"),
-        F.count_if(is_rejected()).alias("total_invalid"),
-    )
+    """One row with the `outcome_counters`."""
+    return classified.agg(*(count.alias(name) for name, count in outcome_counters().items()))

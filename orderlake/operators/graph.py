@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.checkpoints import store_measured
 from orderlake.operators.skew import hot_keys, lookup, salted_join
-from orderlake.session import store_measured
 
 _STEPS_PER_CHECK = 4
 

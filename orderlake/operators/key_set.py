@@ -1,17 +1,23 @@
-"""Pick out of a large table the rows of some keys, without shuffling all the others."""
+"""Pick out of a large table the rows of some keys, without shuffling all the others.
+
+How depends on the measured size of the set. A handful of keys become a filter that reaches the
+file scan, more are broadcast, and yet more are stood in for by a Bloom filter of bounded size.
+"""
 
 import math
 from dataclasses import dataclass
 from functools import reduce
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.skew import join_null_safe
-from orderlake.session import broadcast_limit, materialize_measured
+from orderlake.checkpoints import materialize_measured
+from orderlake.operators.skew import is_among, join_null_safe
+from orderlake.session import broadcast_limit
 
-# The filter has at most this many rows of two 64-bit numbers, however many keys there are.
+MAX_LISTED_KEYS = 100
+# The Bloom filter has at most this many rows of two 64-bit numbers, however many keys there are.
 MAX_FILTER_WORDS = 2**21
 # With 4 keys per word about 1 row in 200 passes by mistake; with 32 more than half do.
 _KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
@@ -27,6 +33,7 @@ class KeySet:
     keys: DataFrame
     count: int
     fits_broadcast: bool
+    listed: list[Any] | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
@@ -35,8 +42,10 @@ class KeySet:
             count=F.count("*"),
             text_bytes=F.sum(F.octet_length(F.col(key).cast("string"))),
         )
-        size_in_bytes = _ROW_OVERHEAD_BYTES * size["count"] + (size["text_bytes"] or 0)
-        return cls(key, keys, size["count"], size_in_bytes <= broadcast_limit(rows.sparkSession))
+        count, text_bytes = size["count"], size["text_bytes"] or 0
+        fits = _ROW_OVERHEAD_BYTES * count + text_bytes <= broadcast_limit(rows.sparkSession)
+        listed = [row[key] for row in keys.collect()] if fits and count <= MAX_LISTED_KEYS else None
+        return cls(key, keys, count, fits, listed)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. They should have few rows per key."""
@@ -44,14 +53,18 @@ class KeySet:
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set. They should have few rows per key."""
+        if self.listed is not None:
+            return rows.where(~is_among(F.col(self.key), self.listed))
         return self._join(rows, "left_anti")
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All `matching` rows and perhaps some others, found without any shuffle of `rows`.
 
-        A set that is too large to broadcast is stood in for by a Bloom filter, in which each key
-        sets a few bits of one word. One that would fill even the largest filter rules nothing out.
+        In the Bloom filter each key sets a few bits of one word. A set that would fill even the
+        largest filter rules nothing out.
         """
+        if self.listed is not None:
+            return rows.where(is_among(F.col(self.key), self.listed))
         if self.fits_broadcast:
             return self._join(rows, "left_semi")
         if self.count > MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderlake.checkpoints import materialize_measured
 from orderlake.operators.skew import join_null_safe
-from orderlake.session import materialize_measured, shuffle_partitions
+from orderlake.session import shuffle_partitions
 
 MIN_SEGMENT_ROWS = 50_000
 _SEGMENTS_PER_TASK = 4

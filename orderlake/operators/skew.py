@@ -14,7 +14,7 @@ from orderlake.session import broadcast_limit, shuffle_partitions
 MIN_HOT_ROWS = 20_000
 # Whatever is left after the most frequent 10,000 keys holds under 0.01% of the rows each.
 MAX_HOT_KEYS = 10_000
-_SAMPLE_FRACTION = 0.001
+SAMPLE_FRACTION = 0.001
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
@@ -27,7 +27,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
 
 def key_sample(rows: DataFrame) -> DataFrame:
     """The few rows that `hot_in_sample` needs. Draw them before any costly parsing."""
-    return rows.sample(_SAMPLE_FRACTION, seed=0)
+    return rows.sample(SAMPLE_FRACTION, seed=0)
 
 
 def hot_in_sample(sample: DataFrame, key: str) -> list[Any]:
@@ -35,7 +35,7 @@ def hot_in_sample(sample: DataFrame, key: str) -> list[Any]:
     frequent = (
         sample.rollup(key)
         .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
-        .where(F.col("_rows") >= _SAMPLE_FRACTION * MIN_HOT_ROWS)
+        .where(F.col("_rows") >= SAMPLE_FRACTION * MIN_HOT_ROWS)
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
         .take(1 + MAX_HOT_KEYS)
     )

@@ -6,8 +6,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.checkpoints import materialize
 from orderlake.operators.skew import is_among
-from orderlake.session import materialize
 
 
 def greatest_by(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

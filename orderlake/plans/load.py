@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.audits.storage import compare_days
+from orderlake.checkpoints import materialize
 from orderlake.lake import Lake, RawInputs
 from orderlake.operators.cleaning import classify, current_orders, kept_rows
 from orderlake.operators.skew import hot_in_sample
 from orderlake.operators.validate import DEFAULT, Policy
 from orderlake.operators.versions import distinct_by
-from orderlake.plans.runs import Run, count_run, quarantine_rejects, report_run
+from orderlake.plans.runs import Run, new_run_id, quarantine_rejects, report_run
 from orderlake.plans.totals import recompute_totals
 from orderlake.plans.upsert import finish_interrupted_upsert
-from orderlake.session import materialize, run_together
+from orderlake.session import run_together
 from orderlake.sources.raw import OrderFeed, csv_line_feed, export_feed, increment_feed, read_raw
-from orderlake.sources.tables import clustered_by_day, days_of
+from orderlake.sources.tables import checked_run_id, clustered_by_day
 
 
 def load_batch(
@@ -85,28 +87,33 @@ def check_orders(
     lake: Lake, orders: DataFrame, policy: Policy = DEFAULT, run_id: str | None = None
 ) -> Run:
     """Write the rejects and the report that loading typed `orders` would, but not the fact."""
-    classified = classify(orders, policy, reusable=True)
-    run = count_run(classified, run_id)
-    quarantine_rejects(lake, classified, run)
+    run = quarantine_rejects(lake, classify(orders, policy), run_id or new_run_id())
     report_run(lake, run)
     return run
 
 
+def verify_fact(lake: Lake, inputs: RawInputs | None = None, policy: Policy = DEFAULT) -> DataFrame:
+    """Whether each stored day is `intact`: the same as a `rebuild` would write. Writes nothing."""
+    expected = current_orders(_all_orders(_history(lake, inputs)), policy)
+    return compare_days(lake.fact.read(), expected)
+
+
 def backfill(
     lake: Lake, first: date, last: date, inputs: RawInputs | None = None, policy: Policy = DEFAULT
 ) -> None:
     """Restore the days from `first` through `last` from the raw inputs, and touch no other day.
 
-    All of history is compared, because an order's newest version may lie outside the range. If
-    other days are out of date too, use `rebuild`.
+    The days' present files are never opened, so they may be damaged. All of history is compared,
+    because an order's newest version may lie outside the range. If other days are out of date
+    too, use `rebuild`.
     """
     if first > last:
         raise ValueError(f"The range from {first} to {last} ends before it starts.")
     finish_interrupted_upsert(lake)
     fact = current_orders(_all_orders(_history(lake, inputs)), policy)
     restored = materialize(clustered_by_day(fact.where(F.col("order_date").between(first, last))))
-    stored_days = days_of(lake.fact.read_range(first, last)) if lake.fact.exists() else set()
-    lake.fact.replace_days(restored, stored_days)
+    stored = {day for day in lake.fact.stored_days() if day and first <= day <= last}
+    lake.fact.replace_days(restored, stored)
     recompute_totals(lake)
 
 
@@ -126,16 +133,16 @@ def _all_orders(feeds: Sequence[OrderFeed]) -> DataFrame:
 def _replace_fact(
     lake: Lake, feeds: Sequence[OrderFeed], policy: Policy, run_id: str | None
 ) -> Run:
+    run_id = checked_run_id(run_id or new_run_id())
     ids = reduce(DataFrame.unionByName, (feed.id_sample() for feed in feeds))
     hot_ids = hot_in_sample(ids, "order_id")
     # Classifying reads all input, so an unreadable source fails before the fact is touched.
     classified = classify(_all_orders(feeds), policy, hot_ids=hot_ids, reusable=True)
-    run = count_run(classified, run_id)
     finish_interrupted_upsert(lake)
-    run_together(
+    _, run = run_together(
         lake.spark,
         lambda: lake.fact.replace(kept_rows(classified)),
-        lambda: quarantine_rejects(lake, classified, run),
+        lambda: quarantine_rejects(lake, classified, run_id),
     )
     recompute_totals(lake)
     return run

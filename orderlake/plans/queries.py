@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.audits.runs import quality_trend
+from orderlake.checkpoints import materialize
 from orderlake.dataset import Dataset
 from orderlake.lake import Lake, RawInputs
 from orderlake.plans import compaction, load, refresh
 from orderlake.plans.upsert import upsert_orders
-from orderlake.session import materialize
 from orderlake.sources.landing import land_batch
 from orderlake.sources.tables import DAY_COLUMNS
 
@@ -56,7 +56,8 @@ def rebuild_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the unparsed CSV and JSON lines; returns the fact."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    load.rebuild_from_lines(lake, data.location("order_csv_lines"), data.location("order_json_lines"))
+    csv_lines, json_lines = data.location("order_csv_lines"), data.location("order_json_lines")
+    load.rebuild_from_lines(lake, csv_lines, json_lines)
     return lake.fact.read()
 
 

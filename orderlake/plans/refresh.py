@@ -12,7 +12,7 @@ from orderlake.operators.running import row_number, with_running
 from orderlake.operators.skew import lookup
 from orderlake.operators.validate import DEFAULT, Policy
 from orderlake.plans.load import load_batch, rebuild
-from orderlake.reports import standard
+from orderlake.reports import estimates, standard
 from orderlake.session import run_together
 from orderlake.sources import catalog
 from orderlake.sources.tables import Table
@@ -97,3 +97,8 @@ def publish_wide_orders(lake: Lake) -> None:
     """Replace `lake.wide_orders`, the star schema as one flat table."""
     star = (lake.fact.read(), lake.dim_customers.read(), lake.dim_products.read())
     lake.wide_orders.replace(wide_orders(*star))
+
+
+def publish_buyer_sketches(lake: Lake) -> None:
+    """Replace `lake.buyer_sketches`, from which the buyers of any period can be estimated."""
+    lake.buyer_sketches.replace(estimates.daily_buyer_sketches(lake.fact.read()))

@@ -7,9 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.checkpoints import materialize, observe
 from orderlake.lake import Lake
-from orderlake.operators.cleaning import outcome_counts, rejected_rows
-from orderlake.sources.tables import checked_run_id
+from orderlake.operators.cleaning import outcome_counters, rejected_rows
 
 
 @dataclass(frozen=True)
@@ -27,15 +27,17 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
 
 
-def count_run(classified: DataFrame, run_id: str | None = None) -> Run:
-    """The counts of classified rows, under `run_id` or a new id."""
-    return Run(checked_run_id(run_id or new_run_id()), *outcome_counts(classified).collect()[0])
+def quarantine_rejects(lake: Lake, classified: DataFrame, run_id: str) -> Run:
+    """Add the rejects to the quarantine and count all rows, in one pass.
 
-
-def quarantine_rejects(lake: Lake, classified: DataFrame, run: Run) -> None:
-    """Add the run's rejects to the quarantine. A run without any writes nothing."""
+    A run without rejects writes nothing.
+    """
+    counted, counts = observe(classified, outcome_counters())
+    rejects = materialize(rejected_rows(counted))
+    run = Run(run_id, **counts.get)
     if run.total_invalid:
-        lake.quarantine.append(rejected_rows(classified).hint("rebalance"), run.run_id)
+        lake.quarantine.append(rejects.hint("rebalance"), run_id)
+    return run
 
 
 def stamp(rows: DataFrame, run_ts: datetime | None = None) -> DataFrame:
@@ -53,5 +55,6 @@ def report_run(lake: Lake, run: Run) -> None:
 
 def reported_run(lake: Lake, run_id: str) -> Run | None:
     """The run with this id, if it has finished."""
-    report = lake.quality_reports.read_run(run_id).drop("run_ts").first()
-    return Run(run_id, *report) if report else None
+    if not lake.quality_reports.has_run(run_id):
+        return None
+    return Run(run_id, *lake.quality_reports.read_run(run_id).drop("run_ts").first())

@@ -50,15 +50,16 @@ def recompute_totals(lake: Lake) -> None:
         enable_customer_totals(lake)
 
 
-def refresh_totals(lake: Lake, days: Collection[Day], customers: DataFrame) -> None:
-    """Bring the totals that the lake has in line with changes to these days and `customer_id`s."""
-    if lake.daily_totals.exists():
-        others = lake.daily_totals.read().where(~is_among(F.col("order_date"), days))
-        lake.daily_totals.replace(others.unionByName(totals_per_day(lake.fact.read_days(days))))
-
-    if lake.customer_totals.exists():
-        affected = KeySet.of(customers, "customer_id")
-        others = affected.others(lake.customer_totals.read())
-        # Summing before the exact match keeps a large customer's orders from meeting in one task.
-        fresh = affected.confirmed(totals_per_customer(affected.candidates(lake.fact.read())))
-        lake.customer_totals.replace(others.unionByName(fresh))
+def refresh_daily_totals(lake: Lake, days: Collection[Day], orders: DataFrame) -> None:
+    """Replace the totals of `days` by those of `orders`, which are all that these days hold."""
+    others = lake.daily_totals.read().where(~is_among(F.col("order_date"), days))
+    lake.daily_totals.replace(others.unionByName(totals_per_day(orders)))
+
+
+def refresh_customer_totals(lake: Lake, customers: DataFrame) -> None:
+    """Sum the totals of these `customer_id`s afresh. Those left without orders lose their row."""
+    affected = KeySet.of(customers, "customer_id")
+    others = affected.others(lake.customer_totals.read())
+    # Summing before the exact match keeps a large customer's orders from meeting in one task.
+    fresh = affected.confirmed(totals_per_customer(affected.candidates(lake.fact.read())))
+    lake.customer_totals.replace(others.unionByName(fresh))

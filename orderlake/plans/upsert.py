@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.checkpoints import materialize
 from orderlake.lake import Lake
 from orderlake.operators.cleaning import (
     DUPLICATE_REASON,
@@ -28,13 +29,13 @@ from orderlake.operators.cleaning import (
 )
 from orderlake.operators.conform import typed_orders
 from orderlake.operators.key_set import KeySet
-from orderlake.operators.skew import hot_keys, is_among
+from orderlake.operators.skew import hot_keys
 from orderlake.operators.validate import DEFAULT, Policy
-from orderlake.plans.runs import Run, count_run, quarantine_rejects, report_run, reported_run
-from orderlake.plans.totals import refresh_totals
-from orderlake.session import materialize, run_together
+from orderlake.plans.runs import Run, quarantine_rejects, report_run, reported_run
+from orderlake.plans.totals import refresh_customer_totals, refresh_daily_totals
+from orderlake.session import run_together
 from orderlake.sources import files
-from orderlake.sources.tables import Day, clustered_by_day, days_of, no_rows
+from orderlake.sources.tables import Day, clustered_by_day, days_of, no_rows, on_days
 
 
 @dataclass(frozen=True)
@@ -64,65 +65,69 @@ def upsert_orders(lake: Lake, batch: DataFrame, run_id: str, policy: Policy = DE
 def finish_interrupted_upsert(lake: Lake) -> None:
     """Publish the last upsert again if it stopped after it was sealed."""
     prepared = _read_seal(lake)
-    if prepared and not reported_run(lake, prepared.run.run_id):
+    if prepared and not lake.quality_reports.has_run(prepared.run.run_id):
         _publish(lake, prepared)
 
 
 def _prepare(lake: Lake, batch: DataFrame, run_id: str, policy: Policy) -> _Prepared:
-    ids = KeySet.of(valid_versions(batch, policy), "order_id")
-    classified = _contest(lake, batch, ids, policy)
-    # The fact changes where a new row wins or a stored row loses.
-    changes = classified.where(is_kept() != F.col("stored"))
-    run, days = run_together(
-        lake.spark, lambda: count_run(classified, run_id), lambda: frozenset(days_of(changes))
+    fact, ids, hot_ids = run_together(
+        lake.spark,
+        lake.fact.read,
+        lambda: KeySet.of(valid_versions(batch, policy), "order_id"),
+        lambda: hot_keys(batch, "order_id"),
+    )
+    contenders = batch.withColumn("stored", F.lit(False)).unionByName(
+        _stored_versions(fact, ids).withColumn("stored", F.lit(True))
     )
-    run_together(
+    # A stored version wins a tie, so that a redelivery changes no day.
+    classified = classify(contenders, policy, tie_break=["stored"], hot_ids=hot_ids, reusable=True)
+    run, days = run_together(
         lake.spark,
-        lambda: quarantine_rejects(lake, classified, run),
-        lambda: lake.staged_days.replace(_new_content(lake, classified, ids, days)),
+        lambda: quarantine_rejects(lake, classified, run_id),
+        lambda: _stage_changed_days(lake, fact, classified, ids),
     )
     prepared = _Prepared(run, days)
     _write_seal(lake, prepared)
     return prepared
 
 
-def _contest(lake: Lake, batch: DataFrame, ids: KeySet, policy: Policy) -> DataFrame:
-    """Classify the batch together with the `stored` versions of its orders, which win ties."""
+def _stored_versions(fact: DataFrame, ids: KeySet) -> DataFrame:
     # Only the id column of the whole fact is read. Whole rows come from the days it points to.
-    days, hot_ids = run_together(
-        lake.spark,
-        lambda: days_of(ids.matching(lake.fact.read())),
-        lambda: hot_keys(batch, "order_id"),
-    )
-    rivals = ids.matching(lake.fact.read_days(days)).select(schemas.ORDER.names)
-    contenders = batch.withColumn("stored", F.lit(False)).unionByName(
-        rivals.withColumn("stored", F.lit(True))
-    )
-    return classify(contenders, policy, tie_break=["stored"], hot_ids=hot_ids, reusable=True)
+    days = days_of(ids.matching(fact))
+    return ids.matching(on_days(fact, days)).select(schemas.ORDER.names)
 
 
-def _new_content(lake: Lake, classified: DataFrame, ids: KeySet, days: frozenset[Day]) -> DataFrame:
-    """All rows of the changing days afterwards; `contested` marks those the batch had a say in."""
-    bystanders = ids.others(lake.fact.read_days(days))
-    winners = kept_rows(classified).where(is_among(F.col("order_date"), days))
-    rows = bystanders.withColumn("contested", F.lit(False)).unionByName(
-        winners.withColumn("contested", F.lit(True))
-    )
-    return clustered_by_day(rows)
+def _stage_changed_days(
+    lake: Lake, fact: DataFrame, classified: DataFrame, ids: KeySet
+) -> frozenset[Day]:
+    """Stage the new content of the days where a new row wins or a stored row loses.
+
+    `contested` marks the rows that the batch had a say in.
+    """
+    days = frozenset(days_of(classified.where(is_kept() != F.col("stored"))))
+    bystanders = ids.others(on_days(fact, days)).withColumn("contested", F.lit(False))
+    winners = on_days(kept_rows(classified), days).withColumn("contested", F.lit(True))
+    lake.staged_days.replace(clustered_by_day(bystanders.unionByName(winners)))
+    return days
 
 
 def _publish(lake: Lake, prepared: _Prepared) -> None:
     if prepared.days:
         staged = lake.staged_days.read()
         lake.fact.replace_days(staged.drop("contested"), prepared.days)
-
-        rejects = lake.quarantine.read_run(prepared.run.run_id)
-        losers = rejects.where(F.col("reject_reason") == DUPLICATE_REASON).select("customer_id")
-        winners = staged.where("contested").select("customer_id")
-        refresh_totals(lake, prepared.days, winners.union(losers))
+        if lake.daily_totals.exists():
+            refresh_daily_totals(lake, prepared.days, staged)
+        if lake.customer_totals.exists():
+            refresh_customer_totals(lake, _affected_customers(lake, staged, prepared.run))
     report_run(lake, prepared.run)
 
 
+def _affected_customers(lake: Lake, staged: DataFrame, run: Run) -> DataFrame:
+    rejects = lake.quarantine.read_run(run.run_id)
+    losers = rejects.where(F.col("reject_reason") == DUPLICATE_REASON)
+    return staged.where("contested").select("customer_id").union(losers.select("customer_id"))
+
+
 def _seal_path(lake: Lake) -> str:
     # Inside the staged table, so that staging the next batch unseals it.
     return f"{lake.staged_days.path}/_seal.json"

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.checkpoints import materialize
 from orderlake.functions.numbers import money, sum_or_zero
 from orderlake.functions.text import normal_email
 from orderlake.functions.times import leading_date, seconds_between
@@ -12,7 +13,7 @@ from orderlake.operators.graph import connected_components
 from orderlake.operators.running import group_sum, previous, row_number, running_sum, with_running
 from orderlake.operators.skew import join_null_safe, lookup
 from orderlake.operators.star import before, dated
-from orderlake.session import materialize, run_together
+from orderlake.session import run_together
 
 SCORE_LEVELS = 5
 

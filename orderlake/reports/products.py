@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.checkpoints import materialize
 from orderlake.functions.numbers import MONEY_DECIMALS, finite, money
 from orderlake.operators.graph import page_rank
 from orderlake.operators.ranking import highest_first, top_per_group
 from orderlake.operators.running import following, group_sum, row_number, running_sum, with_running
 from orderlake.operators.skew import lookup
 from orderlake.operators.star import dated, with_state
-from orderlake.session import materialize
 
 # A product is in the first class whose percentage of revenue the products before it do not reach.
 ABC_PERCENTAGES = {"A": 80, "B": 95}

@@ -45,28 +45,28 @@ def daily_revenue_by_status(spark: SparkSession, folder: str) -> DataFrame:
 def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per category and month, with its share and the month before."""
     data = Dataset(spark, folder)
-    fact = data.stored_sales("product_id", "order_date", "qty", "revenue")
+    fact = data.sales_to_join("product_id", "order_date", "qty", "revenue")
     return revenue.category_monthly_revenue(fact, data.dim_products())
 
 
 def state_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's daily revenue with its moving totals."""
     data = Dataset(spark, folder)
-    fact = data.stored_sales("customer_id", "order_date", "revenue")
+    fact = data.sales_to_join("customer_id", "order_date", "revenue")
     return revenue.state_revenue_trend(fact, data.dim_customers())
 
 
 def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, buyers and revenue by state, category and month, with all subtotals."""
     data = Dataset(spark, folder)
-    fact = data.stored_sales("customer_id", "product_id", "order_date", "revenue")
+    fact = data.sales_to_join("customer_id", "product_id", "order_date", "revenue")
     return revenue.revenue_cube(fact, data.dim_customers(), data.dim_products())
 
 
 def top_products_per_state(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most revenue in each state."""
     data = Dataset(spark, folder)
-    fact = data.stored_sales("customer_id", "product_id", "revenue")
+    fact = data.sales_to_join("customer_id", "product_id", "revenue")
     return products.top_products_per_state(fact, data.dim_customers())
 
 
@@ -78,7 +78,7 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 def price_realization(spark: SparkSession, folder: str) -> DataFrame:
     """Prices paid against list prices, per product."""
     data = Dataset(spark, folder)
-    fact = data.stored_sales("product_id", "qty", "unit_price")
+    fact = data.sales_to_join("product_id", "qty", "unit_price")
     return products.price_realization(fact, data.dim_products())
 
 
@@ -125,5 +125,5 @@ def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median, 90th and 99th percentile of order value per category."""
     data = Dataset(spark, folder)
-    fact = data.stored_sales("product_id", "revenue")
+    fact = data.sales_to_join("product_id", "revenue")
     return estimates.order_value_quantiles(fact, data.dim_products())

@@ -14,7 +14,8 @@ from orderlake.operators.star import dated, with_category, with_state
 def daily_revenue_by_status(fact: DataFrame) -> DataFrame:
     """Each day's revenue, split into the statuses that the standard reports lump together."""
     status = F.col("status")
-    groups = {name.lower(): status == name for name in STATUSES} | {"other": ~status.isin(*STATUSES)}
+    groups = {name.lower(): status == name for name in STATUSES}
+    groups["other"] = ~status.isin(*STATUSES)
     revenues = [
         sum_or_zero(F.when(belongs, F.col("revenue"))).alias(f"{name}_revenue")
         for name, belongs in groups.items()

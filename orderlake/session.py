@@ -1,15 +1,11 @@
-"""Session settings, and intermediate results kept in the cluster's shared checkpoint folder."""
+"""The Spark session: recommended settings, its limits, and running jobs side by side in it."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 # These only affect speed and housekeeping: results are the same in any session.
 SETTINGS = {
@@ -19,17 +15,47 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # All jobs share one cleaning path, so its generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# Two streams remember every order for good, which is more than the executors' heaps can hold.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On one machine tasks are small: they should not claim large pages or be merged until cores idle.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.driver.memory": "4g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, which `settings` can override."""
-    builder = SparkSession.builder.appName("orderlake").config(map={**SETTINGS, **(settings or {})})
+    """Start a session with the recommended settings, which `settings` can override.
+
+    Without a `master`, the one that `spark-submit` names is used.
+    """
+    for_master = LOCAL_SETTINGS if is_local(master or "") else CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName("orderlake")
+    builder = builder.config(map={**SETTINGS, **for_master, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether a master URL keeps all tasks on this machine."""
+    return master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -48,57 +74,3 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orderlake-"))
-    return context.getCheckpointDir()
-
-
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a checkpoint that outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `rows` and take the given aggregates of them in the same pass."""
-    observed, observation = _observe(rows, metrics)
-    return materialize(observed), observation.get
-
-
-def store(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but through a Parquet table, for rows that will be joined.
-
-    A checkpoint inherits its plan's size estimate, which aggregates overstate and repeated joins
-    inflate without limit. A table has its true size, so it gets the right kind of join.
-    """
-    path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def store_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Store `rows` and take the given aggregates of them in the same pass."""
-    observed, observation = _observe(rows, metrics)
-    return store(observed), observation.get
-
-
-def _observe(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return rows.observe(observation, *named), observation

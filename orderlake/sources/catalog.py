@@ -57,6 +57,11 @@ def quality_folders(lake: Lake) -> dict[str, Folder]:
     }
 
 
+def all_folders(lake: Lake, multiline: bool = False) -> dict[str, Folder]:
+    """The raw, curated and quality folders together."""
+    return raw_folders(lake, multiline) | curated_folders(lake) | quality_folders(lake)
+
+
 def register(lake: Lake, database: str, folders: Mapping[str, Folder]) -> list[str]:
     """Register those of the folders that exist, without copying them, and return their names.
 
@@ -65,7 +70,7 @@ def register(lake: Lake, database: str, folders: Mapping[str, Folder]) -> list[s
     """
     spark = lake.spark
     spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :path",
+        f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path",
         args={"path": files.qualified(spark, lake.path("catalog"))},
     )
     present = [name for name, folder in folders.items() if files.exists(spark, folder.path)]
@@ -105,8 +110,9 @@ def row_counts(spark: SparkSession, database: str, names: Iterable[str]) -> Data
 
 def table_name(database: str, name: str) -> str:
     """The name of a registered table, ready for use in SQL."""
-    return f"{_quoted(database)}.{_quoted(name)}"
+    return f"{quoted(database)}.{quoted(name)}"
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
+    """A name of any spelling, ready for use in SQL."""
     return "`" + identifier.replace("`", "``") + "`"

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whatever file system a path belongs to."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,6 +28,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(resolved)]
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under `folder` that match a glob; none if the folder does not exist."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, resolved = _resolve(spark, f"{literal}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(resolved) or []]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` unless it exists."""
     system, resolved = _resolve(spark, folder)

@@ -63,8 +63,9 @@ def top_level_fields(lines: DataFrame) -> DataFrame:
     for initial, name in _TYPE_BY_INITIAL.items():
         json_type = json_type.when(value.startswith(initial), name)
     json_type = json_type.when(value.rlike(r"^-?\d++\z"), "integer").otherwise("decimal")
+    untagged = F.substr("_name", F.lit(2))
     return members.where(is_last_of_name).select(
-        *lines.columns, F.substr("_name", F.lit(2)).alias("field_name"), json_type.alias("json_type")
+        *lines.columns, untagged.alias("field_name"), json_type.alias("json_type")
     )
 
 
@@ -91,7 +92,8 @@ def _members_as_written(line: Column) -> Column:
     def add_token(state: Column, token: Column) -> Column:
         step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
         piece = F.when((state.depth == 0) & token.isin(",", ":"), cut).otherwise(token)
-        return F.struct((state.depth + step).alias("depth"), F.concat(state.text, piece).alias("text"))
+        depth, text = state.depth + step, F.concat(state.text, piece)
+        return F.struct(depth.alias("depth"), text.alias("text"))
 
     start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
     names_and_values = F.split(F.aggregate(tokens, start, add_token).text, cut)

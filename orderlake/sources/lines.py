@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
+from orderlake.checkpoints import materialize
 from orderlake.functions.times import BATCH_NAME
 from orderlake.operators.conform import cast_columns
-from orderlake.session import materialize
 
 
 def named_lines(text: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.dataset import Dataset
-from orderlake.operators.cleaning import classify
+from orderlake.operators.cleaning import classify, outcome_counts
 from orderlake.operators.conform import pool_orders, with_fact_columns, with_order_time
 from orderlake.operators.validate import failing
-from orderlake.plans.runs import count_run, new_run_id, report_run
+from orderlake.plans.runs import Run, new_run_id, report_run
 from orderlake.session import run_together
 from orderlake.sources import catalog, landing, raw, synthetic
 
@@ -36,7 +36,7 @@ def scan_csv_table(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     csv_folder = data.new_lake().raw.orders
     raw.write_raw(data.read("raw_orders"), csv_folder)
-    return raw.read_raw(spark, csv_folder, schemas.RAW_ORDER)
+    return raw.read_raw(spark, csv_folder, schemas.RAW_ORDER, multiline=True)
 
 
 def scan_optional_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def sink_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Append the export's counts to the JSON report history."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    report_run(lake, count_run(classify(data.orders())))
+    report_run(lake, Run(new_run_id(), *outcome_counts(classify(data.orders())).first()))
     return raw.read_quality_reports(spark, lake.quality_reports.path).drop("run_ts")
 
 
@@ -121,9 +121,11 @@ def sink_json_increment(
 def generate_orders(
     spark: SparkSession, folder: str, ordered_at: datetime = NEXT_LANDING
 ) -> DataFrame:
-    """A load test as large as the export: one made-up order for each of its rows."""
-    size = Dataset(spark, folder).read("raw_orders").count()
-    return synthetic.generate_orders(spark, size, ordered_at)
+    """A load test as large as the increment feed, for the dataset's customers and products."""
+    data = Dataset(spark, folder)
+    members = data.read("raw_customers"), data.read("raw_products")
+    size = data.read("order_increments").count()
+    return synthetic.generate_orders_for(*members, size, ordered_at)
 
 
 def synthetic_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,6 +80,13 @@ def read_increments(spark: SparkSession, location: str) -> DataFrame:
     return typed_orders(landed_records(increment_feed(spark, location).stored), keep=["landed_at"])
 
 
+def read_batch(spark: SparkSession, location: str) -> DataFrame:
+    """Like `read_increments`, for one batch that was named and so has to exist."""
+    if is_text_folder(location) and not files.exists(spark, location):
+        raise FileNotFoundError(f"There is no batch at {location}.")
+    return read_increments(spark, location)
+
+
 def read_raw(
     spark: SparkSession, location: str, schema: StructType, multiline: bool = False
 ) -> DataFrame:

@@ -1,22 +1,37 @@
 """Made-up orders in any number, to exercise a lake before a real feed is connected."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake import schemas
+from orderlake.checkpoints import store_measured
 from orderlake.functions.text import STATUSES
 from orderlake.functions.times import format_instant
+from orderlake.operators.running import row_number, with_running
+from orderlake.session import run_together
 
-# The ranges that values are drawn from, both ends included.
-CUSTOMER_IDS = (1, 100)
-PRODUCT_IDS = (101, 350)
-QUANTITIES = (1, 5)
-PRICES_IN_CENTS = (1_000, 20_000)
 ORDER_ID_PREFIX = "INC-"
 
 
-def order_fields(number: Column, ordered_at: Column, seed: int = 0) -> list[Column]:
+@dataclass(frozen=True)
+class Ranges:
+    """The ranges that values are drawn from, both ends included."""
+
+    customer_id: tuple[int, int] = (1, 100)
+    product_id: tuple[int, int] = (101, 350)
+    qty: tuple[int, int] = (1, 5)
+    price_in_cents: tuple[int, int] = (1_000, 20_000)
+
+
+SMALL_SHOP = Ranges()
+
+
+def order_fields(
+    number: Column, ordered_at: Column, seed: int = 0, ranges: Ranges = SMALL_SHOP
+) -> list[Column]:
     """The seven columns of a made-up order.
 
     Each value is a hash of the order's number and time, so it does not depend on partitioning
@@ -24,26 +39,68 @@ def order_fields(number: Column, ordered_at: Column, seed: int = 0) -> list[Colu
     """
 
     def draw(field: str, low: int, high: int) -> Column:
-        return low + F.pmod(F.xxhash64(F.lit(f"{field}:{seed}"), number, ordered_at), high - low + 1)
+        hashed = F.xxhash64(F.lit(f"{field}:{seed}"), number, ordered_at)
+        return low + F.pmod(hashed, high - low + 1)
 
     status = F.get(F.lit(list(STATUSES)), draw("status", 0, len(STATUSES) - 1).cast("int"))
     return [
         F.concat(F.lit(ORDER_ID_PREFIX), number.cast("string")).alias("order_id"),
-        draw("customer", *CUSTOMER_IDS).alias("customer_id"),
-        draw("product", *PRODUCT_IDS).alias("product_id"),
+        draw("customer", *ranges.customer_id).alias("customer_id"),
+        draw("product", *ranges.product_id).alias("product_id"),
         format_instant(ordered_at).alias("order_ts"),
-        draw("qty", *QUANTITIES).cast("int").alias("qty"),
-        (draw("price", *PRICES_IN_CENTS) / 100).alias("unit_price"),
+        draw("qty", *ranges.qty).cast("int").alias("qty"),
+        (draw("price", *ranges.price_in_cents) / 100).alias("unit_price"),
         status.alias("status"),
     ]
 
 
 def generate_orders(
-    spark: SparkSession, count: int, ordered_at: datetime, first_id: int = 0, seed: int = 0
+    spark: SparkSession,
+    count: int,
+    ordered_at: datetime,
+    first_id: int = 0,
+    seed: int = 0,
+    ranges: Ranges = SMALL_SHOP,
 ) -> DataFrame:
     """`count` orders placed at one instant and numbered from `first_id`.
 
     Batches that reuse numbers are versions of the same orders; advance `first_id` for new ones.
     """
     numbers = spark.range(first_id, first_id + count)
-    return numbers.select(order_fields(F.col("id"), F.lit(ordered_at), seed))
+    return numbers.select(order_fields(F.col("id"), F.lit(ordered_at), seed, ranges))
+
+
+def generate_orders_for(
+    customers: DataFrame,
+    products: DataFrame,
+    count: int,
+    ordered_at: datetime,
+    first_id: int = 0,
+    seed: int = 0,
+) -> DataFrame:
+    """`generate_orders` by real customers for real products, so that every order joins.
+
+    All ids are equally likely, however sparse or often repeated. Without any there are no orders.
+    """
+    spark = customers.sparkSession
+    (buyers, buyer_count), (goods, goods_count) = run_together(
+        spark,
+        lambda: _numbered(customers, "customer_id"),
+        lambda: _numbered(products, "product_id"),
+    )
+    places = Ranges(customer_id=(1, max(buyer_count, 1)), product_id=(1, max(goods_count, 1)))
+    return (
+        generate_orders(spark, count, ordered_at, first_id, seed, places)
+        .withColumnsRenamed({"customer_id": "customer_id_place", "product_id": "product_id_place"})
+        .join(buyers, "customer_id_place")
+        .join(goods, "product_id_place")
+        .select(schemas.ORDER.names)
+    )
+
+
+def _numbered(members: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The distinct ids, each with its `<key>_place` from 1 on, and how many there are."""
+    ids = members.select(key).dropna().distinct()
+    numbered = with_running(ids, [], [key], {f"{key}_place": row_number()})
+    stored, size = store_measured(numbered, ids=F.count("*"))
+    return stored, size["ids"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlake.operators.skew import is_among
+from orderlake.session import run_together
 from orderlake.sources import files
 
 DAY_COLUMNS = ("year", "month", "day")
@@ -94,15 +95,22 @@ class DailyTable(PartitionedTable):
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
         """The rows of the given days. No file of another day is opened."""
-        return self.read().where(is_among(partition_day(), days))
+        return on_days(self.read(), days)
+
+    def stored_days(self) -> set[Day]:
+        """The days that have a folder, whatever state its files are in."""
+        pattern = "/".join(f"{name}=*" for name in DAY_COLUMNS)
+        return set(map(_day_of_folder, files.matching_paths(self.spark, self.path, pattern)))
 
     def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make `rows` the whole content of `days`, so that a day without any ceases to exist.
 
         The rows are read twice and written as they lie: pass them `clustered_by_day` and stored.
         """
-        self.replace_partitions(rows)
-        for day in set(days) - days_of(rows):
+        filled, _ = run_together(
+            self.spark, lambda: days_of(rows), lambda: self.replace_partitions(rows)
+        )
+        for day in set(days) - filled:
             self._overwrite_with_nothing(day)
 
     def _overwrite_with_nothing(self, day: Day) -> None:
@@ -115,10 +123,7 @@ class DailyTable(PartitionedTable):
             named = DAY_COLUMNS
         view = f"daily_table_{uuid.uuid4().hex}"
         reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
-        stored = reader.parquet(self.path)
-        if stored.where(is_among(partition_day(), [day])).isEmpty():
-            return
-        stored.createTempView(view)
+        reader.parquet(self.path).createTempView(view)
         try:
             self.spark.sql(
                 f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT * FROM {{nothing}}",
@@ -141,11 +146,21 @@ def partition_day() -> Column:
     return F.make_date(*DAY_COLUMNS)
 
 
+def on_days(stored: DataFrame, days: Collection[Day]) -> DataFrame:
+    """The rows of a `DailyTable` that lie in the folders of the given days."""
+    return stored.where(is_among(partition_day(), days))
+
+
 def days_of(rows: DataFrame) -> set[Day]:
     """The days that the rows fall into. The calendar bounds their number."""
     return {day for (day,) in rows.select(partition_day()).distinct().collect()}
 
 
+def _day_of_folder(path: str) -> Day:
+    values = [name.partition("=")[2] for name in path.split("/")[-len(DAY_COLUMNS) :]]
+    return date(*map(int, values)) if values[0].isdigit() else None
+
+
 @dataclass(frozen=True)
 class RunLog:
     """A table that only grows, with one subfolder per `run_id`.
@@ -166,6 +181,10 @@ class RunLog:
         """The rows of all runs, each with its `run_id`; none before the first run."""
         return self._load(self.path, self.stored_schema)
 
+    def has_run(self, run_id: str) -> bool:
+        """Whether the run has committed a file."""
+        return bool(files.matching_paths(self.spark, self._folder(run_id), "part-*"))
+
     def read_run(self, run_id: str) -> DataFrame:
         """The rows of one run, without listing the others."""
         return self._load(self._folder(run_id), self.schema)

@@ -1,28 +1,23 @@
-"""Streams of newly landed data. `reader_options` may bound a batch, as `maxBytesPerTrigger` does."""
+"""Streams of newly landed data. `reader_options` such as `maxBytesPerTrigger` bound a batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake import schemas
-from orderlake.functions.times import landing_time
 from orderlake.sources import files
-from orderlake.sources.json_lines import parse_json_orders
-from orderlake.sources.lines import delivery_name, own_name
+from orderlake.sources.lines import delivery_name, named_lines, own_name
+from orderlake.sources.raw import landed_records
 
 # By default Spark skips a file that is a week older than the newest, such as a restored one.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def increment_files(spark: SparkSession, folder: str, **reader_options: str | int) -> DataFrame:
-    """Typed orders from JSON Lines files, with the `landed_at` that their names give.
+    """The records of JSON Lines files, with the `landed_at` that their names give.
 
     A malformed line is a row of nulls, which validation rejects.
     """
-    text = _text_files(spark, folder, reader_options)
-    lines = text.select(delivery_name().alias("file_name"), F.col("value").alias("line_text"))
-    landed_at = landing_time(F.col("file_name")).alias("landed_at")
-    return parse_json_orders(lines).select(*schemas.ORDER.names, landed_at)
+    return landed_records(named_lines(_text_files(spark, folder, reader_options)))
 
 
 def text_lines(spark: SparkSession, folder: str, **reader_options: str | int) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
+from orderlake.checkpoints import materialize
 from orderlake.lake import Lake
 from orderlake.operators.conform import conform, with_order_time
 from orderlake.operators.validate import DEFAULT, Policy
 from orderlake.plans.upsert import upsert_orders
-from orderlake.session import materialize, run_together
+from orderlake.session import run_together
 from orderlake.sources.json_lines import parse_json_orders
 from orderlake.sources.lines import number_lines
 from orderlake.streaming.batches import for_each_batch
@@ -61,7 +62,8 @@ def screen_lines(
 
     def screen(batch: DataFrame, run_id: str) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
-        reason = F.when(F.col("malformed"), "malformed").when(~policy.passes(), policy.failed_rules())
+        broken_rules = F.when(~policy.passes(), policy.failed_rules())
+        reason = F.when(F.col("malformed"), "malformed").otherwise(broken_rules)
         is_rejected = F.col("reject_reason").isNotNull()
         judged = materialize(
             with_order_time(parse_json_orders(numbered))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.checkpoints import materialize_measured
 from orderlake.functions.numbers import line_revenue
 from orderlake.functions.text import PENDING, normal_status
 from orderlake.functions.times import utc_hour
@@ -14,7 +15,6 @@ from orderlake.operators.cleaning import VERSION_ORDER, valid_versions
 from orderlake.operators.conform import typed_orders, with_order_time
 from orderlake.operators.validate import DEFAULT
 from orderlake.reports.standard import add_up_states, totals_per_state
-from orderlake.session import materialize_measured
 from orderlake.streaming.batches import for_each_batch
 
 
@@ -43,7 +43,11 @@ def track_hourly_intake(
 
 
 def track_state_intake(
-    orders: DataFrame, customers: DataFrame, lake: Lake, checkpoint: str, interval: str | None = None
+    orders: DataFrame,
+    customers: DataFrame,
+    lake: Lake,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep `lake.state_intake`: uncleaned rows and revenue per state of a customer dimension.
 
@@ -73,10 +77,11 @@ def track_pending_orders(
     holds the newest version of settled orders too, or a stale one would reopen them.
     """
     # Invalid rows still move the clock. They gather under the null id, which is never listed.
+    version = F.struct(*VERSION_ORDER)
     newest = (
         with_order_time(typed_orders(orders, keep=["landed_at"]))
         .groupBy(F.when(DEFAULT.passes(), F.col("order_id")).alias("order_id"))
-        .agg(F.max(F.struct(*VERSION_ORDER)).alias("version"), F.max("landed_at").alias("landed_at"))
+        .agg(F.max(version).alias("version"), F.max("landed_at").alias("landed_at"))
         .select("order_id", "version.*", "landed_at")
     )
 

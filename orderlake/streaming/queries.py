@@ -67,8 +67,8 @@ def stream_region_performance(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     lake = data.new_lake()
     load_customers(lake, data.inputs())
-    customers = lake.dim_customers.read()
-    monitors.track_state_intake(_stream(data), customers, lake, _checkpoint(lake)).awaitTermination()
+    orders, customers = _stream(data), lake.dim_customers.read()
+    monitors.track_state_intake(orders, customers, lake, _checkpoint(lake)).awaitTermination()
     return lake.state_intake.read()
 
 

@@ -1,15 +1,52 @@
-"""Compare Spark results with DuckDB's, or with each other, whatever the order of rows."""
+"""Build small tables, and compare Spark results with Python's, DuckDB's or each other."""
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from orderlake.dataset import TABLES
 
 
+def arrow_table(schema: StructType, values: Iterable[tuple]) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in values]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(
+    spark: SparkSession, schema: StructType | str, values: Iterable[tuple], partitions: int = 3
+) -> DataFrame:
+    """The values as a DataFrame that tasks compute on, as they would on a file."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(schema, values), schema).coalesce(partitions)
+
+
+def rows(table: DataFrame) -> list[tuple]:
+    """All rows in their order. Timestamps know their zone."""
+    return _rows(table.toArrow())
+
+
+def bag(table: DataFrame | Iterable[tuple]) -> Counter:
+    """All rows, in no order."""
+    return Counter(rows(table) if isinstance(table, DataFrame) else map(tuple, table))
+
+
+def data_files(folder: str) -> dict[str, int]:
+    """The data files under a folder, each with the time at which it was written."""
+    found = Path(folder).rglob("part-*")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
+def plan_of(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a dataset."""
     with duckdb.connect() as connection:
@@ -33,8 +70,8 @@ def assert_same_rows(
     assert len(left_rows) == len(right_rows)
 
 
-def _plain(rows: DataFrame | pa.Table) -> pa.Table:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+def _plain(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, types)))
 
