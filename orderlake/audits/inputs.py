@@ -47,8 +47,8 @@ def raw_order_profile(raw_orders: DataFrame) -> DataFrame:
     )
     column, value = F.col("column_name"), F.col("value")
     is_unreadable = is_present(value) & (
-        F.when(column == "qty", parse_integer(value, "int").isNull())
-        .when(column == "unit_price", parse_decimal(value).isNull())
+        F.when(column == "qty", parse_integer("value", "int").isNull())
+        .when(column == "unit_price", parse_decimal("value").isNull())
         .when(column == "order_ts", parse_instant(value).isNull())
     )
 

@@ -1,10 +1,7 @@
 """Reading numbers from text, and arithmetic on money."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 # Spark's casts alone would also accept tabs, "1d", "0x1p3" and "NaN".
 INTEGER_TEXT = r"^ *+[+-]?\d++ *+\z"
@@ -13,19 +10,21 @@ DECIMAL_TEXT = r"^ *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 MONEY_DECIMALS = 4
 
 
-def parse_integer(text: Column, kind: DataType | str) -> Column:
+def parse_integer(column: str, kind: str) -> Column:
     """An optional sign and digits between optional spaces; null if not, or too big for `kind`."""
-    return F.when(_is_plain(text) | text.rlike(INTEGER_TEXT), text.try_cast(kind))
+    return _cast_if_written_like(column, INTEGER_TEXT, kind)
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(column: str) -> Column:
     """A decimal number, exponent allowed, between optional spaces; null if not, or not finite."""
-    return finite(F.when(_is_plain(text) | text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+    return finite(_cast_if_written_like(column, DECIMAL_TEXT, "double"))
 
 
-def _is_plain(text: Column) -> Column:
-    """Opens with 1 to 9 and ends in a digit: the casts judge such text without a pattern's help."""
-    return (text >= "1") & (text < ":") & F.lit(string.digits).contains(F.substring(text, -1, 1))
+def _cast_if_written_like(column: str, pattern: str, kind: str) -> Column:
+    text = f"`{column}`"
+    # Most text opens with 1 to 9 and ends in a digit. The cast judges that without the pattern.
+    plain = f"{text} >= '1' AND {text} < ':' AND contains('0123456789', substring({text}, -1))"
+    return F.expr(f"if(({plain}) OR {text} RLIKE r'{pattern}', try_cast({text} AS {kind}), NULL)")
 
 
 def finite(number: Column) -> Column:

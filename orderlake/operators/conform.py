@@ -39,9 +39,9 @@ def _cast(name: str, source: DataType | None, target: DataType) -> Column:
     value = F.col(name)
     match source, target:
         case StringType(), IntegralType():
-            return parse_integer(value, target)
+            return parse_integer(name, target.simpleString())
         case StringType(), DoubleType():
-            return parse_decimal(value)
+            return parse_decimal(name)
         case FractionalType(), IntegralType():
             return F.when(value % 1 == 0, value.try_cast(target))
         case TimestampType(), StringType():
@@ -52,7 +52,8 @@ def _cast(name: str, source: DataType | None, target: DataType) -> Column:
 
 def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types, followed by those in `keep`."""
-    return cast_columns(rows, schema).select(*schema.names, *keep)
+    typed, names = cast_columns(rows, schema), [*schema.names, *keep]
+    return typed if rows.columns == names else typed.select(names)
 
 
 def typed_orders(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

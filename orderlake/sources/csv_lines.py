@@ -4,7 +4,7 @@ Spark's CSV reader guesses its way past stray quotes and missing fields. These e
 strict instead, so that a damaged line is marked rather than loaded with shifted values.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas
@@ -17,6 +17,20 @@ BYTE_ORDER_MARK = "\ufeff"
 # keep matching linear and off the stack, however long the field.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
+_FIELDS_AS_WRITTEN = rf"""
+    CASE
+        WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
+        WHEN line_text RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
+            THEN regexp_extract_all(line_text || ',', r'({_FIELD}),')
+    END"""
+_UNQUOTED = """
+    CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"')
+            THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""
+
 
 def parse_csv_orders(lines: DataFrame) -> DataFrame:
     """Add the typed order columns and `malformed` to rows of `line_text`.
@@ -24,22 +38,11 @@ def parse_csv_orders(lines: DataFrame) -> DataFrame:
     Blank lines and headers are dropped wherever they stand. A line without exactly seven proper
     fields is malformed and has only nulls. Empty fields and unreadable numbers are null.
     """
-    line = F.col("line_text")
-    records = without_blank_lines(lines).where(~line.isin(HEADER, BYTE_ORDER_MARK + HEADER))
-    split = F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
-    )
-    written = F.col("_written")
-    names = schemas.ORDER.names
-    return orders_from_fields(
-        computed_once(records, "_written", split),
-        kept=lines.columns,
-        fields={name: _unquoted(F.get(written, place)) for place, name in enumerate(names)},
-        well_formed=F.size(written) == len(names),
-    )
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    is_header = F.col("line_text").isin(HEADER, BYTE_ORDER_MARK + HEADER)
+    records = without_blank_lines(lines).where(~is_header)
+    fields = {
+        name: _UNQUOTED.format(field=f"get(_written, {place})")
+        for place, name in enumerate(schemas.ORDER.names)
+    }
+    split = computed_once(records, "_written", _FIELDS_AS_WRITTEN)
+    return orders_from_fields(split, lines.columns, fields, f"size(_written) = {len(fields)}")

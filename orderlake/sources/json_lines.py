@@ -1,28 +1,52 @@
 """Orders, and the fields that are really there, from JSON Lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.sources.lines import computed_once, orders_from_fields, without_blank_lines
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'error')"""
 _END_MARK = "orderlake:end-of-line"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_WHITESPACE = " \t\r\n"
 
 _TEXT_FIELDS = ("order_id", "order_ts", "status")
 # How Spark spells an object, an array, a fraction, an overflow or -0 that it was asked to read
 # as text. The sender may have spelled it otherwise.
 _RESPELLED = r'^(?:[\[{"]|-?\d++\.\d|0\z)'
 
-# JSON types by how a value starts, once every string has been given a leading "s".
-_TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+# The exact text of a valid object's values, and their names, last member first. The text is cut
+# at each comma and colon outside strings and brackets; valid JSON holds no raw control character.
+_MEMBERS_AS_WRITTEN = rf"""named_struct(
+    'names', reverse(json_object_keys(line_text)),
+    'values', reverse(filter(
+        aggregate(
+            regexp_extract_all(
+                regexp_extract(line_text, r'(?s)\{{(.*)\}}'),
+                r'"{_STRING_BODY}"|[^"\[\]{{}},:]++|.',
+                0),
+            named_struct('depth', 0, 'text', ''),
+            (so_far, token) -> named_struct(
+                'depth', so_far.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+                'text', so_far.text || if(so_far.depth = 0 AND token IN (',', ':'), chr(1), token)),
+            whole -> split(whole.text, chr(1))),
+        (piece, place) -> place % 2 = 1)))"""
+
+# The type of a value that was read as text, once every string has been given a leading "s".
+_JSON_TYPE = r"""
+    CASE
+        WHEN _value IS NULL THEN 'null'
+        WHEN startswith(_value, 's') THEN 'string'
+        WHEN startswith(_value, '{') THEN 'object'
+        WHEN startswith(_value, '[') THEN 'array'
+        WHEN _value IN ('true', 'false') THEN 'boolean'
+        WHEN _value RLIKE r'^-?\d++\z' THEN 'integer'
+        ELSE 'decimal'
+    END"""
 
 
 def parse_json_orders(lines: DataFrame, schema: StructType = schemas.ORDER) -> DataFrame:
@@ -33,78 +57,46 @@ def parse_json_orders(lines: DataFrame, schema: StructType = schemas.ORDER) -> D
     and an unreadable number costs one null. Unknown fields are ignored; of a repeated one the
     last counts.
     """
-    line, record = F.col("line_text"), F.col("_object")
     members = ", ".join(f"`{name}` string" for name in [*schemas.ORDER.names, _END_MARK])
-    parsed = _with_object(without_blank_lines(lines), line, f"struct<{members}>")
-    fields = {name: record[name] for name in schemas.ORDER.names}
+    parsed = _with_object(without_blank_lines(lines), "line_text", f"struct<{members}>")
+    fields = {name: f"_object.{name}" for name in schemas.ORDER.names}
 
-    respelled = {name: fields[name].rlike(_RESPELLED) for name in _TEXT_FIELDS}
-    in_doubt = F.greatest(*respelled.values())
-    parsed = computed_once(parsed, "_written", F.when(in_doubt, _members_as_written(line)))
+    in_doubt = " OR ".join(f"{fields[name]} RLIKE r'{_RESPELLED}'" for name in _TEXT_FIELDS)
+    parsed = computed_once(parsed, "_written", f"if({in_doubt}, {_MEMBERS_AS_WRITTEN}, NULL)")
     for name in _TEXT_FIELDS:
-        fields[name] = F.coalesce(_unless_string(F.col("_written"), name), fields[name])
-    return orders_from_fields(parsed, lines.columns, fields, record.isNotNull(), schema)
+        fields[name] = f"coalesce({_written_unless_string(name)}, {fields[name]})"
+    return orders_from_fields(parsed, lines.columns, fields, "_object IS NOT NULL", schema)
 
 
 def top_level_fields(lines: DataFrame) -> DataFrame:
     """One row per `field_name` of each line that is one JSON object, with its `json_type`."""
     # Reading values as text would blur "1" and 1, so all strings, names too, get a prefix first.
-    tagged = F.regexp_replace("line_text", f'"({_STRING_BODY}"?)', '"s$1')
-    objects = _with_object(lines, tagged, "map<string, string>")
-    members = objects.select(
+    tagged = f"""regexp_replace(line_text, r'"({_STRING_BODY}"?)', '"s$1')"""
+    members = _with_object(lines, tagged, "map<string, string>").select(
         *lines.columns,
         F.reverse(F.map_keys("_object")).alias("_names_backwards"),
         F.posexplode("_object").alias("_place", "_name", "_value"),
     )
-    names, value = F.col("_names_backwards"), F.col("_value")
-    is_last_of_name = F.size(names) - F.array_position(names, F.col("_name")) == F.col("_place")
-
-    json_type = F.when(value.isNull(), "null")
-    for initial, name in _TYPE_BY_INITIAL.items():
-        json_type = json_type.when(value.startswith(initial), name)
-    json_type = json_type.when(value.rlike(r"^-?\d++\z"), "integer").otherwise("decimal")
-    untagged = F.substr("_name", F.lit(2))
-    return members.where(is_last_of_name).select(
-        *lines.columns, untagged.alias("field_name"), json_type.alias("json_type")
+    is_last_of_name = "size(_names_backwards) - array_position(_names_backwards, _name) = _place"
+    return members.where(is_last_of_name).selectExpr(
+        *lines.columns, "substring(_name, 2) AS field_name", f"{_JSON_TYPE} AS json_type"
     )
 
 
-def _with_object(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
+def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
     """Add `_object`: the text as `object_type` if it is exactly one JSON object, else null.
 
     `from_json` ignores whatever follows the first value. So the text is put in an array, followed
     by a mark that the parser reaches as the second element only if nothing else was in between.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
-    parsed = F.from_json(wrapped, f"`values` array<{object_type}>, error string", _STANDARD_JSON)
-    values = F.col("_parsed.values")
-    is_alone = (F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
-    sound = F.when(F.col("_parsed.error").isNull() & is_alone, F.get(values, 0))
+    wrapped = f"""'{{"items":[' || {text} || ',{{"{_END_MARK}":""}}]}}'"""
+    parsed = f"from_json({wrapped}, 'items array<{object_type}>, error string', {_STANDARD_JSON})"
+    is_alone = f"size(_parsed.items) = 2 AND get(_parsed.items, 1)['{_END_MARK}'] IS NOT NULL"
+    sound = F.expr(f"if(_parsed.error IS NULL AND {is_alone}, get(_parsed.items, 0), NULL)")
     return computed_once(lines, "_parsed", parsed).withColumn("_object", sound).drop("_parsed")
 
 
-def _members_as_written(line: Column) -> Column:
-    """The `names` of a valid object's members and the exact text of their `values`, last first."""
-    cut = "\x01"  # Valid JSON holds no raw control character.
-    body = F.regexp_extract(line, r"(?s)\{(.*)\}", 1)
-    tokens = F.regexp_extract_all(body, F.lit(rf'"{_STRING_BODY}"|[^"\[\]{{}},:]++|.'), 0)
-
-    def add_token(state: Column, token: Column) -> Column:
-        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
-        piece = F.when((state.depth == 0) & token.isin(",", ":"), cut).otherwise(token)
-        depth, text = state.depth + step, F.concat(state.text, piece)
-        return F.struct(depth.alias("depth"), text.alias("text"))
-
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    names_and_values = F.split(F.aggregate(tokens, start, add_token).text, cut)
-    values = F.filter(names_and_values, lambda _, place: place % 2 == 1)
-    return F.struct(
-        F.reverse(F.json_object_keys(line)).alias("names"), F.reverse(values).alias("values")
-    )
-
-
-def _unless_string(members: Column, name: str) -> Column:
+def _written_unless_string(name: str) -> str:
     """The written text of a member; null if it is a string, null or absent."""
-    place = F.array_position(members["names"], name).cast("int") - 1
-    text = F.btrim(F.get(members["values"], place), F.lit(_WHITESPACE))
-    return F.when(~text.startswith('"') & (text != "null"), text)
+    value = f"get(_written.values, int(array_position(_written.names, '{name}')) - 1)"
+    return rf"""if({value} RLIKE r'^\s*+[^"n]', btrim({value}, ' \t\r\n'), NULL)"""

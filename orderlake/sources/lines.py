@@ -43,23 +43,25 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 def without_blank_lines(lines: DataFrame) -> DataFrame:
     """Drop the lines that are empty or all spaces."""
-    return lines.where(F.trim("line_text") != "")
+    return lines.where("trim(line_text) <> ''")
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column that later filters cannot inline, and so compute again per condition."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
 def orders_from_fields(
     lines: DataFrame,
     kept: list[str],
-    fields: dict[str, Column],
-    well_formed: Column,
+    fields: dict[str, str],
+    well_formed: str,
     schema: StructType = schemas.ORDER,
 ) -> DataFrame:
-    """The `kept` columns, the order columns typed from their text in `fields`, and `malformed`."""
-    flagged = lines.withColumn("malformed", ~well_formed.eqNullSafe(True))
-    readable = ~F.col("malformed")
-    texts = [F.when(readable, text).alias(name) for name, text in fields.items()]
-    return cast_columns(flagged.select(*kept, *texts, "malformed"), schema)
+    """The `kept` columns, the typed order columns and `malformed`.
+
+    `fields` and `well_formed` are SQL expressions: the text of each column, and when it counts.
+    """
+    flagged = lines.selectExpr("*", f"({well_formed}) IS NOT TRUE AS malformed")
+    texts = [f"if(malformed, NULL, {text}) AS {name}" for name, text in fields.items()]
+    return cast_columns(flagged.selectExpr(*kept, *texts, "malformed"), schema)

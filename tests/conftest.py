@@ -1,5 +1,5 @@
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -7,11 +7,11 @@ from pyspark.sql import SparkSession
 
 from orderlake import Lake, build_session, schemas
 from orderlake.checkpoints import CHECKPOINT_DIR
-from orderlake.operators import running, skew
 from orderlake.operators.cleaning import current_orders
 from orderlake.sources.raw import write_raw
 from tests import shop
 from tests.compare import frame
+from tests.settings import large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -40,26 +40,9 @@ def tables() -> Path:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Change session settings for one test."""
-    before = {}
-
-    def set_for_test(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield set_for_test
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a few hundred rows take the paths meant for billions: salts, segments, no broadcasts."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 4)
-    monkeypatch.setattr(running, "MIN_SEGMENT_ROWS", 3)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

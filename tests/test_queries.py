@@ -1,11 +1,15 @@
 """Every ready-made query against the plain SQL that states what it returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from orderlake.definitions import definition
 from orderlake.registry import QUERIES
 from tests.awkward import awkward_tables, write_dataset
 from tests.compare import assert_same_rows, plan_of, rows, run_sql
+from tests.settings import large_data_paths
 
 # Statements are named for what they compute, which is not always the query's name.
 STATEMENTS = {
@@ -91,22 +95,11 @@ SORTED = {
 }
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
-every_query = pytest.mark.parametrize("name", QUERIES)
-
-
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> str:
-    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
-    return write_dataset(tmp_path_factory.mktemp("empty"))
-
 
 def check(spark, name: str, folder: str) -> None:
     result = QUERIES[name](spark, folder)
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan_of(result)]
+    plan = plan_of(result)
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
     if name in WITHOUT_SQL:
         rows(result)
     else:
@@ -114,17 +107,23 @@ def check(spark, name: str, folder: str) -> None:
         assert_same_rows(result, expected, ordered=name in SORTED)
 
 
-@every_query
-def test_on_the_sample_tables(spark, tables, name):
-    check(spark, name, str(tables / "sf0.001"))
-
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def checks(request, spark, tables, tmp_path_factory) -> dict[str, Future]:
+    """The selected queries, checked on one dataset. They mostly wait, so they run side by side."""
+    dataset = request.param
+    if dataset == "sample":
+        folder = str(tables / "sf0.001")
+    else:
+        content = awkward_tables() if dataset == "awkward" else {}
+        folder = write_dataset(tmp_path_factory.mktemp(dataset), **content)
 
-@every_query
-def test_on_awkward_rows_as_if_they_were_many(spark, awkward, as_if_large, configure, name):
-    configure("spark.sql.files.maxPartitionBytes", "8k")
-    check(spark, name, awkward)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["checks"] == dataset]
+    paths = large_data_paths(spark) if dataset == "awkward" else nullcontext()
+    with paths, ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
 
 
-@every_query
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_returns_what_its_statement_says(checks, name):
+    checks[name].result()
