@@ -137,12 +137,15 @@ def upsert_day_changes(pooled_orders: DataFrame) -> DataFrame:
 
 def _before_and_after(pooled_orders: DataFrame) -> DataFrame:
     """Each order's `old` and `new` version, from one aggregate rather than a join of two facts."""
-    version = F.struct(*VERSION_ORDER)
-    exported = F.when(F.col("source") == RAW, version)
+    version, is_exported = F.struct(*VERSION_ORDER), F.col("source") == RAW
     return (
         valid_versions(pooled_orders)
         .groupBy("order_id")
-        .agg(F.max(exported).alias("old"), F.max(version).alias("new"))
+        .agg(
+            F.max(F.when(is_exported, version)).alias("old"),
+            F.max(F.when(~is_exported, version)).alias("incoming"),
+        )
+        .withColumn("new", F.greatest("old", "incoming"))
         .withColumn("changed", ~F.col("old").eqNullSafe(F.col("new")))
     )
 

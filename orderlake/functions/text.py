@@ -18,7 +18,8 @@ def is_present(text: Column) -> Column:
 def normal_status(status: Column) -> Column:
     """The status in upper case without surrounding spaces, or UNKNOWN if nothing is left."""
     trimmed = F.trim(status)
-    return F.when(trimmed != "", F.upper(trimmed)).otherwise(UNKNOWN_STATUS)
+    already_normal = F.when(status.isin(*STATUSES), status)
+    return already_normal.when(trimmed != "", F.upper(trimmed)).otherwise(UNKNOWN_STATUS)
 
 
 def normal_category(category: Column) -> Column:

@@ -41,9 +41,9 @@ def revenue_forecast(
         with_category(fact.where(day.between(train_from, last)), products)
         .groupBy("category", "order_date")
         .agg(sum_or_zero("revenue").alias("revenue"))
-        .withColumn("earned", F.when(is_past, F.greatest(finite(F.col("revenue")), F.lit(0.0))))
+        .withColumn("earned", F.when(is_past, _usable(F.col("revenue"))))
     )
-    expected_share = _fit_daily_shape(daily.where(is_past), train_from, first)
+    forecast = _usable(F.col("earned") * _fit_daily_shape(daily.where(is_past), train_from, first))
 
     # The calendar rows and the actual ones meet in one aggregate, which matches null categories.
     calendar = (
@@ -51,7 +51,7 @@ def revenue_forecast(
         .groupBy("category")
         .agg(F.sum("earned").alias("earned"))
         .withColumn("order_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .select("category", "order_date", (F.col("earned") * expected_share).alias("forecast"))
+        .select("category", "order_date", forecast.alias("forecast"))
     )
     return (
         calendar.unionByName(daily.where(~is_past), allowMissingColumns=True)
@@ -64,6 +64,11 @@ def revenue_forecast(
     )
 
 
+def _usable(amount: Column) -> Column:
+    """The amount, or 0 if it is negative or has overflowed."""
+    return F.greatest(finite(amount), F.lit(0.0))
+
+
 def _fit_daily_shape(training: DataFrame, start: date, end: date) -> Column:
     """The revenue to expect on an `order_date`, as a share of all revenue in `training`."""
     every_day = training.sparkSession.range((end - start).days, numPartitions=1).select(
@@ -118,7 +123,7 @@ class _Habit:
     def features(self, usual_order_value: float) -> dict[str, Column]:
         """The orders that the customer's pace would bring, their value, and those overdue."""
         exposure = MEMORY_DAYS * (1 - F.exp(-self["oldest"] / MEMORY_DAYS)) + PRIOR_DAYS
-        spent = F.greatest(finite(self["value"]), F.lit(0.0)) + PRIOR_ORDERS * usual_order_value
+        spent = _usable(self["value"]) + PRIOR_ORDERS * usual_order_value
         active_days = self["oldest"] - self["newest"] + 2 * PRIOR_DAYS
         return {
             "paced_orders": self["recent_orders"] / exposure * self.days,
@@ -162,7 +167,7 @@ def customer_value_forecast(fact: DataFrame, first: date, last: date) -> DataFra
     return customers.withColumns(now.features(usual_order_value)).select(
         "customer_id",
         now["value"].alias("past_value"),
-        _fit_customer_value(rehearsed).alias("predicted_value"),
+        _usable(_fit_customer_value(rehearsed)).alias("predicted_value"),
         now["outcome"].alias("actual_value"),
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.checkpoints import materialize_measured
+from orderlake.functions.numbers import finite
 from orderlake.session import run_together
 
 MEASURES = ("recency_days", "order_count", "lifetime_value")
@@ -19,7 +20,7 @@ def customer_segments(buyers: DataFrame, segments: int = 5, restarts: int = 3) -
     This is k-means on the standardised logarithms of the measures, so that a marketplace account
     does not become a segment of its own. Of several starts the tightest result is used.
     """
-    logs = {name: F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES}
+    logs = {name: F.log1p(F.greatest(finite(F.col(name)), F.lit(0))) for name in MEASURES}
     buyers, spread = materialize_measured(
         buyers,
         size=F.count("*"),
