@@ -14,7 +14,6 @@ from orderlake.operators.conform import RAW, pool_orders
 from orderlake.operators.running import (
     Measure,
     following,
-    group_size,
     group_sum,
     previous,
     row_number,
@@ -35,14 +34,15 @@ def order_version_history(orders: DataFrame) -> DataFrame:
     measures = {
         "version_no": row_number(),
         "valid_to": following("order_ts_parsed"),
-        "versions": group_size(),
+        "next_customer_id": following("customer_id"),
     }
     return _along_versions(orders, measures).select(
         *schemas.ORDER.names,
         "version_no",
         F.col("order_ts_parsed").alias("valid_from"),
         "valid_to",
-        (F.col("version_no") == F.col("versions")).alias("is_current"),
+        # A valid version may lack a time, but never a customer.
+        F.isnull("next_customer_id").alias("is_current"),
     )
 
 
@@ -52,7 +52,7 @@ def status_transitions(orders: DataFrame) -> DataFrame:
     move = ["from_status", "to_status"]
     # Undated versions come first, so a version that follows a dated one is dated too.
     durations = (
-        _along_versions(orders.where(F.col("order_id").isNotNull()), earlier)
+        _along_versions(orders.dropna(subset="order_id"), earlier, copies_matter=False)
         .where(F.col("since").isNotNull())
         .select(
             normal_status(F.col("was")).alias("from_status"),
@@ -80,15 +80,20 @@ def status_transitions(orders: DataFrame) -> DataFrame:
     )
 
 
-def _along_versions(orders: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """The distinct valid versions, with measures that run over each order's from the oldest on.
+def _along_versions(
+    orders: DataFrame, measures: Mapping[str, Measure], copies_matter: bool = True
+) -> DataFrame:
+    """The valid versions, with measures that run over each order's from the oldest on.
 
-    Ordinary ids lose their copies and are windowed in one shuffle. Only hot ones pay for more.
+    If `copies_matter`, equal versions count once. Ordinary ids lose their copies and are windowed
+    in one shuffle. Only hot ones pay for more.
     """
     hot_ids = hot_keys(orders, "order_id")
     is_hot = is_among(F.col("order_id"), hot_ids)
     versions = valid_versions(orders).select("order_id", *VERSION_ORDER)
-    ordinary = versions.where(~is_hot).repartition("order_id").distinct()
+    ordinary = versions.where(~is_hot).repartition("order_id")
+    if copies_matter:
+        ordinary = ordinary.distinct()
     result = with_running_uncut(ordinary, ["order_id"], VERSION_ORDER, measures)
     if not hot_ids:
         return result

@@ -3,10 +3,16 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.audits import history, inputs, outcomes, runs, storage
 from orderlake.dataset import Dataset
-from orderlake.operators.cleaning import classify, current_sales, rejected_rows
+from orderlake.operators.cleaning import (
+    classify,
+    current_orders_where,
+    current_sales,
+    rejected_rows,
+)
 from orderlake.plans.load import verify_fact
 from orderlake.sources.raw import read_quality_reports
 
@@ -78,7 +84,8 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_undated_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Recovered times for the curated orders that sit in no day."""
-    return outcomes.repair_undated_orders(Dataset(spark, folder).fact())
+    undated = current_orders_where(Dataset(spark, folder).orders(), F.isnull("order_ts_parsed"))
+    return outcomes.repair_undated_orders(undated)
 
 
 def fact_as_of_landing(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF) -> DataFrame:

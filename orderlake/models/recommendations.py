@@ -20,8 +20,8 @@ from orderlake.operators.star import before
 
 # A customer's interest in a category is their orders in it; this is everyone's in all products.
 GENERAL_INTEREST = 1.5
-# Shelves are searched in blocks of this many slots, which bounds every array built here.
-_BLOCK = 256
+# Shelves are searched in blocks, each with one 64-bit number that marks its bought slots.
+_BLOCK = 64
 _ALL_PRODUCTS = "all"
 
 
@@ -82,25 +82,23 @@ def _first_open_slots(bought: DataFrame, slots: DataFrame, k: int) -> DataFrame:
     With `n` products bought from a shelf, these lie among its first `n + k` slots.
     """
     shelf = ["customer_id", "first", "last"]
-    places = slots.groupBy("product_id").agg(
-        F.collect_list(F.struct("slot", "first", "last")).alias("two_places")
-    )
-    taken = (
-        lookup(bought, places, "product_id")
-        .select("customer_id", "orders", F.inline("two_places"))
-        .groupBy(*shelf, F.floor((F.col("slot") - F.col("first")) / _BLOCK).alias("block"))
-        .agg(F.collect_list("slot").alias("taken"), F.sum("orders").alias("orders"))
+    block, place = F.expr(f"(slot - first) div {_BLOCK}"), f"int((slot - first) % {_BLOCK})"
+    taken = materialize(
+        lookup(bought, slots, "product_id")
+        .groupBy(*shelf, block.alias("block"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {place})) AS taken"), F.sum("orders").alias("orders"))
     )
     reach = taken.groupBy(shelf).agg(
-        F.least(F.col("first") + F.sum(F.size("taken")) + (k - 1), "last").alias("end"),
+        F.least(F.col("first") + F.sum(F.bit_count("taken")) + (k - 1), "last").alias("end"),
         F.sum("orders").alias("orders"),
     )
     blocks = F.sequence(F.lit(0), F.floor((F.col("end") - F.col("first")) / _BLOCK))
     start = F.col("first") + F.col("block") * _BLOCK
     in_block = F.sequence(start, F.least(start + (_BLOCK - 1), "end"))
-    open_slots = F.slice(F.array_except(in_block, F.coalesce("taken", F.array())), 1, k)
+    unbought = F.filter(in_block, lambda slot: F.bit_get("taken", (slot - start).cast("int")) == 0)
     return (
         reach.withColumn("block", F.explode(blocks))
         .join(taken.drop("orders"), [*shelf, "block"], "left")
-        .select("customer_id", "orders", F.explode(open_slots).alias("slot"))
+        .fillna({"taken": 0})
+        .select("customer_id", "orders", F.explode(F.slice(unbought, 1, k)).alias("slot"))
     )

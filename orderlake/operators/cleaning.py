@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.operators.conform import with_fact_columns, with_order_time
+from orderlake.operators.key_set import KeySet
 from orderlake.operators.skew import hot_keys
 from orderlake.operators.validate import DEFAULT, Policy, passing
 from orderlake.operators.versions import flag_greatest, greatest_by
@@ -39,6 +40,15 @@ def current_orders(orders: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     return with_fact_columns(newest).select(schemas.FACT.names)
 
 
+def current_orders_where(orders: DataFrame, wanted: Column, policy: Policy = DEFAULT) -> DataFrame:
+    """The rows of the fact that meet a rare condition, without shuffling all other orders.
+
+    Only an order with some version that meets it can qualify, so a first pass finds those ids.
+    """
+    ids = KeySet.of(with_fact_columns(with_order_time(orders)).where(wanted), "order_id")
+    return current_orders(ids.candidates(orders), policy).where(wanted)
+
+
 def current_sales(orders: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """The fact without `status` and `order_ts`, for little more than half the shuffle."""
     return with_fact_columns(greatest_by(valid_versions(orders, policy), "order_id", SALE_ORDER))

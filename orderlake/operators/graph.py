@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not edge_count:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     while edge_count:
-        merged, _ = _stored(_lowest_neighbours(edges, seed=len(merges)))
+        merged, _ = _stored(_lowest_neighbours(edges, iteration=len(merges)))
         merges.append(merged)
         moved = _relabel(_relabel(edges, "a", merged, edges), "b", merged, edges)
         edges, edge_count = _stored(_simple(moved))
@@ -45,15 +45,17 @@ def _simple(edges: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that hashes lowest."""
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+def _lowest_neighbours(edges: DataFrame, iteration: int) -> DataFrame:
+    """For each node, the one among itself and its neighbours that ranks lowest."""
+    # Ranking by the ids themselves at first folds up at once every star around its lowest id.
+    ends = F.col("a"), F.col("b")
+    rank_a, rank_b = (F.xxhash64(F.lit(iteration), end) for end in ends) if iteration else ends
     offers = edges.select(
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("lower"),
-        F.least(hash_a, hash_b).alias("hash"),
+        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("lower"),
+        F.least(rank_a, rank_b).alias("rank"),
         F.explode(F.array("a", "b")).alias("node"),
     )
-    return offers.groupBy("node").agg(F.min_by("lower", "hash").alias("component"))
+    return offers.groupBy("node").agg(F.min_by("lower", "rank").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame, stored: DataFrame) -> DataFrame:

@@ -27,13 +27,15 @@ class Measure:
 
     `within` is the function over the ordered rows of one segment. `summary` condenses a segment,
     given its rows' sort key. `across` runs over a group's ordered summaries, and `merge` combines
-    the first result with the last, which is null for a group that was not cut.
+    the first result with the last, which is null for a group that was not cut. `uncut` is the
+    plain function over a whole group, where `within` is not that already.
     """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
     across: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
+    uncut: Callable[[WindowSpec], Column] | None = None
 
 
 def row_number() -> Measure:
@@ -56,7 +58,7 @@ def running_sum(column: str) -> Measure:
     )
 
 
-def group_sum(column: Column | str) -> Measure:
+def group_sum(column: str) -> Measure:
     """The sum over the row's whole group."""
     return Measure(
         within=lambda rows: F.sum(column).over(_whole(rows)),
@@ -66,11 +68,6 @@ def group_sum(column: Column | str) -> Measure:
     )
 
 
-def group_size() -> Measure:
-    """The number of rows in the row's whole group."""
-    return group_sum(F.lit(1))
-
-
 def previous(column: str) -> Measure:
     """The value in the row before; null for the first."""
     return _neighbour(column, F.lag, F.max_by)
@@ -89,6 +86,7 @@ def _neighbour(column: str, shift: Callable, at_edge: Callable) -> Measure:
         summary=lambda sort_key: at_edge(boxed, sort_key),
         across=lambda edge, segments: shift(edge).over(segments),
         merge=lambda own, carried: F.coalesce(own, carried)[column],
+        uncut=lambda rows: shift(column).over(rows),
     )
 
 
@@ -134,7 +132,9 @@ def with_running(
         return _with_segment(with_cuts, order, found["most"])
 
     segment = [*group, "_segment"]
-    own = _within(segmented("left"), segment, order, measures)
+    window = Window.partitionBy(*segment).orderBy(*order)
+    within = {name: each.within(window) for name, each in measures.items()}
+    own = segmented("left").withColumns(within)
     carries = F.broadcast(_carries(segmented("inner"), group, order, measures))
     merged = [
         each.merge(F.col(name), F.col("_carried")[name]).alias(name)
@@ -147,15 +147,9 @@ def with_running_uncut(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """`with_running` as a plain window, for groups that are known to be small."""
-    final = {name: each.merge(F.col(name), F.lit(None)) for name, each in measures.items()}
-    return _within(rows, group, order, measures).withColumns(final)
-
-
-def _within(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumns({name: each.within(window) for name, each in measures.items()})
+    plain = {name: (each.uncut or each.within)(window) for name, each in measures.items()}
+    return rows.withColumns(plain)
 
 
 def _with_segment(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

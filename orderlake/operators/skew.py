@@ -67,7 +67,7 @@ def lookup(
     *,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a table that has one row per `key`, however the rows crowd on a few keys.
+    """Join `rows` to a table with few rows per `key`, however `rows` crowd on a few keys.
 
     A table within the session's broadcast limit is left to Spark, which then moves no rows at
     all. Beyond it, hot keys are salted. Finding them is one more pass over the key column, so pass

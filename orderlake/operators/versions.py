@@ -3,11 +3,14 @@
 from collections.abc import Collection, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.checkpoints import materialize
 from orderlake.operators.skew import is_among
+from orderlake.session import shuffle_partitions
+
+_PIECES_PER_TASK = 8
 
 
 def greatest_by(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -35,9 +38,9 @@ def flag_greatest(
 ) -> DataFrame:
     """All rows, with `flag` true for exactly one greatest row per key, even among exact copies.
 
-    The rows are shuffled once. Each of the `hot` keys (see `skew.hot_keys`) is ranked in one piece
-    per input task. The piece winners then meet in an aggregate, which hands back one row number
-    per hot key. A `reusable` result is checkpointed, so it can be read often at little cost.
+    The rows are shuffled once. Each of the `hot` keys (see `skew.hot_keys`) is ranked in pieces
+    that spread over all tasks. The piece winners then meet in an aggregate, which hands back one
+    row number per hot key. A `reusable` result is checkpointed, so it can be read often.
     """
     if not hot:
         flagged = rows.withColumn(flag, _is_greatest([key], order))
@@ -45,7 +48,7 @@ def flag_greatest(
 
     is_hot, finalist = is_among(F.col(key), hot), F.col("_finalist")
     ranked = materialize(
-        rows.withColumn("_piece", F.when(is_hot, F.spark_partition_id()))
+        rows.withColumn("_piece", F.when(is_hot, _piece(rows.sparkSession, order)))
         .withColumn(flag, _is_greatest([key, "_piece"], order))
         .withColumn("_finalist", F.when(F.col(flag) & is_hot, F.monotonically_increasing_id()))
         .drop("_piece")
@@ -56,6 +59,15 @@ def flag_greatest(
     return ranked.withColumn(flag, F.col(flag) & has_won).drop("_finalist")
 
 
+def _piece(spark: SparkSession, order: Sequence[str]) -> Column:
+    """Different rows part by their values, and copies by the task that read them.
+
+    Unlike a random number, this comes out the same when a lost task is run again.
+    """
+    pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
+    return F.pmod(F.hash(*order, F.spark_partition_id()), pieces)
+
+
 def _is_greatest(group: Sequence[str], order: Sequence[str]) -> Column:
     greatest_first = Window.partitionBy(*group).orderBy(*(F.desc(name) for name in order))
     return F.row_number().over(greatest_first) == 1

@@ -9,13 +9,12 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.audits.storage import compare_days
 from orderlake.checkpoints import materialize
 from orderlake.lake import Lake, RawInputs
-from orderlake.operators.cleaning import classify, current_orders, kept_rows
+from orderlake.operators.cleaning import classify, current_orders, current_orders_where, kept_rows
 from orderlake.operators.skew import hot_in_sample
 from orderlake.operators.validate import DEFAULT, Policy
 from orderlake.operators.versions import distinct_by
@@ -24,7 +23,7 @@ from orderlake.plans.totals import recompute_totals
 from orderlake.plans.upsert import finish_interrupted_upsert
 from orderlake.session import run_together
 from orderlake.sources.raw import OrderFeed, csv_line_feed, export_feed, increment_feed, read_raw
-from orderlake.sources.tables import checked_run_id, clustered_by_day
+from orderlake.sources.tables import checked_run_id, clustered_by_day, partition_day
 
 
 def load_batch(
@@ -103,15 +102,15 @@ def backfill(
 ) -> None:
     """Restore the days from `first` through `last` from the raw inputs, and touch no other day.
 
-    The days' present files are never opened, so they may be damaged. All of history is compared,
-    because an order's newest version may lie outside the range. If other days are out of date
-    too, use `rebuild`.
+    The days' present files are never opened, so they may be damaged. All of history is read,
+    because an order's newest version may lie outside the range, but only the orders with a version
+    inside it are shuffled. If other days are out of date too, use `rebuild`.
     """
     if first > last:
         raise ValueError(f"The range from {first} to {last} ends before it starts.")
     finish_interrupted_upsert(lake)
-    fact = current_orders(_all_orders(_history(lake, inputs)), policy)
-    restored = materialize(clustered_by_day(fact.where(F.col("order_date").between(first, last))))
+    history, in_range = _all_orders(_history(lake, inputs)), partition_day().between(first, last)
+    restored = materialize(clustered_by_day(current_orders_where(history, in_range, policy)))
     stored = {day for day in lake.fact.stored_days() if day and first <= day <= last}
     lake.fact.replace_days(restored, stored)
     recompute_totals(lake)

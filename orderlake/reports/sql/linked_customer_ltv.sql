@@ -4,15 +4,21 @@ WITH RECURSIVE addresses AS (
         translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email
     FROM raw_customers
     WHERE customer_id IS NOT NULL AND contains(email, '@')
+), links AS (
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY email) AS first_holder FROM addresses
+), neighbours AS (
+    SELECT customer_id AS here, first_holder AS there FROM links
+    UNION
+    SELECT first_holder, customer_id FROM links
 ), reachable AS (
-    SELECT DISTINCT customer_id, customer_id AS other_id FROM raw_customers WHERE customer_id IS NOT NULL
+    -- Only an id without a smaller neighbour can be the smallest of its group.
+    SELECT DISTINCT customer_id AS origin, customer_id
+    FROM raw_customers
+    WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT here FROM neighbours WHERE there < here)
     UNION
-    SELECT reachable.customer_id, theirs.customer_id
-    FROM reachable
-    JOIN addresses AS ours ON ours.customer_id = reachable.other_id
-    JOIN addresses AS theirs ON theirs.email = ours.email
+    SELECT origin, there FROM reachable JOIN neighbours ON here = customer_id
 ), members AS (
-    SELECT customer_id, min(other_id) AS group_id FROM reachable GROUP BY customer_id
+    SELECT customer_id, min(origin) AS group_id FROM reachable GROUP BY customer_id
 ), spend AS (
     SELECT customer_id, sum(revenue) AS revenue FROM export_fact GROUP BY customer_id
 )

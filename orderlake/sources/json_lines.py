@@ -19,22 +19,19 @@ _TEXT_FIELDS = ("order_id", "order_ts", "status")
 # as text. The sender may have spelled it otherwise.
 _RESPELLED = r'^(?:[\[{"]|-?\d++\.\d|0\z)'
 
-# The exact text of a valid object's values, and their names, last member first. The text is cut
-# at each comma and colon outside strings and brackets; valid JSON holds no raw control character.
-_MEMBERS_AS_WRITTEN = rf"""named_struct(
-    'names', reverse(json_object_keys(line_text)),
-    'values', reverse(filter(
-        aggregate(
-            regexp_extract_all(
-                regexp_extract(line_text, r'(?s)\{{(.*)\}}'),
-                r'"{_STRING_BODY}"|[^"\[\]{{}},:]++|.',
-                0),
-            named_struct('depth', 0, 'text', ''),
-            (so_far, token) -> named_struct(
-                'depth', so_far.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
-                'text', so_far.text || if(so_far.depth = 0 AND token IN (',', ':'), chr(1), token)),
-            whole -> split(whole.text, chr(1))),
-        (piece, place) -> place % 2 = 1)))"""
+# The names and values of a valid object in turn, exactly as written. Its text is cut at each comma
+# and colon outside strings and brackets, with a control character that valid JSON never holds.
+_PIECES_AS_WRITTEN = rf"""
+    aggregate(
+        regexp_extract_all(
+            regexp_extract(line_text, r'(?s)\{{(.*)\}}'),
+            r'"{_STRING_BODY}"|[^"\[\]{{}},:]++|.',
+            0),
+        named_struct('depth', 0, 'text', ''),
+        (so_far, token) -> named_struct(
+            'depth', so_far.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+            'text', so_far.text || if(so_far.depth = 0 AND token IN (',', ':'), chr(1), token)),
+        whole -> split(whole.text, chr(1)))"""
 
 # The type of a value that was read as text, once every string has been given a leading "s".
 _JSON_TYPE = r"""
@@ -60,11 +57,7 @@ def parse_json_orders(lines: DataFrame, schema: StructType = schemas.ORDER) -> D
     members = ", ".join(f"`{name}` string" for name in [*schemas.ORDER.names, _END_MARK])
     parsed = _with_object(without_blank_lines(lines), "line_text", f"struct<{members}>")
     fields = {name: f"_object.{name}" for name in schemas.ORDER.names}
-
-    in_doubt = " OR ".join(f"{fields[name]} RLIKE r'{_RESPELLED}'" for name in _TEXT_FIELDS)
-    parsed = computed_once(parsed, "_written", f"if({in_doubt}, {_MEMBERS_AS_WRITTEN}, NULL)")
-    for name in _TEXT_FIELDS:
-        fields[name] = f"coalesce({_written_unless_string(name)}, {fields[name]})"
+    fields |= {name: _as_written(name) for name in _TEXT_FIELDS}
     return orders_from_fields(parsed, lines.columns, fields, "_object IS NOT NULL", schema)
 
 
@@ -96,7 +89,10 @@ def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
     return computed_once(lines, "_parsed", parsed).withColumn("_object", sound).drop("_parsed")
 
 
-def _written_unless_string(name: str) -> str:
-    """The written text of a member; null if it is a string, null or absent."""
-    value = f"get(_written.values, int(array_position(_written.names, '{name}')) - 1)"
-    return rf"""if({value} RLIKE r'^\s*+[^"n]', btrim({value}, ' \t\r\n'), NULL)"""
+def _as_written(name: str) -> str:
+    """A member's text. Only a value that Spark may have respelled is looked up in the line."""
+    from_end = f"int(array_position(reverse(json_object_keys(line_text)), '{name}'))"
+    piece = f"element_at({_PIECES_AS_WRITTEN}, 1 - 2 * {from_end})"
+    unless_string = rf"""regexp_substr(btrim({piece}, ' \t\r\n'), r'(?s)^[^"].*')"""
+    value = f"_object.{name}"
+    return f"if({value} RLIKE r'{_RESPELLED}', coalesce({unless_string}, {value}), {value})"

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,6 +23,12 @@ DAY_COLUMNS = ("year", "month", "day")
 # None stands for the partition of the orders that have no readable time.
 Day = date | None
 
+# These columns hardly repeat. Parquet would build a dictionary for each, only to give it up.
+_PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in ("order_id", "order_ts", "order_ts_parsed")
+}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -46,7 +52,10 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self.path)
+        self._writer(rows).parquet(self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(self.schema.names).write.mode("overwrite").options(**_PARQUET_OPTIONS)
 
 
 @dataclass(frozen=True)
@@ -67,8 +76,8 @@ class PartitionedTable(Table):
         self._overwrite(rows, "dynamic")
 
     def _overwrite(self, rows: DataFrame, scope: Literal["static", "dynamic"]) -> None:
-        writer = rows.select(self.schema.names).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
+        writer = self._writer(rows).partitionBy(*self.partition_by)
+        writer.option("partitionOverwriteMode", scope).parquet(self.path)
 
 
 @dataclass(frozen=True)

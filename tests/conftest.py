@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Jobs this small are over before the optimizing compiler has paid for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
             # Far from UTC and with daylight saving, because no result may depend on the zone.
             "spark.sql.session.timeZone": "Australia/Adelaide",
         },

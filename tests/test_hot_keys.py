@@ -72,13 +72,12 @@ def test_running_measures_equal_a_plain_loop(spark, at_any_size, group):
         values = [None, *(value for _, _, value in members), None]
         for n, row in enumerate(members, start=1):
             so_far, total = (sum(filter(None, part)) or None for part in (values[: n + 1], values))
-            expected.append((*row, n, so_far, total, len(members), values[n - 1], values[n + 1]))
+            expected.append((*row, n, so_far, total, values[n - 1], values[n + 1]))
 
     measures = {
         "n": running.row_number(),
         "so_far": running.running_sum("value"),
         "total": running.group_sum("value"),
-        "size": running.group_size(),
         "before": running.previous("value"),
         "after": running.following("value"),
     }
