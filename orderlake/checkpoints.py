@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderlake.session import is_local
+from orderlake.sources.files import qualified
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -20,14 +21,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_DIR, None)
-            if not configured and not is_local(context.master):
-                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orderlake-"))
-    return context.getCheckpointDir()
+        in_use = context.getCheckpointDir() or ""
+        if configured and not in_use.startswith(qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+        elif not in_use and is_local(context.master):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+        elif not in_use:
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+        return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

@@ -39,6 +39,11 @@ def format_instant(instant: Column) -> Column:
     return F.concat(F.translate(utc_clock.cast("string"), " ", "T"), F.lit("Z"))
 
 
+def from_utc_clock(clock: Column) -> Column:
+    """The instant of a timestamp without a zone. A plain cast would use the session's zone."""
+    return F.concat(clock.cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def leading_date(text: Column) -> Column:
     """The real date, written yyyy-MM-dd, that the text opens with; what follows is ignored."""
     return F.when(text.rlike(f"^{_DATE}"), F.substring(text, 1, 10).try_cast("date"))

@@ -12,12 +12,19 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
 from orderlake import schemas
 from orderlake.functions.numbers import finite, line_revenue, parse_decimal, parse_integer
-from orderlake.functions.times import date_parts, format_instant, parse_instant, utc_date
+from orderlake.functions.times import (
+    date_parts,
+    format_instant,
+    from_utc_clock,
+    parse_instant,
+    utc_date,
+)
 
 RAW, INCREMENTAL = "raw", "incremental"
 
@@ -46,6 +53,10 @@ def _cast(name: str, source: DataType | None, target: DataType) -> Column:
             return F.when(value % 1 == 0, value.try_cast(target))
         case TimestampType(), StringType():
             return format_instant(value)
+        case TimestampNTZType(), StringType():
+            return format_instant(from_utc_clock(value))
+        case TimestampNTZType(), TimestampType():
+            return from_utc_clock(value)
         case _:
             return value.try_cast(target)
 

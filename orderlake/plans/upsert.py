@@ -20,13 +20,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.checkpoints import materialize
 from orderlake.lake import Lake
-from orderlake.operators.cleaning import (
-    DUPLICATE_REASON,
-    classify,
-    is_kept,
-    kept_rows,
-    valid_versions,
-)
+from orderlake.operators.cleaning import classify, is_kept, kept_rows, valid_versions
 from orderlake.operators.conform import typed_orders
 from orderlake.operators.key_set import KeySet
 from orderlake.operators.skew import hot_keys
@@ -123,9 +117,8 @@ def _publish(lake: Lake, prepared: _Prepared) -> None:
 
 
 def _affected_customers(lake: Lake, staged: DataFrame, run: Run) -> DataFrame:
-    rejects = lake.quarantine.read_run(run.run_id)
-    losers = rejects.where(F.col("reject_reason") == DUPLICATE_REASON)
-    return staged.where("contested").select("customer_id").union(losers.select("customer_id"))
+    winners, losers = staged.where("contested"), lake.quarantine.read_run(run.run_id)
+    return winners.select("customer_id").union(losers.select("customer_id"))
 
 
 def _seal_path(lake: Lake) -> str:

@@ -1,4 +1,4 @@
-"""Declared schemas of every input and table. Nothing is ever inferred from files."""
+"""Declared schemas of every input and table. No type is ever guessed from the data."""
 
 from pyspark.sql.types import (
     BinaryType,

@@ -13,6 +13,7 @@ from orderlake import schemas
 from orderlake.functions.numbers import finite
 from orderlake.functions.times import batch_name
 from orderlake.operators.conform import conform
+from orderlake.session import shuffle_partitions
 from orderlake.sources import files
 from orderlake.sources.lines import delivery_name
 
@@ -35,7 +36,7 @@ def land_batches(orders: DataFrame, folder: str) -> list[str]:
     second = F.coalesce(F.unix_seconds("landed_at"), F.raise_error("An order has no landed_at."))
     named = (
         _records(orders.withColumn("second", second), "second")
-        .repartitionByRange("second", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(spark), "second", F.spark_partition_id())
         .withColumn("batch", batch_name(F.timestamp_seconds("second")))
         .drop("second")
     )

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from orderlake import schemas
 from orderlake.operators import cleaning
-from orderlake.operators.conform import typed_orders
+from orderlake.operators.conform import conform, typed_orders
 from orderlake.operators.validate import DEFAULT, PLAIN_FILTERS, STRICT, failing
 from orderlake.operators.versions import distinct_by
 from tests import shop
@@ -85,6 +85,13 @@ def test_inputs_of_other_types_and_columns_are_conformed(spark):
     )
 
 
+def test_a_timestamp_without_a_zone_is_in_utc(spark):
+    clock = datetime(2024, 1, 2, 10)
+    records = frame(spark, "order_ts timestamp_ntz, landed_at timestamp_ntz", [(clock, clock)])
+    times = conform(records, schemas.LANDED_INCREMENT).select("order_ts", "landed_at")
+    assert rows(times) == [("2024-01-02T10:00:00Z", clock.replace(tzinfo=UTC))]
+
+
 def test_a_dimension_keeps_one_whole_row_per_id(spark):
     products = [(1, "b", 1.0), (1, "a", 9.0), (1, None, 99.0), (None, "a", None), (None, "a", 1.0)]
     dimension = distinct_by(frame(spark, schemas.PRODUCT, products), "product_id")

@@ -2,7 +2,7 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,5 +87,6 @@ def test_a_cluster_has_to_name_its_shared_folder():
         shared_folder(cluster)
 
     cluster.conf[CHECKPOINT_DIR] = "hdfs:///shared"
-    shared_folder(cluster)
+    with patch("orderlake.checkpoints.qualified", return_value="hdfs://cluster/shared"):
+        shared_folder(cluster)
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
