@@ -72,13 +72,16 @@ class Dataset:
         return current_sales(self.orders())
 
     def sales_to_join(self, *columns: str) -> DataFrame:
-        """Some columns of `sales`, for a `lookup` in the dimensions whose keys are among them.
+        """Some columns of `sales`, `ready_to_join`."""
+        return self.ready_to_join(self.sales().select(*columns))
+
+    def ready_to_join(self, rows: DataFrame) -> DataFrame:
+        """Rows for a `lookup` in the dimensions whose keys they have.
 
         A lookup in a large dimension reads its rows twice, so in that case they are stored first.
         """
-        sales = self.sales().select(*columns)
-        joined = [self.read(table) for key, table in _DIMENSIONS.items() if key in columns]
-        return sales if all(map(fits_broadcast, joined)) else materialize(sales)
+        joined = [self.read(table) for key, table in _DIMENSIONS.items() if key in rows.columns]
+        return rows if all(map(fits_broadcast, joined)) else materialize(rows)
 
     def dim_customers(self) -> DataFrame:
         return distinct_by(self.read("raw_customers"), "customer_id")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.audits.runs import quality_trend
-from orderlake.checkpoints import materialize
 from orderlake.dataset import Dataset
 from orderlake.lake import Lake, RawInputs
 from orderlake.plans import compaction, load, refresh
@@ -117,7 +116,7 @@ def wide_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the export's fact joined to both dimensions."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    fact = materialize(data.fact().drop("order_ts", "order_ts_parsed", *DAY_COLUMNS))
+    fact = data.ready_to_join(data.fact().drop("order_ts", "order_ts_parsed", *DAY_COLUMNS))
     lake.wide_orders.replace(refresh.wide_orders(fact, data.dim_customers(), data.dim_products()))
     return lake.wide_orders.read()
 

@@ -6,6 +6,7 @@ from orderlake.dataset import TABLES, Dataset
 from orderlake.lake import Lake
 from orderlake.plans.load import load_customers
 from orderlake.plans.totals import enable_customer_totals, enable_daily_totals
+from orderlake.session import run_together
 from orderlake.sources.landing import land_batch
 from orderlake.streaming import feeds, ingest, monitors
 
@@ -13,8 +14,12 @@ from orderlake.streaming import feeds, ingest, monitors
 def stream_increments(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the increments as JSON Lines and fold the files into the export's fact."""
     data = Dataset(spark, folder)
-    lake = data.new_lake_with_fact()
-    land_batch(data.read("order_increments"), lake.raw.increments)
+    lake = data.new_lake()
+    run_together(
+        spark,
+        lambda: lake.fact.replace(data.fact()),
+        lambda: land_batch(data.read("order_increments"), lake.raw.increments),
+    )
     ingest.drain_increments(lake, _checkpoint(lake))
     return lake.fact.read()
 

@@ -44,6 +44,20 @@ def test_a_lookup_spreads_the_hot_key(spark, crowded, hot_key):
     assert largest_task_share(joined.where("label <=> -key")) < 0.2
 
 
+def test_a_salted_join_stays_whole_when_its_shuffles_are_lost_halfway(spark, crowded):
+    shuffled = crowded.where("id < 30000").repartition(5, "id")
+    joined = skew.salted_join(shuffled, spark.range(5_000).toDF("key"), "key", hot=[0])
+    ids, context = joined.select("id").rdd, spark.sparkContext
+    tasks = list(range(ids.getNumPartitions()))
+
+    before_loss = context.runJob(ids, list, tasks[::2])
+    # This is what Spark does when it learns that an executor is gone.
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    after_loss = context.runJob(ids, list, tasks[1::2])
+    assert sorted(row.id for row in before_loss + after_loss) == list(range(30_000))
+
+
 def test_flagging_spreads_the_hot_key(crowded):
     flagged = flag_greatest(crowded, "key", ["id"], "is_last", hot=[0])
     assert largest_task_share(flagged) < 0.2

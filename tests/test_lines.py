@@ -1,5 +1,9 @@
 """Parsing CSV and JSON lines. The damaged lines are made up for the tests."""
 
+import csv
+import json
+import random
+
 from orderlake import schemas
 from orderlake.sources.csv_lines import HEADER, parse_csv_orders
 from orderlake.sources.json_lines import parse_json_orders, top_level_fields
@@ -90,3 +94,60 @@ def test_top_level_fields_have_the_type_they_are_written_in(spark):
     types = {"a": "string", "B": "integer", "b": "decimal", "c": "decimal", 'é"': "boolean"}
     types |= {"": "null", "d": "object", "e": "array", "f": "string", "g": "string", "h": "integer"}
     assert bag(top_level_fields(lines_of(spark, [line])).drop("line_text")) == bag(types.items())
+
+
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def mutations(line, alphabet, count=5_000):
+    """The line with one or two characters put in, taken out or replaced."""
+    rng, mutated = random.Random(4), set()
+    for _ in range(count):
+        text = line
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", *alphabet]) + text[at + rng.randint(0, 1) :]
+        mutated.add(text)
+    return sorted(mutated)
+
+
+def json_object(line):
+    try:
+        value = json.loads(line, parse_int=Number, parse_float=Number)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def json_type(value):
+    if isinstance(value, Number):
+        return "integer" if value.lstrip("-").isdigit() else "decimal"
+    return {str: "string", bool: "boolean", dict: "object", list: "array"}.get(type(value), "null")
+
+
+def test_mutated_json_is_judged_as_python_judges_it(spark):
+    line = r'{"order_id":1.50,"x":{"a":[1,"}"]},"status":"a\"b","y":null,"qty":2,"z":true}'
+    texts = mutations(line, '{}[]",:\\ \t.-e0')
+    objects = {text: json_object(text) for text in texts}
+
+    orders = parse_json_orders(lines_of(spark, texts))
+    assert bag(orders.select("line_text", "malformed", "order_id", "status")) == bag(
+        (text, members is None, *map((members or {}).get, ["order_id", "status"]))
+        for text, members in objects.items()
+    )
+    assert bag(top_level_fields(lines_of(spark, texts))) == bag(
+        (text, name, json_type(value))
+        for text, members in objects.items()
+        for name, value in (members or {}).items()
+    )
+
+
+def test_mutated_csv_is_either_marked_or_read_as_python_reads_it(spark):
+    texts = mutations('"a,""b",1,2,"",3,4.5,done', '",; \\')
+    orders = parse_csv_orders(lines_of(spark, texts)).where("NOT malformed")
+    sound = rows(orders.select("line_text", "order_id", "order_ts", "status"))
+    assert 100 < len(sound) < len(texts)
+    for text, *values in sound:
+        order_id, _, _, order_ts, _, _, status = next(csv.reader([text], strict=True))
+        assert values == [order_id or None, order_ts or None, status or None]

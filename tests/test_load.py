@@ -92,6 +92,12 @@ def test_a_backfill_restores_its_days_and_touches_no_other(spark, raw_lake):
     assert untouched.items() <= data_files(fact.path).items()
 
 
+def test_a_backfill_leaves_out_an_order_whose_newest_version_lies_elsewhere(raw_lake):
+    shop.deliver_both_increments(raw_lake.raw.increments)
+    load.backfill(raw_lake, date(2023, 12, 1), date(2024, 1, 1))
+    assert bag(raw_lake.fact.read().select("order_id")) == bag([("2",), (None,)])
+
+
 def test_verifying_notices_a_changed_value(spark, raw_lake):
     changed = [o._replace(status=None) if o.order_id == "12" else o for o in shop.EXPORT]
     raw_lake.fact.replace(current_orders(frame(spark, schemas.ORDER, changed)))
