@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Mapping
@@ -8,26 +7,19 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from orderlake.session import is_local
+from orderlake.session import CHECKPOINT_DIR
 from orderlake.sources.files import qualified
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
 _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+    """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     with _choosing_folder:
         in_use = context.getCheckpointDir() or ""
         if configured and not in_use.startswith(qualified(spark, configured)):
             context.setCheckpointDir(configured)
-        elif not in_use and is_local(context.master):
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
         elif not in_use:
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         return context.getCheckpointDir()

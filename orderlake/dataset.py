@@ -16,6 +16,7 @@ from orderlake.operators.cleaning import current_orders, current_sales
 from orderlake.operators.conform import pool_orders, typed_orders
 from orderlake.operators.skew import fits_broadcast
 from orderlake.operators.versions import distinct_by
+from orderlake.session import allow_local_trial
 
 TABLES: dict[str, StructType] = {
     "raw_orders": schemas.RAW_ORDER,
@@ -36,6 +37,9 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        allow_local_trial(self.spark)
+
     def location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

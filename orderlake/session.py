@@ -1,5 +1,6 @@
 """The Spark session: recommended settings, its limits, and running jobs side by side in it."""
 
+import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
 # These only affect speed and housekeeping: results are the same in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,7 +56,18 @@ def build_session(
 
 def is_local(master: str) -> bool:
     """Whether a master URL keeps all tasks on this machine."""
-    return master.startswith("local")
+    return master.partition("[")[0] == "local"
+
+
+def allow_local_trial(spark: SparkSession) -> None:
+    """Give a single-machine session a temporary checkpoint folder if it names none.
+
+    Only the command line and the ready-made queries do this. On a cluster it has no effect.
+    """
+    context = spark.sparkContext
+    has_folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if is_local(context.master) and not has_folder:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

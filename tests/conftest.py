@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderlake import Lake, build_session, schemas
-from orderlake.checkpoints import CHECKPOINT_DIR
 from orderlake.operators.cleaning import current_orders
+from orderlake.session import CHECKPOINT_DIR
 from orderlake.sources.raw import write_raw
 from tests import shop
 from tests.compare import frame
