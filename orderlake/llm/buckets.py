@@ -2,41 +2,28 @@
 
 Such texts form a bucket. It may hold millions, as a family of near copies or because they quote one
 passage, so its pairs are never listed. A few likely pairs per text join up the family, a bound on
-shared shingles dismisses the quoting texts, and only pairs that could still add a link are left.
+shared shingles dismisses the quoting texts, and `tiles` searches exactly among those that are left.
 
 A table of members has a row per `bucket` and `node` (a distinct text), with the text's `length`,
 the `label` of its class so far, and `likeness`: two more of its signatures.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.checkpoints import store_measured
-from orderlake.llm.order_minhash import PARITY_WORDS
+from orderlake.checkpoints import store, store_measured
 from orderlake.llm.side_tables import side_table
 from orderlake.llm.similarity import Similarity
 
 LIKELY_PARTNERS = 2
-MEMBERS_PER_BLOCK = 256
 
 _MEMBER = ["bucket", "node", "length", "likeness", "label"]
 
 
-class OpenBuckets(NamedTuple):
-    """The stored members of buckets that span several classes, and a bound on their open pairs.
-
-    Members also carry their bucket's `size`, and whether they are outside its largest class.
-    """
-
-    members: DataFrame
-    pairs: int
-
-
 def shared_buckets(texts: DataFrame) -> tuple[DataFrame, int]:
     """The stored members of all buckets of several texts, each a class of its own; their number."""
     signatures, number = F.col("signatures"), F.col("number")
@@ -71,27 +58,23 @@ def relabelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("label", "node"))
 
 
-def open_buckets(members: DataFrame) -> OpenBuckets:
-    """Leave out the buckets whose members are all in one class already."""
+def open_groups(members: DataFrame) -> DataFrame:
+    """The stored `node`, `label` and `length` in each `group` of buckets that span several classes.
+
+    Buckets are grouped by their largest class, so a family's many buckets are searched as one.
+    """
     classes = members.groupBy("bucket", "label").count()
     buckets = classes.groupBy("bucket").agg(
-        F.sum("count").alias("size"),
-        F.max("count").alias("largest"),
-        F.max(F.struct("count", "label"))["label"].alias("largest_label"),
+        F.max(F.struct("count", "label"))["label"].alias("group"), F.count("*").alias("classes")
     )
-    is_outsider = (F.col("label") != F.col("largest_label")).alias("is_outsider")
-    still_open = members.select(_MEMBER).join(buckets.where("largest < size"), "bucket")
-    stored, work = store_measured(
-        still_open.select(*_MEMBER, "size", is_outsider),
-        pairs=F.sum(F.when(F.col("is_outsider"), F.col("size") - 1)),
-    )
-    return OpenBuckets(stored, work["pairs"] or 0)
+    grouped = members.join(side_table(buckets.where("classes > 1")), "bucket")
+    return store(grouped.select("group", "node", "label", "length").distinct())
 
 
 def able_to_link(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have enough shingles in common with other classes to align with one.
+    """Each `node` that has enough shingles in common with other classes to align with one.
 
-    Each shingle that no other class holds costs an edit, so this loses no link.
+    Each shingle that no other class holds costs an edit, so leaving out the rest loses no link.
     """
     nodes = side_table(members.select("node", "label", "length").distinct())
     shingle = F.explode(similarity.labelled_shingles(F.col("text"))).alias("shingle")
@@ -101,40 +84,7 @@ def able_to_link(members: DataFrame, bodies: DataFrame, similarity: Similarity)
     shared = shingles.join(holders.where("several"), "shingle", "left_semi")
     able = shared.groupBy("node", "length").count()
     able = able.where(similarity.lengths_allow(F.col("length"), F.col("count")))
-    return members.join(side_table(able.select("node")), "node", "left_semi")
-
-
-def remaining_pairs(buckets: OpenBuckets, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """All nodes `a`, `b` of one bucket and different classes that no exact bound rules out.
-
-    One of the two is outside the bucket's largest class, so only such outsiders are sent to each
-    block of the bucket's members.
-    """
-    nodes = side_table(buckets.members.select("node").distinct())
-    parity = similarity.parity(F.col("text")).alias("parity")
-    parities = bodies.join(nodes, "node", "left_semi").select("node", parity)
-    members = buckets.members.join(side_table(parities, extra_bytes=8 * PARITY_WORDS), "node")
-
-    blocks = F.ceil(F.col("size") / MEMBERS_PER_BLOCK)
-    hosts = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    guests = members.where("is_outsider")
-    guests = guests.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    fields = F.struct("node", "label", "length", "parity", "is_outsider")
-    host, guest = F.col("host"), F.col("guest")
-    flipped = sum(
-        F.bit_count(host["parity"][word].bitwiseXOR(guest["parity"][word]))
-        for word in range(PARITY_WORDS)
-    )
-    ends = host["node"], guest["node"]
-    return (
-        hosts.select("bucket", "block", fields.alias("host"))
-        .join(guests.select("bucket", "block", fields.alias("guest")), ["bucket", "block"])
-        .where(~host["is_outsider"] | (host["label"] < guest["label"]))
-        .where(similarity.lengths_allow(host["length"], guest["length"]))
-        .where(flipped <= 2 * similarity.allowed_edits(F.greatest(host["length"], guest["length"])))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .distinct()
-    )
+    return side_table(able.select("node"))
 
 
 def _adjoining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """Classes of near copies: Order MinHash proposes, and a banded alignment decides every link.
 
-The classes are those that aligning all pairs with a common signature would give. No bucket is
-capped or sampled; `buckets` explains how most of their pairs are settled without being looked at.
-Every step is a table in the shared checkpoint folder.
+No link between texts with a common signature is lost, and no bucket is capped or sampled:
+`buckets` explains how most of their pairs are settled without being looked at. Every step is a
+table in the shared checkpoint folder.
 """
 
 from functools import reduce
@@ -16,6 +16,7 @@ from orderlake.llm.batches import readable
 from orderlake.llm.link_classes import link_classes
 from orderlake.llm.side_tables import side_table
 from orderlake.llm.similarity import Similarity
+from orderlake.llm.tiles import Tiling
 from orderlake.operators.skew import lookup
 
 _ROW_KEY = ["doc_id", "text_hash"]
@@ -71,45 +72,48 @@ def _classed_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _labels(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `label` of the class of each `node` that has a near copy."""
-    members, affordable_pairs = buckets.shared_buckets(texts)
+    members, affordable_copies = buckets.shared_buckets(texts)
     wanted = texts.join(members.select("node").distinct(), "node").select("node", "first.*")
     bodies = _keyed(docs, readable("text").alias("text")).join(side_table(wanted), _ROW_KEY)
     bodies = store(bodies.select("node", "text").dropDuplicates(["node"]))
 
-    links = _Links(bodies, similarity)
+    links = _Links()
     while True:
-        has_merged = links.verify(buckets.likely_pairs(members, similarity))
-        unsettled = buckets.open_buckets(buckets.relabelled(members, links.labels))
-        if unsettled.pairs > affordable_pairs:
-            able = buckets.able_to_link(unsettled.members, bodies, similarity)
-            unsettled = buckets.open_buckets(able)
-        if unsettled.pairs <= affordable_pairs or not has_merged:
+        pairs = buckets.likely_pairs(members, similarity)
+        has_merged = links.add(_aligned(pairs, bodies, similarity))
+        members = buckets.relabelled(members, links.labels)
+        grouped = buckets.open_groups(members)
+        able = buckets.able_to_link(grouped, bodies, similarity)
+        tiling = Tiling(grouped.join(able, "node", "left_semi"))
+        # Likely pairs are tried again for as long as they help and the exact search is dearer.
+        if (copies := tiling.copies()) <= affordable_copies or not has_merged:
             break
-        members = unsettled.members
-    if unsettled.pairs:
-        links.verify(buckets.remaining_pairs(unsettled, bodies, similarity))
+        members = store(members.join(able, "node", "left_semi"))
+    if copies:
+        links.add(tiling.links(bodies, similarity))
     return links.labels
 
 
+def _aligned(pairs: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of the distinct pairs of nodes `a`, `b` whose texts are near copies."""
+    ends = side_table(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")))
+    both = bodies.join(ends, "node").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
+    return both.where(similarity.holds_between(F.col("texts"))).select("a", "b")
+
+
 class _Links:
-    """The links confirmed so far between the nodes in `bodies`, and the `labels` that they give."""
+    """The links confirmed so far, and the `labels` of the classes that they form."""
 
     labels: DataFrame
 
-    def __init__(self, bodies: DataFrame, similarity: Similarity) -> None:
-        self._bodies, self._similarity = bodies, similarity
+    def __init__(self) -> None:
         self._tables: list[DataFrame] = []
         self._count = 0
 
-    def verify(self, pairs: DataFrame) -> bool:
-        """Align the distinct pairs of nodes `a`, `b`, and tell whether any became a link."""
-        ends = side_table(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")))
-        both = self._bodies.join(ends, "node").groupBy("a", "b")
-        both = both.agg(F.collect_list("text").alias("texts"))
-        near = both.where(self._similarity.holds_between(F.col("texts"))).select("a", "b")
-        found, size = store_measured(near, links=F.count("*"))
-
-        self._tables.append(found)
+    def add(self, links: DataFrame) -> bool:
+        """Take in links `a`, `b`, and tell whether there were any."""
+        stored, size = store_measured(links, links=F.count("*"))
+        self._tables.append(stored)
         self._count += size["links"]
         self.labels = side_table(link_classes(reduce(DataFrame.union, self._tables), self._count))
         return size["links"] > 0

@@ -16,8 +16,6 @@ import xxhash
 
 from orderlake.llm.batches import offsets_of
 
-PARITY_WORDS = 16
-
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 _TAKEN = np.iinfo(np.uint64).max
@@ -79,17 +77,6 @@ def signatures(labelled: np.ndarray, offsets: np.ndarray, count: int, picks: int
     return result.view(np.int64)
 
 
-def parities(labelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each text, `PARITY_WORDS` words in which every labelled shingle has flipped one bit.
-
-    Two texts differ in no more bits than there are labelled shingles that only one of them has.
-    """
-    texts, bits = len(offsets) - 1, 64 * PARITY_WORDS
-    flips = (np.arange(texts) * bits).repeat(np.diff(offsets)) + (labelled % bits).astype(np.int64)
-    is_odd = np.bincount(flips, minlength=texts * bits).astype(np.uint8) & 1
-    return np.packbits(is_odd).view(np.int64).reshape(texts, PARITY_WORDS)
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: every input bit affects every output bit."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

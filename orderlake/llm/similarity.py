@@ -1,9 +1,9 @@
 """When two texts count as near copies, and the column functions that follow from it."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.alignment import within_edits
 from orderlake.llm.batches import map_slices, readable, slices
-from orderlake.llm.order_minhash import occurrence_labelled, parities, shingle_hashes, signatures
+from orderlake.llm.order_minhash import occurrence_labelled, shingle_hashes, signatures
 
 # Hashing is fastest on arrays that fit the processor's cache.
 _SLICE_BYTES = 1 << 19
 # Keeps a fifth of 15 from being rounded down to 2.
 _ROUNDING = 1e-6
 
+Amount = TypeVar("Amount", float, np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -40,9 +42,9 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.signatures, self.picks) < 1:
             raise ValueError("The threshold must lie in (0, 1], and all counts must be positive.")
 
-    def allowed_edits(self, length: Column) -> Column:
-        """The most edits between near copies of which the longer has `length` shingles."""
-        return F.floor(length * (1 - self.threshold) + _ROUNDING)
+    def allowed_edits(self, length: Amount) -> Amount:
+        """The most edits, before rounding down, if the longer text has `length` shingles."""
+        return length * (1 - self.threshold) + _ROUNDING
 
     def lengths_allow(self, one: Column, other: Column) -> Column:
         """Whether texts of these lengths can be near copies."""
@@ -69,27 +71,19 @@ class Similarity:
 
         return self._of_shingles(text, hashes, "array<long>")
 
-    def parity(self, text: Column) -> Column:
-        """A text's `parities`. Near copies differ in at most two bits per edit."""
-
-        def bits(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
-            return _as_lists(parities(occurrence_labelled(shingles, offsets), offsets))
-
-        return self._of_shingles(text, bits, "array<long>")
-
     def holds_between(self, two_texts: Column) -> Column:
         """Whether the two `readable` texts in an array are near copies, by aligning them whole."""
 
         def aligned(pairs: pa.Array) -> pa.Array:
             shingles, offsets = shingle_hashes(pairs.flatten().to_pylist(), self.shingle_words)
             sequences = np.split(shingles, offsets[1:-1])
-            return pa.array(map(self._align, sequences[::2], sequences[1::2]), pa.bool_())
+            return pa.array(map(self.aligns, sequences[::2], sequences[1::2]), pa.bool_())
 
         return map_slices(two_texts, lambda: aligned, "boolean")
 
-    def _align(self, one: np.ndarray, other: np.ndarray) -> bool:
-        edits = math.floor(max(len(one), len(other)) * (1 - self.threshold) + _ROUNDING)
-        return within_edits(one, other, edits)
+    def aligns(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two sequences of shingle hashes are those of near copies."""
+        return within_edits(one, other, int(self.allowed_edits(max(len(one), len(other)))))
 
     def _of_shingles(
         self, text: Column, compute: Callable[[np.ndarray, np.ndarray], pa.Array], return_type: str
