@@ -1,24 +1,21 @@
 """What a growing corpus has seen of each line, as levelled sorted runs of line hashes.
 
-A run is a Parquet table, bucketed and sorted by hash, so merge joins and compactions read it
-where it lies and only a new batch is shuffled. Each batch adds a run to level 0. A full level is
-merged into the single run of the next, which keeps the number of runs logarithmic.
+A run is a Parquet table, bucketed and sorted by hash, so merge joins read it where it lies and
+only the new batch is shuffled. Each batch adds a run to level 0. A full level is merged into the
+single run of the next, which keeps the number of runs logarithmic.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderlake.session import shuffle_partitions
 from orderlake.sources import files
-from orderlake.sources.tables import no_rows
 
 LINE_HASH = ["hash_high", "hash_low"]
 # How many runs fill level 0, and how many times more batches each level holds than the one below.
@@ -113,10 +110,12 @@ class LineRuns:
         return [*above, self._write(merged, level, batches_through(level))]
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
-        entries = [*map(self._read, runs)] or [no_rows(self.spark, StructType.fromDDL(_COLUMNS))]
-        if len(entries) == 1:
-            return entries[0]
-        by_line = reduce(DataFrame.unionByName, entries).groupBy(*LINE_HASH)
+        if len(runs) == 1:
+            return self._read(runs[0])
+        # The runs are read as plain files. Spark 4.1 takes a union of bucketed scans to be
+        # partitioned by bucket without making it so, and would sum each run on its own.
+        entries = self.spark.read.schema(_COLUMNS).parquet(*map(self._path, runs))
+        by_line = entries.repartition(self._manifest.buckets, *LINE_HASH).groupBy(*LINE_HASH)
         return by_line.agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
 
     def _write(self, entries: DataFrame, level: int, batches: int) -> Run:
