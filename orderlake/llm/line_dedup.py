@@ -36,7 +36,7 @@ def drop_common_lines(
     lines = store(line_hashes(docs, min_length))
     for number, batch in enumerate(_largest_ids_first(lines, batches)):
         runs.add(batch, str(number))
-    return _without_lines(docs, lines, runs)
+    return _without_lines(docs, lines, runs.common_lines())
 
 
 def clean_batch(
@@ -48,7 +48,8 @@ def clean_batch(
     """
     lines = store(line_hashes(docs, min_length))
     runs.add(lines, batch_id)
-    return _without_lines(docs, lines, runs)
+    common = runs.common_lines().join(lines.select(LINE_HASH).distinct(), LINE_HASH)
+    return _without_lines(docs, lines, common)
 
 
 def line_hashes(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
@@ -74,7 +75,7 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _largest_ids_first(lines: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """About equal ranges of ids. In this order, a line's keeper is in the first batch to hold it."""
+    """About equal ranges of ids, so that a line's keeper is in the first batch to hold it."""
     doc_id = F.col("doc_id")
     shares = [number / batches for number in range(1, batches + 1)]
     ends = lines.agg(F.percentile_approx(doc_id, shares, 100)).first()[0] or []
@@ -83,9 +84,10 @@ def _largest_ids_first(lines: DataFrame, batches: int) -> Iterator[DataFrame]:
         yield batch if lower is None else batch.where(doc_id > lower)
 
 
-def _without_lines(docs: DataFrame, lines: DataFrame, runs: LineRuns) -> DataFrame:
-    # Adaptive execution splits this join where one line is in a large share of the documents.
-    losing = lines.join(runs.common_lines(), LINE_HASH).where(F.col("doc_id") != F.col("keeper"))
+def _without_lines(docs: DataFrame, lines: DataFrame, common: DataFrame) -> DataFrame:
+    # Adaptive execution splits this join where one line is in a large share of the documents. It
+    # could not do that against a run's fixed buckets, so the common lines are copied out first.
+    losing = lines.join(side_table(common), LINE_HASH).where(F.col("doc_id") != F.col("keeper"))
     cuts = losing.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("dropped"))
     cuts = side_table(cuts, extra_bytes=4 * F.size("dropped"))
 
