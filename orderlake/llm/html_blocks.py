@@ -32,15 +32,17 @@ _BOILERPLATE_ROLES = frozenset(
     search""".split()
 )
 _BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies foot footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing side sidebar signup social sponsor
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright foot footer gdpr header login masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo promotion rail recommended
+    related replies reply respond responses share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
 # Classes such as "has-sidebar" or "tag-cookies" describe an element without naming it.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OPENS_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read numbers of thousands of digits.
 _HUGE_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -69,7 +71,8 @@ class Block:
     link_density: float
     element: Element
     inner: Element
-    # The depth of the deepest element that holds both this block and the one before.
+    # How many block elements hold this block, and how many of them also hold the one before.
+    depth: int
     shared_depth: int
 
     @property
@@ -148,6 +151,10 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        # A page that ends inside a tag or comment ends before it. The base class may take the
+        # rest for text, and search it again from every "<".
+        if _OPENS_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._open:
             self._pop()
@@ -171,9 +178,9 @@ class _BlockParser(HTMLParser):
     def _end_block(self) -> None:
         if size := self._characters - self._block_start:
             text, links = " ".join("".join(self._pieces).split()), self._link_characters / size
-            block = Block(text, links, self._open_blocks[-1], self._inner, self._shared_depth)
-            self.blocks.append(block)
-            self._shared_depth = len(self._open_blocks)
+            element, depth = self._open_blocks[-1], len(self._open_blocks)
+            self.blocks.append(Block(text, links, element, self._inner, depth, self._shared_depth))
+            self._shared_depth = depth
         self._pieces.clear()
         self._block_start, self._link_characters = self._characters, 0
 
@@ -202,13 +209,12 @@ def _is_named_so(attributes: dict[str, str | None]) -> bool:
 def _region(element: Element, page_characters: int) -> Region:
     """An element's region, given those of the elements around it."""
     parent, claim = element.parent, element.claim
-    # A suspect that holds the headline and most of the page is a layout wrapper.
-    is_wrapper = element.holds_headline and 2 * (element.end - element.start) > page_characters
-    if claim == "boilerplate" or (claim == "suspect" and not is_wrapper):
+    # What holds the headline and most of the page is no furniture, whatever it is named or lies in.
+    is_major = element.holds_headline and 2 * (element.end - element.start) > page_characters
+    if claim == "boilerplate" or (claim == "suspect" and not is_major):
         return "boilerplate"
-    if claim == "main" or (claim == "article" and parent.region != "boilerplate"):
+    if claim == "main" or (claim == "article" and (is_major or parent.region != "boilerplate")):
         return "article"
     # The headline belongs to the article even where it stands in the article's header.
-    if element.tag == "h1" and parent.tag == "header" and parent.parent.region == "article":
-        return "article"
-    return parent.region
+    is_headline = element.tag == "h1" and parent.tag in ("header", "div")
+    return "article" if is_headline and parent.parent.region == "article" else parent.region

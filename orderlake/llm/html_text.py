@@ -41,7 +41,6 @@ class _Neighbour(NamedTuple):
 
     is_good: bool
     depth: float
-    tag: str | None
 
 
 def main_text(html: Column, rules: BlockRules = BlockRules()) -> Column:
@@ -94,12 +93,16 @@ def _label(block: Block, rules: BlockRules) -> Label:
 
 def _second_pass(blocks: Sequence[Block], labels: Sequence[Label]) -> list[bool]:
     """Whether to keep each block."""
-    depths = [block.shared_depth for block in blocks]
-    before = _nearest_decided(blocks, labels, depths)
-    after = [*_nearest_decided(blocks[::-1], labels[::-1], [0, *depths[:0:-1]])][::-1]
+    depths = [block.shared_depth for block in blocks[1:]]
+    page_depth = min(depths, default=0)
+    before = _nearest_decided(blocks, labels, [page_depth, *depths])
+    after = [*_nearest_decided(blocks[::-1], labels[::-1], [page_depth, *depths[::-1]])][::-1]
+
+    good = [place for place, label in enumerate(labels) if label == "good"]
+    body_depth = min(depths[good[0] : good[-1]], default=blocks[good[0]].depth - 1) if good else 0
     return [
-        label == "good" or (label != "bad" and _inherits_good(block, label, *neighbours))
-        for block, label, *neighbours in zip(blocks, labels, before, after)
+        label == "good" or (label != "bad" and _inherits_good(block, label, sides, body_depth))
+        for block, label, *sides in zip(blocks, labels, before, after)
     ]
 
 
@@ -111,24 +114,28 @@ def _nearest_decided(
     Outside a marked article the edge of the page counts as bad. Inside one, its edge counts as
     good, and so does the edge of any insert, since the article resumes after it.
     """
-    nearest = _Neighbour(False, 0, None)
-    for block, label, depth in zip(blocks, labels, shared_depths):
-        nearest = nearest._replace(depth=min(nearest.depth, depth))
-        is_at_edge = block.region == "article" and nearest.tag is None
-        yield nearest._replace(is_good=True) if is_at_edge else nearest
+    is_good, is_edge, depth = False, True, math.inf
+    for block, label, shared_depth in zip(blocks, labels, shared_depths):
+        depth = min(depth, shared_depth)
+        yield _Neighbour(is_good or (is_edge and block.region == "article"), depth)
         if label in ("good", "bad"):
-            is_insert = label == "bad" and block.region != "article"
-            nearest = _Neighbour(label == "good", math.inf, None if is_insert else block.element.tag)
+            is_good, is_edge, depth = label == "good", block.region != "article", math.inf
+
 
+def _inherits_good(block: Block, label: Label, sides: list[_Neighbour], body_depth: int) -> bool:
+    """Follow the two neighbours where they agree, and else the one that is nearer in the markup.
 
-def _inherits_good(block: Block, label: Label, before: _Neighbour, after: _Neighbour) -> bool:
-    """Follow the neighbours where they agree, and else the one that is nearer in the markup."""
-    tag = block.element.tag
+    `body_depth` is that of the element which holds all good blocks.
+    """
+    (before, after), tag = sides, block.element.tag
     if before.is_good == after.is_good:
         return before.is_good or (label == "likely" and block.region == "article")
     good, bad = (before, after) if before.is_good else (after, before)
-    if tag in HEADINGS:
-        return after.is_good and (tag == "h1" or good.depth >= bad.depth)
-    if good.depth != bad.depth:
-        return good.depth > bad.depth
-    return tag == good.tag or tag in _PROSE_TAGS
+    if tag == "h1":
+        return after.is_good or block.region == "article"
+    if tag in HEADINGS and not after.is_good:
+        return False
+    if block.region == "article":
+        return bad.depth <= max(good.depth, body_depth)
+    is_nearer = good.depth > bad.depth or (good.depth == bad.depth and tag in _PROSE_TAGS)
+    return is_nearer and good.depth >= body_depth
