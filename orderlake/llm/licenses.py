@@ -16,6 +16,7 @@ from orderlake.llm.side_tables import side_table
 # Spellings and signs that licences use interchangeably, each with the form that is kept.
 _EQUIVALENTS = {
     "&": " and ",
+    " a gpl": " the gpl",
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
     "https:": "http:",
@@ -75,7 +76,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     texts = docs.select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
     texts = texts.withColumn("canonical_sha256", F.sha2(_whole(F.col("lines")), 256))
     digests = F.array_prepend(_part_digests(F.col("lines")), F.col("canonical_sha256"))
-    parts = texts.select("doc_id", "canonical_sha256", F.posexplode(digests).alias("part", "digest"))
+    parts = texts.select("*", F.posexplode(digests).alias("part", "digest"))
 
     is_whole, name = F.col("part") == 0, F.col("license")
     found = parts.join(catalog, "digest", "left").where(is_whole | name.isNotNull())
@@ -96,7 +97,8 @@ def _canonical_lines(text: Column) -> Column:
 
 def _whole(lines: Column) -> Column:
     """The canonical form. A reservation of rights counts only where there is nothing else."""
-    joined = F.replace(F.replace(lines, F.lit("\n")), F.lit("copyrightowner"), F.lit("copyrightholder"))
+    joined = F.replace(lines, F.lit("\n"))
+    joined = F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder"))
     terms = F.replace(joined, F.lit(_RESERVATION))
     return F.coalesce(F.nullif(terms, F.lit("")), joined)
 
