@@ -115,7 +115,8 @@ class MultiIndex:
             true_cells[hit["query_id"]][hit["cell"]] += 1
 
         sizes, needed = self.cell_sizes.tolist(), []
-        for query_id, query in zip(queries["query_id"].to_pylist(), as_matrix(queries["embedding"])):
+        query_ids = queries["query_id"].to_pylist()
+        for query_id, query in zip(query_ids, as_matrix(queries["embedding"])):
             missing, visited, cells = true_cells[query_id], 0, self.codebooks.traverse(query)
             while missing:
                 cell = next(cells)

@@ -91,7 +91,8 @@ def _pieces(lengths: DataFrame, max_length: int) -> DataFrame:
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
     length = F.least(total - F.col("first_token"), F.lit(max_length))
-    pieces = lengths.select("doc_id", F.posexplode(starts).alias("piece", "first_token"), "n_tokens")
+    start = F.posexplode(starts).alias("piece", "first_token")
+    pieces = lengths.select("doc_id", start, "n_tokens")
     return pieces.withColumn("n_tokens", length)
 
 

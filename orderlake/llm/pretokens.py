@@ -23,7 +23,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
 class PreTokens(NamedTuple):
-    """A batch's `distinct` pre-tokens; text i is `sequence[offsets[i] : offsets[i + 1]]` of them."""
+    """A batch's `distinct` pre-tokens, of which text i is `sequence[offsets[i]:offsets[i + 1]]`."""
 
     distinct: pa.Array
     sequence: np.ndarray

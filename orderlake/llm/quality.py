@@ -69,7 +69,8 @@ def with_quality(
     measures = F.col("measures")
     names = [F.when(rule.is_broken(measures), rule.name) for rule in thresholds]
     broken = F.array_compact(F.array(*names).cast("array<string>"))
-    verdict = F.struct("measures.*", broken.alias("broken_rules"), (F.size(broken) == 0).alias("kept"))
+    kept = (F.size(broken) == 0).alias("kept")
+    verdict = F.struct("measures.*", broken.alias("broken_rules"), kept)
     # Spark pushes a filter below a projection by copying the expressions, which would split and
     # sort each text dozens of times. It pushes none below the generator that makes its column.
     judged = _measured(docs, stop_words).select("row", F.explode(F.array(verdict)).alias("quality"))

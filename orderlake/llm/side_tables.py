@@ -18,4 +18,4 @@ def side_table(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     """
     stored, size = store_measured(rows, bytes=F.sum(F.lit(_ROW_BYTES) + extra_bytes))
     is_small = (size["bytes"] or 0) <= MAX_BROADCAST_BYTES
-    return F.broadcast(stored) if is_small and broadcast_limit(rows.sparkSession) >= 0 else stored
+    return F.broadcast(stored) if is_small and broadcast_limit(rows.sparkSession) > 0 else stored

@@ -10,8 +10,8 @@ _BY_LANGUAGE = {
         we were when which who will with would you""",
     "es": """a al como con de del el en es esta este ha la las le lo los más no o para pero por que
         se sin su sus un una y""",
-    "fr": """à au aux avec ce cette dans de des du elle en est et il ils la le les mais ne nous on ou
-        par pas plus pour que qui sa se ses son sont sur un une vous""",
+    "fr": """à au aux avec ce cette dans de des du elle en est et il ils la le les mais ne nous on
+        ou par pas plus pour que qui sa se ses son sont sur un une vous""",
 }
 
 STOP_WORDS = frozenset(word for words in _BY_LANGUAGE.values() for word in words.split())
