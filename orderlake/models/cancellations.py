@@ -47,20 +47,21 @@ def _with_history(orders: DataFrame, products: DataFrame, overall_rate: float) -
     """Add the `category_rate`, and the customer's `record`: cancellations over expected ones."""
     label = F.col("label")
     tidy_products = products.withColumn("category", normal_category(F.col("category")))
-    orders = with_category(orders, tidy_products).fillna({"category": ""})
+    orders = store(with_category(orders, tidy_products).drop("product_id").fillna({"category": ""}))
     blended = (sum_or_zero(label) + PRIOR_ORDERS * overall_rate) / (F.count(label) + PRIOR_ORDERS)
     rates = orders.groupBy("category").agg(blended.alias("category_rate"))
-    orders = lookup(orders, store(rates), "category")
+    rated = lookup(orders, store(rates), "category")
 
     seen = F.coalesce(label, F.lit(0.0))
     expected = F.when(label.isNotNull(), F.col("category_rate")).otherwise(0.0)
-    records = orders.groupBy("customer_id").agg(
+    records = rated.groupBy("customer_id").agg(
         (F.sum(seen) + PRIOR_CANCELLATIONS).alias("seen"),
         (F.sum(expected) + PRIOR_CANCELLATIONS).alias("expected"),
     )
     # An order is left out of its own customer's record, or the model would read its label there.
     record = (F.col("seen") - seen) / (F.col("expected") - expected)
-    return lookup(orders, store(records), "customer_id").withColumn("record", record)
+    joined = lookup(rated, store(records), "customer_id", keys_like=orders)
+    return store(joined.withColumn("record", record).drop("category", "seen", "expected"))
 
 
 def _fit_risk(labelled: DataFrame) -> Column:
