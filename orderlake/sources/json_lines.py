@@ -81,10 +81,12 @@ def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
 
     `from_json` ignores whatever follows the first value. So the text is put in an array, followed
     by a mark that the parser reaches as the second element only if nothing else was in between.
+    The mark holds a hash of the line, which the line cannot hold itself.
     """
-    wrapped = f"""'{{"items":[' || {text} || ',{{"{_END_MARK}":""}}]}}'"""
+    proof = "string(xxhash64(line_text))"
+    wrapped = f"""'{{"items":[' || {text} || ',{{"{_END_MARK}":"' || {proof} || '"}}]}}'"""
     parsed = f"from_json({wrapped}, 'items array<{object_type}>, error string', {_STANDARD_JSON})"
-    is_alone = f"size(_parsed.items) = 2 AND get(_parsed.items, 1)['{_END_MARK}'] IS NOT NULL"
+    is_alone = f"size(_parsed.items) = 2 AND get(_parsed.items, 1)['{_END_MARK}'] = {proof}"
     sound = F.expr(f"if(_parsed.error IS NULL AND {is_alone}, get(_parsed.items, 0), NULL)")
     return computed_once(lines, "_parsed", parsed).withColumn("_object", sound).drop("_parsed")
 
