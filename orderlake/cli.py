@@ -13,7 +13,7 @@ from orderlake.lake import Lake
 from orderlake.operators.validate import DEFAULT, POLICIES, Policy
 from orderlake.plans.runs import Run
 from orderlake.registry import QUERIES
-from orderlake.session import build_session
+from orderlake.session import allow_local_trial, build_session
 
 # Adds one argument to a command's parser.
 _Argument = Callable[[ArgumentParser], object]
@@ -45,6 +45,7 @@ _EXPORTS = (
     _argument("--customers", help=_EXPORT_HELP),
     _argument("--products", help=_EXPORT_HELP),
 )
+_EXTRAS = _argument("--keep-extra-columns", action="store_true", help="load undeclared columns too")
 _POLICY = _argument("--policy", type=_policy, default=DEFAULT, help=" or ".join(POLICIES))
 _RUN_ID = _argument("--run-id", help="a retry under the same id doubles no reject or report")
 _DATABASE = _argument("--database", default="orderlake", help="default: %(default)s")
@@ -60,8 +61,8 @@ _OUTPUT = (
 )
 
 _LAKE_COMMANDS: dict[Callable[[Lake, Namespace], object], Sequence[_Argument]] = {
-    commands.batch_load: (*_EXPORTS, _POLICY, _RUN_ID),
-    commands.rebuild: (*_ORDERS, _INCREMENTS, _POLICY, _RUN_ID),
+    commands.batch_load: (*_EXPORTS, _EXTRAS, _POLICY, _RUN_ID),
+    commands.rebuild: (*_ORDERS, _INCREMENTS, _EXTRAS, _POLICY, _RUN_ID),
     commands.rebuild_from_lines: (_ORDERS[0], _INCREMENTS, _POLICY, _RUN_ID),
     commands.upsert: (
         _argument("batch", help="JSON Lines file or folder, *.parquet or table:NAME"),
@@ -79,14 +80,17 @@ _LAKE_COMMANDS: dict[Callable[[Lake, Namespace], object], Sequence[_Argument]] =
         _INCREMENTS,
         _POLICY,
     ),
+    commands.replay_quarantine: (_POLICY,),
     commands.compact_increments: (_INCREMENTS,),
     commands.compact_quarantine: (),
     commands.publish: (),
     commands.register: (_DATABASE, _MULTILINE),
-    commands.refresh_all: (*_EXPORTS, _INCREMENTS, _POLICY, _DATABASE, *_OUTPUT),
+    commands.refresh_all: (*_EXPORTS, _INCREMENTS, _EXTRAS, _POLICY, _DATABASE, *_OUTPUT),
     commands.report: (
         _argument("name", nargs="?"),
         _argument("--as-of", type=date.fromisoformat, help="day of the report (default: today)"),
+        _argument("--first", type=date.fromisoformat, help="use no order before this day"),
+        _argument("--last", type=date.fromisoformat, help="use no order after this day"),
         *_EXPORTS,
         _INCREMENTS,
         *_OUTPUT,
@@ -106,6 +110,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A job that fails raises, so the process ends with an error status."""
     args = _parser().parse_args(arguments)
     spark = build_session(args.master, dict(args.conf))
+    allow_local_trial(spark)
     if args.command == "query":
         _emit(QUERIES[args.name](spark, args.folder), args)
     else:

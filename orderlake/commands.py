@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from orderlake.lake import Lake, RawInputs
 from orderlake.lake_reports import lake_reports
-from orderlake.plans import compaction, load, refresh, totals
+from orderlake.plans import compaction, load, refresh, replay, totals
 from orderlake.plans.runs import Run
 from orderlake.plans.upsert import upsert_orders
 from orderlake.sources import catalog, landing, synthetic
@@ -30,7 +30,7 @@ def rebuild(lake: Lake, args: Namespace) -> Run:
 
 
 def rebuild_from_lines(lake: Lake, args: Namespace) -> Run:
-    """Rebuild from files that may be damaged; each broken line becomes one reject."""
+    """Rebuild from CSV files whose headers may be missing, or from tables of archived lines."""
     raw = _inputs(lake, args)
     return load.rebuild_from_lines(lake, raw.orders, raw.increments, args.policy, args.run_id)
 
@@ -78,13 +78,22 @@ def verify(lake: Lake, args: Namespace) -> DataFrame:
     return days.where("NOT intact").drop("intact").orderBy("order_date")
 
 
-def backfill(lake: Lake, args: Namespace) -> None:
-    """Restore a range of days from the raw inputs, and touch no other day."""
-    load.backfill(lake, args.first, args.last, _inputs(lake, args), args.policy)
+def backfill(lake: Lake, args: Namespace) -> str | None:
+    """Restore a range of days from the raw inputs, and name the other days that are stale."""
+    stale = load.backfill(lake, args.first, args.last, _inputs(lake, args), args.policy)
+    if not stale:
+        return None
+    days = ", ".join(sorted(str(day or "undated") for day in stale))
+    return f"Some orders are doubled or missing until these days are restored too: {days}"
+
+
+def replay_quarantine(lake: Lake, args: Namespace) -> Run:
+    """Merge the rejects whose missing customer or product is known from the rest of their order."""
+    return replay.replay_quarantine(lake, args.policy)
 
 
 def compact_increments(lake: Lake, args: Namespace) -> None:
-    """Fold the increment files into typed Parquet by landing day."""
+    """Fold new increment files into typed Parquet by landing day, which rebuilds then read."""
     compaction.compact_increments(lake, _inputs(lake, args).increments)
 
 
@@ -113,7 +122,8 @@ def refresh_all(lake: Lake, args: Namespace) -> DataFrame:
 
 def report(lake: Lake, args: Namespace) -> DataFrame | str:
     """Run a report, audit or model on the lake. Without a name, list them."""
-    reports = lake_reports(lake, _inputs(lake, args), args.as_of or datetime.now(UTC).date())
+    as_of = args.as_of or datetime.now(UTC).date()
+    reports = lake_reports(lake, _inputs(lake, args), as_of, args.first, args.last)
     if args.name is None:
         return "\n".join(reports)
     if args.name not in reports:

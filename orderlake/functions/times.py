@@ -75,6 +75,11 @@ def batch_name(landed_at: Column) -> Column:
     return F.concat(F.lit("orders_"), stamp, F.lit(".json"))
 
 
+def is_batch_name(name: Column) -> Column:
+    """Whether a file or folder is named like a landed batch."""
+    return name.rlike(rf"^{BATCH_NAME}\z")
+
+
 def landing_time(name: Column) -> Column:
     """The inverse of `batch_name`; null for any other name."""
     whole_name = rf"^{BATCH_NAME}\z"

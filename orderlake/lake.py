@@ -1,18 +1,28 @@
 """The layout of a lake: which table lives where under one root folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
 from orderlake import schemas
-from orderlake.sources.tables import DailyTable, PartitionedTable, RunLog, SnapshotTable, Table
+from orderlake.sources.bucketed import BucketedTable
+from orderlake.sources.order_index import OrderIndex
+from orderlake.sources.tables import (
+    DAY_COLUMNS,
+    DailyTable,
+    PartitionedTable,
+    RunLog,
+    SnapshotTable,
+    Table,
+)
 
 
 @dataclass(frozen=True)
 class RawInputs:
     """The locations of the raw inputs, in the forms that `sources.raw` describes.
 
-    `multiline` says that quoted fields of the CSV exports may hold line breaks.
+    `multiline` says that quoted fields of the CSV exports may hold line breaks. With
+    `keep_extra_columns`, loads carry the exports' undeclared columns into the lake.
     """
 
     orders: str
@@ -20,6 +30,7 @@ class RawInputs:
     products: str
     increments: str
     multiline: bool = False
+    keep_extra_columns: bool = False
 
 
 class Lake:
@@ -42,17 +53,23 @@ class Lake:
             spark, path("raw/orders_compact.parquet"), schemas.COMPACT_INCREMENT, ("landing_date",)
         )
 
-        self.staged_days = Table(spark, path("staging/upsert"), schemas.STAGED_ORDER)
+        self.staged_upsert = PartitionedTable(
+            spark, path("staging/upsert"), schemas.STAGED_ORDER, ("staged_as", *DAY_COLUMNS)
+        )
+        self.staged_compaction = replace(self.compact_increments, path=path("staging/compaction"))
         self.accepted_lines = RunLog(spark, path("staging/accepted"), schemas.ACCEPTED_LINE)
         self.first_deliveries = RunLog(spark, path("staging/first_deliveries"), schemas.INCREMENT)
 
         self.fact = DailyTable(spark, path("curated/orders"), schemas.FACT)
+        self.order_index = OrderIndex(self.fact, path("curated/order_index"))
         self.dim_customers = Table(spark, path("curated/dim_customers"), schemas.CUSTOMER)
         self.dim_products = Table(spark, path("curated/dim_products"), schemas.PRODUCT)
         self.wide_orders = Table(spark, path("curated/wide_orders"), schemas.WIDE_ORDER)
         self.buyer_sketches = Table(spark, path("curated/buyer_sketches"), schemas.BUYER_SKETCH)
 
-        self.quarantine = RunLog(spark, path("quarantine/orders"), schemas.REJECT)
+        self.quarantine = RunLog(spark, path("quarantine/orders"), schemas.QUARANTINED_ORDER)
+        self.malformed_customers = RunLog(spark, path("quarantine/customers"), schemas.EVIDENCE)
+        self.malformed_products = RunLog(spark, path("quarantine/products"), schemas.EVIDENCE)
         self.rejected_lines = RunLog(spark, path("quarantine/lines"), schemas.REJECTED_LINE)
         self.compact_quarantine = SnapshotTable(
             spark, path("quarantine/orders_compact"), schemas.COMPACT_REJECT
@@ -62,7 +79,13 @@ class Lake:
         )
 
         self.daily_totals = SnapshotTable(spark, path("live/daily"), schemas.DAILY_TOTAL)
-        self.customer_totals = SnapshotTable(spark, path("live/customers"), schemas.CUSTOMER_TOTAL)
+        self.customer_totals = BucketedTable(
+            spark,
+            path("live/customers"),
+            schemas.CUSTOMER_TOTAL,
+            workings=schemas.CUSTOMER_DAYS,
+            key="customer_id",
+        )
         self.hourly_intake = SnapshotTable(spark, path("live/hourly_intake"), schemas.HOURLY_INTAKE)
         self.state_intake = SnapshotTable(spark, path("live/state_intake"), schemas.STATE_INTAKE)
         self.pending_orders = SnapshotTable(spark, path("live/pending"), schemas.PENDING_ORDER)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,21 +14,31 @@ from orderlake.operators.conform import pool_orders, typed_orders
 from orderlake.reports import customers, estimates, products, revenue, standard
 from orderlake.sources.raw import read_increment_lines, read_increments, read_raw
 
-# Forecasts learn from this much of the past, and reach this far beyond their first day.
-TRAINING_SPAN = timedelta(weeks=22)
+# Forecasts reach this far beyond their first day.
 FORECAST_SPAN = timedelta(days=30)
 
 # Calling a report reads the tables that it needs, and no others.
-Reports = dict[str, Callable[[], DataFrame]]
+Read = Callable[[], DataFrame]
+Reports = dict[str, Read]
 
 
-def lake_reports(lake: Lake, raw: RawInputs, as_of: date) -> Reports:
-    """All reports. Scores and models look back from `as_of`, and forecasts start on that day."""
-    return _on_sales(lake, as_of) | _models(lake, as_of) | _on_runs(lake) | _on_inputs(lake, raw)
+def lake_reports(
+    lake: Lake, raw: RawInputs, as_of: date, first: date | None = None, last: date | None = None
+) -> Reports:
+    """All reports. Scores and models look back from `as_of`, and forecasts start on that day.
 
+    They use all of history, unless a `first` or `last` day is given. Then only the reports and
+    models on the fact are offered, and they list and read only the folders of those days.
+    """
+    if first or last:
+        fact = partial(lake.fact.read_range, first or date.min, last or date.max)
+        return _on_sales(lake, fact, as_of) | _models(lake, fact, as_of, first)
+    on_fact = _on_sales(lake, lake.fact.read, as_of) | _models(lake, lake.fact.read, as_of, None)
+    return on_fact | _on_other_tables(lake) | _on_inputs(lake, raw)
 
-def _on_sales(lake: Lake, as_of: date) -> Reports:
-    fact, buyers, goods = lake.fact.read, lake.dim_customers.read, lake.dim_products.read
+
+def _on_sales(lake: Lake, fact: Read, as_of: date) -> Reports:
+    buyers, goods = lake.dim_customers.read, lake.dim_products.read
     return {
         "daily_revenue": lambda: standard.daily_revenue(fact()),
         "top_products": lambda: standard.top_products(fact()),
@@ -45,7 +56,6 @@ def _on_sales(lake: Lake, as_of: date) -> Reports:
         "customer_rfm": lambda: customers.customer_rfm(fact(), as_of),
         "customer_running_value": lambda: customers.customer_running_value(fact()),
         "cohort_value": lambda: customers.cohort_value(fact(), buyers()),
-        "active_customers": lambda: estimates.active_customers(lake.buyer_sketches.read()),
         "order_value_quantiles": lambda: estimates.order_value_quantiles(fact(), goods()),
         "orphan_keys": lambda: outcomes.orphan_keys(fact(), buyers(), goods()),
         "repair_undated_orders": lambda: outcomes.repair_undated_orders(fact()),
@@ -53,14 +63,18 @@ def _on_sales(lake: Lake, as_of: date) -> Reports:
     }
 
 
-def _models(lake: Lake, first: date) -> Reports:
-    fact, goods = lake.fact.read, lake.dim_products.read
-    since, last = first - TRAINING_SPAN, first + FORECAST_SPAN
+def _models(lake: Lake, fact: Read, first: date, since: date | None) -> Reports:
+    goods, last = lake.dim_products.read, first + FORECAST_SPAN
+
+    def revenue_forecast() -> DataFrame:
+        start = since or min([first - timedelta(days=1), *filter(None, lake.fact.stored_days())])
+        return forecasts.revenue_forecast(fact(), goods(), start, first, last)
+
     return {
         "customer_segments": lambda: segments.customer_segments(
             customers.buyer_measures(fact(), first)
         ),
-        "revenue_forecast": lambda: forecasts.revenue_forecast(fact(), goods(), since, first, last),
+        "revenue_forecast": revenue_forecast,
         "customer_value_forecast": lambda: forecasts.customer_value_forecast(fact(), first, last),
         "cancellation_risk": lambda: cancellations.cancellation_risk(fact(), goods(), first),
         "product_recommendations": lambda: recommendations.product_recommendations(
@@ -69,8 +83,9 @@ def _models(lake: Lake, first: date) -> Reports:
     }
 
 
-def _on_runs(lake: Lake) -> Reports:
+def _on_other_tables(lake: Lake) -> Reports:
     return {
+        "active_customers": lambda: estimates.active_customers(lake.buyer_sketches.read()),
         "latest_quality_report": lambda: runs.latest_quality_report(lake.quality_reports.read()),
         "quality_trend": lambda: runs.quality_trend(lake.quality_reports.read()),
         "reject_causes": lambda: outcomes.reject_causes(lake.quarantine.read(), "run_id"),

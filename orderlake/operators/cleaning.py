@@ -1,16 +1,27 @@
 """The one cleaning path of every job: validate typed orders, then keep each newest version."""
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.checkpoints import observe, work_folder
 from orderlake.operators.conform import with_fact_columns, with_order_time
+from orderlake.operators.extras import carried_columns, order_of_extras
 from orderlake.operators.key_set import KeySet
 from orderlake.operators.skew import hot_keys
 from orderlake.operators.validate import DEFAULT, Policy, passing
-from orderlake.operators.versions import flag_greatest, greatest_by
+from orderlake.operators.versions import (
+    FINALIST,
+    SortKeys,
+    finals,
+    flag_greatest,
+    flag_in_pieces,
+    greatest_by,
+)
+from orderlake.sources.tables import parquet_writer
 
 # Time decides which version is newer. The rest breaks ties, so arrival order never matters.
 VERSION_ORDER = (
@@ -26,7 +37,8 @@ VERSION_ORDER = (
 SALE_ORDER = VERSION_ORDER[:-2]
 
 KEPT, SUPERSEDED, INVALID, LOST = "kept", "superseded", "invalid", "lost"
-DUPLICATE_REASON = "duplicate"
+DUPLICATE_REASON, MALFORMED_REASON = "duplicate", "malformed"
+_IN_FINALS = "finalist"
 
 
 def valid_versions(orders: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
@@ -37,7 +49,12 @@ def valid_versions(orders: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
 def current_orders(orders: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """The fact: the newest valid version of each order. An invalid version displaces nothing."""
     newest = greatest_by(valid_versions(orders, policy), "order_id", VERSION_ORDER)
-    return with_fact_columns(newest).select(schemas.FACT.names)
+    return with_fact_columns(newest).select(*schemas.FACT.names, *carried_columns(newest))
+
+
+def ids_with_version_where(orders: DataFrame, wanted: Column) -> KeySet:
+    """The ids of the typed orders that meet a condition on the fact's columns."""
+    return KeySet.of(with_fact_columns(with_order_time(orders)).where(wanted), "order_id")
 
 
 def current_orders_where(orders: DataFrame, wanted: Column, policy: Policy = DEFAULT) -> DataFrame:
@@ -45,7 +62,7 @@ def current_orders_where(orders: DataFrame, wanted: Column, policy: Policy = DEF
 
     Only an order with some version that meets it can qualify, so a first pass finds those ids.
     """
-    ids = KeySet.of(with_fact_columns(with_order_time(orders)).where(wanted), "order_id")
+    ids = ids_with_version_where(orders, wanted)
     return current_orders(ids.candidates(orders), policy).where(wanted)
 
 
@@ -60,30 +77,82 @@ def classify(
     *,
     tie_break: Sequence[str] = (),
     hot_ids: Collection[str | None] | None = None,
-    reusable: bool = False,
 ) -> DataFrame:
     """Every typed order once, with the fact's columns, an `outcome` and a `reject_reason`.
 
     Of equal copies the greatest by the `tie_break` columns is kept. `hot_ids` are the order ids to
-    spread over several tasks; by default they are looked for in `orders`. A `reusable` result is
-    checkpointed, so that fact, quarantine and counts can all be drawn from one pass over the input.
+    spread over several tasks; by default they are looked for in `orders`.
     """
     if hot_ids is None:
         hot_ids = hot_keys(orders, "order_id")
-    judged = with_order_time(orders).withColumn("_valid", policy.passes())
-    order = ["_valid", *VERSION_ORDER, *tie_break]
-    flagged = flag_greatest(judged, "order_id", order, "_newest", hot_ids, reusable=reusable)
+    judged, order = _judged(orders, policy, tie_break)
+    flagged = flag_greatest(judged, "order_id", order, "_newest", hot_ids)
+    return _with_outcome(flagged, policy).drop("_valid")
+
+
+class Outcomes(NamedTuple):
+    """The stored shares of the fact and of the quarantine, and the `outcome_counters`."""
+
+    kept: DataFrame
+    rejected: DataFrame
+    counts: dict[str, int]
+
 
+def store_outcomes(
+    orders: DataFrame,
+    policy: Policy,
+    hot_ids: Collection[str | None],
+    tie_break: Sequence[str] = (),
+) -> Outcomes:
+    """`classify` in one pass, into a Parquet table from which each output reads only its share."""
+    spark, outcome = orders.sparkSession, F.col("outcome")
+    judged, order = _judged(orders, policy, tie_break)
+    ranked = _with_outcome(flag_in_pieces(judged, "order_id", order, "_newest", hot_ids), policy)
+    counted, observation = observe(ranked, outcome_counters())
+    provisional = F.when(is_kept() & F.col(FINALIST).isNotNull(), _IN_FINALS).otherwise(outcome)
+    path = work_folder(spark, "outcomes")
+    parquet_writer(counted.withColumn("outcome", provisional)).partitionBy("outcome").save(path)
+
+    stored, counts = spark.read.schema(ranked.schema).parquet(path), dict(observation.get)
+    kept, rejected = stored.where(is_kept()), stored.where(is_rejected())
+    if hot_ids:
+        finalists = stored.where(outcome == _IN_FINALS)
+        is_unbeaten, losers = finals(finalists, "order_id", order)
+        beaten = finalists.where(~is_unbeaten).withColumn("reject_reason", F.lit(DUPLICATE_REASON))
+        kept, rejected = kept.union(finalists.where(is_unbeaten)), rejected.union(beaten)
+        counts["total_valid"] -= losers
+        counts["total_invalid"] += losers
+    return Outcomes(kept.drop("outcome"), rejected.drop("outcome"), counts)
+
+
+def _judged(
+    orders: DataFrame, policy: Policy, tie_break: Sequence[str]
+) -> tuple[DataFrame, SortKeys]:
+    """The orders with `_valid`, and the keys by which the greatest version is the one to keep."""
+    judged = with_order_time(orders).withColumn("_valid", policy.passes() & ~_is_malformed(orders))
+    return judged, ["_valid", *VERSION_ORDER, *order_of_extras(orders), *tie_break]
+
+
+def _with_outcome(flagged: DataFrame, policy: Policy) -> DataFrame:
     valid, newest = F.col("_valid"), F.col("_newest")
     outcome = F.when(valid & newest, KEPT).when(valid, SUPERSEDED).when(policy.loses(), LOST)
-    reason = F.when(~valid, policy.failed_rules()).when(~newest, DUPLICATE_REASON)
+    reason = (
+        F.when(_is_malformed(flagged), MALFORMED_REASON)
+        .when(~valid, policy.failed_rules())
+        .when(~newest, DUPLICATE_REASON)
+    )
     return (
         with_fact_columns(flagged)
         .withColumns({"outcome": outcome.otherwise(INVALID), "reject_reason": reason})
-        .drop("_valid", "_newest")
+        .drop("_newest")
     )
 
 
+def _is_malformed(orders: DataFrame) -> Column:
+    has_evidence = "malformed_text" in orders.columns
+    return F.col("malformed_text").isNotNull() if has_evidence else F.lit(False)
+
+
 def is_kept() -> Column:
     """True for the classified rows that belong in the fact."""
     return F.col("outcome") == KEPT
@@ -94,11 +163,6 @@ def is_rejected() -> Column:
     return F.col("outcome").isin(INVALID, SUPERSEDED)
 
 
-def kept_rows(classified: DataFrame) -> DataFrame:
-    """The fact's share of classified rows."""
-    return classified.where(is_kept()).select(schemas.FACT.names)
-
-
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """The quarantine's share of classified rows: rule failures and superseded versions."""
     return classified.where(is_rejected()).select(schemas.REJECT.names)

@@ -61,13 +61,14 @@ class KeySet:
         """All `matching` rows and perhaps some others, found without any shuffle of `rows`.
 
         In the Bloom filter each key sets a few bits of one word. A set that would fill even the
-        largest filter rules nothing out.
+        largest filter rules nothing out, nor does any in a session that forbids broadcasts.
         """
         if self.listed is not None:
             return rows.where(is_among(F.col(self.key), self.listed))
         if self.fits_broadcast:
             return self._join(rows, "left_semi")
-        if self.count > MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
+        may_broadcast = broadcast_limit(rows.sparkSession) >= 0
+        if not may_broadcast or self.count > MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
             return rows
         words = min(MAX_FILTER_WORDS, math.ceil(max(self.count, 1) / _KEYS_PER_WORD))
         word, bits = _word_and_bits(F.xxhash64(self.key), words)

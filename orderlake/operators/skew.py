@@ -1,5 +1,7 @@
 """Find keys that hold too many rows for one task, and join without piling them up."""
 
+import json
+from collections import Counter
 from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
@@ -8,13 +10,15 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.session import broadcast_limit, shuffle_partitions
+from orderlake.session import broadcast_limit, shuffle_partitions, split_bytes
 
 # A key is hot from half of an average task's rows up, but never below this many.
 MIN_HOT_ROWS = 20_000
 # Whatever is left after the most frequent 10,000 keys holds under 0.01% of the rows each.
 MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.001
+SPLIT_FRACTION = 0.01
+_FEWEST_SPLITS, _MOST_SPLITS = 4, 500
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
@@ -22,18 +26,9 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
 
     The answer comes from a sample. It only steers how work is spread, never what is computed.
     """
-    return hot_in_sample(key_sample(rows.select(key)), key)
-
-
-def key_sample(rows: DataFrame) -> DataFrame:
-    """The few rows that `hot_in_sample` needs. Draw them before any costly parsing."""
-    return rows.sample(SAMPLE_FRACTION, seed=0)
-
-
-def hot_in_sample(sample: DataFrame, key: str) -> list[Any]:
-    """`hot_keys` of the rows that a `key_sample` was drawn from."""
     frequent = (
-        sample.rollup(key)
+        key_sample(rows.select(key))
+        .rollup(key)
         .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
         .where(F.col("_rows") >= SAMPLE_FRACTION * MIN_HOT_ROWS)
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
@@ -42,10 +37,38 @@ def hot_in_sample(sample: DataFrame, key: str) -> list[Any]:
     if not frequent:
         return []
     total, *keys = frequent
-    per_task = total["_rows"] / shuffle_partitions(sample.sparkSession)
+    per_task = total["_rows"] / shuffle_partitions(rows.sparkSession)
     return [row[key] for row in keys if row["_rows"] >= per_task / 2]
 
 
+def key_sample(rows: DataFrame) -> DataFrame:
+    """The few rows from which hot keys are judged. Draw them before any costly parsing."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
+def hot_in_some_splits(sample: DataFrame, key: str) -> list[Any]:
+    """`hot_keys` of a text key, from a `key_sample` of a scan of which few splits are read.
+
+    In text files, sampling rows saves no reading. So only evenly spaced tasks of the scan are run.
+    """
+    spark = sample.sparkSession
+    records = sample.select(key)._jdf.toJSON().toJavaRDD()
+    if not (splits := records.getNumPartitions()):
+        return []
+    count = min(splits, _MOST_SPLITS, max(_FEWEST_SPLITS, round(splits * SPLIT_FRACTION)))
+    chosen = spark.sparkContext._gateway.new_array(spark._jvm.int, count)
+    for number in range(count):
+        chosen[number] = (2 * number + 1) * splits // (2 * count)
+    seen = Counter(
+        record.get(key)
+        for split in records.collectPartitions(chosen)
+        for record in json.loads(split.toString())
+    )
+    fewest = SAMPLE_FRACTION * MIN_HOT_ROWS * count / splits
+    enough = max(2, fewest, seen.total() / shuffle_partitions(spark) / 2)
+    return [value for value, rows in seen.most_common(MAX_HOT_KEYS) if rows >= enough]
+
+
 def is_among(column: Column, values: Collection[Any]) -> Column:
     """`isin` for which null is a value like any other. The answer is never null."""
     present = [value for value in values if value is not None]
@@ -55,8 +78,16 @@ def is_among(column: Column, values: Collection[Any]) -> Column:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate lets it broadcast the table by itself."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= broadcast_limit(table.sparkSession)
+    return _estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def fits_one_task(*scans: DataFrame) -> bool:
+    """Whether all their files together are no larger than one split, so that no key can be hot."""
+    return sum(map(_estimated_bytes, scans)) <= split_bytes(scans[0].sparkSession)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def lookup(

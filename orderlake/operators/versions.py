@@ -1,65 +1,88 @@
 """Choose the greatest row of each key. Nulls are lowest, and a null key is one key."""
 
 from collections.abc import Collection, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.checkpoints import materialize
+from orderlake.operators.extras import EXTRA, order_of_extras
 from orderlake.operators.skew import is_among
 from orderlake.session import shuffle_partitions
 
+FINALIST = "_finalist"
 _PIECES_PER_TASK = 8
 
+SortKeys = Sequence[Column | str]
+
 
 def greatest_by(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """`key` and the `order` columns of each key's greatest row.
+    """`key`, the `order` columns and any packed extras of each key's greatest row by those.
 
     This is an aggregate, so a key crosses the shuffle once per input task however hot it is.
     """
-    greatest = F.max(F.struct(*order)).alias("_greatest")
-    return rows.groupBy(key).agg(greatest).select(key, "_greatest.*")
+    greatest = F.max(F.struct(*order))
+    if EXTRA in rows.columns:
+        greatest = F.max_by(F.struct(*order, EXTRA), F.struct(*order, *order_of_extras(rows)))
+    return rows.groupBy(key).agg(greatest.alias("_greatest")).select(key, "_greatest.*")
 
 
 def distinct_by(rows: DataFrame, key: str) -> DataFrame:
     """One whole row per key, the same one on every run: the greatest by the other columns."""
-    return greatest_by(rows, key, [name for name in rows.columns if name != key])
+    return greatest_by(rows, key, [name for name in rows.columns if name not in (key, EXTRA)])
 
 
 def flag_greatest(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    flag: str,
-    hot: Collection[Any],
-    *,
-    reusable: bool = False,
+    rows: DataFrame, key: str, order: SortKeys, flag: str, hot: Collection[Any]
 ) -> DataFrame:
     """All rows, with `flag` true for exactly one greatest row per key, even among exact copies.
 
-    The rows are shuffled once. Each of the `hot` keys (see `skew.hot_keys`) is ranked in pieces
-    that spread over all tasks. The piece winners then meet in an aggregate, which hands back one
-    row number per hot key. A `reusable` result is checkpointed, so it can be read often.
+    The rows are shuffled once, and each of the `hot` keys (see `skew.hot_keys`) is spread out.
+    """
+    ranked = flag_in_pieces(rows, key, order, flag, hot)
+    if hot:
+        ranked = materialize(ranked)
+        ranked = ranked.withColumn(flag, F.col(flag) & finals(ranked, key, order).is_unbeaten)
+    return ranked.drop(FINALIST)
+
+
+def flag_in_pieces(
+    rows: DataFrame, key: str, order: SortKeys, flag: str, hot: Collection[Any]
+) -> DataFrame:
+    """Like `flag_greatest`, but a hot key is ranked in pieces that spread over all tasks.
+
+    The winner of each piece is flagged and has a `FINALIST` number. Store them for the `finals`.
     """
     if not hot:
         flagged = rows.withColumn(flag, _is_greatest([key], order))
-        return materialize(flagged) if reusable else flagged
-
-    is_hot, finalist = is_among(F.col(key), hot), F.col("_finalist")
-    ranked = materialize(
+        return flagged.withColumn(FINALIST, F.lit(None).cast("long"))
+    is_hot = is_among(F.col(key), hot)
+    return (
         rows.withColumn("_piece", F.when(is_hot, _piece(rows.sparkSession, order)))
         .withColumn(flag, _is_greatest([key, "_piece"], order))
-        .withColumn("_finalist", F.when(F.col(flag) & is_hot, F.monotonically_increasing_id()))
+        .withColumn(FINALIST, F.when(F.col(flag) & is_hot, F.monotonically_increasing_id()))
         .drop("_piece")
     )
-    finals = ranked.where(finalist.isNotNull()).groupBy(key)
-    winners = finals.agg(F.max_by(finalist, F.struct(*order)).alias("winner")).collect()
-    has_won = finalist.isNull() | finalist.isin([row.winner for row in winners])
-    return ranked.withColumn(flag, F.col(flag) & has_won).drop("_finalist")
 
 
-def _piece(spark: SparkSession, order: Sequence[str]) -> Column:
+class Finals(NamedTuple):
+    """A condition that only the finalists who lost fail, and their number."""
+
+    is_unbeaten: Column
+    losers: int
+
+
+def finals(stored: DataFrame, key: str, order: SortKeys) -> Finals:
+    """Let the finalists meet in an aggregate, which hands back one row per hot key."""
+    finalist = F.col(FINALIST)
+    by_key = stored.where(finalist.isNotNull()).groupBy(key)
+    results = by_key.agg(F.max_by(finalist, F.struct(*order)), F.count("*") - 1).collect()
+    is_unbeaten = finalist.isNull() | finalist.isin([winner for _, winner, _ in results])
+    return Finals(is_unbeaten, sum(losers for *_, losers in results))
+
+
+def _piece(spark: SparkSession, order: SortKeys) -> Column:
     """Different rows part by their values, and copies by the task that read them.
 
     Unlike a random number, this comes out the same when a lost task is run again.
@@ -68,6 +91,6 @@ def _piece(spark: SparkSession, order: Sequence[str]) -> Column:
     return F.pmod(F.hash(*order, F.spark_partition_id()), pieces)
 
 
-def _is_greatest(group: Sequence[str], order: Sequence[str]) -> Column:
-    greatest_first = Window.partitionBy(*group).orderBy(*(F.desc(name) for name in order))
+def _is_greatest(group: Sequence[str], order: SortKeys) -> Column:
+    greatest_first = Window.partitionBy(*group).orderBy(*map(F.desc, order))
     return F.row_number().over(greatest_first) == 1

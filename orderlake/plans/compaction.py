@@ -1,5 +1,7 @@
 """Shrink the two folders that grow with every run: the increments and the quarantine."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,28 +9,104 @@ from orderlake import schemas
 from orderlake.functions.numbers import line_revenue
 from orderlake.functions.times import landing_time, utc_date
 from orderlake.lake import Lake
+from orderlake.operators.skew import is_among
+from orderlake.sources import files
 from orderlake.sources.json_lines import parse_json_orders
-from orderlake.sources.raw import read_increment_lines
+from orderlake.sources.lines import delivery_key, file_version, named_lines, with_evidence
+from orderlake.sources.raw import (
+    OrderFeed,
+    increment_feed,
+    is_text_folder,
+    landed_records,
+    read_increment_lines,
+)
+
+
+class _Deliveries(NamedTuple):
+    """Some deliveries' keys, and their lines with the `delivery` and `file_version` of each."""
+
+    keys: list[str]
+    lines: DataFrame
 
 
 def compact_increments(lake: Lake, location: str | None = None) -> None:
-    """Fold JSON Lines increments into `lake.compact_increments`: typed Parquet by landing day.
+    """Add JSON Lines increments to `lake.compact_increments`: typed Parquet by landing day.
 
-    Nothing is validated or dropped, and a malformed line keeps its text, so a rebuild can read
-    the result in place of the files. The days that the input covers are replaced, so it must
-    hold all files of those days.
+    Nothing is validated or dropped, and a malformed line keeps its text, so the files may be
+    expired afterwards. Files that the table holds are not read. One that landed again replaces its
+    earlier rows, and all other rows of its day stay. The new days are staged and sealed first, so
+    a compaction that stopped is finished by the next job that uses the table.
     """
-    # Names sort by landing time, so ranges of them make few files per day. Choosing the ranges
-    # takes a pass of its own, which is why it comes before the parsing.
-    lines = read_increment_lines(lake.spark, location or lake.raw.increments)
-    clustered = lines.repartitionByRange("file_name", F.spark_partition_id())
-    rows = parse_json_orders(clustered).withColumns(
+    table, delivery = lake.compact_increments, F.col("delivery")
+    _publish_compaction(lake)
+    keys, lines = _not_compacted(lake, location or lake.raw.increments)
+    landing_date = utc_date(landing_time(delivery))
+    rows = parse_json_orders(lines).withColumns(
         {
             "malformed_text": F.when(F.col("malformed"), F.col("line_text")),
-            "landing_date": utc_date(landing_time(F.col("file_name"))),
+            "landing_date": landing_date,
         }
     )
-    lake.compact_increments.replace_partitions(rows)
+    if table.exists():
+        listed = lake.spark.range(1).select(F.explode(F.lit(keys).cast("array<string>")))
+        days = {day for (day,) in listed.toDF("delivery").select(landing_date).collect()}
+        same_days = table.read().where(is_among(F.col("landing_date"), days))
+        rows = rows.select(same_days.columns).union(same_days.where(~is_among(delivery, keys)))
+    lake.staged_compaction.replace(table.clustered(rows.select(table.schema.names)))
+    files.write_marker(lake.spark, _staging_marker(lake, "sealed"), {})
+    _publish_compaction(lake)
+
+
+def all_increments(lake: Lake, location: str) -> list[OrderFeed]:
+    """Everything that landed in a folder, each line once: the compacted table and the other files.
+
+    A table of increments stands for itself alone.
+    """
+    _publish_compaction(lake)
+    if not (is_text_folder(location) and lake.compact_increments.exists()):
+        return [increment_feed(lake.spark, location)]
+    keys, lines = _not_compacted(lake, location)
+    compacted = lake.compact_increments.read().where(~is_among(F.col("delivery"), keys))
+    return [OrderFeed(compacted, with_evidence), OrderFeed(lines, landed_records)]
+
+
+def _not_compacted(lake: Lake, location: str) -> _Deliveries:
+    """The deliveries at `location` with a file that the compacted table lacks in its present form.
+
+    Only the folder's listing is needed to find them, and it bounds the keys that are collected.
+    """
+    spark = lake.spark
+    if not is_text_folder(location) or files.is_missing(spark, location):
+        lines = read_increment_lines(spark, location)
+        lines = lines.selectExpr("*", "file_name AS delivery", "0L AS file_version")
+        return _Deliveries(_keys_in(lines), lines)
+
+    origin = [delivery_key().alias("delivery"), file_version().alias("file_version")]
+    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    new = listing.where("length > 0").select(origin)
+    if lake.compact_increments.exists():
+        held = lake.compact_increments.read().select(new.columns).distinct()
+        new = new.join(held, new.columns, "left_anti")
+    keys = _keys_in(new)
+    # A filter on file metadata makes Spark skip the other files unopened.
+    text = spark.read.text(location, recursiveFileLookup=True).where(delivery_key().isin(keys))
+    return _Deliveries(keys, named_lines(text, *origin))
+
+
+def _keys_in(rows: DataFrame) -> list[str]:
+    return [key for (key,) in rows.select("delivery").distinct().collect()]
+
+
+def _publish_compaction(lake: Lake) -> None:
+    """Copy the staged days into the compacted table, if they are sealed, and retire the seal."""
+    sealed, published = (_staging_marker(lake, name) for name in ("sealed", "published"))
+    if files.exists(lake.spark, sealed):
+        lake.compact_increments.replace_partitions(lake.staged_compaction.read())
+        files.rename(lake.spark, sealed, published)
+
+
+def _staging_marker(lake: Lake, name: str) -> str:
+    return f"{lake.staged_compaction.path}/_{name}.json"
 
 
 def control_totals(compacted: DataFrame) -> DataFrame:

@@ -1,29 +1,38 @@
 """Jobs that build the fact from all of history: the batch load, the rebuilds and the backfill.
 
-None of them reads the fact it replaces, so after a stop it is enough to run the job again.
+None of them needs the rows it replaces, so after a stop it is enough to run the job again.
 Their `inputs` are by default those in the lake's raw zone.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.audits.storage import compare_days
-from orderlake.checkpoints import materialize
+from orderlake.checkpoints import store, work_folder
 from orderlake.lake import Lake, RawInputs
-from orderlake.operators.cleaning import classify, current_orders, current_orders_where, kept_rows
-from orderlake.operators.skew import hot_in_sample
+from orderlake.operators.cleaning import current_orders, ids_with_version_where, store_outcomes
+from orderlake.operators.conform import conform
+from orderlake.operators.extras import NO_EXTRAS, carried_columns, pack_extras, undeclared_columns
+from orderlake.operators.skew import fits_one_task, hot_in_some_splits
 from orderlake.operators.validate import DEFAULT, Policy
 from orderlake.operators.versions import distinct_by
+from orderlake.plans.compaction import all_increments
 from orderlake.plans.runs import Run, new_run_id, quarantine_rejects, report_run
 from orderlake.plans.totals import recompute_totals
 from orderlake.plans.upsert import finish_interrupted_upsert
 from orderlake.session import run_together
-from orderlake.sources.raw import OrderFeed, csv_line_feed, export_feed, increment_feed, read_raw
-from orderlake.sources.tables import checked_run_id, clustered_by_day, partition_day
+from orderlake.sources import catalog
+from orderlake.sources.raw import OrderFeed, csv_line_feed, read_export
+from orderlake.sources.tables import DailyTable, Day, RunLog, Table, checked_run_id, days_of
+
+_TAKEN_NAMES = frozenset([*schemas.QUARANTINED_ORDER.names, "run_id"])
 
 
 def load_batch(
@@ -34,38 +43,40 @@ def load_batch(
     The fact is replaced by that of the export alone. Follow with `rebuild` to bring back
     increments that had been merged into it.
     """
-    export = _export(lake, inputs)
+    inputs, run_id = inputs or lake.raw, checked_run_id(run_id or new_run_id())
+    export, extras = _order_export(lake, inputs)
     run, _, _ = run_together(
         lake.spark,
-        lambda: _replace_fact(lake, [export], policy, run_id),
-        lambda: load_customers(lake, inputs),
-        lambda: load_products(lake, inputs),
+        lambda: _replace_fact(lake, export, [], extras, policy, run_id),
+        lambda: load_customers(lake, inputs, run_id),
+        lambda: load_products(lake, inputs, run_id),
     )
-    report_run(lake, run)
-    return run
+    return _finish(lake, run)
 
 
-def load_customers(lake: Lake, inputs: RawInputs | None = None) -> None:
+def load_customers(lake: Lake, inputs: RawInputs | None = None, run_id: str | None = None) -> None:
     """Replace the customer dimension with one unaltered row per id of the export."""
     inputs = inputs or lake.raw
-    customers = read_raw(lake.spark, inputs.customers, schemas.CUSTOMER, inputs.multiline)
-    lake.dim_customers.replace(distinct_by(customers, "customer_id"))
+    _load_dimension(lake.dim_customers, inputs.customers, inputs, lake.malformed_customers, run_id)
 
 
-def load_products(lake: Lake, inputs: RawInputs | None = None) -> None:
+def load_products(lake: Lake, inputs: RawInputs | None = None, run_id: str | None = None) -> None:
     """Replace the product dimension with one unaltered row per id of the export."""
     inputs = inputs or lake.raw
-    products = read_raw(lake.spark, inputs.products, schemas.PRODUCT, inputs.multiline)
-    lake.dim_products.replace(distinct_by(products, "product_id"))
+    _load_dimension(lake.dim_products, inputs.products, inputs, lake.malformed_products, run_id)
 
 
 def rebuild(
     lake: Lake, inputs: RawInputs | None = None, policy: Policy = DEFAULT, run_id: str | None = None
 ) -> Run:
-    """Replace the fact with that of the export and all increments. Neither source has priority."""
-    run = _replace_fact(lake, _history(lake, inputs), policy, run_id)
-    report_run(lake, run)
-    return run
+    """Replace the fact with that of the export and all increments, compacted or not.
+
+    Neither source has priority.
+    """
+    inputs = inputs or lake.raw
+    export, extras = _order_export(lake, inputs)
+    increments = all_increments(lake, inputs.increments)
+    return _finish(lake, _replace_fact(lake, export, increments, extras, policy, run_id))
 
 
 def rebuild_from_lines(
@@ -75,73 +86,122 @@ def rebuild_from_lines(
     policy: Policy = DEFAULT,
     run_id: str | None = None,
 ) -> Run:
-    """Like `rebuild`, for exports that may be damaged: each broken line becomes one reject."""
-    feeds = [csv_line_feed(lake.spark, csv_location), increment_feed(lake.spark, json_location)]
-    run = _replace_fact(lake, feeds, policy, run_id)
-    report_run(lake, run)
-    return run
-
-
-def check_orders(
-    lake: Lake, orders: DataFrame, policy: Policy = DEFAULT, run_id: str | None = None
-) -> Run:
-    """Write the rejects and the report that loading typed `orders` would, but not the fact."""
-    run = quarantine_rejects(lake, classify(orders, policy), run_id or new_run_id())
-    report_run(lake, run)
-    return run
+    """Like `rebuild`, for CSV files whose headers may be missing, and for tables of lines."""
+    export = csv_line_feed(lake.spark, csv_location)
+    increments = all_increments(lake, json_location)
+    return _finish(lake, _replace_fact(lake, export, increments, NO_EXTRAS, policy, run_id))
 
 
 def verify_fact(lake: Lake, inputs: RawInputs | None = None, policy: Policy = DEFAULT) -> DataFrame:
-    """Whether each stored day is `intact`: the same as a `rebuild` would write. Writes nothing."""
-    expected = current_orders(_all_orders(_history(lake, inputs)), policy)
-    return compare_days(lake.fact.read(), expected)
+    """Whether each stored day is `intact`: the same as a `rebuild` would write."""
+    return compare_days(lake.fact.read(), current_orders(_history(lake, inputs), policy))
 
 
 def backfill(
     lake: Lake, first: date, last: date, inputs: RawInputs | None = None, policy: Policy = DEFAULT
-) -> None:
+) -> set[Day]:
     """Restore the days from `first` through `last` from the raw inputs, and touch no other day.
 
     The days' present files are never opened, so they may be damaged. All of history is read,
     because an order's newest version may lie outside the range, but only the orders with a version
-    inside it are shuffled. If other days are out of date too, use `rebuild`.
+    inside it are shuffled.
+
+    Returns the other days that are out of date on those orders. Until they are restored too, the
+    fact and its totals count such an order twice or not at all.
     """
-    if first > last:
-        raise ValueError(f"The range from {first} to {last} ends before it starts.")
+    spark, fact = lake.spark, lake.fact
     finish_interrupted_upsert(lake)
-    history, in_range = _all_orders(_history(lake, inputs)), partition_day().between(first, last)
-    restored = materialize(clustered_by_day(current_orders_where(history, in_range, policy)))
-    stored = {day for day in lake.fact.stored_days() if day and first <= day <= last}
-    lake.fact.replace_days(restored, stored)
+    replaced, in_range = fact.stored_range(first, last), F.col("order_date").between(first, last)
+    history = _history(lake, inputs)
+    ids = ids_with_version_where(history, in_range)
+    current = store(ids.confirmed(current_orders(ids.candidates(history), policy)))
+    restored = DailyTable(spark, work_folder(spark, "backfill"), fact.schema)
+
+    elsewhere = ids.matching(fact.read_days(fact.stored_days() - replaced, skip_damaged=True))
+    compared = compare_days(elsewhere, current.where(~in_range.eqNullSafe(True)))
+    _, stale_days = run_together(
+        spark,
+        lambda: restored.replace(current.where(in_range)),
+        lambda: days_of(compared.where("NOT intact")),
+    )
+    lake.order_index.forget()
+    fact.replace_days(restored, replaced)
     recompute_totals(lake)
+    catalog.follow_load(lake)
+    return stale_days
+
+
+def _order_export(lake: Lake, inputs: RawInputs) -> tuple[OrderFeed, StructType]:
+    export = read_export(lake.spark, inputs.orders, schemas.ORDER, inputs.multiline)
+    extras = _extras_to_keep(export, schemas.ORDER, inputs)
+    if clashes := _TAKEN_NAMES.intersection(map(str.lower, extras.names)):
+        raise ValueError(f"The lake has columns of its own named {', '.join(sorted(clashes))}.")
+    return OrderFeed(export), extras
+
 
+def _extras_to_keep(export: DataFrame, schema: StructType, inputs: RawInputs) -> StructType:
+    extras = undeclared_columns(export, schema)
+    if extras and not inputs.keep_extra_columns:
+        logging.getLogger(__name__).warning("Leaving out the undeclared columns %s.", extras.names)
+        return NO_EXTRAS
+    return extras
 
-def _export(lake: Lake, inputs: RawInputs | None) -> OrderFeed:
+
+def _load_dimension(
+    table: Table, location: str, inputs: RawInputs, malformed: RunLog, run_id: str | None
+) -> None:
+    export = read_export(table.spark, location, table.schema, inputs.multiline)
+    if "malformed_text" in export.columns:
+        is_malformed = F.col("malformed_text").isNotNull()
+        if not export.where(is_malformed).isEmpty():
+            malformed.append(export.where(is_malformed).hint("rebalance"), run_id or new_run_id())
+        export = export.where(~is_malformed).drop(*schemas.EVIDENCE.names)
+    export = pack_extras(export, _extras_to_keep(export, table.schema, inputs))
+    members = conform(export, table.schema, keep=carried_columns(export))
+    table.replace(distinct_by(members, table.schema.names[0]))
+
+
+def _history(lake: Lake, inputs: RawInputs | None) -> DataFrame:
+    """All typed orders, with the extra columns that the stored fact has."""
     inputs = inputs or lake.raw
-    return export_feed(lake.spark, inputs.orders, inputs.multiline)
+    export = OrderFeed(read_export(lake.spark, inputs.orders, schemas.ORDER, inputs.multiline))
+    return _all_orders([export, *all_increments(lake, inputs.increments)], lake.fact.extras())
 
 
-def _history(lake: Lake, inputs: RawInputs | None) -> list[OrderFeed]:
-    return [_export(lake, inputs), increment_feed(lake.spark, (inputs or lake.raw).increments)]
+def _all_orders(feeds: Sequence[OrderFeed], extras: StructType) -> DataFrame:
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, (feed.orders(extras) for feed in feeds))
 
 
-def _all_orders(feeds: Sequence[OrderFeed]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (feed.orders() for feed in feeds))
+def _hot_ids(feeds: Sequence[OrderFeed]) -> list[str | None]:
+    if fits_one_task(*(feed.stored for feed in feeds)):
+        return []
+    sample = reduce(DataFrame.union, (feed.id_sample() for feed in feeds))
+    return hot_in_some_splits(sample, "order_id")
 
 
 def _replace_fact(
-    lake: Lake, feeds: Sequence[OrderFeed], policy: Policy, run_id: str | None
+    lake: Lake,
+    export: OrderFeed,
+    increments: Sequence[OrderFeed],
+    extras: StructType,
+    policy: Policy,
+    run_id: str | None,
 ) -> Run:
-    run_id = checked_run_id(run_id or new_run_id())
-    ids = reduce(DataFrame.unionByName, (feed.id_sample() for feed in feeds))
-    hot_ids = hot_in_sample(ids, "order_id")
-    # Classifying reads all input, so an unreadable source fails before the fact is touched.
-    classified = classify(_all_orders(feeds), policy, hot_ids=hot_ids, reusable=True)
+    run_id, feeds = checked_run_id(run_id or new_run_id()), [export, *increments]
+    # This reads all input, so an unreadable source fails before the fact is touched.
+    outcomes = store_outcomes(_all_orders(feeds, extras), policy, _hot_ids(feeds))
     finish_interrupted_upsert(lake)
     _, run = run_together(
         lake.spark,
-        lambda: lake.fact.replace(kept_rows(classified)),
-        lambda: quarantine_rejects(lake, classified, run_id),
+        lambda: lake.fact.replace(outcomes.kept, has_increments=bool(increments)),
+        lambda: quarantine_rejects(lake, outcomes, run_id),
     )
     recompute_totals(lake)
     return run
+
+
+def _finish(lake: Lake, run: Run) -> Run:
+    report_run(lake, run)
+    catalog.follow_load(lake)
+    return run

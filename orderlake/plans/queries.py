@@ -1,6 +1,7 @@
 """The jobs on a dataset. Each runs on a new lake and returns what it stored there."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -9,14 +10,19 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.audits.runs import quality_trend
+from orderlake.checkpoints import store
 from orderlake.dataset import Dataset
 from orderlake.lake import Lake, RawInputs
-from orderlake.plans import compaction, load, refresh
+from orderlake.operators.cleaning import DUPLICATE_REASON, VERSION_ORDER
+from orderlake.operators.skew import join_null_safe
+from orderlake.plans import compaction, load, refresh, replay
 from orderlake.plans.upsert import upsert_orders
-from orderlake.sources.landing import land_batch
+from orderlake.sources.landing import land_batch, land_lines
 from orderlake.sources.tables import DAY_COLUMNS
 
 BACKFILL_FIRST, BACKFILL_LAST = date(2024, 3, 25), date(2024, 4, 5)
+REPORT_FIRST, REPORT_LAST = date(2024, 3, 18), date(2024, 4, 7)
+COMPACTED_BEFORE = ("orders_20240409_060000.json", "orders_20240412_180000.json")
 
 
 def batch_to_curated(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +33,15 @@ def batch_to_curated(spark: SparkSession, folder: str) -> DataFrame:
     return lake.fact.read()
 
 
+def batch_keep_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the increment table as an export whose undeclared `landed_at` goes into the fact."""
+    data = Dataset(spark, folder)
+    lake = data.new_lake()
+    export = data.location("order_increments")
+    load.load_batch(lake, replace(data.inputs(), orders=export, keep_extra_columns=True))
+    return lake.fact.read()
+
+
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the customer dimension."""
     data = Dataset(spark, folder)
@@ -60,6 +75,40 @@ def rebuild_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return lake.fact.read()
 
 
+def rebuild_from_compacted(
+    spark: SparkSession, folder: str, compact_before: Sequence[str] = COMPACTED_BEFORE
+) -> DataFrame:
+    """Replay the increment files, compacting before each given name is due, and then rebuild.
+
+    Returns the fact, with the number of each order's rows that the rebuild found superseded.
+    """
+    data = Dataset(spark, folder)
+    lake, waiting = data.new_lake(), data.read("order_json_lines")
+    for name in compact_before:
+        land_lines(waiting.where(F.col("file_name") < name), lake.raw.increments)
+        compaction.compact_increments(lake)
+        waiting = waiting.where(F.col("file_name") >= name)
+    land_lines(waiting, lake.raw.increments)
+    load.rebuild_from_lines(lake, data.location("order_csv_lines"), lake.raw.increments)
+
+    superseded = lake.quarantine.read().where(F.col("reject_reason") == DUPLICATE_REASON)
+    counts = superseded.groupBy("order_id").agg(F.count("*").alias("superseded_rows"))
+    counted = join_null_safe(lake.fact.read(), counts, ["order_id"], "left")
+    return counted.fillna(0, "superseded_rows")
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild, then merge the rejects that can be mended; returns the fact and what `replaced`."""
+    data = Dataset(spark, folder)
+    lake = data.new_lake()
+    load.rebuild(lake, data.inputs())
+    version = F.struct(*VERSION_ORDER)
+    before = store(lake.fact.read().select("order_id", version.alias("before")))
+    replay.replay_quarantine(lake)
+    compared = join_null_safe(lake.fact.read(), before, ["order_id"], "left")
+    return compared.select(*schemas.FACT.names, (version > F.col("before")).alias("replaced"))
+
+
 def incremental_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
     """Upsert the increments into the export's fact, in batches of equal spans of landing time."""
     data = Dataset(spark, folder)
@@ -83,23 +132,23 @@ def backfill_date_range(
 
 
 def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the export; returns the rows that a batch load does not keep, with the reason."""
+    """Run the batch load; returns the rows that it does not keep, with the reason."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    load.check_orders(lake, data.orders())
-    return lake.quarantine.read().drop("run_id")
+    load.load_batch(lake, data.inputs())
+    return lake.quarantine.read().select(schemas.REJECT.names)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the export, then the export with the increments; returns both runs' reports."""
-    reports = _checked_twice(Dataset(spark, folder)).quality_reports.read()
+    """Run the batch load and then the rebuild; returns both runs' reports."""
+    reports = _loaded_and_rebuilt(Dataset(spark, folder)).quality_reports.read()
     run_no = F.col("run_no").cast("int")
     return quality_trend(reports).select(run_no, *schemas.QUALITY_REPORT.names)
 
 
 def compact_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the quarantine that a batch load and a rebuild leave."""
-    lake = _checked_twice(Dataset(spark, folder))
+    lake = _loaded_and_rebuilt(Dataset(spark, folder))
     compaction.compact_quarantine(lake)
     return lake.compact_quarantine.read()
 
@@ -129,14 +178,25 @@ def refresh_lake_and_reports(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.stack_reports(refresh.refresh_lake(lake, f"lake_{uuid.uuid4().hex}", inputs))
 
 
+def reports_for_date_range(
+    spark: SparkSession, folder: str, first: date = REPORT_FIRST, last: date = REPORT_LAST
+) -> DataFrame:
+    """Rebuild a lake; returns the four standard reports over a range of its days, stacked."""
+    data = Dataset(spark, folder)
+    lake, inputs = data.new_lake(), data.inputs()
+    load.rebuild(lake, inputs)
+    load.load_customers(lake, inputs)
+    return refresh.stack_reports(refresh.write_reports_for_range(lake, first, last))
+
+
 def _with_landed_increments(data: Dataset, lake: Lake) -> RawInputs:
     """Replay the dataset's increments into the lake's increment folder, as JSON Lines."""
     land_batch(data.read("order_increments"), lake.raw.increments)
     return replace(data.inputs(), increments=lake.raw.increments)
 
 
-def _checked_twice(data: Dataset) -> Lake:
+def _loaded_and_rebuilt(data: Dataset) -> Lake:
     lake = data.new_lake()
-    load.check_orders(lake, data.orders())
-    load.check_orders(lake, data.pooled_orders().drop("source"))
+    load.load_batch(lake, data.inputs())
+    load.rebuild(lake, data.inputs())
     return lake

@@ -1,5 +1,6 @@
 """Run a lake from end to end, and publish what analysts read."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -33,13 +34,20 @@ def refresh_lake(
 
 def write_reports(lake: Lake, database: str) -> dict[str, Table]:
     """Answer the standard reports from the registered tables, each into `results/<name>`."""
+    names = (catalog.table_name(database, name) for name in (catalog.FACT_TABLE, "dim_customers"))
+    return _written(lake, "results", standard.all_reports(*map(lake.spark.table, names)))
+
+
+def write_reports_for_range(lake: Lake, first: date, last: date) -> dict[str, Table]:
+    """Answer the standard reports for the days from `first` through `last`, reading no others."""
+    reports = standard.all_reports(lake.fact.read_range(first, last), lake.dim_customers.read())
+    return _written(lake, f"results/{first}_{last}", reports)
+
+
+def _written(lake: Lake, folder: str, reports: dict[str, DataFrame]) -> dict[str, Table]:
     spark = lake.spark
-    reports = standard.all_reports(
-        spark.table(catalog.table_name(database, catalog.FACT_TABLE)),
-        spark.table(catalog.table_name(database, "dim_customers")),
-    )
     results = {
-        name: Table(spark, lake.path(f"results/{name}"), rows.schema)
+        name: Table(spark, lake.path(f"{folder}/{name}"), rows.schema)
         for name, rows in reports.items()
     }
     run_together(spark, *(partial(results[name].replace, rows) for name, rows in reports.items()))

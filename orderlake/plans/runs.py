@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.checkpoints import materialize, observe
+from orderlake import schemas
 from orderlake.lake import Lake
-from orderlake.operators.cleaning import outcome_counters, rejected_rows
+from orderlake.operators.cleaning import Outcomes
+from orderlake.operators.conform import cast_columns
 
 
 @dataclass(frozen=True)
@@ -27,34 +28,27 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
 
 
-def quarantine_rejects(lake: Lake, classified: DataFrame, run_id: str) -> Run:
-    """Add the rejects to the quarantine and count all rows, in one pass.
-
-    A run without rejects writes nothing.
-    """
-    counted, counts = observe(classified, outcome_counters())
-    rejects = materialize(rejected_rows(counted))
-    run = Run(run_id, **counts.get)
+def quarantine_rejects(lake: Lake, outcomes: Outcomes, run_id: str) -> Run:
+    """Add a run's rejects to the quarantine, if it has any."""
+    run = Run(run_id, **outcomes.counts)
     if run.total_invalid:
-        lake.quarantine.append(rejects.hint("rebalance"), run_id)
+        append_rejects(lake, outcomes.rejected, run_id)
     return run
 
 
+def append_rejects(lake: Lake, rejects: DataFrame, run_id: str) -> None:
+    """Add rows of `schemas.REJECT` to the quarantine, with any extras and evidence they have."""
+    lake.quarantine.append(cast_columns(rejects, schemas.EVIDENCE), run_id)
+
+
 def stamp(rows: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     """Add `run_ts`: the given time, or else the present one."""
     return rows.withColumn("run_ts", F.current_timestamp() if run_ts is None else F.lit(run_ts))
 
 
 def report_run(lake: Lake, run: Run) -> None:
-    """Add the run's quality report. Jobs do this last, so a report means that its run finished."""
+    """Add the run's quality report. Jobs do this once their fact and quarantine are written."""
     names = ("total_raw", "total_valid", "total_invalid")
     counts = [F.lit(getattr(run, name)).cast("long").alias(name) for name in names]
     record = lake.spark.range(1, numPartitions=1).select(counts)
     lake.quality_reports.append(stamp(record), run.run_id)
-
-
-def reported_run(lake: Lake, run_id: str) -> Run | None:
-    """The run with this id, if it has finished."""
-    if not lake.quality_reports.has_run(run_id):
-        return None
-    return Run(run_id, *lake.quality_reports.read_run(run_id).drop("run_ts").first())

@@ -2,17 +2,20 @@
 
 Once a lake has one of these tables, every job that changes the fact keeps it current. Affected
 rows are summed afresh from the fact rather than adjusted, so rounding errors never pile up and
-repeating a refresh is harmless.
+repeating a refresh is harmless. A customer's row keeps a subtotal for each of their days, so a
+refresh needs only the days that changed.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake import schemas
 from orderlake.lake import Lake
 from orderlake.operators.key_set import KeySet
 from orderlake.operators.skew import is_among
+from orderlake.session import run_together
 from orderlake.sources.tables import Day
 
 
@@ -23,9 +26,9 @@ def totals_per_day(fact: DataFrame) -> DataFrame:
     )
 
 
-def totals_per_customer(fact: DataFrame) -> DataFrame:
+def totals_per_customer(fact: DataFrame, *also_by: str) -> DataFrame:
     """Orders, revenue and time of the last order of each customer."""
-    return fact.groupBy("customer_id").agg(
+    return fact.groupBy("customer_id", *also_by).agg(
         F.count("*").alias("order_count"),
         F.sum("revenue").alias("lifetime_value"),
         F.max("order_ts_parsed").alias("last_order_ts"),
@@ -34,12 +37,16 @@ def totals_per_customer(fact: DataFrame) -> DataFrame:
 
 def enable_daily_totals(lake: Lake) -> None:
     """Compute `lake.daily_totals` from the whole fact; from then on it is kept current."""
-    lake.daily_totals.replace(totals_per_day(lake.fact.read()))
+    _start(lake, lambda fact: lake.daily_totals.replace(totals_per_day(fact)))
 
 
 def enable_customer_totals(lake: Lake) -> None:
     """Compute `lake.customer_totals` from the whole fact; from then on it is kept current."""
-    lake.customer_totals.replace(totals_per_customer(lake.fact.read()))
+
+    def write(fact: DataFrame) -> None:
+        lake.customer_totals.replace(_over_all_days(totals_per_customer(fact, "order_date")))
+
+    _start(lake, write)
 
 
 def recompute_totals(lake: Lake) -> None:
@@ -50,16 +57,43 @@ def recompute_totals(lake: Lake) -> None:
         enable_customer_totals(lake)
 
 
-def refresh_daily_totals(lake: Lake, days: Collection[Day], orders: DataFrame) -> None:
-    """Replace the totals of `days` by those of `orders`, which are all that these days hold."""
-    others = lake.daily_totals.read().where(~is_among(F.col("order_date"), days))
-    lake.daily_totals.replace(others.unionByName(totals_per_day(orders)))
+def refresh_daily_totals(lake: Lake, days: Collection[Day]) -> None:
+    """Sum the totals of `days` afresh, if the lake has daily totals."""
+    if lake.daily_totals.exists():
+        others = lake.daily_totals.read().where(~is_among(F.col("order_date"), days))
+        lake.daily_totals.replace(others.unionByName(totals_per_day(lake.fact.read_days(days))))
 
 
-def refresh_customer_totals(lake: Lake, customers: DataFrame) -> None:
-    """Sum the totals of these `customer_id`s afresh. Those left without orders lose their row."""
+def refresh_customer_totals(lake: Lake, days: Collection[Day], customers: DataFrame) -> None:
+    """Sum afresh what these `customer_id`s bought on `days`, if the lake has customer totals.
+
+    Only their buckets are rewritten. Those left without orders lose their row.
+    """
+    table = lake.customer_totals
+    if not table.exists():
+        return
     affected = KeySet.of(customers, "customer_id")
-    others = affected.others(lake.customer_totals.read())
+    buckets = table.buckets_of(affected.keys)
+    stored = table.read_buckets(buckets)
+    subtotals = affected.matching(stored).select("customer_id", F.inline("days"))
+    unchanged = subtotals.where(~is_among(F.col("order_date"), days))
     # Summing before the exact match keeps a large customer's orders from meeting in one task.
-    fresh = affected.confirmed(totals_per_customer(affected.candidates(lake.fact.read())))
-    lake.customer_totals.replace(others.unionByName(fresh))
+    orders = affected.candidates(lake.fact.read_days(days))
+    fresh = affected.confirmed(totals_per_customer(orders, "order_date"))
+    renewed = _over_all_days(unchanged.unionByName(fresh))
+    table.replace_buckets(affected.others(stored).unionByName(renewed), buckets)
+
+
+def _start(lake: Lake, write: Callable[[DataFrame], None]) -> None:
+    # Totals are there for upserts, so the first of those should not have to index the fact.
+    run_together(lake.spark, lambda: write(lake.fact.read()), lake.order_index.prepare)
+
+
+def _over_all_days(subtotals: DataFrame) -> DataFrame:
+    """Add up and list each customer's subtotals. The calendar bounds their number."""
+    return subtotals.groupBy("customer_id").agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("lifetime_value").alias("lifetime_value"),
+        F.max("last_order_ts").alias("last_order_ts"),
+        F.collect_list(F.struct(schemas.CUSTOMER_DAY.names)).alias("days"),
+    )

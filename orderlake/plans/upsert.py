@@ -1,14 +1,18 @@
-"""Apply one batch of orders to the stored fact, rewriting only the days that change.
+"""Apply one batch of orders to the stored fact, at a cost that follows what it changes.
 
+The order index names the days that hold the batch's orders, and no other day is listed or read.
+A day that loses a row is rewritten; one that only gains orders keeps its files and gets another.
 Plain Parquet cannot swap several days at once, so an upsert works in two phases:
 
-1. Prepare. Quarantine the rejects, write the complete new content of the changing days to the
-   staging zone, and seal it with a marker. The fact has not been touched.
-2. Publish. Copy the staged days into the fact, refresh the live totals and write the quality
-   report. These steps read only what was sealed, so they can be repeated.
+1. Prepare. Quarantine the rejects, write the changes to the staging zone, and seal them with a
+   marker. The fact has not been touched.
+2. Publish. Put the staged rows into the fact, refresh the index, the live totals and the catalog,
+   write the quality report, record the batch as applied and retire the seal. Until that last
+   step, all of this can be repeated.
 
-A sealed upsert without a report was interrupted, and every job that writes the fact finishes it
-first. Readers can see an order twice, or not at all, while days are being published.
+An upsert that still has its seal is finished by the next job that writes the fact. Seals and
+applied ids belong to one load of the fact and mean nothing after the next. Readers can see an
+order twice, or not at all, while days are being published.
 """
 
 from dataclasses import asdict, dataclass
@@ -18,122 +22,157 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.checkpoints import materialize
+from orderlake.checkpoints import materialize_measured
 from orderlake.lake import Lake
-from orderlake.operators.cleaning import classify, is_kept, kept_rows, valid_versions
-from orderlake.operators.conform import typed_orders
+from orderlake.operators import skew
+from orderlake.operators.cleaning import Outcomes, store_outcomes, valid_versions
+from orderlake.operators.extras import carried_columns, pack_extras
 from orderlake.operators.key_set import KeySet
-from orderlake.operators.skew import hot_keys
 from orderlake.operators.validate import DEFAULT, Policy
-from orderlake.plans.runs import Run, quarantine_rejects, report_run, reported_run
+from orderlake.plans.runs import Run, quarantine_rejects, report_run
 from orderlake.plans.totals import refresh_customer_totals, refresh_daily_totals
 from orderlake.session import run_together
-from orderlake.sources import files
-from orderlake.sources.tables import Day, clustered_by_day, days_of, no_rows, on_days
+from orderlake.sources import catalog, files
+from orderlake.sources.raw import OrderFeed
+from orderlake.sources.tables import DAY_COLUMNS, DailyTable, Day, checked_run_id, no_rows
+
+# Staged rows are the new content of a day, additions to a day, or a record of what came and went.
+_REWRITTEN, _ADDED, _CHANGES = "rewritten", "added", "changes"
 
 
 @dataclass(frozen=True)
 class _Prepared:
+    """A sealed upsert, with the days that change and whether each is rewritten."""
+
     run: Run
-    days: frozenset[Day]
+    generation: str
+    days: dict[Day, bool]
 
 
 def upsert_orders(lake: Lake, batch: DataFrame, run_id: str, policy: Policy = DEFAULT) -> Run:
     """Merge `batch` into the fact, with the result that a rebuild from all inputs would have.
 
-    `run_id` names the batch, for instance by its file name: under an id that has been applied,
-    nothing happens. The run counts as read the batch and the stored orders it competes with.
+    `run_id` names the batch, for instance by its file name: under an id that has been applied
+    since the last load, nothing happens. The run counts as read the batch and the stored orders
+    it competes with. Extra columns of the fact are kept, and taken from the batch if it has them.
     """
     if not lake.fact.exists():
         lake.fact.replace(no_rows(lake.spark, schemas.FACT))
-    if not lake.fact.is_complete():
+    if lake.fact.last_load() is None:
         raise RuntimeError(f"The last load of {lake.fact.path} did not finish. Rebuild it first.")
     finish_interrupted_upsert(lake)
-    if applied := reported_run(lake, run_id):
-        return applied
-    prepared = _prepare(lake, materialize(typed_orders(batch)), run_id, policy)
+    if applied := files.read_marker(lake.spark, _applied_path(lake, run_id)):
+        return Run(**applied)
+    prepared = _prepare(lake, batch, run_id, policy)
     _publish(lake, prepared)
     return prepared.run
 
 
 def finish_interrupted_upsert(lake: Lake) -> None:
     """Publish the last upsert again if it stopped after it was sealed."""
-    prepared = _read_seal(lake)
-    if prepared and not lake.quality_reports.has_run(prepared.run.run_id):
+    prepared, load = _read_seal(lake), lake.fact.last_load()
+    if prepared and load and prepared.generation == load.generation:
         _publish(lake, prepared)
 
 
 def _prepare(lake: Lake, batch: DataFrame, run_id: str, policy: Policy) -> _Prepared:
-    fact, ids, hot_ids = run_together(
+    typed = OrderFeed(batch).orders(lake.fact.extras())
+    (batch, size), _ = run_together(
+        lake.spark, lambda: materialize_measured(typed, size=F.count("*")), lake.order_index.prepare
+    )
+    ids, hot_ids = run_together(
         lake.spark,
-        lake.fact.read,
         lambda: KeySet.of(valid_versions(batch, policy), "order_id"),
-        lambda: hot_keys(batch, "order_id"),
+        lambda: skew.hot_keys(batch, "order_id") if size["size"] >= skew.MIN_HOT_ROWS else [],
     )
+    stored = OrderFeed(ids.matching(_orders_on(lake, lake.order_index.days_holding(ids)))).orders()
     contenders = batch.withColumn("stored", F.lit(False)).unionByName(
-        _stored_versions(fact, ids).withColumn("stored", F.lit(True))
+        stored.withColumn("stored", F.lit(True)), allowMissingColumns=True
     )
     # A stored version wins a tie, so that a redelivery changes no day.
-    classified = classify(contenders, policy, tie_break=["stored"], hot_ids=hot_ids, reusable=True)
+    outcomes = store_outcomes(contenders, policy, hot_ids, tie_break=["stored"])
     run, days = run_together(
         lake.spark,
-        lambda: quarantine_rejects(lake, classified, run_id),
-        lambda: _stage_changed_days(lake, fact, classified, ids),
+        lambda: quarantine_rejects(lake, outcomes, run_id),
+        lambda: _stage(lake, outcomes, ids),
     )
-    prepared = _Prepared(run, days)
+    prepared = _Prepared(run, lake.fact.last_load().generation, days)
     _write_seal(lake, prepared)
     return prepared
 
 
-def _stored_versions(fact: DataFrame, ids: KeySet) -> DataFrame:
-    # Only the id column of the whole fact is read. Whole rows come from the days it points to.
-    days = days_of(ids.matching(fact))
-    return ids.matching(on_days(fact, days)).select(schemas.ORDER.names)
+def _orders_on(lake: Lake, days: set[Day]) -> DataFrame:
+    return pack_extras(lake.fact.read_days(days), lake.fact.extras())
 
 
-def _stage_changed_days(
-    lake: Lake, fact: DataFrame, classified: DataFrame, ids: KeySet
-) -> frozenset[Day]:
-    """Stage the new content of the days where a new row wins or a stored row loses.
+def _stage(lake: Lake, outcomes: Outcomes, ids: KeySet) -> dict[Day, bool]:
+    """Stage what changes, and return the days concerned with whether a stored row leaves them."""
+    changes = outcomes.kept.where("NOT stored").unionByName(outcomes.rejected.where("stored"))
+    days = dict(changes.groupBy("order_date").agg(F.max("stored")).collect())
+    rewritten = {day for day, loses_a_row in days.items() if loses_a_row}
 
-    `contested` marks the rows that the batch had a say in.
-    """
-    days = frozenset(days_of(classified.where(is_kept() != F.col("stored"))))
-    bystanders = ids.others(on_days(fact, days)).withColumn("contested", F.lit(False))
-    winners = on_days(kept_rows(classified), days).withColumn("contested", F.lit(True))
-    lake.staged_days.replace(clustered_by_day(bystanders.unionByName(winners)))
+    bystanders = ids.others(_orders_on(lake, rewritten))
+    is_rewritten = skew.is_among(F.col("order_date"), rewritten)
+    winners = outcomes.kept.where(is_rewritten | ~F.col("stored"))
+    in_one_folder = changes.withColumns(dict.fromkeys(DAY_COLUMNS, F.lit(None).cast("int")))
+
+    columns = [*schemas.FACT.names, *carried_columns(bystanders)]
+    staged = (
+        bystanders.select(*columns, F.lit(_REWRITTEN).alias("staged_as"))
+        .union(winners.select(*columns, F.when(is_rewritten, _REWRITTEN).otherwise(_ADDED)))
+        .union(in_one_folder.select(*columns, F.lit(_CHANGES)))
+    )
+    lake.staged_upsert.replace(lake.staged_upsert.clustered(staged))
     return days
 
 
 def _publish(lake: Lake, prepared: _Prepared) -> None:
-    if prepared.days:
-        staged = lake.staged_days.read()
-        lake.fact.replace_days(staged.drop("contested"), prepared.days)
-        if lake.daily_totals.exists():
-            refresh_daily_totals(lake, prepared.days, staged)
-        if lake.customer_totals.exists():
-            refresh_customer_totals(lake, _affected_customers(lake, staged, prepared.run))
+    spark, days = lake.spark, set(prepared.days)
+    if days:
+        rewritten = [day for day in days if prepared.days[day]]
+        changes = _staged(lake, _CHANGES).read()
+        run_together(
+            spark,
+            lambda: lake.fact.replace_days(_staged(lake, _REWRITTEN), rewritten),
+            lambda: lake.order_index.add(changes),
+        )
+        lake.fact.adopt_files(_staged(lake, _ADDED))
+        run_together(
+            spark,
+            lambda: refresh_daily_totals(lake, days),
+            lambda: refresh_customer_totals(lake, days, changes),
+        )
     report_run(lake, prepared.run)
+    catalog.follow_upsert(lake, days, prepared.run.run_id)
+    if not files.exists(spark, applied := _applied_path(lake, prepared.run.run_id)):
+        files.write_marker(spark, applied, asdict(prepared.run))
+    files.rename(spark, _staging_marker(lake, "sealed"), _staging_marker(lake, "published"))
+
+
+def _staged(lake: Lake, staged_as: str) -> DailyTable:
+    path = f"{lake.staged_upsert.path}/staged_as={staged_as}"
+    return DailyTable(lake.spark, path, lake.fact.stored_schema())
 
 
-def _affected_customers(lake: Lake, staged: DataFrame, run: Run) -> DataFrame:
-    winners, losers = staged.where("contested"), lake.quarantine.read_run(run.run_id)
-    return winners.select("customer_id").union(losers.select("customer_id"))
+def _applied_path(lake: Lake, run_id: str) -> str:
+    # Inside the fact, so that the next load forgets it together with the batch's rows.
+    return f"{lake.fact.path}/_applied/{checked_run_id(run_id)}.json"
 
 
-def _seal_path(lake: Lake) -> str:
-    # Inside the staged table, so that staging the next batch unseals it.
-    return f"{lake.staged_days.path}/_seal.json"
+def _staging_marker(lake: Lake, name: str) -> str:
+    # Inside the staged table, so that staging the next batch starts without it.
+    return f"{lake.staged_upsert.path}/_{name}.json"
 
 
 def _write_seal(lake: Lake, prepared: _Prepared) -> None:
-    days = [day and day.isoformat() for day in prepared.days]
-    files.write_marker(lake.spark, _seal_path(lake), {"run": asdict(prepared.run), "days": days})
+    days = [(day and day.isoformat(), rewritten) for day, rewritten in prepared.days.items()]
+    seal = asdict(prepared) | {"days": days}
+    files.write_marker(lake.spark, _staging_marker(lake, "sealed"), seal)
 
 
 def _read_seal(lake: Lake) -> _Prepared | None:
-    seal = files.read_marker(lake.spark, _seal_path(lake))
+    seal = files.read_marker(lake.spark, _staging_marker(lake, "sealed"))
     if seal is None:
         return None
-    days = frozenset(day and date.fromisoformat(day) for day in seal["days"])
-    return _Prepared(Run(**seal["run"]), days)
+    days = {day and date.fromisoformat(day): rewritten for day, rewritten in seal["days"]}
+    return _Prepared(Run(**seal["run"]), seal["generation"], days)

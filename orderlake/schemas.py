@@ -1,6 +1,7 @@
 """Declared schemas of every input and table. No type is ever guessed from the data."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -56,12 +57,21 @@ FACT = _schema(
     day=_INT,
 )
 REJECT = _schema(FACT, reject_reason=_TEXT)
-STAGED_ORDER = _schema(FACT, contested=BooleanType())
+# A line that could not be read has only nulls, so these two say where it was and what it said.
+EVIDENCE = _schema(malformed_file=_TEXT, malformed_text=_TEXT)
+QUARANTINED_ORDER = StructType([*REJECT, *EVIDENCE])
+STAGED_ORDER = _schema(FACT, staged_as=_TEXT)
 QUALITY_REPORT = _schema(total_raw=_LONG, total_valid=_LONG, total_invalid=_LONG, run_ts=_TIMESTAMP)
 
 # Tables derived from the ones above.
 COMPACT_INCREMENT = _schema(
-    ORDER, file_name=_TEXT, malformed=BooleanType(), malformed_text=_TEXT, landing_date=_DATE
+    ORDER,
+    file_name=_TEXT,
+    delivery=_TEXT,
+    file_version=_LONG,
+    malformed=BooleanType(),
+    malformed_text=_TEXT,
+    landing_date=_DATE,
 )
 COMPACT_REJECT = _schema(
     ORDER, reject_reason=_TEXT, stored_copies=_LONG, run_count=_INT, true_copies=_LONG
@@ -88,6 +98,9 @@ DAILY_TOTAL = _schema(order_date=_DATE, order_count=_LONG, daily_revenue=_DOUBLE
 CUSTOMER_TOTAL = _schema(
     customer_id=_LONG, order_count=_LONG, lifetime_value=_DOUBLE, last_order_ts=_TIMESTAMP
 )
+CUSTOMER_DAY = StructType([StructField("order_date", _DATE), *CUSTOMER_TOTAL[1:]])
+CUSTOMER_DAYS = _schema(days=ArrayType(CUSTOMER_DAY))
+ORDER_DAY = _schema(order_id=_TEXT, order_date=_DATE)
 
 # Outputs of the streams that watch the increments.
 ACCEPTED_LINE = _schema(ORDER, file_name=_TEXT, line_no=_LONG)

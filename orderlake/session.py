@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_MOST_THREADS = 16
 
 # These only affect speed and housekeeping: results are the same in any session.
 SETTINGS = {
@@ -80,11 +81,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session lets one task read."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so small ones fill the gaps that others leave.
 
     Waits for all of them, then returns their results or raises the first one's error.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MOST_THREADS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

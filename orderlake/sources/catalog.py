@@ -1,6 +1,6 @@
 """Make a lake's folders queryable by name, as external tables of one catalog database."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.lake import Lake
+from orderlake.operators.extras import quoted
 from orderlake.sources import files
-from orderlake.sources.raw import CSV_READ_OPTIONS
-from orderlake.sources.tables import DAY_COLUMNS
+from orderlake.sources.csv_exports import CSV_READ_OPTIONS
+from orderlake.sources.tables import DAY_COLUMNS, Day
 
 FACT_TABLE = "curated_orders"
 _PATH_PROPERTY = "orderlake.path"
+_DATABASES = "catalog/_databases"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Folder:
 
 
 def raw_folders(lake: Lake, multiline: bool = False) -> dict[str, Folder]:
-    """The CSV exports. See `read_raw` for `multiline`."""
+    """The CSV exports. See `read_csv_export` for `multiline`."""
     options = {**CSV_READ_OPTIONS, "multiLine": str(multiline).lower()}
     return {
         "raw_orders": Folder(lake.raw.orders, schemas.RAW_ORDER, "csv", options=options),
@@ -42,9 +44,9 @@ def raw_folders(lake: Lake, multiline: bool = False) -> dict[str, Folder]:
 def curated_folders(lake: Lake) -> dict[str, Folder]:
     """The star schema."""
     return {
-        FACT_TABLE: Folder(lake.fact.path, lake.fact.schema, partition_by=DAY_COLUMNS),
-        "dim_customers": Folder(lake.dim_customers.path, lake.dim_customers.schema),
-        "dim_products": Folder(lake.dim_products.path, lake.dim_products.schema),
+        FACT_TABLE: Folder(lake.fact.path, lake.fact.stored_schema(), partition_by=DAY_COLUMNS),
+        "dim_customers": Folder(lake.dim_customers.path, lake.dim_customers.stored_schema()),
+        "dim_products": Folder(lake.dim_products.path, lake.dim_products.stored_schema()),
     }
 
 
@@ -66,7 +68,8 @@ def register(lake: Lake, database: str, folders: Mapping[str, Folder]) -> list[s
     """Register those of the folders that exist, without copying them, and return their names.
 
     Registering again adds new partitions and forgets removed ones. No table is ever dropped: a
-    name that is taken by other data is an error.
+    name that is taken by other data is an error. The lake remembers the database, so that later
+    jobs keep its tables current.
     """
     spark = lake.spark
     spark.sql(
@@ -76,9 +79,50 @@ def register(lake: Lake, database: str, folders: Mapping[str, Folder]) -> list[s
     present = [name for name, folder in folders.items() if files.exists(spark, folder.path)]
     for name in present:
         _register(spark, table_name(database, name), folders[name])
+    if database not in _databases(lake):
+        marker = lake.path(f"{_DATABASES}/{database.encode().hex()}.json")
+        files.write_marker(spark, marker, {"database": database})
     return present
 
 
+def follow_load(lake: Lake) -> None:
+    """Bring the lake's registered tables in line with folders that may have changed anywhere."""
+    for table, folder in _registered(lake, curated_folders(lake) | quality_folders(lake)):
+        _synchronize(lake.spark, table, folder)
+
+
+def follow_upsert(lake: Lake, days: Collection[Day], run_id: str) -> None:
+    """Like `follow_load`, but look only at the given days of the fact and at one run's logs."""
+    spark = lake.spark
+    for table, _ in _registered(lake, {FACT_TABLE: curated_folders(lake)[FACT_TABLE]}):
+        for day in days:
+            values = ", ".join(f"{name} = {getattr(day, name, 'NULL')}" for name in DAY_COLUMNS)
+            _follow_partition(spark, table, values, lake.fact.folder_of(day))
+        spark.catalog.refreshTable(table)
+    for table, folder in _registered(lake, quality_folders(lake)):
+        _follow_partition(spark, table, f"run_id = '{run_id}'", f"{folder.path}/run_id={run_id}")
+        spark.catalog.refreshTable(table)
+
+
+def _follow_partition(spark: SparkSession, table: str, values: str, path: str) -> None:
+    change = "ADD IF NOT EXISTS" if files.exists(spark, path) else "DROP IF EXISTS"
+    spark.sql(f"ALTER TABLE {table} {change} PARTITION ({values})")
+
+
+def _databases(lake: Lake) -> list[str]:
+    markers = files.matching_paths(lake.spark, lake.path(_DATABASES), "*.json")
+    return [files.read_marker(lake.spark, marker)["database"] for marker in markers]
+
+
+def _registered(lake: Lake, folders: Mapping[str, Folder]) -> Iterator[tuple[str, Folder]]:
+    """The tables in this session's catalog that stand for some of the folders."""
+    for database in _databases(lake):
+        for name, folder in folders.items():
+            table = table_name(database, name)
+            if lake.spark.catalog.tableExists(table) and _stands_for(lake.spark, table, folder):
+                yield table, folder
+
+
 def _register(spark: SparkSession, table: str, folder: Folder) -> None:
     path = files.qualified(spark, folder.path)
     options = {**folder.options, "path": path}
@@ -89,8 +133,17 @@ def _register(spark: SparkSession, table: str, folder: Folder) -> None:
         f"TBLPROPERTIES ('{_PATH_PROPERTY}' = :path)",
         args=options,
     )
-    if spark.sql(f"SHOW TBLPROPERTIES {table} ('{_PATH_PROPERTY}')").first().value != path:
+    if not _stands_for(spark, table, folder):
         raise ValueError(f"The table {table} already exists and does not stand for {path}.")
+    _synchronize(spark, table, folder)
+
+
+def _stands_for(spark: SparkSession, table: str, folder: Folder) -> bool:
+    path = spark.sql(f"SHOW TBLPROPERTIES {table} ('{_PATH_PROPERTY}')").first().value
+    return path == files.qualified(spark, folder.path)
+
+
+def _synchronize(spark: SparkSession, table: str, folder: Folder) -> None:
     if folder.partition_by:
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
@@ -111,8 +164,3 @@ def row_counts(spark: SparkSession, database: str, names: Iterable[str]) -> Data
 def table_name(database: str, name: str) -> str:
     """The name of a registered table, ready for use in SQL."""
     return f"{quoted(database)}.{quoted(name)}"
-
-
-def quoted(identifier: str) -> str:
-    """A name of any spelling, ready for use in SQL."""
-    return "`" + identifier.replace("`", "``") + "`"

@@ -1,9 +1,11 @@
-"""Orders from lines of CSV.
+"""Rows from lines of CSV.
 
 Spark's CSV reader guesses its way past stray quotes and missing fields. These expressions are
 strict instead, so that a damaged line is marked rather than loaded with shifted values.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ _FIELDS_AS_WRITTEN = rf"""
     END"""
 _UNQUOTED = """
     CASE
-        WHEN {field} IN ('', '""') THEN NULL
+        WHEN {field} IN ({nulls}) THEN NULL
         WHEN startswith({field}, '"')
             THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
         ELSE {field}
@@ -41,8 +43,22 @@ def parse_csv_orders(lines: DataFrame) -> DataFrame:
     is_header = F.col("line_text").isin(HEADER, BYTE_ORDER_MARK + HEADER)
     records = without_blank_lines(lines).where(~is_header)
     fields = {
-        name: _UNQUOTED.format(field=f"get(_written, {place})")
+        name: _UNQUOTED.format(field=f"get(_written, {place})", nulls="""'', '""'""")
         for place, name in enumerate(schemas.ORDER.names)
     }
     split = computed_once(records, "_written", _FIELDS_AS_WRITTEN)
     return orders_from_fields(split, lines.columns, fields, f"size(_written) = {len(fields)}")
+
+
+def split_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add `fields`, a struct of the named texts, and whether the `line_text` is `malformed`.
+
+    A bare empty field is null, and a quoted one is empty text.
+    """
+    fields = [
+        F.expr(_UNQUOTED.format(field=f"get(_written, {place})", nulls="''")).alias(name)
+        for place, name in enumerate(names)
+    ]
+    malformed = ~F.array_size("_written").eqNullSafe(len(names))
+    split = computed_once(lines, "_written", _FIELDS_AS_WRITTEN)
+    return split.withColumns({"fields": F.struct(fields), "malformed": malformed}).drop("_written")

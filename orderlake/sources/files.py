@@ -3,12 +3,16 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 16
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is at `path`. A file system that cannot answer raises."""
@@ -28,9 +32,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(resolved)]
 
 
+def is_missing(spark: SparkSession, location: str) -> bool:
+    """Whether `location` is a plain path with nothing at it. A glob is left for Spark to match."""
+    return not _GLOB_SIGN.search(location) and not exists(spark, location)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob; none if the folder does not exist."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    literal = _GLOB_SIGN.sub(r"\\\g<0>", folder)
     system, resolved = _resolve(spark, f"{literal}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(resolved) or []]
 
@@ -48,6 +57,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}.")
 
 
+def for_each(action: Callable[[str], object], paths: Iterable[str]) -> None:
+    """Act on many paths side by side, since each call mostly waits for the file system."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        list(pool.map(action, paths))
+
+
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A path to write to, inside a new hidden folder in `parent` that is removed afterwards.

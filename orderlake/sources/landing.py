@@ -5,15 +5,16 @@ Landing a name again replaces that batch and leaves all others alone.
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions.numbers import finite
-from orderlake.functions.times import batch_name
+from orderlake.functions.times import batch_name, is_batch_name
 from orderlake.operators.conform import conform
-from orderlake.session import shuffle_partitions
+from orderlake.session import run_together
 from orderlake.sources import files
 from orderlake.sources.lines import delivery_name
 
@@ -36,22 +37,43 @@ def land_batches(orders: DataFrame, folder: str) -> list[str]:
     second = F.coalesce(F.unix_seconds("landed_at"), F.raise_error("An order has no landed_at."))
     named = (
         _records(orders.withColumn("second", second), "second")
-        .repartitionByRange(shuffle_partitions(spark), "second", F.spark_partition_id())
+        .hint("rebalance", "second")
         .withColumn("batch", batch_name(F.timestamp_seconds("second")))
         .drop("second")
     )
+    return _publish(spark, _json_writer(named).format("json"), folder)
+
+
+def land_lines(lines: DataFrame, folder: str) -> list[str]:
+    """Like `land_batches`, for archived rows of `file_name` and `line_text`, which are not parsed.
+
+    A name that is not a batch's is replaced by its hash, so that it can neither hide nor escape.
+    """
+    name = F.col("file_name")
+    other_name = F.concat(F.lit("x"), F.sha2(name, 256))
+    batch = F.when(is_batch_name(name), name).otherwise(other_name)
+    named = lines.select(batch.alias("batch"), "line_text").hint("rebalance", "batch")
+    return _publish(lines.sparkSession, named.write.format("text"), folder)
+
+
+def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> list[str]:
+    """Write all values of `batch` as drafts, then put them in place side by side."""
     with files.draft_folder(spark, folder) as drafts:
-        _json_writer(named).partitionBy("batch").json(drafts)
+        writer.partitionBy("batch").save(drafts)
         written = [name for name in files.list_names(spark, drafts) if name.startswith("batch=")]
-        names = sorted(name.removeprefix("batch=") for name in written)
-        taken = set(files.list_names(spark, folder))
-        for name in names:
-            draft, target = f"{drafts}/batch={name}", f"{folder}/{name}"
-            if name in taken:
-                spark.read.text(draft).write.mode("overwrite").text(target)
-            else:
-                files.rename(spark, draft, target)
-    return names
+        names = {name.removeprefix("batch=") for name in written}
+        taken = names.intersection(files.list_names(spark, folder))
+
+        def move(name: str) -> None:
+            files.rename(spark, f"{drafts}/batch={name}", f"{folder}/{name}")
+
+        def overwrite(name: str) -> None:
+            lines = spark.read.text(f"{drafts}/batch={name}")
+            lines.write.mode("overwrite").text(f"{folder}/{name}")
+
+        files.for_each(move, names - taken)
+        run_together(spark, *(partial(overwrite, name) for name in taken))
+    return sorted(names)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:

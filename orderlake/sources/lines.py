@@ -6,19 +6,19 @@ from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.checkpoints import materialize
-from orderlake.functions.times import BATCH_NAME
+from orderlake.functions.times import is_batch_name
 from orderlake.operators.conform import cast_columns
 
 
-def named_lines(text: DataFrame) -> DataFrame:
-    """`file_name` and `line_text` of rows fresh from a text scan."""
-    return text.select(delivery_name().alias("file_name"), F.col("value").alias("line_text"))
+def named_lines(text: DataFrame, *more: Column) -> DataFrame:
+    """`file_name`, `line_text` and any `more` columns of rows fresh from a text scan."""
+    return text.select(delivery_name().alias("file_name"), F.col("value").alias("line_text"), *more)
 
 
 def delivery_name() -> Column:
     """The name a text file was delivered under: that of its batch folder, or else its own."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return F.when(folder.rlike(rf"^{BATCH_NAME}\z"), folder).otherwise(own_name())
+    return F.when(is_batch_name(folder), folder).otherwise(own_name())
 
 
 def own_name() -> Column:
@@ -26,6 +26,27 @@ def own_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+def delivery_key() -> Column:
+    """What identifies a delivery: a batch's name, or else the file's whole path."""
+    name = delivery_name()
+    return F.when(is_batch_name(name), name).otherwise(F.col("_metadata.file_path"))
+
+
+def file_version() -> Column:
+    """A hash that tells a text file from others, and from one that later takes its place."""
+    parts = ("file_path", "file_size", "file_modification_time")
+    return F.xxhash64(*(f"_metadata.{part}" for part in parts))
+
+
+def with_evidence(parsed: DataFrame) -> DataFrame:
+    """Add `schemas.EVIDENCE` to parsed or compacted lines; other rows have none to give."""
+    text = "line_text" if "line_text" in parsed.columns else "malformed_text"
+    if not {"malformed", "file_name", text} <= set(parsed.columns):
+        return parsed
+    values = (F.when(F.col("malformed"), F.col(name)) for name in ("file_name", text))
+    return parsed.withColumns(dict(zip(schemas.EVIDENCE.names, values)))
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Replace `block_start` by `line_no`, from 1 in each file, in lines fresh from a text scan.
 

@@ -5,16 +5,15 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.dataset import Dataset
 from orderlake.operators.cleaning import classify, outcome_counts
 from orderlake.operators.conform import pool_orders, with_fact_columns, with_order_time
 from orderlake.operators.validate import failing
-from orderlake.plans.runs import Run, new_run_id, report_run
+from orderlake.plans.runs import Run, append_rejects, new_run_id, report_run
 from orderlake.session import run_together
-from orderlake.sources import catalog, landing, raw, synthetic
+from orderlake.sources import catalog, landing, raw
 
 RANGE_FIRST, RANGE_LAST = date(2023, 12, 24), date(2024, 1, 10)
 NEXT_LANDING = datetime(2024, 4, 15, 1, tzinfo=UTC)
@@ -86,10 +85,10 @@ def sink_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
 def sink_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Append the rule failures of the export, then those of the increments, to one quarantine."""
     data = Dataset(spark, folder)
-    quarantine = data.new_lake().quarantine
+    lake = data.new_lake()
     for orders in (data.orders(), data.increments()):
-        quarantine.append(with_fact_columns(failing(with_order_time(orders))), new_run_id())
-    return quarantine.read().drop("run_id")
+        append_rejects(lake, with_fact_columns(failing(with_order_time(orders))), new_run_id())
+    return lake.quarantine.read().select(schemas.REJECT.names)
 
 
 def sink_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,20 +115,3 @@ def sink_json_increment(
     target = data.new_lake().raw.increments
     landing.land_batch(data.read("order_increments"), target, landed_at)
     return landing.read_batches(spark, target)
-
-
-def generate_orders(
-    spark: SparkSession, folder: str, ordered_at: datetime = NEXT_LANDING
-) -> DataFrame:
-    """A load test as large as the increment feed, for the dataset's customers and products."""
-    data = Dataset(spark, folder)
-    members = data.read("raw_customers"), data.read("raw_products")
-    size = data.read("order_increments").count()
-    return synthetic.generate_orders_for(*members, size, ordered_at)
-
-
-def synthetic_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """A stand-in for the increment feed: its landings and repeated ids, with made-up content."""
-    number = F.shiftrightunsigned(F.xxhash64("order_id"), 1)
-    fields = synthetic.order_fields(number, F.col("landed_at"))
-    return Dataset(spark, folder).read("order_increments").select(*fields, "landed_at")

@@ -1,7 +1,7 @@
 """Read raw inputs by location.
 
 A location is `table:NAME` for a catalog table, a path ending in `.parquet` for Parquet, or any
-other path for a folder of the text files that the input is delivered in.
+other path or glob for the text files that the input is delivered in.
 """
 
 from collections.abc import Callable
@@ -9,25 +9,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.functions.times import landing_time
 from orderlake.operators.conform import conform, typed_orders
+from orderlake.operators.extras import NO_EXTRAS, carried_columns, pack_extras
 from orderlake.operators.skew import key_sample
 from orderlake.sources import files
+from orderlake.sources.csv_exports import CSV_DIALECT, read_csv_export
 from orderlake.sources.csv_lines import parse_csv_orders
 from orderlake.sources.json_lines import parse_json_orders
-from orderlake.sources.lines import named_lines
+from orderlake.sources.lines import named_lines, with_evidence
 from orderlake.sources.tables import no_rows
 
 TABLE_PREFIX = "table:"
 PARQUET_SUFFIX = ".parquet"
-
-# RFC 4180 with a header that must match the schema. A null marker that no text holds keeps a
-# quoted empty field, which is empty text, apart from a bare one, which is null.
-CSV_DIALECT = {"header": "true", "escape": '"'}
-CSV_READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false", "nullValue": "\uffff"}
+# A CSV file with line breaks in its fields cannot be split, so none is written larger than this.
+ROWS_PER_CSV_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -37,23 +36,20 @@ class OrderFeed:
     stored: DataFrame
     parse: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def orders(self) -> DataFrame:
-        """All orders, typed."""
-        return typed_orders(self.parse(self.stored))
+    def orders(self, extras: StructType = NO_EXTRAS) -> DataFrame:
+        """All orders, typed, with the `extras` packed and the evidence of malformed lines."""
+        rows = pack_extras(self.parse(self.stored), extras)
+        return typed_orders(rows, keep=carried_columns(rows))
 
     def id_sample(self) -> DataFrame:
-        """A `skew.key_sample` of the order ids, for which the other rows are not even parsed."""
+        """A `skew.key_sample` of the order ids."""
         return typed_orders(self.parse(key_sample(self.stored))).select("order_id")
 
 
-def export_feed(spark: SparkSession, location: str, multiline: bool = False) -> OrderFeed:
-    """The order export, as `read_raw` reads it."""
-    return OrderFeed(_read_export(spark, location, schemas.ORDER, multiline))
-
-
 def csv_line_feed(spark: SparkSession, location: str) -> OrderFeed:
-    """An order export that may be damaged, read line by line. A broken line is a row of nulls."""
-    return OrderFeed(read_lines(spark, location), parse_csv_orders)
+    """An order export whose headers may be missing or repeated, or a table of its lines."""
+    lines = read_lines(spark, location)
+    return OrderFeed(lines, lambda rows: with_evidence(parse_csv_orders(rows)))
 
 
 def increment_feed(spark: SparkSession, location: str) -> OrderFeed:
@@ -66,42 +62,54 @@ def increment_feed(spark: SparkSession, location: str) -> OrderFeed:
 def landed_records(increments: DataFrame) -> DataFrame:
     """Lines or records of increments, also from a stream, as `schemas.LANDED_INCREMENT`.
 
-    Where there is no `landed_at`, the file name gives it. A malformed line has only nulls.
+    Where there is no `landed_at`, the file name gives it. A malformed line has only nulls, and
+    keeps its file name and text in `schemas.EVIDENCE`.
     """
     is_parsed = "order_id" in increments.columns
     records = increments if is_parsed else parse_json_orders(increments, schemas.INCREMENT)
     if "landed_at" not in records.columns and "file_name" in records.columns:
         records = records.withColumn("landed_at", landing_time(F.col("file_name")))
-    return conform(records, schemas.LANDED_INCREMENT)
+    records = with_evidence(records)
+    return conform(records, schemas.LANDED_INCREMENT, keep=carried_columns(records))
 
 
 def read_increments(spark: SparkSession, location: str) -> DataFrame:
-    """The typed orders of an `increment_feed`, with their `landed_at`."""
-    return typed_orders(landed_records(increment_feed(spark, location).stored), keep=["landed_at"])
+    """The typed orders of an `increment_feed`, with their `landed_at` and any evidence."""
+    records = landed_records(increment_feed(spark, location).stored)
+    return typed_orders(records, keep=["landed_at", *carried_columns(records)])
 
 
 def read_batch(spark: SparkSession, location: str) -> DataFrame:
     """Like `read_increments`, for one batch that was named and so has to exist."""
-    if is_text_folder(location) and not files.exists(spark, location):
+    if is_text_folder(location) and files.is_missing(spark, location):
         raise FileNotFoundError(f"There is no batch at {location}.")
     return read_increments(spark, location)
 
 
-def read_raw(
+def read_export(
     spark: SparkSession, location: str, schema: StructType, multiline: bool = False
 ) -> DataFrame:
-    """An export of orders, customers or products under its declared schema.
+    """An export of orders, customers or products with all its columns, not yet typed.
 
-    CSV fields are read as text and then cast, so a bad value costs one null and never a row. Set
-    `multiline` if quoted fields hold line breaks; each file is then read by a single task.
+    See `read_csv_export` for `multiline` and for damaged records.
     """
-    return conform(_read_export(spark, location, schema, multiline), schema)
+    if is_text_folder(location):
+        return read_csv_export(spark, location, schema.names, multiline)
+    return _read_table(spark, location, schema.names[0])
+
+
+def read_raw(
+    spark: SparkSession, location: str, schema: StructType, multiline: bool = False
+) -> DataFrame:
+    """`read_export` under the declared schema. A bad value costs one null and never a row."""
+    return conform(read_export(spark, location, schema, multiline), schema)
 
 
 def write_raw(rows: DataFrame, folder: str) -> None:
     """Replace a raw folder with CSV files from which `read_raw` gets the same rows back."""
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.mode("overwrite").options(**CSV_DIALECT, **keep_spaces).csv(folder)
+    writer = rows.write.options(**CSV_DIALECT, **keep_spaces, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    writer.mode("overwrite").csv(folder)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -114,10 +122,10 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 def read_increment_lines(spark: SparkSession, location: str) -> DataFrame:
     """Like `read_lines`, but a folder that does not exist yet holds no lines.
 
-    Every other failure is raised, because carrying on without the increments would erase them
-    from the fact.
+    Every other failure is raised, a glob without a match included, because carrying on without
+    the increments would erase them from the fact.
     """
-    if is_text_folder(location) and not files.exists(spark, location):
+    if is_text_folder(location) and files.is_missing(spark, location):
         return no_rows(spark, schemas.LINE)
     return read_lines(spark, location)
 
@@ -148,16 +156,6 @@ def is_text_folder(location: str) -> bool:
     return not (is_catalog_table(location) or location.rstrip("/").endswith(PARQUET_SUFFIX))
 
 
-def _read_export(
-    spark: SparkSession, location: str, schema: StructType, multiline: bool
-) -> DataFrame:
-    if not is_text_folder(location):
-        return _read_table(spark, location, schema.names[0])
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    reader = spark.read.schema(as_text).options(**CSV_READ_OPTIONS, multiLine=multiline)
-    return reader.csv(location, recursiveFileLookup=True)
-
-
 def _read_table(spark: SparkSession, location: str, *keys: str) -> DataFrame:
     """A table that has one of the `keys` columns, lest a wrong location be loaded as all nulls."""
     if is_catalog_table(location):

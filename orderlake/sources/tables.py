@@ -5,7 +5,7 @@ Content is only ever replaced through Spark's writers. Each table expects one wr
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any, Literal, NamedTuple
@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orderlake.operators.skew import is_among
-from orderlake.session import run_together
+from orderlake.operators.extras import NO_EXTRAS, pack_extras, packed_extras, quoted, unpack_extras
 from orderlake.sources import files
 
 DAY_COLUMNS = ("year", "month", "day")
+_ANY_DAY = "/".join(f"{name}=*" for name in DAY_COLUMNS)
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # None stands for the partition of the orders that have no readable time.
 Day = date | None
@@ -36,9 +37,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer with the options that suit orders."""
+    return rows.write.format("parquet").options(**_PARQUET_OPTIONS)
+
+
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder that is replaced as a whole."""
+    """A Parquet folder that is replaced as a whole, with any packed extras of its rows."""
 
     spark: SparkSession
     path: str
@@ -47,15 +53,41 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def extras(self) -> StructType:
+        """The columns that the table holds beyond its declared ones."""
+        marker = files.read_marker(self.spark, self._extras_marker)
+        return StructType.fromJson(marker) if marker else NO_EXTRAS
+
+    def stored_schema(self) -> StructType:
+        return StructType([*self.schema, *self.extras()])
+
     def read(self) -> DataFrame:
         """All rows. Reading a table that was never written is an error."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._read([self.path])
 
     def replace(self, rows: DataFrame) -> None:
-        self._writer(rows).parquet(self.path)
+        self._writer(rows).save(self.path)
+        if extras := packed_extras(rows):
+            files.write_marker(self.spark, self._extras_marker, extras.jsonValue())
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Repeating this after a stop may add them twice."""
+        self._writer(rows).mode("append").save(self.path)
+
+    @property
+    def _extras_marker(self) -> str:
+        return f"{self.path}/_extra_columns.json"
+
+    def _read(self, folders: Sequence[str], **options: bool) -> DataFrame:
+        schema = self.stored_schema()
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **options)
+        rows = reader.parquet(*folders)
+        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(self.schema.names).write.mode("overwrite").options(**_PARQUET_OPTIONS)
+        return parquet_writer(unpack_extras(rows, self.schema.names)).mode("overwrite")
 
 
 @dataclass(frozen=True)
@@ -63,21 +95,29 @@ class PartitionedTable(Table):
     """A table with one subfolder per value of its partition columns.
 
     Every task writes a file into each partition that it holds rows of, so rows should be
-    range-partitioned first: a small partition then becomes one file and a heavy one many.
+    `clustered` first.
     """
 
     partition_by: tuple[str, ...]
 
-    def replace(self, rows: DataFrame) -> None:
-        self._overwrite(rows, "static")
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out so that a small partition becomes one file and a heavy one many."""
+        return rows.hint("rebalance", *self.partition_by)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and no others."""
-        self._overwrite(rows, "dynamic")
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = super()._writer(rows).partitionBy(*self.partition_by)
+        return writer.option("partitionOverwriteMode", "static")
+
 
-    def _overwrite(self, rows: DataFrame, scope: Literal["static", "dynamic"]) -> None:
-        writer = self._writer(rows).partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", scope).parquet(self.path)
+class Load(NamedTuple):
+    """One full load of a `DailyTable`: its unique id, and whether it took in all increments."""
+
+    generation: str
+    has_increments: bool
 
 
 @dataclass(frozen=True)
@@ -86,83 +126,90 @@ class DailyTable(PartitionedTable):
 
     partition_by: tuple[str, ...] = DAY_COLUMNS
 
-    def replace(self, rows: DataFrame) -> None:
-        super().replace(clustered_by_day(rows))
-        files.write_marker(self.spark, self._completion_marker, {})
+    def replace(self, rows: DataFrame, has_increments: bool = False) -> None:
+        super().replace(self.clustered(rows))
+        load = Load(uuid.uuid4().hex, has_increments)
+        files.write_marker(self.spark, self._completion_marker, load._asdict())
 
-    def is_complete(self) -> bool:
-        """False until a `replace` has finished, and again while the next is unfinished."""
-        return files.exists(self.spark, self._completion_marker)
+    def last_load(self) -> Load | None:
+        """None until a `replace` has finished, and again while the next is unfinished."""
+        marker = files.read_marker(self.spark, self._completion_marker)
+        return None if marker is None else Load("first", True)._replace(**marker)
 
     @property
     def _completion_marker(self) -> str:
         return f"{self.path}/_complete.json"
 
     def read_range(self, first: date, last: date) -> DataFrame:
-        """The rows from `first` through `last`. No file of another day is opened."""
-        return self.read().where(partition_day().between(first, last))
+        """The rows from `first` through `last`. No file of another day is listed or opened."""
+        return self._read(sorted(map(self.folder_of, self.stored_range(first, last))))
 
-    def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of the given days. No file of another day is opened."""
-        return on_days(self.read(), days)
+    def read_days(self, days: Collection[Day], skip_damaged: bool = False) -> DataFrame:
+        """The rows of the given days. No file of another day is listed or opened."""
+        folders = [each for each in map(self.folder_of, days) if files.exists(self.spark, each)]
+        return self._read(sorted(folders), ignoreCorruptFiles=skip_damaged)
 
     def stored_days(self) -> set[Day]:
         """The days that have a folder, whatever state its files are in."""
-        pattern = "/".join(f"{name}=*" for name in DAY_COLUMNS)
-        return set(map(_day_of_folder, files.matching_paths(self.spark, self.path, pattern)))
-
-    def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
-        """Make `rows` the whole content of `days`, so that a day without any ceases to exist.
-
-        The rows are read twice and written as they lie: pass them `clustered_by_day` and stored.
-        """
-        filled, _ = run_together(
-            self.spark, lambda: days_of(rows), lambda: self.replace_partitions(rows)
-        )
+        return set(map(_day_of_folder, files.matching_paths(self.spark, self.path, _ANY_DAY)))
+
+    def stored_range(self, first: date, last: date) -> set[date]:
+        """The `stored_days` from `first` through `last`."""
+        if first > last:
+            raise ValueError(f"The range from {first} to {last} ends before it starts.")
+        return {day for day in self.stored_days() if day and first <= day <= last}
+
+    def folder_of(self, day: Day) -> str:
+        names = (f"{name}={getattr(day, name, _NULL_PARTITION)}" for name in DAY_COLUMNS)
+        return "/".join([self.path, *names])
+
+    def replace_days(self, staged: "DailyTable", days: Collection[Day]) -> None:
+        """Copy `staged` in as the whole content of `days`; a day it lacks ceases to exist."""
+        if filled := staged.stored_days():
+            self.replace_partitions(pack_extras(staged.read(), self.extras()))
         for day in set(days) - filled:
             self._overwrite_with_nothing(day)
 
+    def adopt_files(self, staged: "DailyTable") -> None:
+        """Move the files of `staged` in beside those of their days. Repeating it doubles none."""
+
+        def move(path: str) -> None:
+            source_folder, _, name = path.rpartition("/")
+            folder = self.folder_of(_day_of_folder(source_folder))
+            files.make_folder(self.spark, folder)
+            if not files.exists(self.spark, f"{folder}/{name}"):
+                files.rename(self.spark, path, f"{folder}/{name}")
+
+        paths = files.matching_paths(self.spark, staged.path, f"{_ANY_DAY}/part-*")
+        files.for_each(move, paths)
+
     def _overwrite_with_nothing(self, day: Day) -> None:
         # A dynamic overwrite never visits a day that gets no rows, so the day has to be named.
-        # Spark cannot name three null values at once, but a null year already implies the others.
-        if day is None:
-            partition, named = "year = NULL, month, day", ("year",)
-        else:
-            partition = f"year = {day.year}, month = {day.month}, day = {day.day}"
-            named = DAY_COLUMNS
-        view = f"daily_table_{uuid.uuid4().hex}"
+        if not files.matching_paths(self.spark, self.folder_of(day), "[!_.]*"):
+            return
+        # Spark lists the folder it writes to, so that is the nearest one that it can address the
+        # day from. It cannot name the last value as null, but a null month already implies it.
+        named, partition = ("day", f"day = {day.day}") if day else ("month", "month = NULL, day")
+        parent, view = self.folder_of(day).rpartition(f"/{named}=")[0], f"days_{uuid.uuid4().hex}"
         reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
-        reader.parquet(self.path).createTempView(view)
+        reader.parquet(parent).createTempView(view)
         try:
             self.spark.sql(
                 f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT * FROM {{nothing}}",
-                nothing=no_rows(self.spark, self.schema).drop(*named),
+                nothing=no_rows(self.spark, self.schema).drop(named),
             )
         finally:
             self.spark.catalog.dropTempView(view)
 
 
-def clustered_by_day(orders: DataFrame) -> DataFrame:
-    """Equal shares of the orders per task, each from as few days as possible.
-
-    A heavy day is split by `order_id`, and there is about one file per day and one per task.
-    """
-    return orders.repartitionByRange("order_date", "order_id")
-
-
 def partition_day() -> Column:
     """A row's day in terms of the partition columns, so that filters on it skip whole folders."""
     return F.make_date(*DAY_COLUMNS)
 
 
-def on_days(stored: DataFrame, days: Collection[Day]) -> DataFrame:
-    """The rows of a `DailyTable` that lie in the folders of the given days."""
-    return stored.where(is_among(partition_day(), days))
-
-
 def days_of(rows: DataFrame) -> set[Day]:
-    """The days that the rows fall into. The calendar bounds their number."""
-    return {day for (day,) in rows.select(partition_day()).distinct().collect()}
+    """The values of `order_date`. The calendar bounds their number."""
+    return {day for (day,) in rows.select("order_date").distinct().collect()}
 
 
 def _day_of_folder(path: str) -> Day:
@@ -195,11 +242,13 @@ class RunLog:
         return bool(files.matching_paths(self.spark, self._folder(run_id), "part-*"))
 
     def read_run(self, run_id: str) -> DataFrame:
-        """The rows of one run, without listing the others."""
+        """The rows of one run, with any extra columns that it wrote, without listing the others."""
+        if self.format == "parquet" and self.has_run(run_id):
+            return self.spark.read.parquet(self._folder(run_id))
         return self._load(self._folder(run_id), self.schema)
 
     def append(self, rows: DataFrame, run_id: str) -> None:
-        writer = rows.select(self.schema.names).write.mode("overwrite").format(self.format)
+        writer = unpack_extras(rows, self.schema.names).write.mode("overwrite").format(self.format)
         if self.format == "json":
             writer = writer.options(timeZone="UTC", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")
         writer.save(self._folder(run_id))
@@ -255,6 +304,10 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         return self.current().rows
 
+    def notes(self) -> dict[str, Any]:
+        """The notes of the `current` version, without looking at its files."""
+        return (self._newest_marker() or {}).get("notes", {})
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Publish `rows`, which may be derived from the present version, together with `notes`."""
         marker = self._newest_marker()

@@ -11,6 +11,7 @@ from orderlake.operators.conform import conform, with_order_time
 from orderlake.operators.validate import DEFAULT, Policy
 from orderlake.plans.upsert import upsert_orders
 from orderlake.session import run_together
+from orderlake.sources import files
 from orderlake.sources.json_lines import parse_json_orders
 from orderlake.sources.lines import number_lines
 from orderlake.streaming.batches import for_each_batch
@@ -26,15 +27,32 @@ def upsert_stream(
 ) -> StreamingQuery:
     """Upsert each batch into the fact, with its rejects, its report and the lake's live totals.
 
-    The stored fact is the only state, so the newest version wins however late it comes.
+    The stored fact is the only state, so the newest version wins however late it comes. If a batch
+    load has replaced the fact since, and so undone this checkpoint's batches, the stream raises.
     """
 
     def upsert(batch: DataFrame, run_id: str) -> None:
+        _tie_to_fact(lake, checkpoint)
         upsert_orders(lake, batch, run_id, policy)
+        _tie_to_fact(lake, checkpoint)
 
+    _tie_to_fact(lake, checkpoint)
     return for_each_batch(orders, upsert, checkpoint, interval)
 
 
+def _tie_to_fact(lake: Lake, checkpoint: str) -> None:
+    """Note in the checkpoint which load of the fact, if there is one yet, the stream builds on."""
+    spark, folder, load = lake.spark, f"{checkpoint}/fact-loads", lake.fact.last_load()
+    if load is None or files.exists(spark, marker := f"{folder}/{load.generation}.json"):
+        return
+    if not load.has_increments and files.matching_paths(spark, folder, "*.json"):
+        raise RuntimeError(
+            f"A batch load has replaced the fact that {checkpoint} belongs to, so the increments "
+            "it has seen are missing. Run a rebuild, or start over with a new checkpoint."
+        )
+    files.write_marker(spark, marker, {})
+
+
 def drain_increments(
     lake: Lake,
     checkpoint: str,

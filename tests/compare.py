@@ -47,6 +47,14 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark: SparkSession, label: str) -> list[str]:
+    """The plans of the session's latest actions that ran under a job description."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore().executionsList()
+    actions = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history)
+    return [each.physicalPlanDescription() for each in actions if each.description() == label]
+
+
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a dataset."""
     with duckdb.connect() as connection:

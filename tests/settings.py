@@ -25,7 +25,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def large_data_paths(spark: SparkSession) -> Iterator[None]:
     """Make a few hundred rows take the paths meant for billions: salts, segments, no broadcasts."""
     settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "0",
         "spark.sql.files.maxPartitionBytes": "8k",
     }
     with (

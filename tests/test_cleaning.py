@@ -66,6 +66,14 @@ def test_the_newest_version_wins_once_whichever_ids_are_spread(spark, orders, ho
     assert bag(order for _, *order in judged) == bag(orders * 2)
 
 
+def test_stored_outcomes_are_the_same_when_every_id_is_spread(export):
+    kept, rejected, counts = cleaning.store_outcomes(export, DEFAULT, {o[0] for o in shop.EXPORT})
+    judged = kept.union(rejected).select(*Order._fields, "reject_reason")
+    assert bag(judged) == bag((*order, reason) for order, reason in shop.JUDGED_EXPORT)
+    shop.assert_fact_of(kept, shop.EXPORT)
+    assert counts == {"total_raw": 20, "total_valid": 9, "total_invalid": 11}
+
+
 def test_derived_columns_are_null_without_a_readable_time(export):
     fact = cleaning.current_orders(export).where("order_id IN ('1', '12')")
     assert bag(fact.drop(*Order._fields)) == bag(

@@ -1,9 +1,11 @@
 """The command line, from raw files to reports."""
 
 import json
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -60,6 +62,20 @@ def test_every_report_runs_on_a_refreshed_lake(raw_lake, run):
     assert [name for name, result in results.items() if not result] == []
 
 
+def test_a_report_over_a_range_reads_only_its_days(fact_lake, run):
+    for path in Path(fact_lake.fact.path).glob("year=2023/*/*/part-*"):
+        path.write_text("damage made up for the test")
+    shown = run("report", fact_lake.root, "daily_revenue", "--first", "2024-01-02")
+    assert re.findall(r"\d{4}-\d\d-\d\d", shown) == ["2024-01-02", "2024-02-29"]
+
+
+def test_the_revenue_forecast_learns_from_all_history_unless_told_otherwise(raw_lake, run):
+    run("batch-load", raw_lake.root)
+    forecast = ("report", raw_lake.root, "revenue_forecast", "--as-of", "2026-01-01", "--rows", 999)
+    assert "books" in run(*forecast)
+    assert "books" not in run(*forecast, "--first", "2024-02-01")
+
+
 def test_generated_orders_reach_every_monitor(raw_lake, run):
     root = raw_lake.root
     run("batch-load", root, "--policy", "strict")

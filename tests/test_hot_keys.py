@@ -37,6 +37,17 @@ def test_hot_keys_are_found_null_included(crowded):
     assert skew.hot_keys(crowded, "id") == []
 
 
+def test_hot_ids_are_found_in_a_few_splits_of_many(spark):
+    def hot(key):
+        reached = F.assert_true(F.spark_partition_id().isin(5, 15, 25, 35)).isNull()
+        rows = spark.range(4_000_000, numPartitions=40).where(reached)
+        return skew.hot_in_some_splits(skew.key_sample(rows).selectExpr(f"{key} AS key"), "key")
+
+    assert hot("if(id % 3 = 0, 'a, \"b\"', string(id))") == ['a, "b"']
+    assert hot("if(id < 1300000, NULL, string(id))") == [None]
+    assert hot("string(id)") == []
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_a_lookup_spreads_the_hot_key(spark, crowded, hot_key):
     table = spark.range(5_000).selectExpr("id AS key", "-id AS label")
@@ -120,3 +131,8 @@ def test_a_key_set_beyond_the_largest_filter_is_still_exact(spark, as_if_large):
 def test_a_handful_of_keys_reach_the_file_scan(spark, fact_lake):
     keys = KeySet.of(frame(spark, "order_id string", [("3",), ("4",)]), "order_id")
     assert "In(order_id" in plan_of(keys.matching(fact_lake.fact.read())).split("PushedFilters")[1]
+
+
+def test_a_key_set_broadcasts_nothing_where_the_session_forbids_it(spark, crowded):
+    matching = KeySet.of(spark.range(0, 500, 5), "id").matching(spark.range(500))
+    assert "Broadcast" not in plan_of(matching) and matching.count() == 100

@@ -1,9 +1,11 @@
 """The jobs that build a lake from raw files. All damage is made up for the tests."""
 
+import os
 import uuid
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -11,10 +13,21 @@ from orderlake import schemas
 from orderlake.operators.cleaning import current_orders
 from orderlake.plans import compaction, load, refresh, totals
 from orderlake.plans.runs import Run
+from orderlake.plans.upsert import upsert_orders
+from orderlake.sources.csv_lines import HEADER
+from orderlake.sources.raw import write_raw
+from orderlake.sources.tables import PartitionedTable
 from tests import shop
 from tests.compare import assert_same_rows, bag, data_files, frame, rows
 from tests.shop import Order
 
+MARCH = date(2024, 3, 1)
+
+
+def evidence(lake):
+    malformed = lake.quarantine.read().where("reject_reason = 'malformed'")
+    return bag(malformed.select(schemas.EVIDENCE.names))
+
 
 def report_counts(lake):
     return rows(lake.quality_reports.read().orderBy("run_ts").drop("run_ts", "run_id"))
@@ -33,7 +46,8 @@ def test_a_batch_load_writes_all_five_outputs_once_per_run_id(raw_lake):
 
 
 def test_a_run_without_rejects_writes_no_quarantine(spark, lake):
-    load.check_orders(lake, frame(spark, schemas.ORDER, [Order("1"), Order("2")]))
+    write_raw(frame(spark, schemas.ORDER, [Order("1"), Order("2")]), lake.raw.orders)
+    load.rebuild(lake)
     assert not Path(lake.quarantine.path).exists()
     assert report_counts(lake) == [(2, 2, 0)]
 
@@ -70,6 +84,86 @@ def test_broken_lines_count_as_read_and_rejected(raw_lake):
 
     shop.assert_fact_of(raw_lake.fact.read(), shop.HISTORY)
     assert (run.total_raw, run.total_invalid) == (26 + 3, 15 + 3)
+    assert evidence(raw_lake) == bag(
+        [
+            ("damaged.csv", "1;2;3"),
+            ("damaged.csv", '99,1,101,"open'),
+            ("damaged.json", '{"order_id": "1", "qt'),
+        ]
+    )
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_shifted_and_cut_records_are_quarantined_with_their_text(raw_lake, multiline):
+    damaged = [f"90,1,101,2024-01-02T10:00:00Z,1,{rest}" for rest in ("1,299.00,COMPLETED", "9")]
+    Path(raw_lake.raw.orders, "bad.csv").write_text("\n".join([HEADER, *damaged]))
+    shop.deliver(raw_lake.raw.products, "bad.csv", ["product_id,category,price", "101,zips,1,299"])
+    run = load.load_batch(raw_lake, replace(raw_lake.raw, multiline=multiline))
+
+    shop.assert_fact_of(raw_lake.fact.read(), shop.EXPORT)
+    assert (run.total_raw, run.total_invalid) == (20 + 2, 11 + 2)
+    assert evidence(raw_lake) == bag(("bad.csv", line) for line in damaged)
+    assert bag(raw_lake.dim_products.read()) == bag(shop.PRODUCTS[1:])
+    assert rows(raw_lake.malformed_products.read()) == [("bad.csv", "101,zips,1,299", run.run_id)]
+
+
+def test_an_unannounced_line_break_in_a_field_loads_no_half_order(raw_lake):
+    halves = ['92,1,101,2024-01-02T10:00:00Z,1,9,"two', 'lines"']
+    lines = [f"\ufeff{HEADER}", *halves, "", HEADER]
+    Path(raw_lake.raw.orders, "bad.csv").write_text("\r\n".join(lines), encoding="utf-8")
+    load.rebuild(raw_lake)
+    shop.assert_fact_of(raw_lake.fact.read(), shop.EXPORT)
+    assert evidence(raw_lake) == bag(("bad.csv", half) for half in halves)
+
+
+def test_one_file_with_another_header_stops_the_load(raw_lake):
+    Path(raw_lake.raw.orders, "swapped.csv").write_text(",".join(HEADER.split(",")[::-1]) + "\n1")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        load.rebuild(raw_lake)
+    assert not raw_lake.fact.exists()
+
+
+def test_a_glob_for_the_increments_is_read_or_refused(raw_lake):
+    shop.deliver_both_increments(folder := raw_lake.raw.increments)
+    load.rebuild(raw_lake, replace(raw_lake.raw, increments=f"{folder}/*.json"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        load.rebuild(raw_lake, replace(raw_lake.raw, increments=f"{folder}/*.jsno"))
+    shop.assert_fact_of(raw_lake.fact.read(), shop.HISTORY)
+
+
+def test_extra_columns_are_loaded_on_request_and_survive_later_jobs(spark, lake):
+    def extras_in_fact():
+        return bag(lake.fact.read().select("order_id", "outcome", "`gift.note`"))
+
+    line = "{},{},1,101,2024-01-02T10:00:00Z,1,10.0,PENDING,{}"
+    orders = [line.format("won", 1, "a"), line.format("lost", 1, "z"), line.format("", 2, "b")]
+    shop.deliver(lake.raw.orders, "orders.csv", [f"outcome,{HEADER},gift.note", *orders])
+    shop.deliver(lake.raw.products, "products.csv", ["product_id,category,price,brand", "1,a,2,b"])
+    write_raw(frame(spark, schemas.CUSTOMER, shop.CUSTOMERS), lake.raw.customers)
+    load.load_batch(lake)
+    assert lake.fact.read().columns == schemas.FACT.names
+
+    run = load.load_batch(lake, replace(lake.raw, keep_extra_columns=True))
+    assert rows(lake.dim_products.read()) == [(1, "a", 2.0, "b")]
+    rejects = lake.quarantine.read_run(run.run_id)
+    assert rows(rejects.select("outcome", "`gift.note`")) == [("lost", "z")]
+    assert (loaded := extras_in_fact()) == bag([("1", "won", "a"), ("2", None, "b")])
+    upsert_orders(lake, frame(spark, schemas.ORDER, [Order("2", qty=5)]), "update")
+    assert extras_in_fact() == bag([("1", "won", "a"), ("2", None, None)])
+    load.backfill(lake, date(2024, 1, 2), date(2024, 1, 2))
+    assert extras_in_fact() == loaded
+
+    shop.deliver(lake.raw.orders, "orders.csv", [f"{HEADER},Revenue"])
+    with pytest.raises(ValueError, match="columns of its own named revenue"):
+        load.load_batch(lake, replace(lake.raw, keep_extra_columns=True))
+
+
+def test_a_backfill_names_the_day_that_holds_an_order_a_second_time(raw_lake):
+    load.load_batch(raw_lake)
+    shop.deliver_both_increments(raw_lake.raw.increments)
+    [stale] = load.backfill(raw_lake, MARCH, MARCH)
+    assert stale == date(2023, 12, 31) and load.backfill(raw_lake, stale, stale) == set()
+    shop.assert_fact_of(raw_lake.fact.read(), shop.HISTORY)
 
 
 def test_a_backfill_restores_its_days_and_touches_no_other(spark, raw_lake):
@@ -85,7 +179,7 @@ def test_a_backfill_restores_its_days_and_touches_no_other(spark, raw_lake):
     for name in [name for name in untouched if "day=2/" in name or "day=31/" in name]:
         Path(fact.path, name).write_text("no longer Parquet")
         del untouched[name]
-    load.backfill(raw_lake, first, last)
+    assert load.backfill(raw_lake, first, last) == set()
 
     shop.assert_fact_of(fact.read(), shop.HISTORY)
     assert first not in fact.stored_days()
@@ -94,7 +188,7 @@ def test_a_backfill_restores_its_days_and_touches_no_other(spark, raw_lake):
 
 def test_a_backfill_leaves_out_an_order_whose_newest_version_lies_elsewhere(raw_lake):
     shop.deliver_both_increments(raw_lake.raw.increments)
-    load.backfill(raw_lake, date(2023, 12, 1), date(2024, 1, 1))
+    assert load.backfill(raw_lake, date(2023, 12, 1), date(2024, 1, 1)) == {date(2024, 1, 2), MARCH}
     assert bag(raw_lake.fact.read().select("order_id")) == bag([("2",), (None,)])
 
 
@@ -121,3 +215,47 @@ def test_compacted_increments_double_nothing_and_can_replace_the_files(raw_lake)
     assert len(data_files(compacted.path)) == 2
     load.rebuild(raw_lake, replace(raw_lake.raw, increments=compacted.path))
     shop.assert_fact_of(raw_lake.fact.read(), shop.HISTORY)
+
+
+def test_compacting_only_a_new_file_keeps_the_rest_of_its_day(raw_lake):
+    folder = raw_lake.raw.increments
+    first = shop.deliver(folder, shop.FIRST_FILE, shop.FIRST_INCREMENT)
+    compaction.compact_increments(raw_lake, first)
+    second = shop.deliver(folder, shop.SECOND_FILE, [Order("sent by mistake")])
+    compaction.compact_increments(raw_lake, second)
+    shop.deliver(folder, shop.SECOND_FILE, shop.SECOND_INCREMENT)
+
+    assert load.rebuild(raw_lake).total_raw == len(shop.HISTORY)
+    shop.assert_fact_of(raw_lake.fact.read(), shop.HISTORY)
+    compaction.compact_increments(raw_lake, second)
+    compacted = raw_lake.compact_increments.read().select(*Order._fields)
+    assert bag(compacted) == bag(shop.FIRST_INCREMENT + shop.SECOND_INCREMENT)
+
+
+def test_a_rebuild_reads_the_compacted_table_and_only_the_files_it_lacks(raw_lake):
+    first = [*shop.FIRST_INCREMENT, "{"]
+    held = Path(shop.deliver(raw_lake.raw.increments, shop.FIRST_FILE, first))
+    compaction.compact_increments(raw_lake)
+    shop.deliver(raw_lake.raw.increments, shop.SECOND_FILE, shop.SECOND_INCREMENT)
+    status = held.stat()
+    held.write_text("x" * status.st_size)
+    os.utime(held, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    assert load.rebuild(raw_lake).total_raw == len(shop.HISTORY) + 1
+    shop.assert_fact_of(raw_lake.fact.read(), shop.HISTORY)
+    assert evidence(raw_lake) == bag([(shop.FIRST_FILE, "{")])
+
+
+def test_a_compaction_that_stops_in_mid_swap_loses_no_expired_file(raw_lake, tmp_path):
+    def lose_the_day(table, _):
+        for path in Path(table.path).rglob("part-*"):
+            path.unlink()
+        raise OSError
+
+    expired = shop.deliver(str(tmp_path / "expired"), shop.FIRST_FILE, shop.FIRST_INCREMENT)
+    compaction.compact_increments(raw_lake, expired)
+    shop.deliver(raw_lake.raw.increments, shop.SECOND_FILE, shop.SECOND_INCREMENT)
+    with patch.object(PartitionedTable, "replace_partitions", lose_the_day), pytest.raises(OSError):
+        compaction.compact_increments(raw_lake)
+    assert load.rebuild(raw_lake).total_raw == len(shop.HISTORY)
+    shop.assert_fact_of(raw_lake.fact.read(), shop.HISTORY)

@@ -8,13 +8,14 @@ import pytest
 from orderlake.definitions import definition
 from orderlake.registry import QUERIES
 from tests.awkward import awkward_tables, write_dataset
-from tests.compare import assert_same_rows, plan_of, rows, run_sql
+from tests.compare import assert_same_rows, executed_plans, plan_of, rows, run_sql
 from tests.settings import large_data_paths
 
 # Statements are named for what they compute, which is not always the query's name.
 STATEMENTS = {
     "align_schema": "typed_increments",
     "backfill_date_range": "backfilled_days",
+    "batch_keep_extra_columns": "fact_with_landing_times",
     "batch_to_curated": "export_fact",
     "build_dim_customers": "dim_customers",
     "build_dim_products": "dim_products",
@@ -39,10 +40,13 @@ STATEMENTS = {
     "parse_order_ts": "order_instants",
     "project_common_columns": "increment_records",
     "quality_counts": "export_counts",
+    "rebuild_from_compacted": "fact_with_superseded_lines",
     "rebuild_from_files": "fact_from_lines",
     "refresh_lake_and_reports": "stacked_reports",
     "register_tables": "table_row_counts",
     "repair_undated_orders": "repaired_order_times",
+    "replay_quarantine": "fact_with_mended_rejects",
+    "reports_for_date_range": "stacked_reports_for_range",
     "revenue_by_key": "revenue_per_customer",
     "scan_csv_orders": "csv_orders",
     "scan_csv_table": "export_rows",
@@ -68,7 +72,7 @@ STATEMENTS = {
     "union_base_increments": "pooled_orders",
     "union_rejects": "merged_rejects",
 }
-# Learned, estimated, drawn at random or stamped with the clock. Each has tests of its own.
+# Learned, estimated or stamped with the clock. Each has tests of its own.
 WITHOUT_SQL = {
     "approx_active_customers",
     "approx_heavy_keys",
@@ -77,13 +81,11 @@ WITHOUT_SQL = {
     "customer_segments",
     "customer_value_forecast",
     "fact_file_layout",
-    "generate_orders",
     "product_flow_rank",
     "product_recommendations",
     "quality_report",
     "revenue_forecast",
     "stamp_run_ts",
-    "synthetic_fields",
 }
 SORTED = {
     "curated_daily_revenue",
@@ -93,10 +95,12 @@ SORTED = {
     "sort_report",
     "top_products",
 }
+JOB_LABEL = "ready-made query"
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 def check(spark, name: str, folder: str) -> None:
+    spark.sparkContext.setJobDescription(JOB_LABEL)
     result = QUERIES[name](spark, folder)
     plan = plan_of(result)
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
@@ -118,7 +122,7 @@ def checks(request, spark, tables, tmp_path_factory) -> dict[str, Future]:
         folder = write_dataset(tmp_path_factory.mktemp(dataset), **content)
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    names = [case["name"] for case in cases if case["checks"] == dataset]
+    names = [case["name"] for case in cases if case["checks"] == dataset and "name" in case]
     paths = large_data_paths(spark) if dataset == "awkward" else nullcontext()
     with paths, ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, spark, name, folder) for name in names}
@@ -127,3 +131,10 @@ def checks(request, spark, tables, tmp_path_factory) -> dict[str, Future]:
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_what_its_statement_says(checks, name):
     checks[name].result()
+
+
+def test_no_step_of_any_query_joins_all_pairs_or_runs_python(spark, checks):
+    """This covers the writes and checkpoints that run while a query is being built."""
+    plans = executed_plans(spark, JOB_LABEL)
+    assert any("WriteFiles" in plan for plan in plans) or "batch_to_curated" not in checks
+    assert not [plan for plan in plans for operator in FORBIDDEN_OPERATORS if operator in plan]

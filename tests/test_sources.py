@@ -12,9 +12,8 @@ import pytest
 from orderlake import Lake, RawInputs, schemas
 from orderlake.operators.cleaning import current_orders
 from orderlake.plans.load import load_batch
-from orderlake.sources import catalog, landing, queries, raw, synthetic
+from orderlake.sources import catalog, landing, raw, synthetic
 from tests import shop
-from tests.awkward import write_dataset
 from tests.compare import bag, data_files, frame, rows
 from tests.shop import Order
 
@@ -34,6 +33,19 @@ def test_csv_exports_keep_nulls_empty_text_spaces_and_line_breaks(spark, tmp_pat
     assert bag(read) == bag(customers)
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_no_text_in_a_csv_export_is_taken_for_null(spark, tmp_path, multiline):
+    customers = [*shop.CUSTOMERS, (None,) * 6, (6, "\uffff", "\\", '"', " ", "#\0")]
+    raw.write_raw(frame(spark, schemas.CUSTOMER, customers), str(tmp_path))
+    assert bag(raw.read_raw(spark, str(tmp_path), schemas.CUSTOMER, multiline)) == bag(customers)
+
+
+def test_a_json_line_cannot_forge_its_own_end(spark, tmp_path):
+    forged = '{"order_id": "1"},{"orderlake:end-of-line":""}]} junk'
+    shop.deliver(str(tmp_path), NOON_BATCH, [forged])
+    assert rows(raw.read_json_orders(spark, str(tmp_path)).select("malformed")) == [(True,)]
+
+
 def test_a_bad_csv_value_costs_one_null(spark, tmp_path):
     (tmp_path / "products.csv").write_text("product_id,category,price\nx,toys,1.5\n2,books,n/a\n")
     read = raw.read_raw(spark, str(tmp_path), schemas.PRODUCT)
@@ -109,22 +121,15 @@ def test_generated_orders_cover_their_ranges_and_are_repeatable(spark):
     assert rows(synthetic.generate_orders(spark, 5, NOON, first_id=20, seed=1)) != orders[10:15]
 
 
-def test_load_tests_follow_the_size_and_the_ids_of_a_dataset(spark, tmp_path):
-    folder = write_dataset(
-        tmp_path,
-        raw_customers=[*shop.CUSTOMERS, (None,) * 6, (2**40, *[None] * 5)],
-        raw_products=shop.PRODUCTS,
-        order_increments=[(*Order(order_id), NOON) for order_id in (None, "a", "b")] * 100,
-    )
-    ids, customers, products, *_ = zip(*rows(queries.generate_orders(spark, folder)))
+def test_generated_orders_can_draw_their_ids_from_the_dimensions(spark):
+    buyers = frame(spark, schemas.CUSTOMER, [*shop.CUSTOMERS, (None,) * 6, (2**40, *[None] * 5)])
+    goods = frame(spark, schemas.PRODUCT, shop.PRODUCTS)
+    orders = synthetic.generate_orders_for(buyers, goods, 300, NOON)
+    ids, customers, products, *_ = zip(*rows(orders))
     assert len(set(ids)) == len(ids) == 300
     assert set(customers) == {1, 2, 3, 4, 5, 2**40}
     assert set(products) == {101, 102, 103, 104}
 
-    stand_ins = bag(queries.synthetic_fields(spark, folder).drop("landed_at"))
-    assert list(stand_ins.values()) == [100] * 3
-    assert all(shop.is_valid(Order(*order)) for order in stand_ins)
-
 
 def test_registering_again_follows_new_and_removed_days(spark, fact_lake, database):
     def registered_days():

@@ -2,12 +2,16 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
+
+import pytest
 
 from orderlake import schemas
+from orderlake.plans import load, totals, upsert
 from orderlake.sources.landing import land_batch
 from orderlake.streaming import feeds, ingest, monitors
 from tests import shop
-from tests.compare import bag, frame, rows
+from tests.compare import assert_same_rows, bag, frame, rows
 from tests.settings import session_settings
 from tests.shop import FIRST_FILE, SECOND_FILE, Order
 
@@ -46,6 +50,33 @@ def test_a_restart_upserts_only_new_files_and_a_replay_nothing(fact_lake):
     reports = fact_lake.quality_reports.read().orderBy("run_ts").drop("run_ts", "run_id")
     assert rows(reports) == [(4, 2, 2), (6, 3, 3)]
     assert fact_lake.quarantine.read().count() == 5
+    evidence = fact_lake.quarantine.read().select(schemas.EVIDENCE.names).dropna()
+    assert rows(evidence) == [(SECOND_FILE, "cut off {")]
+
+
+def test_a_replayed_batch_changes_neither_of_the_live_totals(fact_lake):
+    totals.enable_daily_totals(fact_lake)
+    totals.enable_customer_totals(fact_lake)
+    schedule = Schedule(fact_lake, ingest.upsert_stream)
+    with patch.object(upsert, "report_run", side_effect=OSError), pytest.raises(Exception):
+        schedule.run_after(FIRST_FILE, shop.FIRST_INCREMENT)
+    schedule.run_after(SECOND_FILE, shop.SECOND_INCREMENT)
+    schedule.replay_last_batch()
+
+    shop.assert_fact_of(fact := fact_lake.fact.read(), shop.HISTORY)
+    assert_same_rows(fact_lake.daily_totals.read(), totals.totals_per_day(fact))
+    assert_same_rows(fact_lake.customer_totals.read(), totals.totals_per_customer(fact))
+
+
+def test_a_stream_whose_batches_a_batch_load_undid_stops_until_a_rebuild(raw_lake):
+    schedule = Schedule(raw_lake, ingest.upsert_stream)
+    schedule.run_after(FIRST_FILE, shop.FIRST_INCREMENT)
+    load.load_batch(raw_lake)
+    with pytest.raises(RuntimeError, match="Run a rebuild"):
+        schedule.run()
+    load.rebuild(raw_lake)
+    schedule.run_after(SECOND_FILE, shop.SECOND_INCREMENT)
+    shop.assert_fact_of(raw_lake.fact.read(), shop.HISTORY)
 
 
 def test_a_backlog_is_drained_in_bounded_batches(fact_lake):

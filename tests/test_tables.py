@@ -1,5 +1,6 @@
 """The kinds of table that a lake is made of, and the shared folder."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -10,30 +11,35 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlake import schemas
 from orderlake.audits.storage import file_layout
-from orderlake.checkpoints import CHECKPOINT_DIR, shared_folder
+from orderlake.checkpoints import shared_folder
 from orderlake.operators.cleaning import current_orders
+from orderlake.session import CHECKPOINT_DIR, allow_local_trial
+from orderlake.sources.bucketed import BucketedTable
 from orderlake.sources.tables import RunLog, SnapshotTable
-from tests.compare import bag, data_files, frame, rows
+from tests.compare import bag, data_files, frame, plan_of, rows
 from tests.settings import session_settings
 from tests.shop import Order
 
 NUMBERS = StructType([StructField("id", LongType())])
 
 
-def test_reading_a_range_opens_no_file_of_another_day(fact_lake):
+def test_reading_a_range_lists_and_opens_no_file_of_another_day(fact_lake):
     in_range = ("year=2023/month=12/day=31/", "year=2024/month=1/day=1/")
     for name in data_files(fact_lake.fact.path):
         if not name.startswith(in_range):
             Path(fact_lake.fact.path, name).write_text("damage made up for the test")
     read = fact_lake.fact.read_range(date(2023, 12, 24), date(2024, 1, 1))
     assert bag(read.select("order_id")) == bag([("1",), ("2",), (None,)])
+    assert len(read.inputFiles()) == 2 and "InMemoryFileIndex(2 paths)" in plan_of(read)
+    assert fact_lake.fact.read_range(date.min, date(2000, 1, 1)).schema == read.schema
 
 
 def test_a_heavy_day_is_written_by_several_tasks(spark, lake):
     orders = [Order(str(number)) for number in range(4_000)]
     orders.append(Order("quiet", order_ts="2024-01-03T00:00:00Z"))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        lake.fact.replace(current_orders(frame(spark, schemas.ORDER, orders)))
+    fact = current_orders(frame(spark, schemas.ORDER, orders)).repartition(8).checkpoint()
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
+        lake.fact.replace(fact)
 
     heavy, quiet = rows(file_layout(lake.fact.read()).orderBy("order_date"))
     sizes = [path.stat().st_size for path in Path(lake.fact.path).glob("*/*/day=2/part-*")]
@@ -43,7 +49,8 @@ def test_a_heavy_day_is_written_by_several_tasks(spark, lake):
 
 def test_replacing_days_removes_the_emptied_ones_and_leaves_the_rest(spark, fact_lake):
     fact, before = fact_lake.fact, data_files(fact_lake.fact.path)
-    replacement = current_orders(frame(spark, schemas.ORDER, [Order("new")]))
+    replacement = replace(fact, path=fact_lake.path("staged"))
+    replacement.replace(current_orders(frame(spark, schemas.ORDER, [Order("new")])))
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         fact.replace_days(replacement, {None, date(2024, 1, 1), date(2024, 1, 2), date(1999, 1, 1)})
 
@@ -79,10 +86,38 @@ def test_a_snapshot_builds_on_itself_and_survives_a_failed_write(spark, tmp_path
     assert bag(content) == bag([(0,), (1,), (2,), (3,)])
 
 
+def test_a_bucketed_table_rewrites_only_the_named_buckets(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), NUMBERS, workings=StructType(), key="id")
+    table.replace(spark.range(100))
+    before, buckets = set(table.read().inputFiles()), table.buckets_of(spark.range(1))
+    with pytest.raises(Exception, match="stopped"):
+        table.replace_buckets(spark.range(1).where(F.raise_error("stopped").isNull()), buckets)
+    for _ in range(2):
+        table.replace_buckets(table.read_buckets(buckets).where("id > 0"), buckets)
+    assert bag(table.read()) == bag(spark.range(1, 100))
+    assert len(before - set(table.read().inputFiles())) == 1
+
+    # The bucket's next subfolder still holds its first content, which must not come back.
+    table.replace_buckets(table.read_buckets(buckets).where("id < 0"), buckets)
+    assert table.read_buckets(buckets).isEmpty() and not table.read().isEmpty()
+
+
+def test_only_a_local_trial_gets_a_temporary_folder():
+    local = Mock(conf={})
+    local.sparkContext.master = "local[2]"
+    local.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        shared_folder(local)
+    with patch("tempfile.mkdtemp", return_value="a new folder"):
+        allow_local_trial(local)
+    local.sparkContext.setCheckpointDir.assert_called_once_with("a new folder")
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"
     cluster.sparkContext.getCheckpointDir.return_value = None
+    allow_local_trial(cluster)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(cluster)
 

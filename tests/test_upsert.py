@@ -1,5 +1,8 @@
 """Upserts give what a rebuild would, however batches are ordered, repeated or interrupted."""
 
+import uuid
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
@@ -7,9 +10,9 @@ from unittest.mock import patch
 import pytest
 
 from orderlake import schemas
-from orderlake.plans import totals, upsert
+from orderlake.plans import load, replay, totals, upsert
 from orderlake.plans.runs import Run
-from orderlake.sources import files
+from orderlake.sources import catalog, files, order_index
 from orderlake.sources.tables import DailyTable
 from tests import shop
 from tests.compare import assert_same_rows, bag, data_files, frame
@@ -36,6 +39,19 @@ def assert_current(lake, history):
     assert_same_rows(lake.customer_totals.read(), totals.totals_per_customer(fact))
 
 
+@contextmanager
+def unreadable(folder, is_spared):
+    """Put made-up damage in place of data files for a while, so that opening one fails."""
+    paths = [Path(folder, name) for name in data_files(folder) if not is_spared(name)]
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in paths:
+        path.write_text("not Parquet")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def test_only_the_days_that_change_are_rewritten(fact_lake):
     before = data_files(fact_lake.fact.path)
     assert apply(fact_lake, shop.FIRST_INCREMENT, "first") == Run("first", 5, 3, 2)
@@ -81,8 +97,11 @@ def test_orders_take_their_revenue_along_to_another_day_or_customer(fact_lake, a
     [
         (files, "write_marker"),
         (DailyTable, "_overwrite_with_nothing"),
+        (order_index.OrderIndex, "add"),
+        (DailyTable, "adopt_files"),
         (upsert, "refresh_customer_totals"),
         (upsert, "report_run"),
+        (catalog, "follow_upsert"),
     ],
 )
 def test_a_retry_after_a_stop_loses_and_doubles_nothing(fact_lake, owner, step):
@@ -102,9 +121,9 @@ def test_a_day_lost_in_mid_swap_comes_back_before_the_next_batch(fact_lake):
         raise Stop
 
     with patch.object(DailyTable, "replace_partitions", lose_the_day), pytest.raises(Stop):
-        apply(fact_lake, [Order("new")], "interrupted")
+        apply(fact_lake, batch := [Order("new"), Order("4", qty=7)], "interrupted")
     apply(fact_lake, shop.SECOND_INCREMENT, "next")
-    shop.assert_fact_of(fact_lake.fact.read(), [*shop.EXPORT, Order("new"), *shop.SECOND_INCREMENT])
+    shop.assert_fact_of(fact_lake.fact.read(), shop.EXPORT + batch + shop.SECOND_INCREMENT)
     assert fact_lake.quality_reports.read().count() == 2
 
 
@@ -114,3 +133,103 @@ def test_a_half_loaded_fact_is_not_built_upon(fact_lake):
         fact_lake.fact.replace(some_orders)
     with pytest.raises(RuntimeError, match="did not finish"):
         apply(fact_lake, shop.FIRST_INCREMENT, "first")
+
+
+def test_a_small_batch_opens_no_other_day_and_adds_to_days_that_only_gain(fact_lake):
+    enable_totals(fact_lake)
+    fact, customers = fact_lake.fact, set(fact_lake.customer_totals.read().inputFiles())
+    gaining = data_files(fact.folder_of(date(2024, 1, 1)))
+    batch = [Order(order_id, order_ts="2024-01-01T20:00:00Z") for order_id in ("1", "new")]
+    with unreadable(fact.path, lambda name: "day=31/" in name or "day=1/" in name):
+        apply(fact_lake, batch, "small")
+
+    assert_current(fact_lake, shop.EXPORT + batch)
+    assert gaining.items() < data_files(fact.folder_of(date(2024, 1, 1))).items()
+    assert len(customers - set(fact_lake.customer_totals.read().inputFiles())) == 1 < len(customers)
+
+
+def test_a_batch_reads_only_its_part_of_the_index(lake):
+    orders = [Order(str(number)) for number in range(100_000, 300_000, 1_000)]
+    with patch.object(order_index, "MAX_RECENT_FILES", 1):
+        apply(lake, orders, "history")
+    index = lake.spark.read.parquet(f"{lake.order_index.path}/bucket=*")
+    [(path,)] = index.where("order_id = '290000'").select("_metadata.file_path").collect()
+    updates = [Order(order_id, qty=2) for order_id in ("290000", "291000", "299999")]
+    with unreadable(lake.order_index.path, lambda name: path.endswith(name) or "recent" in name):
+        apply(lake, updates, "updates")
+    shop.assert_fact_of(lake.fact.read(), orders + updates)
+
+
+def test_a_stop_between_two_added_files_doubles_neither(fact_lake):
+    batch = [Order("a"), Order("b", order_ts="2024-05-05T00:00:00Z"), Order("c", order_ts="soon")]
+
+    def only_the_first(action, paths):
+        action(paths[0])
+        raise Stop
+
+    with patch.object(files, "for_each", only_the_first), pytest.raises(Stop):
+        apply(fact_lake, batch, "first")
+    apply(fact_lake, batch, "first")
+    shop.assert_fact_of(fact_lake.fact.read(), shop.EXPORT + batch)
+
+
+def test_a_finished_upsert_is_not_published_again_once_its_report_has_expired(raw_lake):
+    first, second = Order("4", qty=2), Order("B")
+    third = Order("C", order_ts="2024-05-05T00:00:00Z")
+    load.load_batch(raw_lake)
+    apply(raw_lake, [first], "first")
+    shop.deliver(raw_lake.raw.increments, shop.FIRST_FILE, [first, second])
+    load.rebuild(raw_lake)
+    raw_lake.quality_reports = replace(raw_lake.quality_reports, path=raw_lake.path("no reports"))
+    apply(raw_lake, [third], "third")
+    shop.assert_fact_of(raw_lake.fact.read(), [*shop.EXPORT, first, second, third])
+
+
+def test_the_seal_of_an_earlier_load_is_ignored(fact_lake):
+    with patch.object(upsert, "_publish", side_effect=Stop), pytest.raises(Stop):
+        apply(fact_lake, [Order("4", qty=2)], "interrupted")
+    fact_lake.fact.replace(fact_lake.fact.read().limit(0).checkpoint())
+    apply(fact_lake, [Order("only")], "next")
+    shop.assert_fact_of(fact_lake.fact.read(), [Order("only")])
+
+
+def test_a_batch_counts_as_applied_only_until_the_next_load(raw_lake):
+    for _ in range(2):
+        load.load_batch(raw_lake)
+        assert apply(raw_lake, [Order("new")], "x") == Run("x", 1, 1, 0)
+        shop.assert_fact_of(raw_lake.fact.read(), [*shop.EXPORT, Order("new")])
+
+
+def test_registered_tables_are_right_straight_after_each_job(spark, raw_lake):
+    def assert_registered(history):
+        shop.assert_fact_of(spark.table(f"{database}.curated_orders"), history)
+        assert bag(spark.table(f"{database}.quarantined_orders")) == bag(raw_lake.quarantine.read())
+
+    load.load_batch(raw_lake)
+    database = f"test_{uuid.uuid4().hex}"
+    catalog.register(raw_lake, database, catalog.all_folders(raw_lake))
+    history = shop.EXPORT
+    assert_registered(history)
+    dating, undated = [*shop.FIRST_INCREMENT, Order("12")], [Order("u", order_ts="soon")]
+    for number, batch in enumerate([dating, undated]):
+        apply(raw_lake, batch, str(number))
+        assert_registered(history := history + batch)
+    load.rebuild(raw_lake)
+    assert_registered(shop.EXPORT)
+
+
+def test_a_replay_mends_what_the_rest_of_an_order_settles_and_only_once(fact_lake):
+    later = {"order_ts": "2024-03-03T00:00:00Z"}
+    mendable = Order("1", None, None, **later)
+    contradicting, unknown = Order("2", 9, None, **later), Order("never valid", None, **later)
+    disputed = [Order("4", 8, order_ts="2020-01-01T00:00:00Z"), Order("4", None, **later)]
+    without_id = Order(None, None, **later)
+    apply(fact_lake, [mendable, contradicting, unknown, *disputed, without_id], "bad")
+    rejects = bag(fact_lake.quarantine.read())
+
+    replay.replay_quarantine(fact_lake)
+    shop.assert_fact_of(fact_lake.fact.read(), [*shop.EXPORT, Order("1", **later)])
+    assert rejects <= bag(fact_lake.quarantine.read())
+    written = data_files(fact_lake.root)
+    replay.replay_quarantine(fact_lake)
+    assert data_files(fact_lake.root) == written
