@@ -56,6 +56,7 @@ class Lake:
         self.staged_upsert = PartitionedTable(
             spark, path("staging/upsert"), schemas.STAGED_ORDER, ("staged_as", *DAY_COLUMNS)
         )
+        self.staged_backfill = DailyTable(spark, path("staging/backfill"), schemas.FACT)
         self.staged_compaction = replace(self.compact_increments, path=path("staging/compaction"))
         self.accepted_lines = RunLog(spark, path("staging/accepted"), schemas.ACCEPTED_LINE)
         self.first_deliveries = RunLog(spark, path("staging/first_deliveries"), schemas.INCREMENT)

@@ -12,7 +12,7 @@ from orderlake.lake import Lake
 from orderlake.operators.skew import is_among
 from orderlake.sources import files
 from orderlake.sources.json_lines import parse_json_orders
-from orderlake.sources.lines import delivery_key, file_version, named_lines, with_evidence
+from orderlake.sources.lines import delivery_key, file_version, named_lines
 from orderlake.sources.raw import (
     OrderFeed,
     increment_feed,
@@ -67,7 +67,7 @@ def all_increments(lake: Lake, location: str) -> list[OrderFeed]:
         return [increment_feed(lake.spark, location)]
     keys, lines = _not_compacted(lake, location)
     compacted = lake.compact_increments.read().where(~is_among(F.col("delivery"), keys))
-    return [OrderFeed(compacted, with_evidence), OrderFeed(lines, landed_records)]
+    return [OrderFeed(rows, landed_records) for rows in (compacted, lines)]
 
 
 def _not_compacted(lake: Lake, location: str) -> _Deliveries:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.audits.storage import compare_days
-from orderlake.checkpoints import store, work_folder
+from orderlake.checkpoints import store
 from orderlake.lake import Lake, RawInputs
 from orderlake.operators.cleaning import current_orders, ids_with_version_where, store_outcomes
 from orderlake.operators.conform import conform
@@ -30,7 +30,7 @@ from orderlake.plans.upsert import finish_interrupted_upsert
 from orderlake.session import run_together
 from orderlake.sources import catalog
 from orderlake.sources.raw import OrderFeed, csv_line_feed, read_export
-from orderlake.sources.tables import DailyTable, Day, RunLog, Table, checked_run_id, days_of
+from orderlake.sources.tables import Day, RunLog, Table, checked_run_id, days_of
 
 _TAKEN_NAMES = frozenset([*schemas.QUARANTINED_ORDER.names, "run_id"])
 
@@ -109,13 +109,12 @@ def backfill(
     Returns the other days that are out of date on those orders. Until they are restored too, the
     fact and its totals count such an order twice or not at all.
     """
-    spark, fact = lake.spark, lake.fact
+    spark, fact, restored = lake.spark, lake.fact, lake.staged_backfill
     finish_interrupted_upsert(lake)
     replaced, in_range = fact.stored_range(first, last), F.col("order_date").between(first, last)
     history = _history(lake, inputs)
     ids = ids_with_version_where(history, in_range)
     current = store(ids.confirmed(current_orders(ids.candidates(history), policy)))
-    restored = DailyTable(spark, work_folder(spark, "backfill"), fact.schema)
 
     elsewhere = ids.matching(fact.read_days(fact.stored_days() - replaced, skip_damaged=True))
     compared = compare_days(elsewhere, current.where(~in_range.eqNullSafe(True)))

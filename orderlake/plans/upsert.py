@@ -37,15 +37,16 @@ from orderlake.sources.raw import OrderFeed
 from orderlake.sources.tables import DAY_COLUMNS, DailyTable, Day, checked_run_id, no_rows
 
 # Staged rows are the new content of a day, additions to a day, or a record of what came and went.
-_REWRITTEN, _ADDED, _CHANGES = "rewritten", "added", "changes"
+_REWRITTEN, _ADDED, _CAME, _WENT = "rewritten", "added", "came", "went"
 
 
 @dataclass(frozen=True)
 class _Prepared:
-    """A sealed upsert, with the days that change and whether each is rewritten."""
+    """A sealed upsert, its number since the load, and whether each changing day is rewritten."""
 
     run: Run
     generation: str
+    batch_no: int
     days: dict[Day, bool]
 
 
@@ -96,7 +97,8 @@ def _prepare(lake: Lake, batch: DataFrame, run_id: str, policy: Policy) -> _Prep
         lambda: quarantine_rejects(lake, outcomes, run_id),
         lambda: _stage(lake, outcomes, ids),
     )
-    prepared = _Prepared(run, lake.fact.last_load().generation, days)
+    batch_no = 1 + files.count_entries(lake.spark, _applied_folder(lake))
+    prepared = _Prepared(run, lake.fact.last_load().generation, batch_no, days)
     _write_seal(lake, prepared)
     return prepared
 
@@ -120,7 +122,7 @@ def _stage(lake: Lake, outcomes: Outcomes, ids: KeySet) -> dict[Day, bool]:
     staged = (
         bystanders.select(*columns, F.lit(_REWRITTEN).alias("staged_as"))
         .union(winners.select(*columns, F.when(is_rewritten, _REWRITTEN).otherwise(_ADDED)))
-        .union(in_one_folder.select(*columns, F.lit(_CHANGES)))
+        .union(in_one_folder.select(*columns, F.when(F.col("stored"), _WENT).otherwise(_CAME)))
     )
     lake.staged_upsert.replace(lake.staged_upsert.clustered(staged))
     return days
@@ -130,17 +132,17 @@ def _publish(lake: Lake, prepared: _Prepared) -> None:
     spark, days = lake.spark, set(prepared.days)
     if days:
         rewritten = [day for day in days if prepared.days[day]]
-        changes = _staged(lake, _CHANGES).read()
+        came, went = (_staged(lake, role).read_days([None]) for role in (_CAME, _WENT))
         run_together(
             spark,
             lambda: lake.fact.replace_days(_staged(lake, _REWRITTEN), rewritten),
-            lambda: lake.order_index.add(changes),
+            lambda: lake.order_index.add(came, prepared.batch_no),
         )
         lake.fact.adopt_files(_staged(lake, _ADDED))
         run_together(
             spark,
             lambda: refresh_daily_totals(lake, days),
-            lambda: refresh_customer_totals(lake, days, changes),
+            lambda: refresh_customer_totals(lake, days, came.union(went)),
         )
     report_run(lake, prepared.run)
     catalog.follow_upsert(lake, days, prepared.run.run_id)
@@ -154,9 +156,13 @@ def _staged(lake: Lake, staged_as: str) -> DailyTable:
     return DailyTable(lake.spark, path, lake.fact.stored_schema())
 
 
+def _applied_folder(lake: Lake) -> str:
+    # Inside the fact, so that the next load forgets the batches together with their rows.
+    return f"{lake.fact.path}/_applied"
+
+
 def _applied_path(lake: Lake, run_id: str) -> str:
-    # Inside the fact, so that the next load forgets it together with the batch's rows.
-    return f"{lake.fact.path}/_applied/{checked_run_id(run_id)}.json"
+    return f"{_applied_folder(lake)}/{checked_run_id(run_id)}.json"
 
 
 def _staging_marker(lake: Lake, name: str) -> str:
@@ -175,4 +181,4 @@ def _read_seal(lake: Lake) -> _Prepared | None:
     if seal is None:
         return None
     days = {day and date.fromisoformat(day): rewritten for day, rewritten in seal["days"]}
-    return _Prepared(Run(**seal["run"]), seal["generation"], days)
+    return _Prepared(Run(**seal["run"]), seal["generation"], seal["batch_no"], days)

@@ -100,7 +100,7 @@ CUSTOMER_TOTAL = _schema(
 )
 CUSTOMER_DAY = StructType([StructField("order_date", _DATE), *CUSTOMER_TOTAL[1:]])
 CUSTOMER_DAYS = _schema(days=ArrayType(CUSTOMER_DAY))
-ORDER_DAY = _schema(order_id=_TEXT, order_date=_DATE)
+ORDER_DAY = _schema(order_id=_TEXT, order_date=_DATE, batch_no=_INT)
 
 # Outputs of the streams that watch the increments.
 ACCEPTED_LINE = _schema(ORDER, file_name=_TEXT, line_no=_LONG)

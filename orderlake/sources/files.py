@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(resolved)]
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many names are directly inside `folder`, if it exists."""
+    system, resolved = _resolve(spark, folder)
+    return len(system.listStatus(resolved)) if system.exists(resolved) else 0
+
+
 def is_missing(spark: SparkSession, location: str) -> bool:
     """Whether `location` is a plain path with nothing at it. A glob is left for Spark to match."""
     return not _GLOB_SIGN.search(location) and not exists(spark, location)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,8 +23,8 @@ MAX_RECENT_FILES = 64
 class OrderIndex:
     """Entries of `order_id` and `order_date` for one load of the `fact`.
 
-    Entries are only ever added. An upsert never moves an order to an earlier day, so its latest
-    entry holds, and one that a retry adds twice does no harm.
+    Entries are only ever added. Those of an order's latest `batch_no` hold, the load being batch
+    0, so one that a retry adds twice does no harm.
     """
 
     fact: DailyTable
@@ -37,7 +37,8 @@ class OrderIndex:
         generation = load and load.generation
         if marker is None or marker["generation"] != generation:
             marker = {"generation": generation, "buckets": shuffle_partitions(spark)}
-            self._buckets.replace(self._bucketed(self.fact.read(), marker["buckets"]))
+            entries = self.fact.read().withColumn("batch_no", F.lit(0))
+            self._buckets.replace(self._bucketed(entries, marker["buckets"]))
             files.write_marker(spark, path, marker)
         return marker["buckets"]
 
@@ -55,14 +56,15 @@ class OrderIndex:
             return set()
         folders = [f"{self.path}/{name}" for name in sorted(present)]
         entries = ids.matching(spark.read.schema(schemas.ORDER_DAY).parquet(*folders))
-        return days_of(entries.groupBy("order_id").agg(F.max("order_date").alias("order_date")))
+        age = F.rank().over(Window.partitionBy("order_id").orderBy(F.desc("batch_no")))
+        return days_of(entries.withColumn("age", age).where("age = 1"))
 
-    def add(self, orders: DataFrame) -> None:
-        """Note the days of orders that an upsert has written."""
+    def add(self, orders: DataFrame, batch_no: int) -> None:
+        """Note the days of the orders that an upsert has written."""
         spark = self.fact.spark
         recent = Table(spark, f"{self.path}/recent", schemas.ORDER_DAY)
         buckets = self.prepare()
-        recent.append(orders)
+        recent.append(orders.withColumn("batch_no", F.lit(batch_no)))
         if len(files.matching_paths(spark, recent.path, "part-*")) >= MAX_RECENT_FILES:
             self._buckets.append(self._bucketed(recent.read(), buckets))
             recent.replace(no_rows(spark, recent.schema))

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain, groupby
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -164,24 +165,33 @@ class DailyTable(PartitionedTable):
         return "/".join([self.path, *names])
 
     def replace_days(self, staged: "DailyTable", days: Collection[Day]) -> None:
-        """Copy `staged` in as the whole content of `days`; a day it lacks ceases to exist."""
-        if filled := staged.stored_days():
-            self.replace_partitions(pack_extras(staged.read(), self.extras()))
-        for day in set(days) - filled:
-            self._overwrite_with_nothing(day)
+        """Make `staged` the whole content of `days`; a day that it lacks ceases to exist.
+
+        One file of each day is copied, in an overwrite that clears the day, and the others are
+        moved. A marker keeps a repeated call from clearing the days again.
+        """
+        paths, marker = staged._files_by_day(), f"{staged.path}/_days_cleared.json"
+        if not files.exists(self.spark, marker):
+            if firsts := [first for first, *_ in paths.values()]:
+                self.replace_partitions(pack_extras(staged._read(firsts), self.extras()))
+            for day in set(days).difference(paths):
+                self._overwrite_with_nothing(day)
+            files.write_marker(self.spark, marker, {})
+        files.for_each(self._adopt, [path for _, *others in paths.values() for path in others])
 
     def adopt_files(self, staged: "DailyTable") -> None:
         """Move the files of `staged` in beside those of their days. Repeating it doubles none."""
+        files.for_each(self._adopt, list(chain.from_iterable(staged._files_by_day().values())))
 
-        def move(path: str) -> None:
-            source_folder, _, name = path.rpartition("/")
-            folder = self.folder_of(_day_of_folder(source_folder))
-            files.make_folder(self.spark, folder)
-            if not files.exists(self.spark, f"{folder}/{name}"):
-                files.rename(self.spark, path, f"{folder}/{name}")
+    def _files_by_day(self) -> dict[Day, list[str]]:
+        paths = sorted(files.matching_paths(self.spark, self.path, f"{_ANY_DAY}/part-*"))
+        return {day: list(of_day) for day, of_day in groupby(paths, _day_of_file)}
 
-        paths = files.matching_paths(self.spark, staged.path, f"{_ANY_DAY}/part-*")
-        files.for_each(move, paths)
+    def _adopt(self, path: str) -> None:
+        folder = self.folder_of(_day_of_file(path))
+        files.make_folder(self.spark, folder)
+        if not files.exists(self.spark, target := f"{folder}/{path.rpartition('/')[2]}"):
+            files.rename(self.spark, path, target)
 
     def _overwrite_with_nothing(self, day: Day) -> None:
         # A dynamic overwrite never visits a day that gets no rows, so the day has to be named.
@@ -212,6 +222,10 @@ def days_of(rows: DataFrame) -> set[Day]:
     return {day for (day,) in rows.select("order_date").distinct().collect()}
 
 
+def _day_of_file(path: str) -> Day:
+    return _day_of_folder(path.rpartition("/")[0])
+
+
 def _day_of_folder(path: str) -> Day:
     values = [name.partition("=")[2] for name in path.split("/")[-len(DAY_COLUMNS) :]]
     return date(*map(int, values)) if values[0].isdigit() else None

@@ -10,14 +10,18 @@ from unittest.mock import patch
 import pytest
 
 from orderlake import schemas
+from orderlake.operators.validate import DEFAULT
 from orderlake.plans import load, replay, totals, upsert
 from orderlake.plans.runs import Run
 from orderlake.sources import catalog, files, order_index
 from orderlake.sources.tables import DailyTable
 from tests import shop
 from tests.compare import assert_same_rows, bag, data_files, frame
+from tests.settings import session_settings
 from tests.shop import Order
 
+LATER = "2024-03-03T00:00:00Z"
+
 
 class Stop(Exception):
     """Stands for the job being killed."""
@@ -160,15 +164,34 @@ def test_a_batch_reads_only_its_part_of_the_index(lake):
     shop.assert_fact_of(lake.fact.read(), orders + updates)
 
 
-def test_a_stop_between_two_added_files_doubles_neither(fact_lake):
-    batch = [Order("a"), Order("b", order_ts="2024-05-05T00:00:00Z"), Order("c", order_ts="soon")]
-
-    def only_the_first(action, paths):
-        action(paths[0])
-        raise Stop
-
-    with patch.object(files, "for_each", only_the_first), pytest.raises(Stop):
+def test_the_index_follows_an_order_that_a_stricter_policy_moves_back_in_time(fact_lake):
+    older, newer = Order("13", order_ts="2024-01-05T00:00:00Z"), Order("13", order_ts=LATER)
+    priced = DEFAULT.extended("priced", price="unit_price > 0")
+    upsert.upsert_orders(fact_lake, frame(fact_lake.spark, schemas.ORDER, [older]), "older", priced)
+    apply(fact_lake, [newer], "newer")
+    shop.assert_fact_of(fact_lake.fact.read(), [*shop.EXPORT, newer])
+
+
+@pytest.mark.parametrize("updates", [[], [Order("4", qty=7)]])
+def test_a_stop_between_two_moved_files_loses_and_doubles_neither(spark, fact_lake, updates):
+    batch = [*updates, *(Order(f"new {number}") for number in range(30)), Order("u", order_ts="?")]
+    many_files = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    }
+
+    def only_the_first(move, paths):
+        for path in paths:
+            move(path)
+            raise Stop
+
+    with (
+        session_settings(spark, many_files),
+        patch.object(files, "for_each", only_the_first),
+        pytest.raises(Stop),
+    ):
         apply(fact_lake, batch, "first")
+    assert fact_lake.fact.read().where("order_id LIKE 'new %'").count() < 30
     apply(fact_lake, batch, "first")
     shop.assert_fact_of(fact_lake.fact.read(), shop.EXPORT + batch)
 
@@ -219,7 +242,7 @@ def test_registered_tables_are_right_straight_after_each_job(spark, raw_lake):
 
 
 def test_a_replay_mends_what_the_rest_of_an_order_settles_and_only_once(fact_lake):
-    later = {"order_ts": "2024-03-03T00:00:00Z"}
+    later = {"order_ts": LATER}
     mendable = Order("1", None, None, **later)
     contradicting, unknown = Order("2", 9, None, **later), Order("never valid", None, **later)
     disputed = [Order("4", 8, order_ts="2020-01-01T00:00:00Z"), Order("4", None, **later)]
