@@ -30,7 +30,7 @@ def shared_buckets(texts: DataFrame) -> tuple[DataFrame, int]:
     first, second = (signatures[(number + step) % F.size(signatures)] for step in (1, 2))
     likeness = F.shiftleft(F.pmod(first, 1 << 15), 15) + F.pmod(second, 1 << 15)
     members = texts.select("*", F.posexplode(signatures).alias("number", "bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
+    shared = side_table(members.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = members.withColumns({"likeness": likeness.cast("int"), "label": F.col("node")})
     members = members.join(shared, "bucket", "left_semi").select(_MEMBER)
     members, size = store_measured(members, members=F.count("*"))
@@ -80,8 +80,7 @@ def able_to_link(members: DataFrame, bodies: DataFrame, similarity: Similarity)
     shingle = F.explode(similarity.labelled_shingles(F.col("text"))).alias("shingle")
     shingles = bodies.join(nodes, "node").select("node", "label", "length", shingle)
     holders = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("several"))
-    # Adaptive execution splits this join where a shingle is in a large share of the texts.
-    shared = shingles.join(holders.where("several"), "shingle", "left_semi")
+    shared = shingles.join(side_table(holders.where("several")), "shingle", "left_semi")
     able = shared.groupBy("node", "length").count()
     able = able.where(similarity.lengths_allow(F.col("length"), F.col("count")))
     return side_table(able.select("node"))

@@ -27,13 +27,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Null and wordless texts are copies of one another. A text shorter than a shingle matches only
     the same words. Repeated ids are classed each by its own text, and rows without an id take no
-    part and get a null class.
+    part and get a null class. Texts of any length are compared whole, a similarity right on the
+    threshold links, other columns are ignored, and an empty table gives no rows.
     """
     return _classed_rows(docs, similarity).select("doc_id", F.col("kept.doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, with the smallest `doc_id` and all its columns; and all without id."""
+    """One row of each of the `near_duplicate_classes`, and all rows without an id.
+
+    It is the row with the smallest `doc_id`, once even if it is repeated, with all its columns.
+    """
     is_kept = (F.struct(*_ROW_KEY) == F.col("kept")).alias("is_kept")
     fates = _classed_rows(docs, similarity).groupBy(*_ROW_KEY, is_kept).count()
     surplus = side_table(fates.where("NOT is_kept OR count > 1"))
@@ -63,7 +67,7 @@ def _classed_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = store(texts.withColumn("node", F.monotonically_increasing_id()))
 
     linked = texts.join(_labels(docs, texts, similarity), "node")
-    kept = linked.groupBy("label").agg(F.min("first").alias("kept"))
+    kept = side_table(linked.groupBy("label").agg(F.min("first").alias("kept")))
     moved = side_table(linked.join(kept, "label").where("first != kept").select("node", "kept"))
     by_digest = texts.join(moved, "node", "left").select("digest", "first", "kept")
     classed = lookup(sketches.select(*_ROW_KEY, "digest"), by_digest, "digest", "left")

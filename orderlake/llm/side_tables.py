@@ -14,7 +14,9 @@ def side_table(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     """Store narrow rows, and mark them for broadcast if they measure `MAX_BROADCAST_BYTES` at most.
 
     The join then moves no text. A larger table is joined by a shuffle, as is any table in a
-    session that forbids broadcasts. `extra_bytes` is the size of a row's arrays and strings.
+    session that forbids broadcasts. Adaptive execution splits the hot keys of such a join, which
+    it would not do if the rows came straight from an aggregate. `extra_bytes` is the size of a
+    row's arrays and strings.
     """
     stored, size = store_measured(rows, bytes=F.sum(F.lit(_ROW_BYTES) + extra_bytes))
     is_small = (size["bytes"] or 0) <= MAX_BROADCAST_BYTES
