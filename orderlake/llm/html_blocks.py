@@ -8,6 +8,9 @@ from typing import Literal
 
 Region = Literal["article", "boilerplate", "unmarked"]
 
+# What may stand for a page's article, from the most to the least telling.
+_LANDMARKS = ("headed article", "article", "main")
+
 # HTML elements by how they affect text. Those not listed as blocks run on within a line.
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -57,7 +60,8 @@ class Element:
     start: int
     end: int = 0
     holds_headline: bool = False
-    region: Region = "unmarked"
+    # One of the landmarks, "boilerplate" or "unmarked".
+    place: str = "unmarked"
 
 
 @dataclass(eq=False)
@@ -74,10 +78,7 @@ class Block:
     # How many block elements hold this block, and how many of them also hold the one before.
     depth: int
     shared_depth: int
-
-    @property
-    def region(self) -> Region:
-        return self.inner.region
+    region: Region = "boilerplate"
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -85,9 +86,26 @@ def split_blocks(html: str) -> list[Block]:
     parser = _BlockParser()
     parser.feed(_HUGE_REFERENCE.sub(r"&#\1", html))
     parser.close()
+    _settle_regions([block for block in parser.blocks if block.inner.place != "boilerplate"])
     return parser.blocks
 
 
+def _settle_regions(candidates: list[Block]) -> None:
+    """Take as the article the narrowest landmark that has a headline or a third of the text."""
+
+    def size(blocks: list[Block]) -> float:
+        return sum(len(block.text) * (1 - block.link_density) for block in blocks)
+
+    chosen, region = candidates, "unmarked"
+    for width in range(len(_LANDMARKS), 0, -1):
+        inside = [block for block in candidates if block.inner.place in _LANDMARKS[:width]]
+        has_headline = any(block.element.tag == "h1" for block in inside)
+        if has_headline or 3 * size(inside) > size(candidates):
+            chosen, region = inside, "article"
+    for block in chosen:
+        block.region = region
+
+
 class _BlockParser(HTMLParser):
     """Follows the nesting as forgivingly as a browser: missing and stray end tags do no harm."""
 
@@ -159,7 +177,7 @@ class _BlockParser(HTMLParser):
         while self._open:
             self._pop()
         for element in self._elements[1:]:
-            element.region = _region(element, self._characters)
+            element.place = _place(element, self._characters)
 
     def _pop(self) -> Element:
         element = self._open[-1]
@@ -206,15 +224,23 @@ def _is_named_so(attributes: dict[str, str | None]) -> bool:
     return not _BOILERPLATE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
 
 
-def _region(element: Element, page_characters: int) -> Region:
-    """An element's region, given those of the elements around it."""
+def _place(element: Element, page_characters: int) -> str:
+    """An element's `place`, given those of the elements around it."""
     parent, claim = element.parent, element.claim
     # What holds the headline and most of the page is no furniture, whatever it is named or lies in.
     is_major = element.holds_headline and 2 * (element.end - element.start) > page_characters
     if claim == "boilerplate" or (claim == "suspect" and not is_major):
         return "boilerplate"
-    if claim == "main" or (claim == "article" and (is_major or parent.region != "boilerplate")):
-        return "article"
+    if claim == "main" and parent.place not in _LANDMARKS:
+        return "main"
+    if claim == "article" and parent.place == "headed article":
+        # An article within the article is a comment on it, or a teaser for another.
+        is_aside = element.tag == "article" and not element.holds_headline
+        return "boilerplate" if is_aside else parent.place
+    if claim == "article" and (is_major or parent.place != "boilerplate"):
+        return "headed article" if element.holds_headline else "article"
     # The headline belongs to the article even where it stands in the article's header.
-    is_headline = element.tag == "h1" and parent.tag in ("header", "div")
-    return "article" if is_headline and parent.parent.region == "article" else parent.region
+    in_header = parent.place == "boilerplate" and parent.tag in ("header", "div")
+    if element.tag == "h1" and in_header and parent.parent.place in _LANDMARKS:
+        return parent.parent.place
+    return parent.place

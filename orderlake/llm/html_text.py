@@ -48,7 +48,8 @@ def main_text(html: Column, rules: BlockRules = BlockRules()) -> Column:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, hidden text and reader
     comments are left out. Null, empty and article-less pages give an empty text. Each page is
-    handled alone, in time linear in its length, however broken or deeply nested its markup.
+    handled alone, repeated ones too, in time linear in its length, however broken or deeply nested
+    its markup. No other column is read or changed, and an empty table stays empty.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -66,9 +67,8 @@ def page_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 
 def _first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[Label]:
-    """Label each block on its own. Where a page marks its article, nothing else belongs to it."""
-    wanted = "article" if any(block.region == "article" for block in blocks) else "unmarked"
-    labels = [_label(block, rules) if block.region == wanted else "bad" for block in blocks]
+    """Label each block on its own."""
+    labels = [_label(block, rules) for block in blocks]
     if "good" in labels:
         return labels
     # A brief article, or one in a language without listed stop words, has to go by length alone.
@@ -79,6 +79,8 @@ def _first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[Label]:
 
 
 def _label(block: Block, rules: BlockRules) -> Label:
+    if block.region == "boilerplate":
+        return "bad"
     in_article = block.region == "article"
     most_links = rules.max_link_density_in_article if in_article else rules.max_link_density
     if block.link_density > most_links and not (in_article and block.element.tag in HEADINGS):
