@@ -1,4 +1,8 @@
-"""From raw documents to training batches: filter, cut common lines, deduplicate and pack."""
+"""From raw documents to training batches: filter, cut common lines, deduplicate and pack.
+
+Every stage works on whole texts of any length and turns an empty table into an empty one. All but
+the last keep the columns that they are given, whatever their names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -6,6 +6,8 @@ never merges. It takes the longest token that matches and is compatible with the
 steps back where there is none.
 
 The ids are those of the `tokenizers` library without added special tokens, truncation or padding.
+These are column functions: each row is handled alone and whole, however long or often repeated,
+no other column is read or changed, and an empty table stays empty.
 """
 
 from array import array

@@ -15,6 +15,8 @@ from orderlake.llm.side_tables import side_table
 
 # Spellings and signs that licences use interchangeably, each with the form that is kept.
 _EQUIVALENTS = {
+    "\r\n": "\n",
+    "\r": "\n",
     "&": " and ",
     " a gpl": " the gpl",
     "acknowledgement": "acknowledgment",
@@ -63,6 +65,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     Null and empty texts get the digest of nothing and match nothing. Rows with the same id (null
     included) and digest are reported once. Of licences with one wording, the first name is given.
+    Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
     known = builtin_licenses(docs.sparkSession) if known is None else known
     catalog = (

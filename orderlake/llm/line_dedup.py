@@ -28,8 +28,9 @@ def drop_common_lines(
     everywhere but in the largest `doc_id` among them. The result does not depend on `batches`,
     because all of them enter the runs before any text is cut.
 
-    Every row stays, with its other columns. A null or empty text is one empty line and stays as
-    it is. Rows that share an id count as one document, and rows without an id take no part.
+    Every row stays, with its other columns whatever their names; an empty table stays empty. Texts
+    may have any length, and a null or empty one is one empty line and stays as it is. Rows that
+    share an id count as one document, and rows without an id take no part.
     """
     spark = docs.sparkSession
     runs = LineRuns(spark, work_folder(spark, "line-runs"), min_documents)
@@ -102,4 +103,5 @@ def _without_lines(docs: DataFrame, lines: DataFrame, common: DataFrame) -> Data
         "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
     named = [value.alias(name) for name, value in columns.items()]
-    return rows.withColumn("lines", _lines(text)).select(named)
+    # As a generated column, the lines are not split again for each one by a later filter on `text`.
+    return rows.withColumn("lines", F.explode(F.array(_lines(text)))).select(named)

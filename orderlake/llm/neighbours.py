@@ -62,7 +62,7 @@ def nearest_neighbours(
 
     Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite
     component, or is not of the most common length. Of rows that share an id the greatest vector
-    counts. With no vectors or no queries the result is empty.
+    counts. Other columns are ignored. With no vectors or no queries the result is empty.
     """
     nothing = no_rows(vectors.sparkSession, StructType.fromDDL(_RESULT))
     if (index := MultiIndex.build(vectors, fit_rows)) is None:

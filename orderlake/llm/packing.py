@@ -49,7 +49,9 @@ def pack_lengths(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
     batch of a bucket can have room left.
 
     Each input row is packed, also with a null or repeated id. A null or negative length counts
-    as 0 and takes a row of padding. Only the histogram is collected, which `max_length` bounds.
+    as 0 and takes a row of padding. Other columns are ignored, and an empty table gives no rows.
+    Pieces of one bucket are dealt out by a hash of their id, so ties never depend on input order.
+    Only the histogram is collected, which `max_length` bounds.
     """
     pieces = _pieces(store(lengths.select("doc_id", "n_tokens")), batching.max_length)
     histogram = dict(pieces.groupBy(F.greatest("n_tokens", F.lit(1))).count().collect())

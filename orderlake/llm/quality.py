@@ -65,6 +65,8 @@ def with_quality(
     - `broken_rules`: names from `thresholds`, in their order, and `kept` if there are none.
 
     Each row is judged alone, repeated ones too. A null text is empty, and all its measures are 0.
+    A value right on a bound passes, and no text is too long. Other columns stay whatever their
+    names, and an empty table stays empty.
     """
     measures = F.col("measures")
     names = [F.when(rule.is_broken(measures), rule.name) for rule in thresholds]

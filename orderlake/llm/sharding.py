@@ -95,6 +95,7 @@ def shard_manifest(docs: DataFrame, maps: ShardMaps, shards: int) -> DataFrame:
     The columns are those of `shard_records`, `virtual_slot`, `shard`, `map_version` and the
     gapless `position` in the shard. Every row gets a place of its own, also one with a null or
     repeated id. An empty table gives an empty manifest and a map of equally many slots per shard.
+    A text is never split, so a very long one may overfill its shard. Other columns are ignored.
     """
     records = store(shard_records(docs))
     shard_map = maps.rebalance(records, shards)

@@ -21,7 +21,8 @@ _NO_MERGE = np.iinfo(np.int32).max
 def token_count(text: Column, vocabulary: Vocabulary) -> Column:
     """How many tokens the `tokenizers` library makes of a whole text, adding none of its own.
 
-    Null and empty texts have 0. A special string inside a text is one token.
+    Null and empty texts have 0. A special string inside a text is one token. Each row is counted
+    alone, however long or often repeated. No other column is read, and an empty table stays empty.
     """
     splitter = splitter_for(vocabulary.special)
     return map_slices(readable(text), lambda: TokenCounter(vocabulary, splitter).count, "long")
