@@ -133,14 +133,11 @@ def _publish(lake: Lake, prepared: _Prepared) -> None:
     if days:
         rewritten = [day for day in days if prepared.days[day]]
         came, went = (_staged(lake, role).read_days([None]) for role in (_CAME, _WENT))
-        run_together(
-            spark,
-            lambda: lake.fact.replace_days(_staged(lake, _REWRITTEN), rewritten),
-            lambda: lake.order_index.add(came, prepared.batch_no),
-        )
+        lake.fact.replace_days(_staged(lake, _REWRITTEN), rewritten)
         lake.fact.adopt_files(_staged(lake, _ADDED))
         run_together(
             spark,
+            lambda: lake.order_index.add(came, prepared.batch_no),
             lambda: refresh_daily_totals(lake, days),
             lambda: refresh_customer_totals(lake, days, came.union(went)),
         )

@@ -117,8 +117,8 @@ class PartitionedTable(Table):
 class Load(NamedTuple):
     """One full load of a `DailyTable`: its unique id, and whether it took in all increments."""
 
-    generation: str
-    has_increments: bool
+    generation: str = "unnamed"
+    has_increments: bool = False
 
 
 @dataclass(frozen=True)
@@ -135,7 +135,7 @@ class DailyTable(PartitionedTable):
     def last_load(self) -> Load | None:
         """None until a `replace` has finished, and again while the next is unfinished."""
         marker = files.read_marker(self.spark, self._completion_marker)
-        return None if marker is None else Load("first", True)._replace(**marker)
+        return None if marker is None else Load(**marker)
 
     @property
     def _completion_marker(self) -> str:
@@ -143,6 +143,8 @@ class DailyTable(PartitionedTable):
 
     def read_range(self, first: date, last: date) -> DataFrame:
         """The rows from `first` through `last`. No file of another day is listed or opened."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}.")
         return self._read(sorted(map(self.folder_of, self.stored_range(first, last))))
 
     def read_days(self, days: Collection[Day], skip_damaged: bool = False) -> DataFrame:
@@ -213,7 +215,7 @@ class DailyTable(PartitionedTable):
 
 
 def partition_day() -> Column:
-    """A row's day in terms of the partition columns, so that filters on it skip whole folders."""
+    """A row's day according to its partition columns."""
     return F.make_date(*DAY_COLUMNS)
 
 
