@@ -1,4 +1,4 @@
-"""The licence texts and one-sentence notices that a scan knows without being given any."""
+"""The licence texts, digests and one-sentence notices that a scan knows without being given any."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -74,6 +74,21 @@ _TEXTS = {
     "Zlib": _ZLIB,
 }
 
+# What `licenses.license_digests` gives for the published texts of the long licences. Apache-2.0
+# also circulates without its appendix, and without the closing line before that.
+LONG_LICENSES = (
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Apache-2.0", "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1"),
+    ("CC0-1.0", "2132d310533b586537ad67cc28b2334fc533ec4cf489177ae01f89954523c1de"),
+    ("GFDL-1.3", "c956c133b63da8eb5d66d4eadf1d9bc9c7adbdb4faaa4d86fa7deb7864c519c4"),
+    ("GPL-2.0", "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68"),
+    ("GPL-3.0", "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1"),
+    ("LGPL-2.1", "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+)
+
 # The first paragraph of the file headers that the long licences recommend.
 _GNU_HEADER = """This {} is free software: you can redistribute it and/or modify it under the terms
 of the GNU {} Public License as published by the Free Software Foundation, either version {} of the
@@ -89,6 +104,12 @@ _HEADERS = {
         License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one
         at https://mozilla.org/MPL/2.0/.""",
 }
+_REST_OF_APACHE_HEADER = """
+http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is
+distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License."""
 
 # What each licence is called, besides its SPDX identifier.
 _NAMES = {
@@ -126,6 +147,7 @@ def wordings() -> Iterator[tuple[str, str]]:
     """Pairs of a licence identifier and a text that stands for it; some thousands in all."""
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
     yield from _HEADERS.items()
+    yield "Apache-2.0", _HEADERS["Apache-2.0"] + _REST_OF_APACHE_HEADER
     for license_id, long_names in _NAMES.items():
         names = (license_id, f"{license_id} License", *long_names)
         yield license_id, f"SPDX-License-Identifier: {license_id}"

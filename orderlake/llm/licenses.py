@@ -1,11 +1,12 @@
 """Recognise licences by the digest of their canonical form, with built-in functions only.
 
-The canonical form ignores case, white space, punctuation, list numbers, copyright statements and
-equivalent spellings, in the spirit of the SPDX matching guidelines. Every other word counts, so a
-licence with a changed clause is not taken for the original.
+The canonical form ignores case, white space, punctuation, list numbers, copyright statements, the
+holder's name and equivalent spellings, in the spirit of the SPDX matching guidelines. Every other
+word counts, so a licence with a changed clause is not taken for the original.
 """
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,22 +40,33 @@ _LINE_OPENING = (
     r"|\(?(?:\d{1,2}|[a-h])[.)](?=\h))"
 )
 _NOT_A_LETTER_OR_DIGIT = r"[^a-z\n\p{L}\p{N}]++"
-_RESERVATION = "allrightsreserved"
+# The phrases between which the short licences name their holder.
+_AROUND_HOLDER = (
+    ("neitherthenameof", "northenamesof"),
+    ("softwareisprovidedby", "asis"),
+    ("innoeventshall", "beliable"),
+)
+_RESERVATION_AMONG_TERMS = r"allrightsreserved(?:(?!\z)|(?<!^allrightsreserved))"
 _DIGEST_LENGTH = 64
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """`license` and `text` of the short standard licences and the usual notices."""
-    entries = [{"license": name, "text": text} for name, text in known_licenses.wordings()]
-    parsed = F.from_json(F.lit(json.dumps(entries)), "array<struct<license string, text string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    """`license` and `digest` of the common standard licences and the usual notices."""
+    spelled_out = license_digests(_listed(spark, known_licenses.wordings(), "text"))
+    return spelled_out.union(_listed(spark, known_licenses.LONG_LICENSES, "digest"))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """`license` and `text` from a folder with one `<license>.txt` each, such as the SPDX list."""
+    """`license` and `digest` from a folder with one `<license>.txt` each, such as the SPDX list."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return texts.select(name.alias("license"), F.col("value").alias("text"))
+    return license_digests(texts.select(name.alias("license"), F.col("value").alias("text")))
+
+
+def license_digests(texts: DataFrame) -> DataFrame:
+    """`license` and canonical `digest` of rows of `license` and `text`, unless that is blank."""
+    forms = texts.select("license", _whole(_canonical_lines(F.col("text"))).alias("form"))
+    return forms.where("form <> ''").select("license", F.sha2("form", 256).alias("digest"))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -68,12 +80,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
     known = builtin_licenses(docs.sparkSession) if known is None else known
-    catalog = (
-        known.select("license", _whole(_canonical_lines(F.col("text"))).alias("form"))
-        .where(F.col("form") != "")
-        .groupBy(F.sha2("form", 256).alias("digest"))
-        .agg(F.min("license").alias("license"))
-    )
+    catalog = known.groupBy("digest").agg(F.min("license").alias("license"))
     catalog = side_table(catalog, extra_bytes=_DIGEST_LENGTH + F.octet_length("license"))
 
     texts = docs.select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
@@ -89,6 +96,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _listed(spark: SparkSession, pairs: Iterable[tuple[str, str]], column: str) -> DataFrame:
+    """Rows of `license` and one more column, as a literal that needs no Python on executors."""
+    entries = json.dumps([{"license": name, column: value} for name, value in pairs])
+    parsed = F.from_json(F.lit(entries), f"array<struct<license string, {column} string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits that count, with the line breaks still between them."""
     text = F.lower(F.concat_ws("\n", F.lit(""), text))
@@ -102,8 +116,9 @@ def _whole(lines: Column) -> Column:
     """The canonical form. A reservation of rights counts only where there is nothing else."""
     joined = F.replace(lines, F.lit("\n"))
     joined = F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder"))
-    terms = F.replace(joined, F.lit(_RESERVATION))
-    return F.coalesce(F.nullif(terms, F.lit("")), joined)
+    for opening, closing in _AROUND_HOLDER:
+        joined = F.regexp_replace(joined, f"{opening}.{{1,80}}?{closing}", opening + closing)
+    return F.regexp_replace(joined, _RESERVATION_AMONG_TERMS, "")
 
 
 def _part_digests(lines: Column) -> Column:

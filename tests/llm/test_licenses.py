@@ -22,7 +22,8 @@ def findings(spark, texts, known=None):
 def test_layout_case_copyright_lines_and_spellings_do_not_matter(spark):
     commented = textwrap.indent(textwrap.fill(MIT, 23), " * ").replace("\n", "\r\n")
     respelled = MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "”")
-    bulleted = BSD.replace("\n1.", "\n *").replace("\n2.", "\n(b)").replace("HOLDER OR", "OWNER OR")
+    bulleted = BSD.replace("\n1.", "\n *").replace("\n2.", "\n(b)")
+    bulleted = bulleted.replace("HOLDER OR", "OWNER OR").replace("the copyright holder", "Eli Ltd")
     texts = [
         f"MIT License\n\nCopyright (c) 2021 Ann Example\n{MIT}",
         f"/* © Example Ltd\n{commented} */",
@@ -57,6 +58,14 @@ def test_every_built_in_wording_stands_for_one_licence(spark):
     assert tuple(name for name, _ in findings(spark, texts)) == names
 
 
+def test_the_canonical_form_is_the_one_that_the_built_in_digests_were_made_with(spark):
+    text = """Copyright (C) 2007 Fay. All rights reserved.\r\n  1. The Licence & its <https://x>
+        b) copyright owner (c) 2.0\r(c) You must. IN NO EVENT SHALL Fay BE LIABLE. É"""
+    form = "thelicenseanditshttpxcopyrightholderc20youmustinnoeventshallbeliableé"
+    [(_, digest, *_)] = rows(scan_licenses(documents(spark, [text])))
+    assert digest == hashlib.sha256(form.encode()).hexdigest()
+
+
 def test_further_licences_come_from_a_folder(spark, tmp_path, as_if_large):
     for name in ("House-1.0", "House-1.0-copy"):
         (tmp_path / f"{name}.txt").write_text("Use it\nas you like.")
