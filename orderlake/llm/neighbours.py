@@ -31,8 +31,11 @@ from orderlake.sources.tables import no_rows
 
 ENTRIES_PER_CELL = 32
 MAX_CENTROIDS = 1024
-ENTRIES_PER_BLOCK = 4096
-QUERIES_PER_GROUP = 1024
+# A block is one task's share of the index, within these bounds. Larger blocks mean fewer copies of
+# each query, and larger groups of queries fewer copies of each block.
+MIN_BLOCK_ENTRIES = 4096
+MAX_BLOCK_COMPONENTS = 1 << 22
+ENTRIES_PER_QUERY = 4
 
 _RESULT = "query_id long, rank int, vec_id long, score double, sample_recall double"
 _QUERY_BYTES_AT_ONCE = 1 << 16
@@ -131,14 +134,15 @@ class MultiIndex:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block in pa.table(batch).to_batches(ENTRIES_PER_BLOCK):
+                for block in pa.table(batch).to_batches(MIN_BLOCK_ENTRIES):
                     yield from best_of_all(queries, pa.table(block), k).to_batches()
 
         return _ranked(self.entries.mapInArrow(scan, HITS), k)
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """Rerank, for each `query_id` and `embedding`, the first cells to hold `visits` entries."""
-        layout = _Layout(self.codebooks, self.cell_sizes)
+        tasks = shuffle_partitions(queries.sparkSession)
+        layout = _Layout(self.codebooks, self.cell_sizes, tasks)
 
         def probes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -146,9 +150,8 @@ class MultiIndex:
                     yield layout.probes(part, visits)
 
         probe_schema = StructType([*queries.schema, *StructType.fromDDL(_Layout.PROBE)])
-        queries = queries.repartition(shuffle_partitions(queries.sparkSession), "query_id")
-        probes = store(queries.mapInArrow(probes_of, probe_schema))
-        groups = F.ceil(F.count("*") / QUERIES_PER_GROUP).alias("groups")
+        probes = store(queries.repartition(tasks, "query_id").mapInArrow(probes_of, probe_schema))
+        groups = F.ceil(F.count("*") * ENTRIES_PER_QUERY / layout.block_size).alias("groups")
         demand = side_table(probes.groupBy("block").agg(groups))
         own_group = F.pmod(F.xxhash64("query_id"), F.col("groups"))
         probes = probes.join(demand, "block").withColumn("group", own_group).drop("groups")
@@ -171,17 +174,18 @@ class _Layout:
 
     PROBE = "block long, cells array<int>"
 
-    def __init__(self, codebooks: Codebooks, cell_sizes: np.ndarray) -> None:
+    def __init__(self, codebooks: Codebooks, cell_sizes: np.ndarray, tasks: int) -> None:
         self._codebooks, self._sizes, self._starts = codebooks, cell_sizes, offsets_of(cell_sizes)
         entries = int(self._starts[-1])
-        self._block_size = math.ceil(entries / math.ceil(entries / ENTRIES_PER_BLOCK))
+        share = min(entries / tasks, MAX_BLOCK_COMPONENTS / codebooks.dimension)
+        self.block_size = math.ceil(entries / math.ceil(entries / max(MIN_BLOCK_ENTRIES, share)))
 
     def block_of_entry(self) -> Column:
         """An entry's block, from its `cell` and a place in that cell drawn from its `vec_id`."""
 
         def blocks(entries: pa.StructArray) -> pa.Array:
             cells, draws = (field.to_numpy() for field in entries.flatten())
-            return pa.array((self._starts[cells] + draws % self._sizes[cells]) // self._block_size)
+            return pa.array((self._starts[cells] + draws % self._sizes[cells]) // self.block_size)
 
         return map_slices(F.struct("cell", F.xxhash64("vec_id")), lambda: blocks, "long")
 
@@ -200,7 +204,7 @@ class _Layout:
         wanted = defaultdict(list)
         for cell in self._codebooks.traverse(query):
             if size := self._sizes.item(cell):
-                start, per_block = self._starts.item(cell), self._block_size
+                start, per_block = self._starts.item(cell), self.block_size
                 for block in range(start // per_block, (start + size - 1) // per_block + 1):
                     wanted[block].append(cell)
                 if (visits := visits - size) <= 0:

@@ -1,10 +1,13 @@
 """Score a bounded set of queries against a bounded block of vectors, and keep each query's best."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 HITS = "query_id long, vec_id long, score double, cell int"
+SCORES_AT_ONCE = 1 << 21
 
 # A matrix product may round two equal vectors' scores differently, by far less than this share.
 _ROUNDING = 1e-12
@@ -17,45 +20,62 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def best_of_all(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     """The `HITS` of each query among all of the entries."""
-    scores = as_matrix(queries["embedding"]) @ as_matrix(entries["embedding"]).T
-    return _best(scores, queries, entries, k)
+    block = _Block(entries)
+    return block.best(queries, block.all_scores, k)
 
 
 def best_in_cells(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     """The `HITS` of each query among the entries whose `cell` is one of its `cells`."""
-    entries = entries.sort_by("cell")
-    asking, vectors = as_matrix(queries["embedding"]), as_matrix(entries["embedding"])
-    wishes = queries["cells"].combine_chunks()
-    order = np.argsort(wishes.flatten().to_numpy(), kind="stable")
-    cells, firsts = np.unique(wishes.flatten().to_numpy()[order], return_index=True)
-    visitors = np.split(pc.list_parent_indices(wishes).to_numpy()[order], firsts[1:])
-
-    scores = np.full((len(asking), len(vectors)), -np.inf)
-    starts, ends = np.searchsorted(entries["cell"].to_numpy(), [cells, cells + 1])
-    for rows, start, end in zip(visitors, starts, ends):
-        scores[rows, start:end] = asking[rows] @ vectors[start:end].T
-    return _best(scores, queries, entries, k)
-
-
-def _best(scores: np.ndarray, queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` highest scores apart from its own row, with ties going to smaller ids.
-
-    The shortlist is scored again, adding components in order, so a pair's score never depends on
-    the block it was found in.
-    """
-    query_ids, ids = queries["query_id"].to_numpy(), entries["vec_id"].to_numpy()
-    asking, vectors = as_matrix(queries["embedding"]), as_matrix(entries["embedding"])
-    scores[query_ids[:, None] == ids] = -np.inf
-    last_place = max(0, len(ids) - k)
-    slack = _ROUNDING * np.abs(asking).sum(axis=1) * np.abs(vectors).max()
-    bar = np.partition(scores, last_place, axis=1)[:, last_place] - slack
-    rows, columns = np.nonzero((scores >= bar[:, None]) & (scores > -np.inf))
-
-    exact = np.zeros(len(rows))
-    for ours, theirs in zip(asking.T, vectors.T):
-        exact += ours[rows] * theirs[columns]
-    order = np.lexsort((ids[columns], -exact, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    found = entries.take(columns[best])
-    hits = [query_ids[rows[best]], found["vec_id"], exact[best], found["cell"]]
-    return pa.table(hits, ["query_id", "vec_id", "score", "cell"])
+    block = _Block(entries)
+    return block.best(queries, block.scores_in_cells, k)
+
+
+class _Block:
+    """Entries in the order of their cells."""
+
+    def __init__(self, entries: pa.Table) -> None:
+        entries = entries.sort_by("cell")
+        self._ids, self._cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
+        self._vectors = as_matrix(entries["embedding"])
+        self._largest_component = np.abs(self._vectors).max()
+
+    def all_scores(self, queries: pa.RecordBatch) -> np.ndarray:
+        return as_matrix(queries["embedding"]) @ self._vectors.T
+
+    def scores_in_cells(self, queries: pa.RecordBatch) -> np.ndarray:
+        """Each cell is scored against the queries that visit it. All else is minus infinity."""
+        asking, wishes = as_matrix(queries["embedding"]), queries["cells"].flatten().to_numpy()
+        askers = np.arange(len(queries)).repeat(queries["cells"].value_lengths())
+        order = np.argsort(wishes, kind="stable")
+        cells, firsts = np.unique(wishes[order], return_index=True)
+
+        scores = np.full((len(asking), len(self._ids)), -np.inf)
+        starts, ends = np.searchsorted(self._cells, [cells, cells + 1])
+        for rows, start, end in zip(np.split(askers[order], firsts[1:]), starts, ends):
+            scores[rows, start:end] = asking[rows] @ self._vectors[start:end].T
+        return scores
+
+    def best(
+        self, queries: pa.Table, scores_of: Callable[[pa.RecordBatch], np.ndarray], k: int
+    ) -> pa.Table:
+        """Each query's `k` highest scores apart from its own row; ties go to smaller ids."""
+        parts = queries.combine_chunks().to_batches(max(1, SCORES_AT_ONCE // len(self._ids)))
+        return pa.concat_tables(self._best_of(part, scores_of(part), k) for part in parts)
+
+    def _best_of(self, queries: pa.RecordBatch, scores: np.ndarray, k: int) -> pa.Table:
+        query_ids, asking = queries["query_id"].to_numpy(), as_matrix(queries["embedding"])
+        scores[query_ids[:, None] == self._ids] = -np.inf
+        last_place = max(0, len(self._ids) - k)
+        slack = _ROUNDING * np.abs(asking).sum(axis=1) * self._largest_component
+        bar = np.partition(scores, last_place, axis=1)[:, last_place] - slack
+        rows, columns = np.nonzero((scores >= bar[:, None]) & (scores > -np.inf))
+
+        # Adding components in order gives a pair the same score in whichever block it is found.
+        exact = np.zeros(len(rows))
+        for ours, theirs in zip(asking.T, self._vectors.T):
+            exact += ours[rows] * theirs[columns]
+        order = np.lexsort((self._ids[columns], -exact, rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        found = columns[best]
+        hits = [query_ids[rows[best]], self._ids[found], exact[best], self._cells[found]]
+        return pa.table(hits, ["query_id", "vec_id", "score", "cell"])

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from orderlake.llm import neighbours, queries
+from orderlake.llm import neighbours, queries, reranking
 from orderlake.llm.codebooks import Codebooks
 from orderlake.llm.neighbours import MultiIndex, nearest_neighbours
 from tests.compare import frame, rows
@@ -58,7 +58,10 @@ def test_recall_holds_beyond_the_sample_with_uneven_norms_and_a_crowded_cell(spa
     matrix = rng.normal(size=(3_000, 15)) * rng.lognormal(sigma=0.5, size=(3_000, 1))
     matrix[::3] = 2 * matrix[0]
     table = frame(spark, VECTOR, enumerate(matrix.tolist()))
-    with patch.multiple(neighbours, ENTRIES_PER_BLOCK=256, QUERIES_PER_GROUP=64):
+    with (
+        patch.multiple(neighbours, MIN_BLOCK_ENTRIES=100, MAX_BLOCK_COMPONENTS=15 * 256),
+        patch.object(reranking, "SCORES_AT_ONCE", 5_000),
+    ):
         asking = table.where("vec_id % 5 = 0")
         result = nearest_neighbours(table, asking, fit_rows=900, sample_queries=150)
         assert recall_of(result, dict(enumerate(matrix)), range(0, 3_000, 5)) >= 0.9
