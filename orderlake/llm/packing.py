@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.checkpoints import store
+from orderlake.llm.bpe import encode
 from orderlake.llm.numbering import with_position
 from orderlake.llm.token_counts import token_count
 from orderlake.llm.vocabulary import Vocabulary
+from orderlake.operators.skew import join_null_safe
+
+_TEXT_KEY = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -34,10 +38,29 @@ def pack_documents(
 ) -> DataFrame:
     """`pack_lengths` for the tokens of each whole `text`, followed by one end-of-text token.
 
-    A null or empty text is that one token.
+    A null or empty text is that one token. Rows also carry a `text_hash`, for `padded_sequences`.
     """
     length = token_count(F.col("text"), vocabulary) + 1
-    return pack_lengths(docs.select("doc_id", length.alias("n_tokens")), batching)
+    return _packed(_with_text_hash(docs).select(*_TEXT_KEY, length.alias("n_tokens")), batching)
+
+
+def padded_sequences(
+    docs: DataFrame,
+    packed: DataFrame,
+    vocabulary: Vocabulary,
+    end_id: int,
+    batching: Batching = Batching(),
+) -> DataFrame:
+    """The rows that `pack_documents` gave, with their `input_ids`. `end_id` is also the padding."""
+    ids, most = F.col("ids"), batching.max_length
+    texts = _with_text_hash(docs).distinct().withColumn("ids", encode(F.col("text"), vocabulary))
+    starts = F.sequence(F.lit(1), F.size(ids) + 1, F.lit(most))
+    cut = F.posexplode(F.transform(starts, lambda start: F.slice(ids, start, most)))
+    pieces = texts.select(*_TEXT_KEY, cut.alias("piece", "ids"))
+
+    padding = F.array_repeat(F.lit(end_id), F.col("padded_length") - F.size(ids))
+    joined = join_null_safe(packed, pieces, [*_TEXT_KEY, "piece"], "inner")
+    return joined.select(*packed.columns, F.concat(ids, padding).alias("input_ids"))
 
 
 def pack_lengths(lengths: DataFrame, batching: Batching = Batching()) -> DataFrame:
@@ -53,10 +76,15 @@ def pack_lengths(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
     Pieces of one bucket are dealt out by a hash of their id, so ties never depend on input order.
     Only the histogram is collected, which `max_length` bounds.
     """
-    pieces = _pieces(store(lengths.select("doc_id", "n_tokens")), batching.max_length)
+    return _packed(lengths.select("doc_id", "n_tokens"), batching)
+
+
+def _packed(lengths: DataFrame, batching: Batching) -> DataFrame:
+    """Pack rows of `n_tokens` and of the columns that identify them."""
+    pieces = _pieces(store(lengths), batching.max_length)
     histogram = dict(pieces.groupBy(F.greatest("n_tokens", F.lit(1))).count().collect())
     bucketed = pieces.select("*", F.inline(F.array(_bucket_of(histogram, batching))))
-    placed = with_position(bucketed, "bucket", batching.buckets, ["doc_id", "piece", "n_tokens"])
+    placed = with_position(bucketed, "bucket", batching.buckets, pieces.columns)
     return placed.select(
         *pieces.columns,
         "bucket",
@@ -89,12 +117,17 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return boundaries[::-1]
 
 
+def _with_text_hash(docs: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+
+
 def _pieces(lengths: DataFrame, max_length: int) -> DataFrame:
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
     length = F.least(total - F.col("first_token"), F.lit(max_length))
     start = F.posexplode(starts).alias("piece", "first_token")
-    pieces = lengths.select("doc_id", start, "n_tokens")
+    pieces = lengths.select(*lengths.drop("n_tokens").columns, start, "n_tokens")
     return pieces.withColumn("n_tokens", length)
 
 

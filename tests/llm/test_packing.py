@@ -8,10 +8,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlake.llm import queries
-from orderlake.llm.packing import Batching, optimal_boundaries, pack_documents, pack_lengths
+from orderlake.llm.packing import (
+    Batching,
+    optimal_boundaries,
+    pack_documents,
+    pack_lengths,
+    padded_sequences,
+)
 from orderlake.llm.vocabulary import read_vocabulary
 from tests.compare import bag, frame, rows
 from tests.llm import corpus
+from tests.llm.corpus import DOCUMENT, prose
 
 
 def padded_size(histogram, boundaries):
@@ -78,6 +85,23 @@ def test_a_text_without_tokens_is_its_end_token(spark):
     assert dict(rows(packed.select("doc_id", "n_tokens"))) == {0: 1, 1: 1, 2: 3}
 
 
+def test_the_padded_sequences_spell_every_row_and_its_end(spark):
+    given = [(1, None), (None, "a b c d"), (2, "a b c d e"), (2, "a b c d e"), (2, prose(30, 0))]
+    docs, vocabulary, batching = frame(spark, DOCUMENT, given), read_vocabulary(), Batching(4, 8, 1)
+    [(marker, end_id)] = vocabulary.special.items()
+    packed = pack_documents(docs, vocabulary, batching)
+    sequences = padded_sequences(docs, packed, vocabulary, end_id, batching)
+    assert bag(sequences.drop("input_ids")) == bag(packed)
+
+    spelled = defaultdict(dict)
+    for row in sequences.orderBy("piece").collect():
+        own, padding = row.input_ids[: row.n_tokens], row.input_ids[row.n_tokens :]
+        assert padding == [end_id] * (row.padded_length - row.n_tokens)
+        spelled[row.text_hash][row.piece] = b"".join(vocabulary.spellings[each] for each in own)
+    expected = {(text or "").encode() + marker for _, text in given}
+    assert {b"".join(pieces.values()) for pieces in spelled.values()} == expected
+
+
 def test_a_budget_below_the_longest_sequence_is_refused():
     with pytest.raises(ValueError, match="budget"):
         Batching(max_length=100, token_budget=99)
