@@ -63,7 +63,7 @@ def is_local(master: str) -> bool:
 def allow_local_trial(spark: SparkSession) -> None:
     """Give a single-machine session a temporary checkpoint folder if it names none.
 
-    Only the command line and the ready-made queries do this. On a cluster it has no effect.
+    Only entry points do this, such as the command line. On a cluster it has no effect.
     """
     context = spark.sparkContext
     has_folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
