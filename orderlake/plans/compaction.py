@@ -60,9 +60,11 @@ def compact_increments(lake: Lake, location: str | None = None) -> None:
 def all_increments(lake: Lake, location: str) -> list[OrderFeed]:
     """Everything that landed in a folder, each line once: the compacted table and the other files.
 
-    A table of increments stands for itself alone.
+    Naming the compacted table means the lake's own folder. Any other table stands for itself alone.
     """
     _publish_compaction(lake)
+    if location.rstrip("/") == lake.compact_increments.path:
+        location = lake.raw.increments
     if not (is_text_folder(location) and lake.compact_increments.exists()):
         return [increment_feed(lake.spark, location)]
     keys, lines = _not_compacted(lake, location)

@@ -213,8 +213,16 @@ def test_compacted_increments_double_nothing_and_can_replace_the_files(raw_lake)
     stored = compacted.read().select("landing_date", "malformed_text")
     assert bag(stored) == {(date(2024, 3, 1), None): 6, (None, "cut off {"): 1}
     assert len(data_files(compacted.path)) == 2
+    shop.deliver(raw_lake.raw.increments, "since.json", [Order("since")])
     load.rebuild(raw_lake, replace(raw_lake.raw, increments=compacted.path))
-    shop.assert_fact_of(raw_lake.fact.read(), shop.HISTORY)
+    shop.assert_fact_of(raw_lake.fact.read(), [*shop.HISTORY, Order("since")])
+
+
+def test_files_of_one_name_in_two_folders_are_both_compacted(lake):
+    for sender in ("north", "south"):
+        path = shop.deliver(lake.raw.increments, f"{sender}/orders.json", [Order(sender)])
+        compaction.compact_increments(lake, path)
+    assert bag(lake.compact_increments.read().select("order_id")) == bag([("north",), ("south",)])
 
 
 def test_compacting_only_a_new_file_keeps_the_rest_of_its_day(raw_lake):
