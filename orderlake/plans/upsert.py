@@ -77,14 +77,8 @@ def finish_interrupted_upsert(lake: Lake) -> None:
 
 
 def _prepare(lake: Lake, batch: DataFrame, run_id: str, policy: Policy) -> _Prepared:
-    typed = OrderFeed(batch).orders(lake.fact.extras())
-    (batch, size), _ = run_together(
-        lake.spark, lambda: materialize_measured(typed, size=F.count("*")), lake.order_index.prepare
-    )
-    ids, hot_ids = run_together(
-        lake.spark,
-        lambda: KeySet.of(valid_versions(batch, policy), "order_id"),
-        lambda: skew.hot_keys(batch, "order_id") if size["size"] >= skew.MIN_HOT_ROWS else [],
+    (batch, ids, hot_ids), _ = run_together(
+        lake.spark, lambda: _take_in(lake, batch, policy), lake.order_index.prepare
     )
     stored = OrderFeed(ids.matching(_orders_on(lake, lake.order_index.days_holding(ids)))).orders()
     contenders = batch.withColumn("stored", F.lit(False)).unionByName(
@@ -103,6 +97,18 @@ def _prepare(lake: Lake, batch: DataFrame, run_id: str, policy: Policy) -> _Prep
     return prepared
 
 
+def _take_in(lake: Lake, batch: DataFrame, policy: Policy) -> tuple[DataFrame, KeySet, list]:
+    """The batch, typed and read once; the ids of its valid rows; and its hot ids."""
+    typed = OrderFeed(batch).orders(lake.fact.extras())
+    orders, measured = materialize_measured(typed, size=F.count("*"))
+    ids, hot_ids = run_together(
+        lake.spark,
+        lambda: KeySet.of(valid_versions(orders, policy), "order_id"),
+        lambda: skew.hot_keys(orders, "order_id") if measured["size"] >= skew.MIN_HOT_ROWS else [],
+    )
+    return orders, ids, hot_ids
+
+
 def _orders_on(lake: Lake, days: set[Day]) -> DataFrame:
     return pack_extras(lake.fact.read_days(days), lake.fact.extras())
 
