@@ -127,7 +127,8 @@ class _BlockParser(HTMLParser):
                 self._end_block()
             self._pieces.append(" ")
             self._after_break = True
-        if tag in _BLOCKS:
+        # A block inside something unseen does not end the visible paragraph around that.
+        if tag in _BLOCKS and (not self._unseen or self._open_blocks[-1].claim == "unseen"):
             self._end_block()
             while (last := self._open_blocks[-1].tag) == "p" or tag in _ENDED_BY.get(last, ()):
                 self.handle_endtag(last)

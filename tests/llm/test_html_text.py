@@ -34,6 +34,7 @@ STORY_TEXT = "\n\n".join(["Title", "Lead.", FIRST, "Part", "Short.", SECOND, "On
         f"<nav>{LINKS}<article>{STORY}</article><a href='cut off",
         f"<main><p>{OTHER}<article>{STORY}<article>{OTHER}</article></article><article>{OTHER}",
         f"<div>{STORY}</div><div>{LINKS}<article>Read this one too</article></div>",
+        f"<article><p hidden>{OTHER}{STORY}<noscript><p>{OTHER}</p></noscript></article>",
         f"<div role=banner>{OTHER}</div><article class='post has-comments tag-cookies'>{STORY}",
         f"<article>{STORY}<div class='ad-slot'>{OTHER}</div><p hidden>{OTHER}</p>{LINKS}</article>",
     ],
