@@ -45,22 +45,15 @@ def pack_documents(
 
 
 def padded_sequences(
-    docs: DataFrame,
-    packed: DataFrame,
-    vocabulary: Vocabulary,
-    end_id: int,
-    batching: Batching = Batching(),
+    docs: DataFrame, packed: DataFrame, vocabulary: Vocabulary, end_id: int
 ) -> DataFrame:
     """The rows that `pack_documents` gave, with their `input_ids`. `end_id` is also the padding."""
-    ids, most = F.col("ids"), batching.max_length
-    texts = _with_text_hash(docs).distinct().withColumn("ids", encode(F.col("text"), vocabulary))
-    starts = F.sequence(F.lit(1), F.size(ids) + 1, F.lit(most))
-    cut = F.posexplode(F.transform(starts, lambda start: F.slice(ids, start, most)))
-    pieces = texts.select(*_TEXT_KEY, cut.alias("piece", "ids"))
-
-    padding = F.array_repeat(F.lit(end_id), F.col("padded_length") - F.size(ids))
-    joined = join_null_safe(packed, pieces, [*_TEXT_KEY, "piece"], "inner")
-    return joined.select(*packed.columns, F.concat(ids, padding).alias("input_ids"))
+    ids = encode(F.col("text"), vocabulary).alias("ids")
+    encoded = _with_text_hash(docs).distinct().select(*_TEXT_KEY, ids)
+    piece = F.slice("ids", (F.col("first_token") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    padding = F.array_repeat(F.lit(end_id), F.col("padded_length") - F.size(piece))
+    joined = join_null_safe(packed, encoded, _TEXT_KEY, "inner")
+    return joined.select(*packed.columns, F.concat(piece, padding).alias("input_ids"))
 
 
 def pack_lengths(lengths: DataFrame, batching: Batching = Batching()) -> DataFrame:
