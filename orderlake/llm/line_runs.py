@@ -53,10 +53,7 @@ class LineRuns:
     ) -> None:
         self.spark, self.folder = spark, folder
         self._manifest = _Manifest(min_documents, buckets or shuffle_partitions(spark))
-        if manifests := files.matching_paths(spark, folder, "manifest-*.json"):
-            self._manifest = _Manifest(**files.read_marker(spark, max(manifests)))
-        if self._manifest.min_documents != min_documents:
-            raise ValueError(f"{folder} counts up to {self._manifest.min_documents} documents.")
+        self._refresh()
 
     @property
     def runs(self) -> list[Run]:
@@ -69,6 +66,7 @@ class LineRuns:
         A document must come in one batch only. Lines that a run already knows to be common, with
         a keeper that the batch does not outrank, are left out of the batch's own run.
         """
+        self._refresh()
         if batch_id in self._manifest.batch_ids:
             return
         news = lines.groupBy(*LINE_HASH).agg(
@@ -89,8 +87,16 @@ class LineRuns:
 
     def common_lines(self) -> DataFrame:
         """The `LINE_HASH` of each common line, and its `keeper`: the largest id that holds it."""
+        self._refresh()
         return self._common(self._merged(self.runs)).select(*LINE_HASH, "keeper")
 
+    def _refresh(self) -> None:
+        if manifests := files.matching_paths(self.spark, self.folder, "manifest-*.json"):
+            latest = _Manifest(**files.read_marker(self.spark, max(manifests)))
+            if latest.min_documents != self._manifest.min_documents:
+                raise ValueError(f"{self.folder} counts up to {latest.min_documents} documents.")
+            self._manifest = latest
+
     def _common(self, entries: DataFrame) -> DataFrame:
         return entries.where(F.col("documents") >= self._manifest.min_documents)
 
