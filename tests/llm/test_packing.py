@@ -90,7 +90,7 @@ def test_the_padded_sequences_spell_every_row_and_its_end(spark):
     docs, vocabulary, batching = frame(spark, DOCUMENT, given), read_vocabulary(), Batching(4, 8, 1)
     [(marker, end_id)] = vocabulary.special.items()
     packed = pack_documents(docs, vocabulary, batching)
-    sequences = padded_sequences(docs, packed, vocabulary, end_id, batching)
+    sequences = padded_sequences(docs, packed, vocabulary, end_id)
     assert bag(sequences.drop("input_ids")) == bag(packed)
 
     spelled = defaultdict(dict)
