@@ -6,10 +6,16 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import Literal
 
-Region = Literal["article", "boilerplate", "unmarked"]
+from orderlake.llm.html_markup import (
+    HEADINGS,
+    LANDMARKS,
+    Element,
+    claim_of,
+    read_heading,
+    settle_place,
+)
 
-# What may stand for a page's article, from the most to the least telling.
-_LANDMARKS = ("headed article", "article", "main")
+Region = Literal["article", "boilerplate", "unmarked"]
 
 # HTML elements by how they affect text. Those not listed as blocks run on within a line.
 _BLOCKS = frozenset(
@@ -18,52 +24,16 @@ _BLOCKS = frozenset(
     p pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video""".split()
-)
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose end tag may be left out, by the start tags that end them.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}} | {
     cell: {"td", "th", "tr"} for cell in ("td", "th")
 }
 
-# Elements, ARIA roles, and words in classes or ids that mark the furniture around an article.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer header menu nav search".split())
-_BOILERPLATE_ROLES = frozenset(
-    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
-    search""".split()
-)
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright foot footer gdpr header login masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo promotion rail recommended
-    related replies reply respond responses share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-# Classes such as "has-sidebar" or "tag-cookies" describe an element without naming it.
-_DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OPENS_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read numbers of thousands of digits.
 _HUGE_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(eq=False)
-class Element:
-    """An element, and the characters of the page's visible text at which it starts and ends."""
-
-    tag: str
-    parent: "Element | None"
-    claim: Literal["article", "main", "boilerplate", "suspect", "unseen"] | None
-    start: int
-    end: int = 0
-    holds_headline: bool = False
-    # One of the landmarks, "boilerplate" or "unmarked".
-    place: str = "unmarked"
-
-
 @dataclass(eq=False)
 class Block:
     """Text without a break in it, the share of it in links, and the elements it lies in.
@@ -97,8 +67,8 @@ def _settle_regions(candidates: list[Block]) -> None:
         return sum(len(block.text) * (1 - block.link_density) for block in blocks)
 
     chosen, region = candidates, "unmarked"
-    for width in range(len(_LANDMARKS), 0, -1):
-        inside = [block for block in candidates if block.inner.place in _LANDMARKS[:width]]
+    for width in range(len(LANDMARKS), 0, -1):
+        inside = [block for block in candidates if block.inner.place in LANDMARKS[:width]]
         has_headline = any(block.element.tag == "h1" for block in inside)
         if has_headline or 3 * size(inside) > size(candidates):
             chosen, region = inside, "article"
@@ -112,7 +82,7 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._elements = [Element("html", None, None, 0)]
+        self._elements = [Element("html", {}, None, None, 0)]
         self._open, self._open_blocks = self._elements.copy(), self._elements.copy()
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -137,7 +107,8 @@ class _BlockParser(HTMLParser):
         attributes = dict(attrs)
         if tag == "a" and "href" not in attributes:
             return
-        element = Element(tag, self._open[-1], _claim(tag, attributes), self._characters)
+        claim = claim_of(tag, attributes)
+        element = Element(tag, attributes, self._open[-1], claim, self._characters)
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -178,7 +149,7 @@ class _BlockParser(HTMLParser):
         while self._open:
             self._pop()
         for element in self._elements[1:]:
-            element.place = _place(element, self._characters)
+            settle_place(element, self._characters)
 
     def _pop(self) -> Element:
         element = self._open[-1]
@@ -190,8 +161,9 @@ class _BlockParser(HTMLParser):
         self._open_tags[element.tag] -= 1
         self._unseen -= element.claim == "unseen"
         element.end = self._characters
-        if element.parent and (element.holds_headline or element.tag == "h1"):
-            element.parent.holds_headline = True
+        if element.parent and (element.holds_heading or element.tag in HEADINGS):
+            element.parent.holds_heading = True
+            element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
         return element
 
     def _end_block(self) -> None:
@@ -200,48 +172,7 @@ class _BlockParser(HTMLParser):
             element, depth = self._open_blocks[-1], len(self._open_blocks)
             self.blocks.append(Block(text, links, element, self._inner, depth, self._shared_depth))
             self._shared_depth = depth
+            if element.tag in HEADINGS:
+                read_heading(text, element, self._inner)
         self._pieces.clear()
         self._block_start, self._link_characters = self._characters, 0
-
-
-def _claim(tag: str, attributes: dict[str, str | None]) -> str | None:
-    """What an element says of itself. A form or a telling name only makes it a suspect."""
-    role, style = attributes.get("role"), attributes.get("style")
-    if tag in _UNSEEN or "hidden" in attributes or (style and _HIDDEN_STYLE.search(style)):
-        return None if tag in ("html", "body") else "unseen"
-    if tag == "main" or role == "main":
-        return "main"
-    if tag in _BOILERPLATE_TAGS or role in _BOILERPLATE_ROLES:
-        return "boilerplate"
-    if tag == "form" or (attributes and tag not in ("html", "body") and _is_named_so(attributes)):
-        return "suspect"
-    if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-        return "article"
-    return None
-
-
-def _is_named_so(attributes: dict[str, str | None]) -> bool:
-    names = _DESCRIPTIVE.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-    return not _BOILERPLATE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
-
-
-def _place(element: Element, page_characters: int) -> str:
-    """An element's `place`, given those of the elements around it."""
-    parent, claim = element.parent, element.claim
-    # What holds the headline and most of the page is no furniture, whatever it is named or lies in.
-    is_major = element.holds_headline and 2 * (element.end - element.start) > page_characters
-    if claim == "boilerplate" or (claim == "suspect" and not is_major):
-        return "boilerplate"
-    if claim == "main" and parent.place not in _LANDMARKS:
-        return "main"
-    if claim == "article" and parent.place == "headed article":
-        # An article within the article is a comment on it, or a teaser for another.
-        is_aside = element.tag == "article" and not element.holds_headline
-        return "boilerplate" if is_aside else parent.place
-    if claim == "article" and (is_major or parent.place != "boilerplate"):
-        return "headed article" if element.holds_headline else "article"
-    # The headline belongs to the article even where it stands in the article's header.
-    in_header = parent.place == "boilerplate" and parent.tag in ("header", "div")
-    if element.tag == "h1" and in_header and parent.parent.place in _LANDMARKS:
-        return parent.parent.place
-    return parent.place

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from orderlake.llm.batches import map_slices, readable
-from orderlake.llm.html_blocks import HEADINGS, Block, split_blocks
+from orderlake.llm.html_blocks import Block, split_blocks
+from orderlake.llm.html_markup import HEADINGS
 from orderlake.llm.stop_words import STOP_WORDS
 
 Label = Literal["good", "bad", "likely", "unclear"]

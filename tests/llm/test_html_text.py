@@ -43,6 +43,63 @@ def test_the_story_is_found_in_any_layout(page):
     assert page_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<section id=side-effects><h2>Side effects</h2><p>{SECOND}</section>",
+        f"<h2 id=side-effects>Side effects</h2><p>{SECOND}",
+        f"<h2><span id=Side_effects>Side effects</span></h2><p>{SECOND}",
+        f"<h2 class=section-header>Side effects</h2><p>{SECOND}",
+        f"<section><header><h2>Side effects</h2></header><p>{SECOND}</section>",
+        f"<h2>Side effects</h2><p id=4ad2><span class=css-ad3f>{SECOND}</span>",
+    ],
+    ids=["section id", "heading id", "span id", "heading class", "header", "generated names"],
+)
+def test_a_part_whose_name_only_sounds_like_furniture_stays(part):
+    page = f"<article><h1>Title</h1><p>{FIRST}</p>{part}</article>"
+    assert page_text(page) == f"Title\n\n{FIRST}\n\nSide effects\n\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><header><div><hgroup><h1>Title</h1></hgroup><p>Date</div></header><p>{story}",
+        "<article><h1 class=article-header>Title</h1><p>{story}",
+        "<h1>Title</h1><div class=content-sidebar-wrap><p>{story}<div class=sidebar>{other}",
+        "<form id=page><div><h2>Title</h2><p>{story}</div></form>",
+        "<div class=layout-sidebar><article><h2>Title</h2><p>{story}</article><aside>{other}",
+        "<div class='post comments-open'><h1>Title</h1><p>{story}</div><aside>{other}{other}",
+    ],
+)
+def test_no_wrapper_hides_the_story_or_its_title(layout):
+    assert page_text(layout.format(story=FIRST, other=OTHER)) == f"Title\n\n{FIRST}"
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<span class=advert>Buy now</span>",
+        "<ins class=adsbygoogle>Buy now</ins>",
+        "<a href=#top aria-hidden=true>#</a>",
+        "<div itemprop=comment><p>{other}</div>",
+        "<ol class=commentlist><li>{other}</ol><div id=disqus_thread>{other}</div>",
+        "<div><h3>3 Comments</h3><div><p>{other}</div></div>",
+        "<div id=comments><h1>Comments</h1><p>{other}</div>",
+        "<section id=cookie-notice><h2>Cookie notice</h2><p>{other}</section>",
+        "<section id=sponsored-content><h2>Sponsored content</h2><p>{other}</section>",
+        "<section id=side-effects class=sidebar><h2>Side effects</h2><p>{other}</section>",
+    ],
+)
+def test_furniture_inside_the_article_goes(furniture):
+    page = f"<article><h1>Title</h1><p>{FIRST}{furniture.format(other=OTHER)}<p>{SECOND}</article>"
+    assert page_text(page) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    for opening in ("<form>", "<div class=sidebar><h2>About</h2>", "<div><h2>Comments</h2>"):
+        assert page_text(f"{opening}<p>{OTHER}") == ""
+
+
 def test_short_blocks_inherit_from_their_neighbours():
     page = f"{LINKS}<p>Between menus</p>{LINKS}<p>{FIRST}<div>Between prose</div><p>{SECOND}"
     assert page_text(page) == f"{FIRST}\n\nBetween prose\n\n{SECOND}"
@@ -77,6 +134,7 @@ def test_no_markup_is_too_broken_or_too_deep():
     pieces += ["<![x", "<!--", "<?", "&#", '"', "word"]
     for _ in range(3_000):
         page_text(" ".join(rng.choices([*pieces, "<header>", "<h1>", "<article>"], k=12)))
+        page_text(" ".join(rng.choices([*pieces, "<section id=side>", "<h2>", "side"], k=12)))
     assert page_text(f"<article>&#{'9' * 5_000};") == "\ufffd"
     assert page_text("<div><b>" * 50_000 + FIRST + "</i>" * 50_000) == FIRST
     for unfinished in ("<a ", "<!--", "<![", "</", "<?"):
