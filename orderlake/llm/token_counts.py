@@ -3,6 +3,9 @@
 The distinct pre-tokens of a batch lie end to end in one array of symbols. In each step, all of
 them apply their own lowest-ranked pair at once, and those with no pair left drop out. What
 survives is counted; no list of ids is ever built.
+
+A sequence is cut in two wherever no merge can cross any more. So a very long pre-token soon falls
+into short sequences, where it would otherwise take one pass for each rank that it holds.
 """
 
 import numpy as np
@@ -34,9 +37,10 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary, splitter: Splitter) -> None:
         self._splitter = splitter
         self._symbol_count = len(vocabulary.ids)
-        self._ranks = pd.Index(self._pair_keys(*vocabulary.merges.T))
-        # A pair that is not found gets rank -1, and so the last of these.
-        self._results = np.array([*range(BYTE_SYMBOLS, self._symbol_count), _NO_MERGE], np.int32)
+        self._joinable = pd.Index(self._joinable_pairs(vocabulary.merges))
+        # A pair that is not found gets place -1, and so the last of these.
+        self._results = np.full(len(self._joinable) + 1, _NO_MERGE, np.int32)
+        self._results[: len(vocabulary.merges)] = np.arange(BYTE_SYMBOLS, self._symbol_count)
         self._special = pa.array(vocabulary.special.keys(), pa.large_binary())
 
     def count(self, texts: pa.Array) -> pa.Array:
@@ -48,27 +52,41 @@ class TokenCounter:
 
     def _survivors(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """How many symbols each sequence of bytes has left after all merges."""
-        symbols, lengths = data.astype(np.int32), np.diff(offsets)
-        counts, unfinished = lengths.copy(), np.arange(len(lengths))
-        while len(unfinished):
-            ends = np.cumsum(lengths)
-            starts = ends - lengths
-            pairs = self._pair_keys(symbols, np.roll(symbols, -1))
-            results = self._results[self._ranks.get_indexer(pairs)]
-            results[ends - 1] = _NO_MERGE
-
-            lowest = np.minimum.reduceat(results, starts)
-            merging = lowest != _NO_MERGE
-            stays = np.repeat(merging, lengths)
-            places = _without_overlaps(np.flatnonzero(stays & (results == lowest.repeat(lengths))))
-            symbols[places] = results[places]
-            stays[places + 1] = False
-
-            symbols, unfinished = symbols[stays], unfinished[merging]
-            lengths = np.add.reduceat(stays, starts, dtype=np.int64)[merging]
-            counts[unfinished] = lengths
+        symbols, counts = data.astype(np.int32), np.diff(offsets)
+        owners = np.arange(len(counts), dtype=np.int32).repeat(counts)
+        is_last = np.zeros(len(symbols), bool)
+        is_last[offsets[1:] - 1] = True
+        while len(symbols):
+            found = self._joinable.get_indexer(self._pair_keys(symbols, np.roll(symbols, -1)))
+            is_last |= found < 0
+            results = np.where(is_last, _NO_MERGE, self._results[found])
+
+            ends = np.flatnonzero(is_last) + 1
+            lengths = np.diff(ends, prepend=0)
+            lowest = np.minimum.reduceat(results, ends - lengths).repeat(lengths)
+            stays = lowest != _NO_MERGE
+            places = _without_overlaps(np.flatnonzero(stays & (results == lowest)))
+            symbols[places + 1] = results[places]
+            stays[places] = False
+
+            np.subtract.at(counts, owners[places], 1)
+            symbols, owners, is_last = symbols[stays], owners[stays], is_last[stays]
         return counts
 
+    def _joinable_pairs(self, merges: np.ndarray) -> np.ndarray:
+        """The merges by rank, then every pair that meets earlier at a border which one crosses.
+
+        Those are found by taking the two sides of each merge apart, the later symbol first.
+        """
+        left, right = merges.T
+        keys = [self._pair_keys(left, right)]
+        while (has_parts := np.maximum(left, right) >= BYTE_SYMBOLS).any():
+            left, right = left[has_parts], right[has_parts]
+            first, second = merges[np.maximum(left, right) - BYTE_SYMBOLS].T
+            left, right = np.where(left > right, [second, right], [left, first])
+            keys.append(self._pair_keys(left, right))
+        return pd.unique(np.concatenate(keys))
+
     def _pair_keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.astype(np.int64) * self._symbol_count + right
 

@@ -5,15 +5,17 @@ import itertools
 import json
 import os
 import random
+import string
 import struct
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlake.llm import bpe, queries
+from orderlake.llm import bpe, queries, token_counts
 from orderlake.llm.batches import slices
 from orderlake.llm.pretokens import splitter_for
 from orderlake.llm.token_counts import TokenCounter, token_count
@@ -72,6 +74,16 @@ def test_very_long_pre_tokens_and_runs_of_one_byte_are_exact(vocabulary, library
     assert_kernels_agree(vocabulary, library, [letters, *runs])
 
 
+def test_a_long_pre_token_is_counted_in_few_steps(vocabulary, library):
+    letters = "".join(random.Random(2).choices(string.ascii_lowercase, k=20_000))
+    counter = TokenCounter(vocabulary, splitter_for(vocabulary.special))
+    choose = token_counts._without_overlaps
+    with patch.object(token_counts, "_without_overlaps", wraps=choose) as step:
+        counts = counter.count(pa.array([letters])).to_pylist()
+    assert counts == [len(library_ids(library, [letters])[0])]
+    assert step.call_count < 200
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_any_order_of_merges_is_followed(tokenizer_file, tmp_path, seed):
     """Random merges over two letters overlap a lot, and some of their tokens can never arise."""
