@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import commands
 from orderlake.lake import Lake
@@ -109,18 +109,30 @@ _LAKE_COMMANDS: dict[Callable[[Lake, Namespace], object], Sequence[_Argument]] =
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A job that fails raises, so the process ends with an error status."""
     args = _parser().parse_args(arguments)
-    spark = build_session(args.master, dict(args.conf))
-    allow_local_trial(spark)
+    spark = start_session(args)
     if args.command == "query":
         _emit(QUERIES[args.name](spark, args.folder), args)
     else:
         _emit(args.run(Lake(spark, args.lake), args), args)
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="orderlake", description=__doc__)
+def session_parser(program: str, description: str) -> ArgumentParser:
+    """A parser with the options that `start_session` reads."""
+    parser = ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="such as local[8]; leave out under spark-submit")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    return parser
+
+
+def start_session(args: Namespace) -> SparkSession:
+    """The session that a command line asks for."""
+    spark = build_session(args.master, dict(args.conf))
+    allow_local_trial(spark)
+    return spark
+
+
+def _parser() -> ArgumentParser:
+    parser = session_parser("orderlake", __doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add_command(name: str, purpose: str, *arguments: _Argument) -> ArgumentParser:
