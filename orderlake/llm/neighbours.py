@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,8 +27,11 @@ from orderlake.llm.codebooks import Codebooks
 from orderlake.llm.reranking import HITS, as_matrix, best_in_cells, best_of_all
 from orderlake.llm.side_tables import side_table
 from orderlake.session import shuffle_partitions
+from orderlake.sources import files
 from orderlake.sources.tables import no_rows
 
+FIT_ROWS = 32_768
+SAMPLE_QUERIES = 256
 ENTRIES_PER_CELL = 32
 MAX_CENTROIDS = 1024
 # A block is one task's share of the index, within these bounds. Larger blocks mean fewer copies of
@@ -53,8 +56,8 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     recall: float = 0.95,
-    fit_rows: int = 32_768,
-    sample_queries: int = 256,
+    fit_rows: int = FIT_ROWS,
+    sample_queries: int = SAMPLE_QUERIES,
 ) -> DataFrame:
     """Each query's `k` nearest vectors found, other than that of its own id.
 
@@ -67,15 +70,9 @@ def nearest_neighbours(
     component, or is not of the most common length. Of rows that share an id the greatest vector
     counts. Other columns are ignored. With no vectors or no queries the result is empty.
     """
-    nothing = no_rows(vectors.sparkSession, StructType.fromDDL(_RESULT))
     if (index := MultiIndex.build(vectors, fit_rows)) is None:
-        return nothing
-    queries = _usable(queries).where(F.size("embedding") == index.codebooks.dimension)
-    queries, size = store_measured(queries.toDF("query_id", "embedding"), queries=F.count("*"))
-    if not size["queries"]:
-        return nothing
-    effort = index.effort_for(_sample(queries, size["queries"], sample_queries), k, recall)
-    return index.search(queries, k, effort.visits).withColumn("sample_recall", F.lit(effort.recall))
+        return no_rows(vectors.sparkSession, StructType.fromDDL(_RESULT))
+    return index.nearest(queries, k, recall, sample_queries)
 
 
 @dataclass(frozen=True, eq=False)
@@ -105,12 +102,41 @@ class MultiIndex:
             return pa.array(codebooks.cells_of(as_matrix(embeddings)))
 
         cell = map_slices(F.col("embedding"), lambda: cells_of, "int")
-        entries = store(vectors.withColumn("cell", cell))
+        return cls._of(codebooks, store(vectors.withColumn("cell", cell)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "MultiIndex":
+        """The index that `save` put in `folder`."""
+        if (halves := files.read_marker(spark, f"{folder}/codebooks.json")) is None:
+            raise FileNotFoundError(f"There is no complete index at {folder}.")
+        codebooks = Codebooks(np.array(halves["first"]), np.array(halves["second"]))
+        return cls._of(codebooks, spark.read.parquet(f"{folder}/entries"))
+
+    @classmethod
+    def _of(cls, codebooks: Codebooks, entries: DataFrame) -> "MultiIndex":
         counts = entries.groupBy("cell").count().toArrow()
         cell_sizes = np.zeros(codebooks.cell_count, np.int64)
         cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
         return cls(codebooks, entries, cell_sizes)
 
+    def save(self, folder: str) -> None:
+        """Keep the index in a new folder. It is complete once its codebooks are there."""
+        self.entries.write.parquet(f"{folder}/entries")
+        halves = {"first": self.codebooks.first.tolist(), "second": self.codebooks.second.tolist()}
+        files.write_marker(self.entries.sparkSession, f"{folder}/codebooks.json", halves)
+
+    def nearest(
+        self, queries: DataFrame, k: int, recall: float, sample_queries: int = SAMPLE_QUERIES
+    ) -> DataFrame:
+        """The `nearest_neighbours` of the queries among the indexed vectors."""
+        queries = _usable(queries).where(F.size("embedding") == self.codebooks.dimension)
+        queries, size = store_measured(queries.toDF("query_id", "embedding"), queries=F.count("*"))
+        if not size["queries"]:
+            return no_rows(queries.sparkSession, StructType.fromDDL(_RESULT))
+        effort = self.effort_for(_sample(queries, size["queries"], sample_queries), k, recall)
+        hits = self.search(queries, k, effort.visits)
+        return hits.withColumn("sample_recall", F.lit(effort.recall))
+
     def effort_for(self, queries: pa.Table, k: int, recall: float) -> Effort:
         """The least effort with which a few queries find the share `recall` of their true best."""
         true_cells: defaultdict[int, Counter[int]] = defaultdict(Counter)

@@ -104,6 +104,13 @@ def shard_manifest(docs: DataFrame, maps: ShardMaps, shards: int) -> DataFrame:
     return with_position(placed, "shard", shards, ["doc_id", "text_hash"])
 
 
+def shard_documents(docs: DataFrame, maps: ShardMaps, shards: int, path: str) -> ShardMap:
+    """Rebalance `maps` for the documents, `write_shards` by the new map, and return that."""
+    shard_map = maps.rebalance(store(shard_records(docs)), shards)
+    write_shards(docs, shard_map, path)
+    return shard_map
+
+
 def write_shards(docs: DataFrame, shard_map: ShardMap, path: str) -> None:
     """Write the documents to the new Parquet folder `path`, with a subfolder per shard.
 
