@@ -141,6 +141,8 @@ _NAMES = {
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 _VERBS = ("licensed", "released", "distributed", "available")
 _ARTICLES = ("", "the", "a")
+# SPDX tags of the GNU licences also say whether later versions apply. The named one is reported.
+_GNU_ENDINGS = ("", "-only", "-or-later")
 
 
 def wordings() -> Iterator[tuple[str, str]]:
@@ -150,7 +152,8 @@ def wordings() -> Iterator[tuple[str, str]]:
     yield "Apache-2.0", _HEADERS["Apache-2.0"] + _REST_OF_APACHE_HEADER
     for license_id, long_names in _NAMES.items():
         names = (license_id, f"{license_id} License", *long_names)
-        yield license_id, f"SPDX-License-Identifier: {license_id}"
+        for ending in _GNU_ENDINGS if "GPL" in license_id else ("",):
+            yield license_id, f"SPDX-License-Identifier: {license_id}{ending}"
         for subject, verb, article, name in product(_SUBJECTS, _VERBS, _ARTICLES, names):
             yield license_id, f"{subject} {verb} under {article} {name}."
         if license_id in _TEXTS:

@@ -53,6 +53,12 @@ def test_lines_and_paragraphs_are_found_anywhere_in_a_long_text(spark):
     ]
 
 
+def test_gnu_tags_are_known_with_any_ending(spark):
+    tags = {"GPL-2.0-only": "GPL-2.0", "GPL-2.0+": "GPL-2.0", "AGPL-3.0-or-later": "AGPL-3.0"}
+    texts = [f"// SPDX-License-Identifier: {tag}\nint main;" for tag in tags]
+    assert findings(spark, texts) == [(None, [name]) for name in tags.values()]
+
+
 def test_every_built_in_wording_stands_for_one_licence(spark):
     names, texts = zip(*known_licenses.wordings())
     assert tuple(name for name, _ in findings(spark, texts)) == names
