@@ -36,7 +36,7 @@ def format_instant(instant: Column) -> Column:
     """The inverse of `parse_instant`; fractions of a second are cut off."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     utc_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
-    return F.concat(F.translate(utc_clock.cast("string"), " ", "T"), F.lit("Z"))
+    return F.concat(F.replace(utc_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def from_utc_clock(clock: Column) -> Column:

@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
+from orderlake.operators.slim import clustered_orders
 from orderlake.sources.bucketed import BucketedTable
 from orderlake.sources.order_index import OrderIndex
 from orderlake.sources.tables import (
@@ -93,3 +94,7 @@ class Lake:
 
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
+
+    def replace_fact(self, orders: DataFrame, has_increments: bool = False) -> None:
+        """Make cleaned orders the whole fact. Derived columns are worked out after the shuffle."""
+        self.fact.replace_clustered(clustered_orders(self.fact, orders), has_increments)

@@ -12,6 +12,7 @@ from orderlake.operators.conform import with_fact_columns, with_order_time
 from orderlake.operators.extras import carried_columns, order_of_extras
 from orderlake.operators.key_set import KeySet
 from orderlake.operators.skew import hot_keys
+from orderlake.operators.slim import restored, slim_keys, slimmed
 from orderlake.operators.validate import DEFAULT, Policy, passing
 from orderlake.operators.versions import (
     FINALIST,
@@ -21,7 +22,7 @@ from orderlake.operators.versions import (
     flag_in_pieces,
     greatest_by,
 )
-from orderlake.sources.tables import parquet_writer
+from orderlake.sources.tables import DAY_COLUMNS, parquet_writer
 
 # Time decides which version is newer. The rest breaks ties, so arrival order never matters.
 VERSION_ORDER = (
@@ -107,7 +108,9 @@ def store_outcomes(
     """`classify` in one pass, into a Parquet table from which each output reads only its share."""
     spark, outcome = orders.sparkSession, F.col("outcome")
     judged, order = _judged(orders, policy, tie_break)
-    ranked = _with_outcome(flag_in_pieces(judged, "order_id", order, "_newest", hot_ids), policy)
+    order = slim_keys(order)
+    flagged = flag_in_pieces(slimmed(judged), "order_id", order, "_newest", hot_ids)
+    ranked = slimmed(_with_outcome(restored(flagged), policy)).drop(*DAY_COLUMNS)
     counted, observation = observe(ranked, outcome_counters())
     provisional = F.when(is_kept() & F.col(FINALIST).isNotNull(), _IN_FINALS).otherwise(outcome)
     path = work_folder(spark, "outcomes")
@@ -122,7 +125,8 @@ def store_outcomes(
         kept, rejected = kept.union(finalists.where(is_unbeaten)), rejected.union(beaten)
         counts["total_valid"] -= losers
         counts["total_invalid"] += losers
-    return Outcomes(kept.drop("outcome"), rejected.drop("outcome"), counts)
+    shares = (with_fact_columns(restored(share.drop("outcome"))) for share in (kept, rejected))
+    return Outcomes(*shares, counts)
 
 
 def _judged(

@@ -52,10 +52,13 @@ class KeySet:
         return self.confirmed(self.candidates(rows))
 
     def others(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not in the set. They should have few rows per key."""
-        if self.listed is not None:
-            return rows.where(~is_among(F.col(self.key), self.listed))
-        return self._join(rows, "left_anti")
+        """The rows whose key is not in the set. They should have few rows per key.
+
+        Only the `candidates` are shuffled, for which `rows` are read twice, so pass stored ones.
+        """
+        if self.fits_broadcast:
+            return self.ruled_out(rows)
+        return self.ruled_out(rows).union(self._join(self.candidates(rows), "left_anti"))
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All `matching` rows and perhaps some others, found without any shuffle of `rows`.
@@ -67,18 +70,30 @@ class KeySet:
             return rows.where(is_among(F.col(self.key), self.listed))
         if self.fits_broadcast:
             return self._join(rows, "left_semi")
+        return self._sift(rows, "left_semi") if self._has_filter(rows) else rows
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that are not `candidates`, also found without any shuffle."""
+        if self.listed is not None:
+            return rows.where(~is_among(F.col(self.key), self.listed))
+        if self.fits_broadcast:
+            return self._join(rows, "left_anti")
+        return self._sift(rows, "left_anti") if self._has_filter(rows) else rows.limit(0)
+
+    def confirmed(self, candidates: DataFrame) -> DataFrame:
+        """The `matching` rows among `candidates`, or among their totals per key."""
+        return candidates if self.fits_broadcast else self._join(candidates, "left_semi")
+
+    def _has_filter(self, rows: DataFrame) -> bool:
         may_broadcast = broadcast_limit(rows.sparkSession) >= 0
-        if not may_broadcast or self.count > MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
-            return rows
+        return may_broadcast and self.count <= MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
         words = min(MAX_FILTER_WORDS, math.ceil(max(self.count, 1) / _KEYS_PER_WORD))
         word, bits = _word_and_bits(F.xxhash64(self.key), words)
         bloom = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         may_match = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
-        return rows.join(F.broadcast(bloom), may_match, "left_semi")
-
-    def confirmed(self, candidates: DataFrame) -> DataFrame:
-        """The `matching` rows among `candidates`, or among their totals per key."""
-        return candidates if self.fits_broadcast else self._join(candidates, "left_semi")
+        return rows.join(F.broadcast(bloom), may_match, how)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self.keys) if self.fits_broadcast else self.keys

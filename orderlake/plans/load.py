@@ -193,7 +193,7 @@ def _replace_fact(
     finish_interrupted_upsert(lake)
     _, run = run_together(
         lake.spark,
-        lambda: lake.fact.replace(outcomes.kept, has_increments=bool(increments)),
+        lambda: lake.replace_fact(outcomes.kept, has_increments=bool(increments)),
         lambda: quarantine_rejects(lake, outcomes, run_id),
     )
     recompute_totals(lake)

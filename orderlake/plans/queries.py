@@ -14,6 +14,7 @@ from orderlake.checkpoints import store
 from orderlake.dataset import Dataset
 from orderlake.lake import Lake, RawInputs
 from orderlake.operators.cleaning import DUPLICATE_REASON, VERSION_ORDER
+from orderlake.operators.key_set import KeySet
 from orderlake.operators.skew import join_null_safe
 from orderlake.plans import compaction, load, refresh, replay
 from orderlake.plans.upsert import upsert_orders
@@ -103,10 +104,15 @@ def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     lake = data.new_lake()
     load.rebuild(lake, data.inputs())
     version = F.struct(*VERSION_ORDER)
-    before = store(lake.fact.read().select("order_id", version.alias("before")))
+    at_stake = KeySet.of(replay.lacking_rejects(lake.quarantine.read()), "order_id")
+    before = store(at_stake.candidates(lake.fact.read()).select("order_id", version.alias("old")))
     replay.replay_quarantine(lake)
-    compared = join_null_safe(lake.fact.read(), before, ["order_id"], "left")
-    return compared.select(*schemas.FACT.names, (version > F.col("before")).alias("replaced"))
+
+    fact = lake.fact.read()
+    compared = at_stake.candidates(fact).join(before, "order_id")
+    replaced = KeySet.of(compared.where(version > F.col("old")), "order_id")
+    unchanged = replaced.others(fact).withColumn("replaced", F.lit(False))
+    return unchanged.union(replaced.matching(fact).withColumn("replaced", F.lit(True)))
 
 
 def incremental_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:

@@ -30,14 +30,19 @@ def replay_quarantine(lake: Lake, policy: Policy = DEFAULT) -> Run:
     return upsert_orders(lake, mended, f"replay-{content['checksum'] or 0}", policy)
 
 
+def lacking_rejects(quarantine: DataFrame) -> DataFrame:
+    """The rejects that lack only a customer or product. A replay changes no order but theirs."""
+    is_lacking = F.col("reject_reason").isin(*_MENDABLE_REASONS)
+    return quarantine.where(is_lacking & F.col("order_id").isNotNull())
+
+
 def mended_rejects(quarantine: DataFrame, fact: DataFrame) -> DataFrame:
     """The distinct rejects that lack only a customer or product, with those of their order.
 
     All valid versions of the order, kept or superseded, have to name the same customer and
     product, and the reject must not contradict them. Rows without an order id are never mended.
     """
-    reason = F.col("reject_reason")
-    lacking = quarantine.where(reason.isin(*_MENDABLE_REASONS) & F.col("order_id").isNotNull())
+    reason, lacking = F.col("reject_reason"), lacking_rejects(quarantine)
     ids = KeySet.of(lacking, "order_id")
     superseded = quarantine.where(reason == DUPLICATE_REASON).select("order_id", *_PAIR)
     versions = ids.candidates(fact.select("order_id", *_PAIR).union(superseded))

@@ -28,6 +28,7 @@ from orderlake.operators import skew
 from orderlake.operators.cleaning import Outcomes, store_outcomes, valid_versions
 from orderlake.operators.extras import carried_columns, pack_extras
 from orderlake.operators.key_set import KeySet
+from orderlake.operators.slim import clustered_orders
 from orderlake.operators.validate import DEFAULT, Policy
 from orderlake.plans.runs import Run, quarantine_rejects, report_run
 from orderlake.plans.totals import refresh_customer_totals, refresh_daily_totals
@@ -38,6 +39,10 @@ from orderlake.sources.tables import DAY_COLUMNS, DailyTable, Day, checked_run_i
 
 # Staged rows are the new content of a day, additions to a day, or a record of what came and went.
 _REWRITTEN, _ADDED, _CAME, _WENT = "rewritten", "added", "came", "went"
+# Publishing copies a day's new content but moves its additions. So of a day with this many rows,
+# only a small share is staged as content and the rest as additions.
+LARGE_DAY_ROWS = 10_000
+_ROWS_PER_COPIED_ROW = 100
 
 
 @dataclass(frozen=True)
@@ -119,21 +124,32 @@ def _stage(lake: Lake, outcomes: Outcomes, ids: KeySet) -> dict[Day, bool]:
     days = dict(changes.groupBy("order_date").agg(F.max("stored")).collect())
     rewritten = {day for day, loses_a_row in days.items() if loses_a_row}
 
-    bystanders = ids.others(_orders_on(lake, rewritten))
+    stored = _orders_on(lake, rewritten)
+    bystanders = ids.others(stored)
     is_rewritten = skew.is_among(F.col("order_date"), rewritten)
     winners = outcomes.kept.where(is_rewritten | ~F.col("stored"))
     in_one_folder = changes.withColumns(dict.fromkeys(DAY_COLUMNS, F.lit(None).cast("int")))
 
+    is_large = skew.is_among(F.col("order_date"), _large_days(stored))
+    is_moved = is_large & (F.xxhash64("order_id") % _ROWS_PER_COPIED_ROW != 0)
+    role = F.when(is_rewritten & ~is_moved, _REWRITTEN).otherwise(_ADDED)
     columns = [*schemas.FACT.names, *carried_columns(bystanders)]
     staged = (
-        bystanders.select(*columns, F.lit(_REWRITTEN).alias("staged_as"))
-        .union(winners.select(*columns, F.when(is_rewritten, _REWRITTEN).otherwise(_ADDED)))
+        bystanders.select(*columns, role.alias("staged_as"))
+        .union(winners.select(*columns, role))
         .union(in_one_folder.select(*columns, F.when(F.col("stored"), _WENT).otherwise(_CAME)))
     )
-    lake.staged_upsert.replace(lake.staged_upsert.clustered(staged))
+    lake.staged_upsert.replace(clustered_orders(lake.staged_upsert, staged))
     return days
 
 
+def _large_days(stored: DataFrame) -> set[Day]:
+    if skew.fits_one_task(stored):
+        return set()
+    sizes = stored.groupBy("order_date").count().collect()
+    return {day for day, rows in sizes if rows >= LARGE_DAY_ROWS}
+
+
 def _publish(lake: Lake, prepared: _Prepared) -> None:
     spark, days = lake.spark, set(prepared.days)
     if days:

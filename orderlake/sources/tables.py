@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import chain, groupby
 from typing import Any, Literal, NamedTuple
 
@@ -40,7 +41,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer with the options that suit orders."""
-    return rows.write.format("parquet").options(**_PARQUET_OPTIONS)
+    return rows.write.format("parquet").options(compression="zstd", **_PARQUET_OPTIONS)
 
 
 @dataclass(frozen=True)
@@ -128,7 +129,11 @@ class DailyTable(PartitionedTable):
     partition_by: tuple[str, ...] = DAY_COLUMNS
 
     def replace(self, rows: DataFrame, has_increments: bool = False) -> None:
-        super().replace(self.clustered(rows))
+        self.replace_clustered(self.clustered(rows), has_increments)
+
+    def replace_clustered(self, rows: DataFrame, has_increments: bool = False) -> None:
+        """Like `replace`, for rows that are `clustered` already."""
+        super().replace(rows)
         load = Load(uuid.uuid4().hex, has_increments)
         files.write_marker(self.spark, self._completion_marker, load._asdict())
 
@@ -183,16 +188,19 @@ class DailyTable(PartitionedTable):
 
     def adopt_files(self, staged: "DailyTable") -> None:
         """Move the files of `staged` in beside those of their days. Repeating it doubles none."""
-        files.for_each(self._adopt, list(chain.from_iterable(staged._files_by_day().values())))
+        # A task gives all its files one name, so `replace_days` may have brought in a namesake.
+        adopt = partial(self._adopt, prefix="part-added-")
+        files.for_each(adopt, list(chain.from_iterable(staged._files_by_day().values())))
 
     def _files_by_day(self) -> dict[Day, list[str]]:
         paths = sorted(files.matching_paths(self.spark, self.path, f"{_ANY_DAY}/part-*"))
         return {day: list(of_day) for day, of_day in groupby(paths, _day_of_file)}
 
-    def _adopt(self, path: str) -> None:
+    def _adopt(self, path: str, prefix: str = "part-") -> None:
         folder = self.folder_of(_day_of_file(path))
+        name = prefix + path.rpartition("/")[2].removeprefix("part-")
         files.make_folder(self.spark, folder)
-        if not files.exists(self.spark, target := f"{folder}/{path.rpartition('/')[2]}"):
+        if not files.exists(self.spark, target := f"{folder}/{name}"):
             files.rename(self.spark, path, target)
 
     def _overwrite_with_nothing(self, day: Day) -> None:

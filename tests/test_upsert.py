@@ -256,3 +256,23 @@ def test_a_replay_mends_what_the_rest_of_an_order_settles_and_only_once(fact_lak
     written = data_files(fact_lake.root)
     replay.replay_quarantine(fact_lake)
     assert data_files(fact_lake.root) == written
+
+
+@pytest.mark.parametrize("rows_per_file", ["0", "90"])
+def test_a_large_day_is_mostly_moved_into_place_and_loses_no_file(spark, lake, rows_per_file):
+    orders, update = [Order(str(number)) for number in range(12_000)], Order("7", qty=2)
+    apply(lake, orders, "history")
+    copy, copied = DailyTable.replace_partitions, []
+
+    def count_and_copy(table, rows):
+        copied.append(rows.count())
+        copy(table, rows)
+
+    with (
+        session_settings(spark, {"spark.sql.files.maxRecordsPerFile": rows_per_file}),
+        patch.object(upsert.skew, "fits_one_task", return_value=False),
+        patch.object(DailyTable, "replace_partitions", count_and_copy),
+    ):
+        apply(lake, [update], "update")
+    shop.assert_fact_of(lake.fact.read(), [*orders, update])
+    assert 0 < sum(copied) < len(orders) / 20
