@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.checkpoints import materialize, store
+from orderlake.checkpoints import materialize, materialize_measured, store
 from orderlake.functions.text import normal_category
 from orderlake.operators.ranking import top_per_group
 from orderlake.operators.running import row_number, with_running
+from orderlake.operators.sizing import spread
 from orderlake.operators.skew import lookup
 from orderlake.operators.star import before
 
@@ -29,15 +30,13 @@ def product_recommendations(
     fact: DataFrame, products: DataFrame, as_of: date, k: int = 10
 ) -> DataFrame:
     """For everyone who ordered before `as_of`, the best `k` products that only others bought."""
-    bought = materialize(
-        before(fact, as_of).groupBy("customer_id", "product_id").agg(F.count("*").alias("orders"))
-    )
+    pairs = before(fact, as_of).groupBy("customer_id", "product_id")
+    bought, size = materialize_measured(pairs.agg(F.count("*").alias("orders")), pairs=F.count("*"))
     slots = _shelve(bought, products)
-    offers = lookup(_first_open_slots(bought, slots, k), slots, "slot").select(
-        "customer_id",
-        "product_id",
-        (F.coalesce("fixed_interest", "orders") * F.col("share")).alias("score"),
+    searched, found = materialize_measured(
+        _blocks_to_search(bought, size["pairs"], slots, k), blocks=F.count("*")
     )
+    offers = spread(_offers(searched, slots, k), ["customer_id"], k * found["blocks"])
     # A product is offered twice at most, so the best 2k offers hold the best k products.
     best_first = [F.desc("score"), F.asc("product_id")]
     distinct = (
@@ -76,16 +75,17 @@ def _shelve(bought: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _first_open_slots(bought: DataFrame, slots: DataFrame, k: int) -> DataFrame:
-    """At least the first `k` unbought slots of each shelf that a customer has `orders` from.
+def _blocks_to_search(bought: DataFrame, pairs: int, slots: DataFrame, k: int) -> DataFrame:
+    """The blocks with the first `k` unbought slots of each shelf that a customer has `orders` from.
 
     With `n` products bought from a shelf, these lie among its first `n + k` slots.
     """
     shelf = ["customer_id", "first", "last"]
     block, place = F.expr(f"(slot - first) div {_BLOCK}"), f"int((slot - first) % {_BLOCK})"
+    shelved = lookup(bought, slots, "product_id").select(*shelf, "slot", "orders")
     taken = materialize(
-        lookup(bought, slots, "product_id")
-        .groupBy(*shelf, block.alias("block"))
+        spread(shelved.withColumn("block", block), [*shelf, "block"], 2 * pairs)
+        .groupBy(*shelf, "block")
         .agg(F.expr(f"bit_or(shiftleft(1L, {place})) AS taken"), F.sum("orders").alias("orders"))
     )
     reach = taken.groupBy(shelf).agg(
@@ -94,11 +94,31 @@ def _first_open_slots(bought: DataFrame, slots: DataFrame, k: int) -> DataFrame:
     )
     blocks = F.sequence(F.lit(0), F.floor((F.col("end") - F.col("first")) / _BLOCK))
     start = F.col("first") + F.col("block") * _BLOCK
-    in_block = F.sequence(start, F.least(start + (_BLOCK - 1), "end"))
-    unbought = F.filter(in_block, lambda slot: F.bit_get("taken", (slot - start).cast("int")) == 0)
     return (
         reach.withColumn("block", F.explode(blocks))
         .join(taken.drop("orders"), [*shelf, "block"], "left")
         .fillna({"taken": 0})
-        .select("customer_id", "orders", F.explode(F.slice(unbought, 1, k)).alias("slot"))
+        .select("customer_id", "orders", "taken", start.alias("start"), "end")
+    )
+
+
+def _offers(searched: DataFrame, slots: DataFrame, k: int) -> DataFrame:
+    """The first `k` unbought products of each searched block, with their `score`.
+
+    Whole blocks are looked up, so the join sorts one row for every `k` offers.
+    """
+    start = F.col("slot") - (F.col("slot") - F.col("first")) % _BLOCK
+    goods = F.sort_array(F.collect_list(F.struct("slot", "product_id", "share")))
+    blocks = store(slots.groupBy(start.alias("start"), "fixed_interest").agg(goods.alias("goods")))
+
+    within_reach = F.slice("goods", 1, (F.col("end") - F.col("start") + 1).cast("int"))
+    unbought = F.filter(
+        within_reach,
+        lambda good: F.bit_get("taken", (good["slot"] - F.col("start")).cast("int")) == 0,
+    )
+    interest = F.coalesce("fixed_interest", "orders").alias("interest")
+    return (
+        lookup(searched, blocks, "start")
+        .select("customer_id", interest, F.inline(F.slice(unbought, 1, k)))
+        .select("customer_id", "product_id", (F.col("interest") * F.col("share")).alias("score"))
     )
