@@ -15,6 +15,7 @@ from orderlake.functions.times import (
 )
 from orderlake.operators.conform import with_order_time
 from orderlake.operators.running import previous, with_running
+from orderlake.operators.sizing import spread_for_sums
 from orderlake.operators.validate import DEFAULT, Policy
 from orderlake.session import shuffle_partitions
 from orderlake.sources.json_lines import top_level_fields
@@ -39,12 +40,9 @@ def raw_order_profile(raw_orders: DataFrame) -> DataFrame:
     texts = raw_orders.select(*(F.col(name).cast("string") for name in names), F.lit(1).alias("n"))
     # A row that counts for nothing gives every column a line even when the export is empty.
     nothing = raw_orders.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("n"))
-    values = (
-        texts.unionByName(nothing, allowMissingColumns=True)
-        .unpivot("n", names, "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.sum("n").alias("n"))
-    )
+    keys = ["column_name", "value"]
+    cells = texts.unionByName(nothing, allowMissingColumns=True).unpivot("n", names, *keys)
+    values = spread_for_sums(cells, keys, ["n"]).groupBy(keys).agg(F.sum("n").alias("n"))
     column, value = F.col("column_name"), F.col("value")
     is_unreadable = is_present(value) & (
         F.when(column == "qty", parse_integer("value", "int").isNull())

@@ -8,7 +8,9 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orderlake.operators.skew import frequent_keys
 from orderlake.session import shuffle_partitions
 
 ROWS_PER_TASK = 500_000
@@ -20,3 +22,28 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     if tasks <= 1:
         return rows.repartition(*keys)
     return rows.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), *keys)
+
+
+def spread_for_sums(
+    rows: DataFrame,
+    keys: Sequence[str],
+    amounts: Sequence[str],
+    *,
+    fan_out: int = 1,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """`spread` rows whose `amounts` will be summed, each into `fan_out` groups within its key.
+
+    Rows of frequent keys that agree in all other columns are added up before the shuffle, so no
+    key crowds a task. The rest are not, since that takes a hash table as large as their split.
+    The rows are read up to three times; see `skew.lookup` for `keys_like`.
+    """
+    digest = F.xxhash64(*keys)
+    sampled = rows if keys_like is None else keys_like
+    row_count, frequent = frequent_keys(sampled.select(digest.alias("digest")), "digest")
+    if frequent:
+        is_frequent = digest.isin(list(frequent))
+        alike = rows.where(is_frequent).groupBy(rows.drop(*amounts).columns)
+        summed = alike.agg(*(F.sum(name).alias(name) for name in amounts))
+        rows = rows.where(~is_frequent).unionByName(summed)
+    return spread(rows, keys, fan_out * row_count)

@@ -26,6 +26,16 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
 
     The answer comes from a sample. It only steers how work is spread, never what is computed.
     """
+    row_count, frequent = frequent_keys(rows, key)
+    per_task = row_count / shuffle_partitions(rows.sparkSession)
+    return [value for value, size in frequent.items() if size >= per_task / 2]
+
+
+def frequent_keys(rows: DataFrame, key: str) -> tuple[int, dict[Any, int]]:
+    """About how many rows there are, and how many each key has that reaches `MIN_HOT_ROWS`.
+
+    Both come from a sample, and a table below that size counts as empty.
+    """
     frequent = (
         key_sample(rows.select(key))
         .rollup(key)
@@ -35,10 +45,10 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
         .take(1 + MAX_HOT_KEYS)
     )
     if not frequent:
-        return []
+        return 0, {}
     total, *keys = frequent
-    per_task = total["_rows"] / shuffle_partitions(rows.sparkSession)
-    return [row[key] for row in keys if row["_rows"] >= per_task / 2]
+    sizes = {row[key]: round(row["_rows"] / SAMPLE_FRACTION) for row in keys}
+    return round(total["_rows"] / SAMPLE_FRACTION), sizes
 
 
 def key_sample(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from orderlake.audits.inputs import raw_order_profile
 from orderlake.models.recommendations import product_recommendations
 from orderlake.operators import sizing
 from tests.settings import session_settings
@@ -40,3 +41,12 @@ def test_recommending_to_more_buyers_takes_no_larger_tasks(spark, growth):
         return product_recommendations(sales(spark, size), catalogue(spark), date(2024, 3, 1))
 
     assert growth(recommend, 5_000) < 1.3
+
+
+def test_profiling_more_orders_takes_no_larger_tasks(spark, growth):
+    def profile(size):
+        texts = (f"string(id) AS {name}" for name in ("order_id", "order_ts", "qty", "unit_price"))
+        others = ("id AS customer_id", "id AS product_id", "'PENDING' AS status")
+        return raw_order_profile(spark.range(size, numPartitions=1).selectExpr(*texts, *others))
+
+    assert growth(profile, 20_000) < 1.3
