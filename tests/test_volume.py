@@ -68,3 +68,7 @@ def test_rows_outside_a_large_key_set_are_not_shuffled(spark, as_if_large):
 
 def test_a_replay_moves_few_bytes_per_order(spark, folder):
     assert 0 < bytes_per_order(spark, queries.replay_quarantine, folder) < 200
+
+
+def test_a_refresh_moves_few_bytes_per_order(spark, folder):
+    assert 0 < bytes_per_order(spark, queries.refresh_lake_and_reports, folder) < 230
