@@ -9,7 +9,9 @@ from orderlake import schemas
 from orderlake.functions.numbers import line_revenue
 from orderlake.functions.times import landing_time, utc_date
 from orderlake.lake import Lake
+from orderlake.operators.conform import with_order_time
 from orderlake.operators.skew import is_among
+from orderlake.operators.slim import SECOND, restored, slimmed
 from orderlake.sources import files
 from orderlake.sources.json_lines import parse_json_orders
 from orderlake.sources.lines import delivery_key, file_version, named_lines
@@ -127,11 +129,11 @@ def compact_quarantine(lake: Lake) -> None:
     Every rebuild rejects all of history again, so the `true_copies` of a reject are the most
     that any one run wrote. The quarantine itself is only read.
     """
-    reject = [*schemas.ORDER.names, "reject_reason"]
-    per_run = lake.quarantine.read().groupBy(*reject, "run_id").count()
+    reject = [*schemas.ORDER.names, SECOND, "reject_reason"]
+    per_run = slimmed(with_order_time(lake.quarantine.read())).groupBy(*reject, "run_id").count()
     counted = per_run.groupBy(reject).agg(
         F.sum("count").alias("stored_copies"),
         F.count("*").cast("int").alias("run_count"),
         F.max("count").alias("true_copies"),
     )
-    lake.compact_quarantine.replace(counted)
+    lake.compact_quarantine.replace(restored(counted))

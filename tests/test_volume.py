@@ -72,3 +72,7 @@ def test_a_replay_moves_few_bytes_per_order(spark, folder):
 
 def test_a_refresh_moves_few_bytes_per_order(spark, folder):
     assert 0 < bytes_per_order(spark, queries.refresh_lake_and_reports, folder) < 230
+
+
+def test_compacting_the_rejects_of_two_runs_moves_few_bytes_per_order(spark, folder):
+    assert 0 < bytes_per_order(spark, queries.compact_quarantine, folder) < 220
