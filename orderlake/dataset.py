@@ -100,5 +100,5 @@ class Dataset:
     def new_lake_with_fact(self) -> Lake:
         """A new lake that holds the export's fact and nothing else."""
         lake = self.new_lake()
-        lake.fact.replace(self.fact())
+        lake.replace_fact(self.fact())
         return lake

@@ -49,7 +49,8 @@ def valid_versions(orders: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
 
 def current_orders(orders: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """The fact: the newest valid version of each order. An invalid version displaces nothing."""
-    newest = greatest_by(valid_versions(orders, policy), "order_id", VERSION_ORDER)
+    versions = slimmed(valid_versions(orders, policy))
+    newest = restored(greatest_by(versions, "order_id", slim_keys(VERSION_ORDER)))
     return with_fact_columns(newest).select(*schemas.FACT.names, *carried_columns(newest))
 
 

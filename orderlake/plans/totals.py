@@ -75,13 +75,13 @@ def refresh_customer_totals(lake: Lake, days: Collection[Day], customers: DataFr
     affected = KeySet.of(customers, "customer_id")
     buckets = table.buckets_of(affected.keys)
     stored = table.read_buckets(buckets)
-    subtotals = affected.matching(stored).select("customer_id", F.inline("days"))
+    # Summing a few more customers afresh is harmless, and saves the shuffles of an exact match.
+    subtotals = affected.candidates(stored).select("customer_id", F.inline("days"))
     unchanged = subtotals.where(~is_among(F.col("order_date"), days))
-    # Summing before the exact match keeps a large customer's orders from meeting in one task.
-    orders = affected.candidates(lake.fact.read_days(days))
-    fresh = affected.confirmed(totals_per_customer(orders, "order_date"))
+    orders = table.within(affected.candidates(lake.fact.read_days(days)), buckets)
+    fresh = totals_per_customer(orders, "order_date")
     renewed = _over_all_days(unchanged.unionByName(fresh))
-    table.replace_buckets(affected.others(stored).unionByName(renewed), buckets)
+    table.replace_buckets(affected.ruled_out(stored).unionByName(renewed), buckets)
 
 
 def _start(lake: Lake, write: Callable[[DataFrame], None]) -> None:

@@ -40,6 +40,10 @@ class BucketedTable:
         bucket = self._bucket(len(self._notes()["slots"]))
         return {number for (number,) in keys.select(bucket).distinct().collect()}
 
+    def within(self, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
+        """Those of `rows` whose key belongs in one of the buckets."""
+        return rows.where(self._bucket(len(self._notes()["slots"])).isin(list(buckets)))
+
     def read_buckets(self, buckets: Collection[int]) -> DataFrame:
         """The rows of some buckets, with their workings."""
         notes, schema = self._notes(), StructType([*self.schema, *self.workings])

@@ -17,7 +17,7 @@ def stream_increments(spark: SparkSession, folder: str) -> DataFrame:
     lake = data.new_lake()
     run_together(
         spark,
-        lambda: lake.fact.replace(data.fact()),
+        lambda: lake.replace_fact(data.fact()),
         lambda: land_batch(data.read("order_increments"), lake.raw.increments),
     )
     ingest.drain_increments(lake, _checkpoint(lake))

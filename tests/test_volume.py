@@ -8,6 +8,7 @@ from orderlake.operators.conform import with_fact_columns, with_order_time
 from orderlake.operators.key_set import KeySet
 from orderlake.operators.slim import restored, slimmed
 from orderlake.plans import queries
+from orderlake.streaming.queries import stream_customer_ltv
 from tests import shop
 from tests.compare import assert_same_rows, frame
 from tests.shop import Order
@@ -76,3 +77,7 @@ def test_a_refresh_moves_few_bytes_per_order(spark, folder):
 
 def test_compacting_the_rejects_of_two_runs_moves_few_bytes_per_order(spark, folder):
     assert 0 < bytes_per_order(spark, queries.compact_quarantine, folder) < 220
+
+
+def test_live_customer_totals_move_few_bytes_per_order(spark, folder):
+    assert 0 < bytes_per_order(spark, stream_customer_ltv, folder) < 270
