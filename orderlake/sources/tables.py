@@ -272,10 +272,11 @@ class RunLog:
         return self._load(self._folder(run_id), self.schema)
 
     def append(self, rows: DataFrame, run_id: str) -> None:
-        writer = unpack_extras(rows, self.schema.names).write.mode("overwrite").format(self.format)
+        rows = unpack_extras(rows, self.schema.names)
+        writer = rows.write.format("json") if self.format == "json" else parquet_writer(rows)
         if self.format == "json":
             writer = writer.options(timeZone="UTC", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")
-        writer.save(self._folder(run_id))
+        writer.mode("overwrite").save(self._folder(run_id))
 
     def _folder(self, run_id: str) -> str:
         return f"{self.path}/run_id={checked_run_id(run_id)}"

@@ -81,3 +81,7 @@ def test_compacting_the_rejects_of_two_runs_moves_few_bytes_per_order(spark, fol
 
 def test_live_customer_totals_move_few_bytes_per_order(spark, folder):
     assert 0 < bytes_per_order(spark, stream_customer_ltv, folder) < 270
+
+
+def test_two_reported_runs_move_few_bytes_per_order(spark, folder):
+    assert 0 < bytes_per_order(spark, queries.quality_report, folder) < 200
