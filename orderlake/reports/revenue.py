@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import money, sum_or_zero
 from orderlake.functions.text import CANCELLED, STATUSES, normal_status
+from orderlake.operators.sizing import spread_for_sums
 from orderlake.operators.star import dated, with_category, with_state
 
 
@@ -79,34 +80,31 @@ def revenue_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
     so buyers add up across states: only category and month are expanded per customer, and the
     totals over all states come from the small result.
     """
-    per_customer = (
-        with_category(fact, products)
-        .withColumn("month_start", F.trunc("order_date", "month"))
-        .groupingSets(
-            [
-                ("customer_id", "category", "month_start"),
-                ("customer_id", "category"),
-                ("customer_id", "month_start"),
-                ("customer_id",),
-            ],
-            "customer_id",
-            "category",
-            "month_start",
-        )
-        .agg(
-            _is_summed_over("category").alias("all_categories"),
-            _is_summed_over("month_start").alias("all_months"),
-            F.count("*").alias("order_count"),
-            F.lit(1).alias("customers"),
-            F.sum("revenue").alias("revenue"),
-        )
+    orders = with_category(fact, products).select(
+        "customer_id",
+        "category",
+        F.trunc("order_date", "month").alias("month_start"),
+        F.lit(1).alias("order_count"),
+        "revenue",
     )
+    # Unlike grouping sets, exploding the flags leaves a customer's rows in the task they are in.
+    either = F.explode(F.lit([False, True]))
     cell = ("category", "month_start", "all_categories", "all_months")
+    amounts = ("order_count", "revenue")
+    per_customer = (
+        spread_for_sums(orders, ["customer_id"], amounts, fan_out=4, keys_like=fact)
+        .join(customers.select("customer_id", "state"), "customer_id", "left")
+        .withColumn("all_categories", either)
+        .withColumn("all_months", either)
+        .withColumn("category", F.when(~F.col("all_categories"), F.col("category")))
+        .withColumn("month_start", F.when(~F.col("all_months"), F.col("month_start")))
+        .groupBy("customer_id", "state", *cell)
+        .agg(*(F.sum(name).alias(name) for name in amounts), F.lit(1).alias("customers"))
+    )
     measures = ("order_count", "customers", "revenue")
     sums = [F.sum(name).alias(name) for name in measures]
     return (
-        per_customer.join(customers.select("customer_id", "state"), "customer_id", "left")
-        .groupBy("state", *cell)
+        per_customer.groupBy("state", *cell)
         .agg(*sums)
         .groupingSets([("state", *cell), cell], "state", *cell)
         .agg(_is_summed_over("state").alias("all_states"), *sums)

@@ -7,6 +7,7 @@ import pytest
 from orderlake.audits.inputs import raw_order_profile
 from orderlake.models.recommendations import product_recommendations
 from orderlake.operators import sizing
+from orderlake.reports.revenue import revenue_cube
 from tests.settings import session_settings
 from tests.usage import measured
 
@@ -50,3 +51,11 @@ def test_profiling_more_orders_takes_no_larger_tasks(spark, growth):
         return raw_order_profile(spark.range(size, numPartitions=1).selectExpr(*texts, *others))
 
     assert growth(profile, 20_000) < 1.3
+
+
+def test_a_cube_of_more_buyers_takes_no_larger_tasks(spark, growth):
+    def cube(size):
+        customers = spark.range(size).selectExpr("id AS customer_id", "string(id % 3) AS state")
+        return revenue_cube(sales(spark, size), customers, catalogue(spark))
+
+    assert growth(cube, 25_000) < 1.3
