@@ -105,12 +105,16 @@ def store_outcomes(
     policy: Policy,
     hot_ids: Collection[str | None],
     tie_break: Sequence[str] = (),
+    row_count: int = 0,
 ) -> Outcomes:
-    """`classify` in one pass, into a Parquet table from which each output reads only its share."""
+    """`classify` in one pass, into a Parquet table from which each output reads only its share.
+
+    A rough `row_count` of the orders only steers how many tasks rank them.
+    """
     spark, outcome = orders.sparkSession, F.col("outcome")
     judged, order = _judged(orders, policy, tie_break)
     order = slim_keys(order)
-    flagged = flag_in_pieces(slimmed(judged), "order_id", order, "_newest", hot_ids)
+    flagged = flag_in_pieces(slimmed(judged), "order_id", order, "_newest", hot_ids, row_count)
     ranked = slimmed(_with_outcome(restored(flagged), policy)).drop(*DAY_COLUMNS)
     counted, observation = observe(ranked, outcome_counters())
     provisional = F.when(is_kept() & F.col(FINALIST).isNotNull(), _IN_FINALS).otherwise(outcome)

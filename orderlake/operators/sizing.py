@@ -14,6 +14,8 @@ from orderlake.operators.skew import frequent_keys
 from orderlake.session import shuffle_partitions
 
 ROWS_PER_TASK = 500_000
+# Ranking this many orders takes a task about 550 MB.
+ROWS_PER_SORT = 1_500_000
 
 
 def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
@@ -24,6 +26,12 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), *keys)
 
 
+def spread_for_sort(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Rows for a window over `keys`, in more tasks than the session's if those would spill."""
+    tasks = math.ceil(row_count / ROWS_PER_SORT)
+    return rows.repartition(tasks, *keys) if tasks > shuffle_partitions(rows.sparkSession) else rows
+
+
 def spread_for_sums(
     rows: DataFrame,
     keys: Sequence[str],

@@ -61,10 +61,24 @@ def hot_in_some_splits(sample: DataFrame, key: str) -> list[Any]:
 
     In text files, sampling rows saves no reading. So only evenly spaced tasks of the scan are run.
     """
+    seen, share = _seen_in_some_splits(sample, key)
+    per_task = seen.total() / shuffle_partitions(sample.sparkSession)
+    enough = max(2, share * MIN_HOT_ROWS, per_task / 2)
+    return [value for value, rows in seen.most_common(MAX_HOT_KEYS) if rows >= enough]
+
+
+def rows_by_some_splits(sample: DataFrame, key: str) -> int:
+    """About how many rows a scan has, judged in the same way as `hot_in_some_splits`."""
+    seen, share = _seen_in_some_splits(sample, key)
+    return round(seen.total() / share)
+
+
+def _seen_in_some_splits(sample: DataFrame, key: str) -> tuple[Counter, float]:
+    """The sampled keys of evenly spaced splits, and the share of all rows that they stand for."""
     spark = sample.sparkSession
     records = sample.select(key)._jdf.toJSON().toJavaRDD()
     if not (splits := records.getNumPartitions()):
-        return []
+        return Counter(), SAMPLE_FRACTION
     count = min(splits, _MOST_SPLITS, max(_FEWEST_SPLITS, round(splits * SPLIT_FRACTION)))
     chosen = spark.sparkContext._gateway.new_array(spark._jvm.int, count)
     for number in range(count):
@@ -74,9 +88,7 @@ def hot_in_some_splits(sample: DataFrame, key: str) -> list[Any]:
         for split in records.collectPartitions(chosen)
         for record in json.loads(split.toString())
     )
-    fewest = SAMPLE_FRACTION * MIN_HOT_ROWS * count / splits
-    enough = max(2, fewest, seen.total() / shuffle_partitions(spark) / 2)
-    return [value for value, rows in seen.most_common(MAX_HOT_KEYS) if rows >= enough]
+    return seen, SAMPLE_FRACTION * count / splits
 
 
 def is_among(column: Column, values: Collection[Any]) -> Column:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import line_revenue
 from orderlake.functions.times import format_instant, utc_date
+from orderlake.operators.extras import quoted
 from orderlake.operators.versions import SortKeys
 from orderlake.sources.tables import PartitionedTable
 
 SECOND = "_second"
+# Shuffles compress row by row. With these last, the columns that hardly vary form one long repeat.
+_LAST = ("order_ts", "status", "order_id", "qty", "product_id", "unit_price", "customer_id", SECOND)
 
 
 def slimmed(orders: DataFrame) -> DataFrame:
@@ -20,7 +23,8 @@ def slimmed(orders: DataFrame) -> DataFrame:
     instant = F.col("order_ts_parsed")
     unreadable = F.when(instant.isNull(), F.col("order_ts"))
     timed = orders.withColumns({"order_ts": unreadable, SECOND: F.unix_seconds(instant)})
-    return timed.drop("order_ts_parsed", "order_date", "revenue")
+    others = timed.drop("order_ts_parsed", "order_date", "revenue", *_LAST).columns
+    return timed.select(*map(quoted, others), *_LAST)
 
 
 def restored(slim: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.checkpoints import materialize
 from orderlake.operators.extras import EXTRA, order_of_extras
+from orderlake.operators.sizing import spread_for_sort
 from orderlake.operators.skew import is_among
 from orderlake.session import shuffle_partitions
 
@@ -48,18 +49,21 @@ def flag_greatest(
 
 
 def flag_in_pieces(
-    rows: DataFrame, key: str, order: SortKeys, flag: str, hot: Collection[Any]
+    rows: DataFrame, key: str, order: SortKeys, flag: str, hot: Collection[Any], row_count: int = 0
 ) -> DataFrame:
     """Like `flag_greatest`, but a hot key is ranked in pieces that spread over all tasks.
 
     The winner of each piece is flagged and has a `FINALIST` number. Store them for the `finals`.
+    A rough `row_count`, if one is known, keeps the tasks small enough to sort in memory.
     """
     if not hot:
-        flagged = rows.withColumn(flag, _is_greatest([key], order))
+        dealt = spread_for_sort(rows, [key], row_count)
+        flagged = dealt.withColumn(flag, _is_greatest([key], order))
         return flagged.withColumn(FINALIST, F.lit(None).cast("long"))
     is_hot = is_among(F.col(key), hot)
     return (
         rows.withColumn("_piece", F.when(is_hot, _piece(rows.sparkSession, order)))
+        .transform(spread_for_sort, [key, "_piece"], row_count)
         .withColumn(flag, _is_greatest([key, "_piece"], order))
         .withColumn(FINALIST, F.when(F.col(flag) & is_hot, F.monotonically_increasing_id()))
         .drop("_piece")

@@ -179,6 +179,12 @@ def _hot_ids(feeds: Sequence[OrderFeed]) -> list[str | None]:
     return hot_in_some_splits(sample, "order_id")
 
 
+def _rough_count(feeds: Sequence[OrderFeed]) -> int:
+    if fits_one_task(*(feed.stored for feed in feeds)):
+        return 0
+    return sum(feed.rough_count() for feed in feeds)
+
+
 def _replace_fact(
     lake: Lake,
     export: OrderFeed,
@@ -188,8 +194,9 @@ def _replace_fact(
     run_id: str | None,
 ) -> Run:
     run_id, feeds = checked_run_id(run_id or new_run_id()), [export, *increments]
+    orders = _all_orders(feeds, extras)
     # This reads all input, so an unreadable source fails before the fact is touched.
-    outcomes = store_outcomes(_all_orders(feeds, extras), policy, _hot_ids(feeds))
+    outcomes = store_outcomes(orders, policy, _hot_ids(feeds), row_count=_rough_count(feeds))
     finish_interrupted_upsert(lake)
     _, run = run_together(
         lake.spark,

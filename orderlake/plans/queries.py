@@ -197,7 +197,7 @@ def reports_for_date_range(
 
 def _with_landed_increments(data: Dataset, lake: Lake) -> RawInputs:
     """Replay the dataset's increments into the lake's increment folder, as JSON Lines."""
-    land_batch(data.read("order_increments"), lake.raw.increments)
+    land_batch(data.read("order_increments"), lake.raw.increments, compressed=True)
     return replace(data.inputs(), increments=lake.raw.increments)
 
 

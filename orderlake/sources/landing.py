@@ -18,12 +18,23 @@ from orderlake.session import run_together
 from orderlake.sources import files
 from orderlake.sources.lines import delivery_name
 
+# A gzip file cannot be split, so none is written larger than this.
+ROWS_PER_GZIP_FILE = 500_000
 
-def land_batch(orders: DataFrame, folder: str, landed_at: datetime | None = None) -> str:
-    """Land all `orders` as one batch, by default at the present time, and return its path."""
+
+def land_batch(
+    orders: DataFrame, folder: str, landed_at: datetime | None = None, *, compressed: bool = False
+) -> str:
+    """Land all `orders` as one batch, by default at the present time, and return its path.
+
+    A `compressed` batch holds the same lines in gzip files, which all jobs read like plain ones.
+    """
     landed_at = (landed_at or datetime.now(UTC)).astimezone(UTC)
     path = f"{folder}/orders_{landed_at:%Y%m%d_%H%M%S}.json"
-    _json_writer(_records(orders)).mode("overwrite").json(path)
+    writer = _json_writer(_records(orders))
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=ROWS_PER_GZIP_FILE)
+    writer.mode("overwrite").json(path)
     return path
 
 

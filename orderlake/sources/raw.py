@@ -15,7 +15,7 @@ from orderlake import schemas
 from orderlake.functions.times import landing_time
 from orderlake.operators.conform import conform, typed_orders
 from orderlake.operators.extras import NO_EXTRAS, carried_columns, pack_extras
-from orderlake.operators.skew import key_sample
+from orderlake.operators.skew import key_sample, rows_by_some_splits
 from orderlake.sources import files
 from orderlake.sources.csv_exports import CSV_DIALECT, read_csv_export
 from orderlake.sources.csv_lines import parse_csv_orders
@@ -45,6 +45,12 @@ class OrderFeed:
         """A `skew.key_sample` of the order ids."""
         return typed_orders(self.parse(key_sample(self.stored))).select("order_id")
 
+    def rough_count(self) -> int:
+        """About how many rows are stored. Parquet files say so; of text, few splits are read."""
+        if any(map(is_text_folder, self.stored.inputFiles())):
+            return rows_by_some_splits(self.id_sample(), "order_id")
+        return self.stored.count()
+
 
 def csv_line_feed(spark: SparkSession, location: str) -> OrderFeed:
     """An order export whose headers may be missing or repeated, or a table of its lines."""

@@ -18,7 +18,7 @@ def stream_increments(spark: SparkSession, folder: str) -> DataFrame:
     run_together(
         spark,
         lambda: lake.replace_fact(data.fact()),
-        lambda: land_batch(data.read("order_increments"), lake.raw.increments),
+        lambda: land_batch(data.read("order_increments"), lake.raw.increments, compressed=True),
     )
     ingest.drain_increments(lake, _checkpoint(lake))
     return lake.fact.read()

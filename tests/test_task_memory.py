@@ -1,5 +1,6 @@
 """More rows have to mean more tasks, not larger ones."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from orderlake.audits.inputs import raw_order_profile
 from orderlake.models.recommendations import product_recommendations
 from orderlake.operators import sizing
+from orderlake.plans.load import rebuild
 from orderlake.reports.revenue import revenue_cube
+from orderlake.sources.landing import land_batch
 from tests.settings import session_settings
 from tests.usage import measured
 
@@ -59,3 +62,29 @@ def test_a_cube_of_more_buyers_takes_no_larger_tasks(spark, growth):
         return revenue_cube(sales(spark, size), customers, catalogue(spark))
 
     assert growth(cube, 25_000) < 1.3
+
+
+def test_rebuilding_from_more_orders_takes_no_larger_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_SORT", 50_000)
+
+    def task_memory(size):
+        """Made-up orders of ten versions each, all of which come again as increments."""
+        orders = spark.range(size, numPartitions=4).selectExpr(
+            "string(id DIV 10) AS order_id",
+            "id AS customer_id",
+            "id AS product_id",
+            "'2024-01-01T00:00:00Z' AS order_ts",
+            "1 AS qty",
+        )
+        export, increments = lake.path(f"export-{size}.parquet"), lake.path(f"increments-{size}")
+        orders.write.parquet(export)
+        land_batch(orders, increments)
+        with measured(spark) as usage:
+            run = rebuild(lake, replace(lake.raw, orders=export, increments=increments))
+        assert (run.total_raw, run.total_valid) == (2 * size, size // 10)
+        assert lake.fact.read().where("customer_id % 10 = 9").count() == size // 10
+        return usage.task_memory
+
+    one_task = {"spark.sql.shuffle.partitions": "1", "spark.sql.files.maxPartitionBytes": "1m"}
+    with session_settings(spark, one_task):
+        assert task_memory(120_000) < 1.5 * task_memory(20_000)

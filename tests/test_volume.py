@@ -8,6 +8,8 @@ from orderlake.operators.conform import with_fact_columns, with_order_time
 from orderlake.operators.key_set import KeySet
 from orderlake.operators.slim import restored, slimmed
 from orderlake.plans import queries
+from orderlake.sources import landing
+from orderlake.sources.raw import read_increments
 from orderlake.streaming.queries import stream_customer_ltv
 from tests import shop
 from tests.compare import assert_same_rows, frame
@@ -75,6 +77,26 @@ def test_a_refresh_moves_few_bytes_per_order(spark, folder):
     assert 0 < bytes_per_order(spark, queries.refresh_lake_and_reports, folder) < 230
 
 
+def test_a_refresh_shuffles_and_writes_compact_orders(spark, folder):
+    with measured(spark) as usage:
+        queries.refresh_lake_and_reports(spark, folder).collect()
+    assert 0 < usage.shuffled_bytes / ORDERS < 122
+    assert 0 < usage.written_bytes / ORDERS < 59
+
+
+def test_a_compressed_batch_has_the_same_orders_in_small_files(spark, folder, lake, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_GZIP_FILE", ORDERS // 30)
+    updates = spark.read.parquet(f"{folder}/order_increments.parquet").coalesce(1)
+    with measured(spark) as plain:
+        landing.land_batch(updates, lake.path("plain"))
+    with measured(spark) as compressed:
+        landing.land_batch(updates, lake.path("compressed"), compressed=True)
+    actual, expected = (read_increments(spark, lake.path(name)) for name in ("compressed", "plain"))
+    assert_same_rows(actual.drop("landed_at"), expected.drop("landed_at"))
+    assert len(actual.inputFiles()) == 3
+    assert 0 < compressed.written_bytes < plain.written_bytes / 5
+
+
 def test_compacting_the_rejects_of_two_runs_moves_few_bytes_per_order(spark, folder):
     assert 0 < bytes_per_order(spark, queries.compact_quarantine, folder) < 220
 
